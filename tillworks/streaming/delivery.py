@@ -59,7 +59,7 @@ def _append_new_events(draft: Draft, events: DataFrame) -> None:
     screened = event_log.migrate_events(events)
     draft.append("rejected_user_logs", screened.rejected)
     # Rows with one log_id are copies of each other.
-    new = screened.accepted.distinct()
+    new = screened.accepted.dropDuplicates(["log_id"])
     if "user_logs" in draft:
         # The stored log is the memory of what has been seen. Ids mostly rise, so their range skips most of its files.
         lowest, highest = events.agg(F.min("log_id"), F.max("log_id")).first()
