@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, values_of
-from tillworks.functions.numeric import mean_ceiling, percentage, quotient, ratio
+from tillworks.functions.numeric import mean_ceiling, percentage, quotient, ratio, whole_parts
 
 
 def half_away(value: Fraction) -> Decimal:
@@ -32,6 +32,15 @@ def test_quotient_truncates_toward_zero(spark):
     assert values_of(frame(spark, "n int", [(7,), (-7,)]).select(quotient(F.col("n"), 2).alias("q")), "q") == [3, -3]
 
 
+def test_whole_parts_are_those_of_the_shortest_decimal(spark):
+    chance = random.Random(2)
+    marks = [chance.randint(-(10**size), 10**size) / 20_000 for size in range(1, 13) for _ in range(60)]
+    values = [near for mark in marks for near in (math.nextafter(mark, -math.inf), mark, math.nextafter(mark, math.inf))]
+    rows = frame(spark, "value double", [(value,) for value in values])
+    parts = values_of(rows.select(whole_parts(F.col("value"), 20_000).alias("parts")), "parts")
+    assert parts == [math.floor(Fraction(repr(value)) * 20_000) for value in values]
+
+
 def test_mean_ceiling(spark):
     groups = {"whole": [1, 3], "part": [1, 2], "negative": [-1, -2], "huge": [2**63 - 1, 2**63 - 2], "none": [None]}
     rows = frame(spark, "name string, n long", [(name, n) for name, numbers in groups.items() for n in numbers])

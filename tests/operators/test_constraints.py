@@ -25,14 +25,16 @@ def test_a_null_passes_every_rule_but_filled(spark):
 
 def test_nulls_offend_only_a_primary_key(spark):
     rows = frame(spark, "a int, b int", [(1, 1), (1, 1), (1, 2), (2, None), (3, None), (3, None)])
-    assert bag(check_unique(rows, ["a", "b"])) == bag([(1, 1, 2)])
-    assert bag(check_unique(rows, ["a", "b"], primary=True)) == bag([(1, 1, 2), (2, None, 1), (3, None, 2)])
+    assert bag(check_unique(rows, ["a", "b"])) == bag([(["1", "1"], 2)])
+    assert bag(check_unique(rows, ["a", "b"], primary=True)) == bag(
+        [(["1", "1"], 2), (["2", None], 1), (["3", None], 2)]
+    )
 
 
 def test_orphans_are_counted_and_nulls_pass(spark):
     child = frame(spark, "owner int", [(1,), (2,), (2,), (None,)])
     parent = frame(spark, "id int", [(1,), (1,), (3,), (None,)])
-    assert bag(check_foreign_key(child, "owner", parent, "id")) == bag([(2, 2)])
+    assert bag(check_foreign_key(child, "owner", parent, "id")) == bag([("2", 2)])
 
 
 def test_enforcing_names_the_broken_key(spark):

@@ -1,3 +1,10 @@
 """PySpark jobs that load, check and report on sales, restaurant, payroll and delivery data."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with those tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

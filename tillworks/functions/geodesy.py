@@ -38,19 +38,29 @@ def chord(first: str, second: str) -> Column:
     return _length(f"{first}.{axis} - {second}.{axis}" for axis in _AXES)
 
 
-def bounding_box(low: str, high: str) -> Column:
-    """Aggregate: the box, a struct of corners ``low`` and ``high``, around the rows' own corners or points."""
-    least = ", ".join(f"min({low}.{axis}) AS {axis}" for axis in _AXES)
-    greatest = ", ".join(f"max({high}.{axis}) AS {axis}" for axis in _AXES)
-    return F.expr(f"struct(struct({least}) AS low, struct({greatest}) AS high)")
+def corners(box: str) -> list[str]:
+    """The names of the six columns that hold a box. They are flat, because joins read them for every pair they test."""
+    return [f"{box}_{end}_{axis}" for end in ("low", "high") for axis in _AXES]
 
 
-def box_gap(first: str, second: str) -> Column:
-    """The distance between two box columns, which no chord from one to the other can undercut."""
-    return _length(
-        f"greatest({first}.low.{axis} - {second}.high.{axis}, {second}.low.{axis} - {first}.high.{axis}, 0)"
+def box_at(point: str, box: str) -> list[Column]:
+    """The columns of a box that holds just one point."""
+    return [F.expr(f"{point}.{axis} AS {corner}") for axis, corner in zip(_AXES * 2, corners(box))]
+
+
+def bounding_box(box: str) -> list[Column]:
+    """Aggregates: the columns of the box around the rows' own boxes."""
+    ends = ["min"] * len(_AXES) + ["max"] * len(_AXES)
+    return [F.expr(f"{end}({corner}) AS {corner}") for end, corner in zip(ends, corners(box))]
+
+
+def boxes_within(first: str, second: str, metres: Column | float) -> Column:
+    """Whether two boxes come this close. If not, no chord from one to the other is that short."""
+    gaps = (
+        f"greatest({first}_low_{axis} - {second}_high_{axis}, {second}_low_{axis} - {first}_high_{axis}, 0)"
         for axis in _AXES
     )
+    return _length(gaps) <= metres
 
 
 def _length(sides: Iterable[str]) -> Column:

@@ -5,6 +5,8 @@ Spark's own parsers ignore whatever follows the first value, and either keep rep
 
 import json
 from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal, DecimalException
+from functools import cache
+from json.encoder import encode_basestring
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -39,7 +41,8 @@ def canonical_object(text: Column) -> Column:
 
 
 def _canonical_objects(texts: pa.Array) -> pa.Array:
-    decoder = json.JSONDecoder(parse_int=Decimal, parse_float=Decimal, parse_constant=_refuse_constant)
+    number = cache(_spell_number)
+    decoder = json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=_refuse_constant)
 
     def canonical(text: str | None) -> bytes | None:
         try:
@@ -51,17 +54,24 @@ def _canonical_objects(texts: pa.Array) -> pa.Array:
     return pa.array([canonical(text) for text in texts.to_pylist()], pa.string())
 
 
+class _Number(str):
+    """A JSON number in its canonical spelling."""
+
+
+def _spell_number(text: str) -> _Number:
+    number = Decimal(text).normalize(_EXACT) or Decimal(0)
+    return _Number(format(number, "f" if abs(number.adjusted()) < _PLAIN_DIGITS else "e"))
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
 def _spell(value: object) -> str:
-    if isinstance(value, Decimal):
-        number = value.normalize(_EXACT) if value else Decimal(0)
-        return format(number, "f" if abs(number.adjusted()) < _PLAIN_DIGITS else "e")
+    if isinstance(value, _Number):
+        return value
     if isinstance(value, dict):
-        members = (f"{json.encoder.encode_basestring(key)}:{_spell(value[key])}" for key in sorted(value))
-        return "{" + ",".join(members) + "}"
+        return "{" + ",".join([encode_basestring(key) + ":" + _spell(value[key]) for key in sorted(value)]) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(_spell, value)) + "]"
     return json.dumps(value, ensure_ascii=False)

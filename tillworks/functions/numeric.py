@@ -11,6 +11,17 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def whole_parts(value: Column, parts_per_unit: int) -> Column:
+    """How many whole parts a double holds when it is read as the shortest decimal that stands for it.
+
+    So 1.005 holds 1005 thousandths, although its binary value is slightly less. Doubles are ordered like their
+    shortest decimals, so comparing with the double of the nearest whole count is exact for counts of up to
+    15 digits, and far cheaper than converting each value to a decimal.
+    """
+    nearest = F.rint(value * parts_per_unit)
+    return nearest.try_cast("long") - (value < nearest / parts_per_unit).cast("long")
+
+
 def ratio(numerator: Column, denominator: Column, precision: int = 9) -> Column:
     """The exact quotient, rounded once, half away from zero, to ``decimal(precision, 2)``.
 

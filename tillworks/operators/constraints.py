@@ -1,7 +1,8 @@
 """Row rules, unique keys and foreign keys, checked in bulk."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal, NamedTuple
@@ -44,39 +45,21 @@ def check_rows(rows: DataFrame, rules: Mapping[str, Column]) -> Screened:
     return Screened(rows.where(keeps_all), rows.where(~keeps_all).withColumn("reasons", reasons))
 
 
-def check_unique(rows: DataFrame, columns: Sequence[str], primary: bool = False) -> DataFrame:
-    """The key values held by several rows, with their ``row_count``.
-
-    A value that contains a null always offends a primary key and never a unique key.
-    """
-    complete = filled(*columns)
-    counts = (rows if primary else rows.where(complete)).groupBy(*columns).agg(F.count("*").alias("row_count"))
-    return counts.where((F.col("row_count") > 1) | ~complete)
-
-
-def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """The non-null values of ``column`` that no parent row has, with their ``row_count``.
-
-    Both sides are counted in one aggregation rather than joined, so a hot key collapses before the only shuffle.
-    """
-    uses = child.select(column, F.lit(False).alias("is_parent"))
-    offers = parent.select(F.col(parent_column).alias(column), F.lit(True).alias("is_parent"))
-    values = uses.unionByName(offers).where(filled(column)).groupBy(column)
-    counts = values.agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))
-    return counts.where(~F.col("has_parent")).drop("has_parent")
-
-
 @dataclass(frozen=True)
 class UniqueKey:
-    """No two rows of ``table`` agree in ``columns``; a primary key allows no null either."""
+    """No two rows of ``table`` agree in ``columns``.
+
+    A value that contains a null always offends a primary key and never any other.
+    """
 
     table: str
     columns: tuple[str, ...]
     primary: bool = False
+    label: str | None = None
 
-    def violations(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        found = check_unique(tables[self.table], self.columns, self.primary)
-        return _described(found, f"{self.table}({', '.join(self.columns)})", self.columns)
+    @property
+    def name(self) -> str:
+        return self.label or f"{self.table}({', '.join(self.columns)})"
 
 
 @dataclass(frozen=True)
@@ -89,19 +72,55 @@ class ForeignKey:
     parent_column: str
     on_delete: Literal["cascade", "set null"] = "cascade"
 
-    def violations(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        found = check_foreign_key(tables[self.table], self.column, tables[self.parent], self.parent_column)
-        return _described(found, f"{self.table}.{self.column}", [self.column])
+    @property
+    def name(self) -> str:
+        return f"{self.table}.{self.column}"
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column,)
 
-def _described(violations: DataFrame, key_name: str, columns: Sequence[str]) -> DataFrame:
-    value = F.array(*(F.col(column).cast("string") for column in columns))
-    return violations.select(F.lit(key_name).alias("key_name"), value.alias("key_value"), "row_count")
 
+def audit_keys(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey | ForeignKey]) -> DataFrame:
+    """The values that violate any of the keys: ``key_name``, ``key_value`` as an array of text, and ``row_count``.
 
-def audit_keys(tables: Mapping[str, DataFrame], keys: Iterable[UniqueKey | ForeignKey]) -> DataFrame:
-    """The violations of all keys: ``key_name``, ``key_value`` as an array of text, and ``row_count``."""
-    return reduce(DataFrame.unionByName, (key.violations(tables) for key in keys))
+    Each table is scanned once, and all values of all keys are counted in a single aggregation. There is no join,
+    so a hot value collapses before the only shuffle.
+    """
+    mentions = defaultdict(list)
+    for index, key in enumerate(keys):
+        mentions[key.table].append(_mention(index, key.columns, as_parent=False))
+        if isinstance(key, ForeignKey):
+            mentions[key.parent].append(_mention(index, [key.parent_column], as_parent=True))
+    scans = (tables[table].selectExpr(f"inline(array({', '.join(values)}))") for table, values in mentions.items())
+    counts = reduce(DataFrame.union, scans).groupBy("key", "key_value")
+    counts = counts.agg(F.expr("count(*) AS row_count"), F.expr("bool_or(as_parent) AS has_parent"))
+    offences = " ".join(f"WHEN {index} THEN {_offence(key)}" for index, key in enumerate(keys))
+    name = F.lit([key.name for key in keys])[F.col("key")]
+    return counts.where(f"CASE key {offences} END").select(name.alias("key_name"), "key_value", "row_count")
+
+
+def _mention(index: int, columns: Sequence[str], as_parent: bool) -> str:
+    texts = ", ".join(f"CAST(`{column}` AS STRING)" for column in columns)
+    return f"struct({index} AS key, array({texts}) AS key_value, {as_parent} AS as_parent)"
+
+
+def _offence(key: UniqueKey | ForeignKey) -> str:
+    if isinstance(key, ForeignKey):
+        return "key_value[0] IS NOT NULL AND NOT has_parent"
+    complete = " AND ".join(f"key_value[{index}] IS NOT NULL" for index in range(len(key.columns)))
+    return f"IF({complete}, row_count > 1, {key.primary})"
+
+
+def check_unique(rows: DataFrame, columns: Sequence[str], primary: bool = False) -> DataFrame:
+    """The ``key_value`` and ``row_count`` of each violation of one unique or primary key."""
+    return audit_keys({"rows": rows}, [UniqueKey("rows", tuple(columns), primary)]).drop("key_name")
+
+
+def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Each non-null value of ``column``, as text, that no parent row has, with its ``row_count``."""
+    orphans = audit_keys({"child": child, "parent": parent}, [ForeignKey("child", column, "parent", parent_column)])
+    return orphans.select(F.col("key_value")[0].alias(column), "row_count")
 
 
 def enforce_keys(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey | ForeignKey]) -> None:
@@ -112,6 +131,7 @@ def enforce_keys(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey | For
 
 def require_none(violations: DataFrame, message: str) -> None:
     """Raise :class:`ConstraintViolation`, with a few examples, if there are any violations."""
-    examples = violations.take(_EXAMPLES_IN_ERROR)
+    # Without an order, Spark would look through the partitions a few at a time, and there is usually nothing to find.
+    examples = violations.orderBy(*violations.columns).take(_EXAMPLES_IN_ERROR)
     if examples:
         raise ConstraintViolation(f"{message}, for example: {[row.asDict() for row in examples]}")

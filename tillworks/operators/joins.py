@@ -33,3 +33,12 @@ def absent_from(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFra
     """The rows whose ``on`` columns match no row of ``known``, where null matches null."""
     same = [F.col(f"rows.{column}").eqNullSafe(F.col(f"known.{column}")) for column in on]
     return rows.alias("rows").join(known.alias("known"), same, "left_anti")
+
+
+def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose ``column`` lies between its least and greatest value in ``rows``.
+
+    Put before a join on ids that mostly rise, this lets the Parquet scan skip nearly all of a long history.
+    """
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(lowest, highest))

@@ -10,7 +10,7 @@ island and a chain with one name on every corner all cost about the same per spo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.geodesy import bounding_box, box_gap, chord, earth_centred, geodesic_metres, rival_chord
+from tillworks.functions import geodesy
 from tillworks.functions.numeric import quotient
 from tillworks.operators.joins import join_skewed
 from tillworks.operators.keys import assign_serial_keys
@@ -67,7 +67,6 @@ def _search(located: DataFrame, group: str, label: str, fan_out: int) -> DataFra
         "group",
         F.col("node").alias("search"),
         F.col("witnesses.first").alias("own"),
-        F.col("box").alias("origin"),
         F.lag("witnesses").over(along_curve).alias("before"),
         F.lead("witnesses").over(along_curve).alias("after"),
         F.lit(0).cast("long").alias("node"),
@@ -82,7 +81,7 @@ def _search(located: DataFrame, group: str, label: str, fan_out: int) -> DataFra
         F.col("own.spot").alias("spot"),
         F.col("own.label").alias("own"),
         F.coalesce(F.nullif("witnesses.first.label", "own.label"), "witnesses.last.label").alias("neighbour"),
-        geodesic_metres(
+        geodesy.geodesic_metres(
             F.col("own.spot.longitude"),
             F.col("own.spot.latitude"),
             F.col("witnesses.first.spot.longitude"),
@@ -123,32 +122,32 @@ def _as_boxes(spots: DataFrame) -> DataFrame:
 
     Every box names two ``witnesses`` that lie in it, with different labels unless it holds only one.
     """
-    placed = spots.withColumn("point", earth_centred(F.col("spot.longitude"), F.col("spot.latitude")))
+    placed = spots.withColumn("point", geodesy.earth_centred(F.col("spot.longitude"), F.col("spot.latitude")))
     witnesses = [F.struct(F.col(end).alias("label"), "spot", "point").alias(end) for end in ("first", "last")]
-    box = F.struct(F.col("point").alias("low"), F.col("point").alias("high"))
-    return placed.select("group", "node", box.alias("box"), F.struct(*witnesses).alias("witnesses"))
+    return placed.select("group", "node", *geodesy.box_at("point", "box"), F.struct(*witnesses).alias("witnesses"))
 
 
 def _enclose(boxes: DataFrame, fan_out: int) -> DataFrame:
     witnesses = F.struct(F.min("witnesses.first").alias("first"), F.max("witnesses.last").alias("last"))
     runs = boxes.groupBy("group", quotient(F.col("node"), fan_out).alias("node"))
-    return runs.agg(bounding_box("box.low", "box.high").alias("box"), witnesses.alias("witnesses"))
+    return runs.agg(*geodesy.bounding_box("box"), witnesses.alias("witnesses"))
 
 
 def _reach(witnesses: str) -> Column:
     """How far a search still has to look, given these witnesses; null if both carry its own label."""
     chords = [
-        F.when(F.col(f"{witnesses}.{end}.label") != F.col("own.label"), chord("own.point", f"{witnesses}.{end}.point"))
-        for end in ("first", "last")
+        F.when(F.col(f"{witness}.label") != F.col("own.label"), geodesy.chord("own.point", f"{witness}.point"))
+        for witness in (f"{witnesses}.first", f"{witnesses}.last")
     ]
-    return rival_chord(F.least(*chords))
+    return geodesy.rival_chord(F.least(*chords))
 
 
 def _descend(searches: DataFrame, boxes: DataFrame, fan_out: int) -> DataFrame:
     """Move each search from its boxes to those of their children that can hold its answer."""
-    parents = searches.select("group", "search", "own", "origin", "reach", F.col("node").alias("parent"))
+    origin = geodesy.box_at("own.point", "origin")
+    parents = searches.select("group", "search", "own", "reach", *origin, F.col("node").alias("parent"))
     children = join_skewed(parents, boxes.withColumn("parent", quotient(F.col("node"), fan_out)), ["group", "parent"])
-    within_reach = box_gap("origin", "box") <= F.col("reach")
+    within_reach = geodesy.boxes_within("origin", "box", F.col("reach"))
     offered = _reach("witnesses")
     tightened = F.least("reach", F.min(offered).over(Window.partitionBy("search")))
     return children.where(within_reach & offered.isNotNull()).withColumn("reach", tightened).where(within_reach)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.geodesy import bounding_box, box_gap, chord, chord_of, earth_centred
+from tillworks.functions import geodesy
 from tillworks.operators.components import with_components
 from tillworks.operators.joins import join_skewed
 from tillworks.session import pin
@@ -32,9 +32,9 @@ def with_proximity_clusters(points: DataFrame, step_metres: float) -> DataFrame:
     """
     if not 0 < step_metres <= LONGEST_STEP_METRES:
         raise ValueError(f"The step must be positive and at most {LONGEST_STEP_METRES} metres")
-    step = chord_of(step_metres)
+    step = geodesy.chord_of(step_metres)
     side = step / _SIDES_PER_STEP
-    placed = points.withColumn("_point", earth_centred(F.col("longitude"), F.col("latitude")))
+    placed = points.withColumn("_point", geodesy.earth_centred(F.col("longitude"), F.col("latitude")))
     placed = pin(placed.withColumn("_cube", _cube_name(side)))
     clustered = with_components(placed, "_cube", _linked_cubes(placed.select("_cube", "_point"), step, side))
     return clustered.select(*points.columns, F.col("component").alias("cluster"))
@@ -45,39 +45,43 @@ def _linked_cubes(placed: DataFrame, step: float, side: float) -> DataFrame:
     pairs = _nearby_cubes(placed, step, side)
     links = []
     while True:
-        in_range = pairs.where(box_gap("first.box", "second.box") <= step)
-        linked = chord("first.witness", "second.witness") <= step
-        parts = F.col("first.name").alias("part_a"), F.col("second.name").alias("part_b")
-        tried = pin(in_range.select("a", "b", *parts, linked.alias("linked")))
+        linked = geodesy.chord("a_witness", "b_witness") <= step
+        in_range = pairs.where(geodesy.boxes_within("a", "b", step))
+        tried = pin(in_range.select("a", "b", "a_piece", "b_piece", linked.alias("linked")))
         links.append(tried.where("linked").select("a", "b"))
         undecided = tried.where(~F.col("linked")).join(links[-1], ["a", "b"], "left_anti")
         if side < _SMALLEST_SIDE_METRES or undecided.isEmpty():
             return reduce(DataFrame.unionByName, links)
 
-        in_question = undecided.select(F.explode(F.array("part_a", "part_b")).alias("whole"))
+        in_question = undecided.select(F.explode(F.array("a_piece", "b_piece")).alias("whole"))
         points = join_skewed(placed.withColumn("whole", _cube_name(side)), in_question, "whole", "left_semi")
         side /= _CUTS_PER_SIDE
-        pieces = points.withColumn("_cube", _cube_name(side)).groupBy("whole", "_cube").agg(_summary()).drop("_cube")
-        pairs = undecided.join(pieces.toDF("part_a", "first"), "part_a").join(pieces.toDF("part_b", "second"), "part_b")
+        pairs = undecided.selectExpr("a", "b", "a_piece AS a_whole", "b_piece AS b_whole")
+        for end, pieces in zip("ab", _pieces(points, side)):
+            pairs = pairs.join(pieces, f"{end}_whole")
 
 
 def _nearby_cubes(placed: DataFrame, step: float, side: float) -> DataFrame:
     """Each cube with the cubes of the blocks that a step from it can reach. A block has a fixed number of cubes."""
-    cubes = placed.groupBy("_cube").agg(_summary())
+    visitors, residents = _pieces(placed.withColumnRenamed("_cube", "whole"), side)
     block = side * _CUBES_PER_BLOCK_SIDE
-    visitors, residents = cubes.toDF("a", "first"), cubes.toDF("b", "second")
     for axis in "xyz":
-        low, high = F.col(f"first.box.low.{axis}") - step, F.col(f"first.box.high.{axis}") + step
+        low, high = F.col(f"a_low_{axis}") - step, F.col(f"a_high_{axis}") + step
         visitors = visitors.withColumn(axis, F.explode(F.sequence(F.floor(low / block), F.floor(high / block))))
-        residents = residents.withColumn(axis, F.floor(F.col(f"second.witness.{axis}") / block))
-    return visitors.join(residents, ["x", "y", "z"]).where(F.col("a") < F.col("b"))
+        residents = residents.withColumn(axis, F.floor(F.col(f"b_low_{axis}") / block))
+    pairs = visitors.join(residents, ["x", "y", "z"]).withColumnsRenamed({"a_whole": "a", "b_whole": "b"})
+    return pairs.where(F.col("a") < F.col("b"))
 
 
-def _cube_name(side: float) -> Column:
-    return F.concat_ws(",", *(F.floor(F.col(f"_point.{axis}") / side) for axis in "xyz"))
+def _pieces(points: DataFrame, side: float) -> list[DataFrame]:
+    """The occupied cubes of this side within each ``whole``, with the box around their points and one as witness.
+
+    They come twice, with columns prefixed for either end of a pair.
+    """
+    boxed = points.select("whole", _cube_name(side).alias("piece"), "_point", *geodesy.box_at("_point", "box"))
+    pieces = boxed.groupBy("whole", "piece").agg(F.min("_point"), *geodesy.bounding_box("box"))
+    return [pieces.toDF(f"{end}_whole", f"{end}_piece", f"{end}_witness", *geodesy.corners(end)) for end in "ab"]
 
 
-def _summary() -> Column:
-    """Aggregate: a cube's name, the box around its points, and one of them as its witness."""
-    box = bounding_box("_point", "_point")
-    return F.struct(F.col("_cube").alias("name"), box.alias("box"), F.min("_point").alias("witness")).alias("summary")
+def _cube_name(side: float) -> Column:
+    return F.concat_ws(",", *(F.floor(F.col(f"_point.{axis}") / side) for axis in "xyz"))

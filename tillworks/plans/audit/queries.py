@@ -1,7 +1,5 @@
 """Which values break the keys that the input tables are meant to have."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +7,13 @@ from tillworks.operators.constraints import ForeignKey, UniqueKey, audit_keys
 from tillworks.plans.delivery.users import migrate_users
 from tillworks.sources.tables import read_table
 
-UNIQUE_KEYS = {
-    "car_sale_id": UniqueKey("car_sales_raw", ("id",), primary=True),
-    "order_id": UniqueKey("food_orders", ("order_id",), primary=True),
-    "cafe_day": UniqueKey("cafe_reports", ("cafe_name", "report_date"), primary=True),
-    "payment_id": UniqueKey("order_statuses", ("payment_id",)),
-    "manager_phone": UniqueKey("managers", ("manager_phone",)),
-}
+UNIQUE_KEYS = (
+    UniqueKey("car_sales_raw", ("id",), primary=True, label="car_sale_id"),
+    UniqueKey("food_orders", ("order_id",), primary=True, label="order_id"),
+    UniqueKey("cafe_reports", ("cafe_name", "report_date"), primary=True, label="cafe_day"),
+    UniqueKey("order_statuses", ("payment_id",), label="payment_id"),
+    UniqueKey("managers", ("manager_phone",), label="manager_phone"),
+)
 
 FOREIGN_KEYS = (
     ForeignKey("work_logs", "employee_id", "employees", "id"),
@@ -30,12 +28,11 @@ FOREIGN_KEYS = (
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value that breaks one of ``UNIQUE_KEYS``, as text, with the number of rows that hold it."""
-    stored = {key.table for key in UNIQUE_KEYS.values()} - {"managers"}
+    stored = {key.table for key in UNIQUE_KEYS} - {"managers"}
     tables = {name: read_table(spark, data_dir, name) for name in stored}
     tables["managers"] = tables["cafe_reports"].select("manager", "manager_phone").distinct()
-    found = (key.violations(tables).withColumn("key_name", F.lit(name)) for name, key in UNIQUE_KEYS.items())
     values = (F.get("key_value", index).alias(f"value{index + 1}") for index in range(2))
-    return reduce(DataFrame.unionByName, found).select("key_name", *values, "row_count")
+    return audit_keys(tables, UNIQUE_KEYS).select("key_name", *values, "row_count")
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def forecast_checks(checks: DataFrame, first_day: date) -> DataFrame:
 
     later = join_skewed(days.where(F.col("report_date") >= first_day), trends, "name")
     check = F.exp(F.least(_trend() + season, F.lit(math.log(_HIGHEST_CHECK))))
-    predicted = F.when(F.isnull("level"), 0.0).otherwise(check)
+    predicted = F.when(F.isnull("level"), 0.0).otherwise(F.round(check, 2))
     return later.select("name", "report_date", "avg_check", predicted.alias("predicted_check"))
 
 

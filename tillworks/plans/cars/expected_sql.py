@@ -63,7 +63,7 @@ brands AS (
     )
 ),
 cars AS (
-    SELECT row_number() OVER (ORDER BY min(batch), brand_id, car_model, gasoline_consumption NULLS FIRST) AS car_id,
+    SELECT row_number() OVER (ORDER BY min(batch), brand, car_model, gasoline_consumption NULLS FIRST) AS car_id,
         brand_id, brand, car_model AS model, gasoline_consumption, country, min(batch) AS since
     FROM loads JOIN brands ON brand = car_brand
     GROUP BY brand_id, brand, car_model, gasoline_consumption, country

@@ -1,5 +1,6 @@
 """The car shop's jobs. Those that take a draft are steps for ``Store.publish``, which makes them atomic."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -35,7 +36,8 @@ def run_car_shop(spark: SparkSession, csv_folder: str, output_folder: str, batch
     """
 
     def load_and_report(draft: Draft) -> None:
-        load_sales(draft, draft["raw"].where(F.col("batch") == batch).drop("batch"), batch)
+        waiting = draft["raw"].where(F.col("batch").between(draft.last_batch("load") + 1, batch))
+        load_sales(draft, waiting.drop("batch"), batch)
         write_reports(draft)
 
     store = Store(spark, output_folder)
@@ -64,25 +66,35 @@ def load_sales(draft: Draft, raw: DataFrame, batch: int = 1) -> None:
     draft.append("staged", screened.accepted)
     purchases = model.as_purchases(draft.last_written("staged"))
     variants = pin(model.count_variants(purchases))
-    in_parallel(
+    clients, colors, _ = in_parallel(
         draft.spark,
-        partial(_merge_members, draft, "clients", "client_id", model.build_clients(purchases), ["phone", "person"]),
-        partial(_merge_members, draft, "colors", "color_id", model.build_colors(variants), ["color"]),
+        partial(_new_members, draft, "clients", "client_id", model.build_clients(purchases), model.CLIENT),
+        partial(_new_members, draft, "colors", "color_id", model.build_colors(variants), ["color"]),
         partial(load_catalog, draft, variants),
     )
+    draft.append("clients", clients)
+    draft.append("colors", colors)
     facts = model.build_sales_fact(purchases, draft).withColumn("batch", F.lit(batch))
+    # Files in date order let reports on a range of dates skip most of their pages.
     draft.append_keyed("sales", facts.sortWithinPartitions(*model.SALE_MEASURES, *model.SALE_KEYS), "sale_id")
-    draft.check(enforce_keys, model.UNIQUE_KEYS + model.FOREIGN_KEYS)
+    draft.check(_enforce_keys_of_load)
 
 
 def load_catalog(draft: Draft, variants: DataFrame) -> None:
     """Merge new countries, brands and cars into their tables, and report the brands that have several origins."""
     draft.append("origin_conflicts", model.origin_conflicts(variants))
-    countries = _merge_members(draft, "countries", "country_id", model.build_countries(variants), ["country"])
-    brands = join_skewed(model.build_brands(variants), countries, "country").select("brand", "country_id")
-    brands = _merge_members(draft, "brands", "brand_id", brands, ["brand"])
-    car = ["brand_id", "model", "gasoline_consumption"]
-    _merge_members(draft, "cars", "car_id", join_skewed(model.build_cars(variants), brands, "brand").select(car), car)
+    cars = model.build_cars(variants)
+    if "cars" in draft:
+        cars = absent_from(cars, model.catalog(draft), model.CAR)
+    countries, brands, cars = in_parallel(
+        draft.spark,
+        partial(_new_members, draft, "countries", "country_id", model.build_countries(variants), ["country"]),
+        partial(_new_members, draft, "brands", "brand_id", model.build_brands(variants), ["brand"]),
+        partial(draft.next_keys, "cars", cars, "car_id", model.CAR),
+    )
+    countries = _extend(draft, "countries", countries)
+    brands = _extend(draft, "brands", join_skewed(brands, countries, "country").select("brand_id", "brand", "country_id"))
+    draft.append("cars", join_skewed(cars, brands, "brand").select("car_id", "brand_id", "model", "gasoline_consumption"))
 
 
 def write_reports(draft: Draft) -> None:
@@ -105,9 +117,19 @@ def delete_members(draft: Draft, conditions: Mapping[str, Column]) -> None:
     purge(draft, conditions, model.FOREIGN_KEYS)
 
 
-def _merge_members(draft: Draft, table: str, key: str, members: DataFrame, natural_key: Sequence[str]) -> DataFrame:
-    """Add the members that a dimension lacks under its next keys, and return the whole dimension."""
-    if table not in draft:
-        return draft.append_keyed(table, members, key, natural_key)
-    known = draft[table]
-    return known.unionByName(draft.append_keyed(table, absent_from(members, known, natural_key), key, natural_key))
+def _new_members(draft: Draft, table: str, key: str, members: DataFrame, natural_key: Sequence[str]) -> DataFrame:
+    """The members that a dimension lacks, under its next keys in the order of their natural keys."""
+    new = absent_from(members, draft[table], natural_key) if table in draft else members
+    return draft.next_keys(table, new, key, natural_key)
+
+
+def _extend(draft: Draft, table: str, new: DataFrame) -> DataFrame:
+    """Append rows and return the whole table, without waiting for them to be written."""
+    whole = draft[table].unionByName(new) if table in draft else new
+    draft.append(table, new)
+    return whole
+
+
+def _enforce_keys_of_load(tables: Snapshot) -> None:
+    """A load only adds rows, so earlier facts, which passed in their own load, are not read again."""
+    enforce_keys(ChainMap({"sales": tables.last_written("sales")}, tables), model.UNIQUE_KEYS + model.FOREIGN_KEYS)

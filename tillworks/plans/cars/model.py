@@ -33,6 +33,8 @@ FOREIGN_KEYS = (
     ForeignKey("sales", "color_id", "colors", "color_id"),
 )
 
+CLIENT = ("phone", "person")
+CAR = ("brand", "model", "gasoline_consumption")
 SALE_KEYS = ("client_id", "car_id", "color_id")
 SALE_MEASURES = ("sale_date", "car_price", "discount", "discounted_price")
 
@@ -45,12 +47,12 @@ def as_purchases(staged: DataFrame) -> DataFrame:
 
 def build_clients(purchases: DataFrame) -> DataFrame:
     """One client per person and phone as written. The name is split only afterwards, so clients can look alike."""
-    return purchases.select("phone", "person").distinct().withColumns(name_parts())
+    return purchases.select(*CLIENT).distinct().withColumns(name_parts())
 
 
 def count_variants(purchases: DataFrame) -> DataFrame:
     """The ``purchases`` of each car, colour and origin: one pass from which the four small dimensions follow."""
-    variants = purchases.groupBy("brand", "model", "gasoline_consumption", "color", "country")
+    variants = purchases.groupBy(*CAR, "color", "country")
     return variants.agg(F.count("*").alias("purchases"))
 
 
@@ -65,7 +67,7 @@ def build_colors(variants: DataFrame) -> DataFrame:
 
 def build_cars(variants: DataFrame) -> DataFrame:
     """One car per brand, model and consumption. An unknown consumption is a value of its own."""
-    return variants.select("brand", "model", "gasoline_consumption").distinct()
+    return variants.select(*CAR).distinct()
 
 
 def build_brands(variants: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every car with its brand and that brand's country, which are null once deleted."""
     brands = tables["brands"].join(tables["countries"], "country_id", "left")
     cars = join_skewed(tables["cars"], brands, "brand_id", "left")
-    return cars.select("car_id", "brand_id", "country_id", "brand", "model", "gasoline_consumption", "country")
+    return cars.select("car_id", "brand_id", "country_id", *CAR, "country")
 
 
 def sale_details(tables: Mapping[str, DataFrame], *extra: str) -> DataFrame:
@@ -106,7 +108,7 @@ def sale_details(tables: Mapping[str, DataFrame], *extra: str) -> DataFrame:
     details = join_skewed(tables["sales"], tables["clients"], "client_id")
     details = join_skewed(details, catalog(tables), "car_id")
     details = join_skewed(details, tables["colors"], "color_id")
-    described = ("first_name", "last_name", "phone", "brand", "model", "gasoline_consumption", "color")
+    described = ("first_name", "last_name", "phone", *CAR, "color")
     return details.select(*extra, "sale_id", *SALE_KEYS, *described, *SALE_MEASURES)
 
 

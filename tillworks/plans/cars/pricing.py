@@ -32,7 +32,8 @@ def predict_list_prices(staged: DataFrame, first_day: date) -> DataFrame:
     log_price = F.col("line.level") + F.col("line.slope") * F.col("years")
     cheapest, dearest = (math.log(price) for price in _PRICE_RANGE)
     bounded = F.when(log_price < cheapest, cheapest).when(log_price > dearest, dearest).otherwise(log_price)
-    return later.select("id", "car_brand", "car_model", "sale_date", "price", F.exp(bounded).alias("predicted_price"))
+    predicted = F.round(F.exp(bounded), 2).alias("predicted_price")
+    return later.select("id", "car_brand", "car_model", "sale_date", "price", predicted)
 
 
 def _mean_line() -> Column:

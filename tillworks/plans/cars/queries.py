@@ -43,7 +43,7 @@ def car_sales_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client dimension, under the keys that a first load gives it."""
-    clients = assign_serial_keys(model.build_clients(_purchases(spark, data_dir)), "client_id", ["phone", "person"])
+    clients = assign_serial_keys(model.build_clients(_purchases(spark, data_dir)), "client_id", model.CLIENT)
     return clients.rows.select("client_id", "first_name", "last_name", "phone")
 
 

@@ -1,9 +1,11 @@
 """From the flat export to staged sales: repair, split the packed fields, derive the list price and screen."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.numeric import ratio
+from tillworks.functions.numeric import quotient, whole_parts
 from tillworks.operators.constraints import Screened, check_rows, filled, within_lengths
 from tillworks.operators.mutations import update_where
 
@@ -43,26 +45,22 @@ def split_raw_sales(raw: DataFrame, trim: bool = False) -> Screened:
     """
     brand = F.substring_index("auto", " ", 1)
     model, color = F.ltrim(F.substring_index("auto", ",", 1), brand), _second_field("auto", ",")
-    # Wide enough for all digits of any price that can be in range, so that the division is exact.
-    paid = F.col("price").try_cast("decimal(29,22)")
-    derived = {
+    fields = {
         "car_brand": brand,
         "car_model": F.trim(model) if trim else model,
         "car_color": F.trim(color) if trim else color,
-        "consumption": F.col("gasoline_consumption").try_cast("decimal(3,1)"),
-        "list_price": ratio(paid * 100, 100 - F.col("discount"), precision=12),
         **name_parts(),
     }
-    screened = check_rows(repair_origins(raw).withColumns(derived), _rules())
+    screened = check_rows(repair_origins(raw).withColumns(fields), _rules())
     staged = screened.accepted.select(
         "id",
         "car_brand",
         "car_model",
         "car_color",
         "brand_origin",
-        F.col("consumption").alias("gasoline_consumption"),
-        F.col("list_price").try_cast("decimal(9,2)").alias("price"),
-        F.col("price").try_cast("decimal(9,2)").alias("discounted_price"),
+        _rounded("gasoline_consumption", 3, 1).alias("gasoline_consumption"),
+        _rounded("price", 9, 2, percent_of_whole=_percent_paid()).alias("price"),
+        _rounded("price", 9, 2).alias("discounted_price"),
         "discount",
         F.col("date").alias("sale_date"),
         "first_name",
@@ -70,19 +68,33 @@ def split_raw_sales(raw: DataFrame, trim: bool = False) -> Screened:
         "phone",
         "person",
     )
-    return Screened(staged, screened.rejected.drop(*derived))
+    return Screened(staged, screened.rejected.drop(*fields))
 
 
 def _rules() -> dict[str, Column]:
+    """The ranges are those of the raw values that round to 0.01..9999999.99 as list price, and to 0.0..99.9."""
     sound_discount = F.col("discount").between(0, 99)
+    price, consumption = F.col("price"), F.col("gasoline_consumption")
+    lowest, too_high = (half_cents * _percent_paid() / 20_000 for half_cents in (1, 1_999_999_999))
     return {
         "missing_value": filled("date", "person", "phone", "discount", "brand_origin"),
         "bad_discount": sound_discount,
-        "bad_price": ~sound_discount | F.expr("(list_price BETWEEN 0.01 AND 9999999.99) IS TRUE"),
-        "bad_consumption": F.isnull("gasoline_consumption") | F.expr("(consumption >= 0) IS TRUE"),
+        "bad_price": ~sound_discount | ((price >= lowest) & (price < too_high)),
+        "bad_consumption": (consumption > -0.05) & (consumption < 99.95),
         "too_long": within_lengths(LENGTH_LIMITS),
     }
 
 
+def _percent_paid() -> Column:
+    return 100 - F.col("discount").cast("long")
+
+
+def _rounded(column: str, precision: int, places: int, percent_of_whole: Column | int = 100) -> Column:
+    """The whole of which a double is a percentage, exact and then rounded half up."""
+    units = quotient(whole_parts(F.col(column), 200 * 10**places) + percent_of_whole, 2 * percent_of_whole)
+    return (units * Decimal(1).scaleb(-places)).try_cast(f"decimal({precision},{places})")
+
+
 def _second_field(column: str, separator: str) -> Column:
-    return F.split_part(column, F.lit(separator), F.lit(2))
+    """Like ``split_part``, which compiles a pattern for every row. The added separator makes a missing field empty."""
+    return F.substring_index(F.substring_index(F.concat(column, F.lit(separator)), separator, 2), separator, -1)

@@ -18,8 +18,8 @@ LONGEST_EVENT = 128
 
 # A distinct count is estimated from 2 to the power of this many registers, which gives a standard error under 1%.
 _REGISTER_BITS = 14
-# The frequent-item sketches of all tasks are merged in this many groups first, so that no one task merges them all.
-_MERGE_GROUPS = 512
+# The tasks' frequent-item sketches are merged into this many, so that no one task has to merge them all.
+_SKETCHES = 512
 
 
 def migrate_events(events: DataFrame) -> Screened:
@@ -48,7 +48,7 @@ def visitor_timeline(events: DataFrame, visitor: str) -> DataFrame:
 def visitor_timelines(events: DataFrame) -> DataFrame:
     """Every dated event of a valid visitor id, with its ``position`` in that visitor's timeline."""
     numbered = with_positions(_visits(events), "visitor_uuid", ["datetime", "log_id"])
-    return numbered.select("visitor_uuid", "position", "event", "datetime")
+    return numbered.where(filled("visitor_uuid")).select("visitor_uuid", "position", "event", "datetime")
 
 
 def active_visitors(events: DataFrame) -> DataFrame:
@@ -75,21 +75,22 @@ def active_visitors(events: DataFrame) -> DataFrame:
 def heavy_users(events: DataFrame, share: float = 0.005, tolerance: float = 0.0005) -> DataFrame:
     """The users who hold at least ``share`` of the signed-in events, found in one pass with bounded memory.
 
-    The frequent-items sketch never underestimates, and overestimates by at most ``tolerance`` of all rows. So no
-    heavy user is missed, and nobody is named who falls short of the share by more than that.
+    ``estimated_rows`` is off by at most ``tolerance`` of ``total_rows``. No heavy user is missed, and nobody is
+    named who falls short of the share by more than twice the tolerance.
     """
-    # The sketch's error is at most 3.5 rows in as many as it has slots, of which it fills three quarters.
-    tracked = math.ceil(3.5 * 0.75 / tolerance)
-    most_heavy = math.ceil(1 / (share - tolerance))
-    groups = events.where(filled("user_id")).groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-    sketches = groups.agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"), F.count("*").alias("rows"))
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
-    top = merged.where(filled("total_rows")).selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {most_heavy})) AS (user_id, estimated_rows)", "total_rows"
-    )
-    return top.where(F.col("estimated_rows") / F.col("total_rows") >= share)
+    # Half the tolerance goes on the users that a sketch does not report. The other half goes on its error, which
+    # is at most 3.5 rows in as many as it has slots, of which it fills three quarters.
+    reported = math.ceil(2 / tolerance)
+    top_users = F.expr(f"approx_top_k(user_id, {reported}, {math.ceil(3.5 * 0.75 * reported)})")
+    everyone = F.array(F.struct(F.lit(None).cast("string").alias("item"), F.count("*").alias("count")))
+    sketches = events.where(filled("user_id")).groupBy(F.spark_partition_id() % _SKETCHES)
+    counts = sketches.agg(F.concat(top_users, everyone).alias("counts")).select(F.inline("counts"))
+    users = counts.groupBy(F.col("item").alias("user_id")).agg(F.sum("count").alias("estimated_rows"))
+    total = users.where(F.isnull("user_id")).select("estimated_rows").scalar()
+    named = users.where(filled("user_id")).withColumn("total_rows", total)
+    return named.where(F.col("estimated_rows") >= F.col("total_rows") * (share - tolerance))
 
 
 def _visits(events: DataFrame) -> DataFrame:
-    typed = events.select(parse_uuid(F.col("visitor_uuid")).alias("visitor_uuid"), "event", "datetime", "log_id")
-    return typed.where(filled("visitor_uuid", "datetime"))
+    visitor = parse_uuid(F.col("visitor_uuid")).alias("visitor_uuid")
+    return events.where(filled("datetime")).select(visitor, "event", "datetime", "log_id")

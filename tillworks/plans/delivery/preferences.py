@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import wall_time
@@ -55,8 +55,7 @@ def preference_report(kinds: DataFrame) -> DataFrame:
     groups = kinds.groupBy("day", "age_group").agg(
         F.count("*").alias("kinds"), *(F.sum(flag).alias(flag) for flag in FLAGS)
     )
-    # The groups are a few rows per calendar day, whatever the number of orders.
-    everything = F.sum("kinds").over(Window.partitionBy())
+    everything = kinds.agg(F.count("*")).scalar()
     shares = (percentage(F.col(flag), F.col("all_kinds")).alias(flag) for flag in FLAGS)
     return groups.withColumn("all_kinds", everything).select("day", "age_group", *shares).orderBy("day", "age_group")
 

@@ -1,5 +1,6 @@
 """Tastes learned from orders: segments of users, and dishes to recommend."""
 
+import math
 from datetime import date, datetime, time
 
 from pyspark.ml.clustering import KMeans
@@ -14,9 +15,9 @@ from tillworks.plans.delivery.preferences import FLAGS, with_dish_flags
 from tillworks.session import pin
 
 _SEED = 7
+_USERS_PER_TASK = 50_000
 # Dishes are hashed into this many features, which fixes the size of the model whatever the catalogue's.
 _DISH_FEATURES = 2**13
-_CUISINE_PASSES = 10
 
 
 def taste_shares(orders: DataFrame, items: DataFrame, dishes: DataFrame) -> DataFrame:
@@ -31,17 +32,15 @@ def taste_shares(orders: DataFrame, items: DataFrame, dishes: DataFrame) -> Data
 def taste_segments(shares: DataFrame, segments: int = 4) -> DataFrame:
     """Add the ``segment``, from 0, that k-means on the three shares puts each user in."""
     users = VectorAssembler(inputCols=list(FLAGS), outputCol="features").transform(pin(shares))
-    if users.isEmpty():
-        return shares.withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=_SEED).fit(users)
-    return model.transform(users).drop("features")
+    return _cluster(users, KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3)).drop("features")
 
 
 def tried_dishes(orders: DataFrame, items: DataFrame, dishes: DataFrame, before: date) -> DataFrame:
     """The known dishes that each user bought before a day, as an array ``tried``, which the catalogue bounds."""
     earlier = orders.where(filled("user_id") & (F.col("order_dt") < wall_time(datetime.combine(before, time.min))))
     bought = join_skewed(items.where(F.col("count") > 0), _catalogue(dishes), "item", "left_semi")
-    lines = join_skewed(earlier, bought.select("order_id", "item").distinct(), "order_id")
+    buyers = earlier.select("order_id", "user_id").distinct()
+    lines = join_skewed(buyers, bought.select("order_id", "item").distinct(), "order_id")
     return lines.groupBy("user_id").agg(F.collect_set("item").alias("tried"))
 
 
@@ -71,10 +70,20 @@ def _with_cuisines(tried: DataFrame, cuisines: int) -> DataFrame:
     rarity = IDF(inputCol="hashed", outputCol="features").fit(hashed).idf
     # A dish that all have bought keeps a little weight, as an angle needs a vector with a length.
     weighted = ElementwiseProduct(scalingVec=rarity + 0.01, inputCol="hashed", outputCol="features").transform(hashed)
-    clustering = KMeans(
-        k=cuisines, predictionCol="cuisine", distanceMeasure="cosine", maxIter=_CUISINE_PASSES, seed=_SEED
-    )
-    return clustering.fit(weighted).transform(weighted).select(*tried.columns, "cuisine")
+    clustering = KMeans(k=cuisines, predictionCol="cuisine", distanceMeasure="cosine", initMode="random", maxIter=10)
+    return _cluster(weighted, clustering).select(*tried.columns, "cuisine")
+
+
+def _cluster(users: DataFrame, clustering: KMeans) -> DataFrame:
+    """Fit and apply k-means so that the same users always get the same clusters.
+
+    Its first centres depend on how the rows are laid out, so they are given a layout that follows from them alone.
+    """
+    tasks = math.ceil(users.count() / _USERS_PER_TASK)
+    if tasks == 0:
+        return users.withColumn(clustering.getPredictionCol(), F.lit(0))
+    model = clustering.setSeed(_SEED).fit(users.repartition(tasks, "user_id").sortWithinPartitions("user_id"))
+    return model.transform(users)
 
 
 def _rank_dishes(purchases: DataFrame, dishes: DataFrame, cuisines: int) -> DataFrame:

@@ -36,14 +36,13 @@ def screen_calls(filers: DataFrame) -> Screened:
 
     A call is a JSON array of ``{"employee_id": uuid, "rate_change": whole percentage}``.
     """
+    parsed = parse_object_array(F.col("rate_changes"), "employee_id: string, rate_change: string")
     calls = filers.where(filled("rate_changes")).select(
         F.col("id").alias("filed_by"),
         F.col("rate_changes_at").alias("filed_at"),
         "rate_changes",
         # Exploding the one value keeps Spark from parsing the text again for each rule.
-        F.explode(F.array(parse_object_array(F.col("rate_changes"), "employee_id: string, rate_change: string"))).alias(
-            "elements"
-        ),
+        F.explode(F.array(parsed)).alias("elements"),
     )
 
     def names_an_employee(element: Column) -> Column:

@@ -14,8 +14,14 @@ SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    # Lets Spark drop a checkpoint once nothing refers to it; a stream makes some in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs hundreds of stages that recur from table to table and batch to batch. Their generated code is
+    # compiled once only if the cache has room for it and all of them share one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _shared_folder_lock = threading.Lock()

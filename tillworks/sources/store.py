@@ -8,6 +8,8 @@ of readers but only one writer at a time.
 """
 
 import json
+import logging
+import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -28,6 +30,8 @@ from tillworks.sources.folders import Folder
 
 _BACKGROUND_JOBS = 8
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Layout:
@@ -70,9 +74,9 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.manifest.tables)
 
-    def has_applied(self, run: str | None, batch: int = 0) -> bool:
-        """Whether the run has published this batch or a later one."""
-        return self.manifest.runs.get(run, -1) >= batch
+    def last_batch(self, run: str | None) -> int:
+        """The number of the latest batch that a run has published, or -1."""
+        return self.manifest.runs.get(run, -1)
 
     def last_written(self, table: str) -> DataFrame:
         """Only the rows of the latest write to the table."""
@@ -101,18 +105,21 @@ class Draft(Snapshot):
     """The next version while a job writes it. The job reads its own changes; nobody else sees them yet.
 
     Writes run in the background, so independent tables share the cluster. Reading a table waits for its writes.
+    Several threads may share a draft as long as they write different tables.
     """
 
     def __init__(self, base: Snapshot, pool: ThreadPoolExecutor):
         super().__init__(base.spark, base.root, deepcopy(base.manifest))
         self.manifest.version += 1
         self._pool = pool
+        self._lock = threading.Lock()
         self._background: list[Future] = []
         self._writes: dict[str, Future] = {}
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        self.manifest.tables.pop(table, None)
+        with self._lock:
+            self.manifest.tables.pop(table, None)
         self.append(table, rows, partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -124,7 +131,8 @@ class Draft(Snapshot):
     ) -> DataFrame:
         """Number rows with the serial keys that follow both ``after`` and all that the table has been given before."""
         keyed = assign_serial_keys(rows, key, order_by, max(after, self.manifest.last_keys.get(table, after)))
-        self.manifest.last_keys[table] = keyed.last_key
+        with self._lock:
+            self.manifest.last_keys[table] = keyed.last_key
         return keyed.rows
 
     def append_keyed(
@@ -150,7 +158,8 @@ class Draft(Snapshot):
 
     def check(self, test: Callable[..., None], *arguments: object) -> None:
         """Call ``test(tables, *arguments)`` on the tables written so far. If it raises, nothing is published."""
-        written, tables = list(self._writes.values()), Snapshot(self.spark, self.root, deepcopy(self.manifest))
+        with self._lock:
+            written, tables = list(self._writes.values()), Snapshot(self.spark, self.root, deepcopy(self.manifest))
 
         def once_written() -> None:
             for write in written:
@@ -172,15 +181,17 @@ class Draft(Snapshot):
 
     def _add_part(self, table: str, rows: DataFrame, **new_layout: list[str]) -> None:
         if table in self:
-            rows = rows.to(StructType.fromJson(self.manifest.tables[table].schema))
+            layout = self.manifest.tables[table]
+            rows = rows.to(StructType.fromJson(layout.schema))
         else:
-            self.manifest.tables[table] = Layout(rows.schema.toNullable().jsonValue(), **new_layout)
-        layout = self.manifest.tables[table]
-        # Names sort in the order of writing; the random end keeps a rerun clear of a stopped run's files.
-        part = f"{self.manifest.version:010d}-{len(self._writes):04d}-{uuid.uuid4().hex[:12]}"
-        layout.parts.append(part)
+            layout = Layout(rows.schema.toNullable().jsonValue(), **new_layout)
         writer = rows.write.partitionBy(layout.partition_by)
-        self._writes[part] = self._start(lambda: writer.parquet(self._part_path(table, part)))
+        with self._lock:
+            # Names sort in the order of writing; the random end keeps a rerun clear of a stopped run's files.
+            part = f"{self.manifest.version:010d}-{len(self._writes):04d}-{uuid.uuid4().hex[:12]}"
+            self.manifest.tables[table] = layout
+            layout.parts.append(part)
+            self._writes[part] = self._start(lambda: writer.parquet(self._part_path(table, part)))
 
     def _start(self, work: Callable[[], None]) -> Future:
         running = self._pool.submit(inheritable_thread_target(self.spark)(work))
@@ -217,7 +228,8 @@ class Store:
         exactly once. A job without a run name is applied every time.
         """
         current = self.snapshot()
-        if current.has_applied(run, batch):
+        if current.last_batch(run) >= batch:
+            logger.warning("Skipping batch %d of '%s', which %s already has", batch, run, self.root)
             return current
         with ThreadPoolExecutor(_BACKGROUND_JOBS) as pool:
             draft = Draft(current, pool)

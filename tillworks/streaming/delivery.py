@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import filled
-from tillworks.operators.joins import join_skewed
+from tillworks.operators.joins import in_range_of
 from tillworks.operators.keys import greatest_key
 from tillworks.plans.delivery import event_log, jobs
 from tillworks.plans.delivery.orders import CREATED, PAID, current_order_status
@@ -61,10 +61,8 @@ def _append_new_events(draft: Draft, events: DataFrame) -> None:
     # Rows with one log_id are copies of each other.
     new = screened.accepted.dropDuplicates(["log_id"])
     if "user_logs" in draft:
-        # The stored log is the memory of what has been seen. Ids mostly rise, so their range skips most of its files.
-        lowest, highest = events.agg(F.min("log_id"), F.max("log_id")).first()
-        seen = draft["user_logs"].where(F.col("log_id").between(lowest, highest))
-        new = new.join(seen.select("log_id"), "log_id", "left_anti")
+        # The stored log itself is the memory of what has been seen, so there is no state that grows with it.
+        new = new.join(in_range_of(draft["user_logs"], events, "log_id"), "log_id", "left_anti")
     write_hash_partitioned(draft, "user_logs", new, "user_id", event_log.LOG_BUCKETS)
 
 
@@ -79,7 +77,7 @@ def _update_unpaid_counts(draft: Draft, arrivals: DataFrame) -> None:
     draft.append("order_tallies", tallies)
     tallies = draft.last_written("order_tallies").withColumn("earlier", F.lit(0))
     if earlier is not None:
-        touched = join_skewed(earlier, tallies.select("order_id"), "order_id", "left_semi")
+        touched = in_range_of(earlier, tallies, "order_id").join(tallies, "order_id", "left_semi")
         tallies = tallies.unionByName(touched.withColumn("earlier", F.lit(1)))
 
     counts = _new_pairs(tallies)

@@ -37,7 +37,7 @@ class StreamJob:
 
         def publish(batch: DataFrame, number: int) -> None:
             store, run = Store(batch.sparkSession, output_folder), f"stream {self.name}"
-            if store.snapshot().has_applied(run, number):
+            if store.snapshot().last_batch(run) >= number:
                 # An aggregation saves its state only when its batch is read, and that may not have happened yet.
                 batch.write.format("noop").mode("append").save()
             else:
