@@ -35,7 +35,8 @@ def test_numbers_and_repeated_keys(spark):
 
 def test_only_whole_json_objects_count(spark):
     # Texts that are corrupted on purpose.
-    broken = ['{"a":1', '{"a":1} x', '{"a":1}{}', "{'a':1}", '{"a":NaN}', '{"a":1,}', "[{}]", "3", "", None, "[" * 10**5]
+    broken = ['{"a":1', '{"a":1} x', '{"a":1}{}', "{'a':1}", '{"a":NaN}', '{"a":1,}', "[{}]", "3", "", None]
+    broken.append("[" * 100_000)
     assert canonical(spark, broken) == [None] * len(broken)
 
 

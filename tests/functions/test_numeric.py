@@ -18,7 +18,8 @@ def test_ratio_equals_exact_fractions(spark):
     pairs = [(Decimal(chance.randint(-99999, 99999)) / 100, chance.choice([-8, -2, 2, 3, 8, 40])) for _ in range(500)]
     # Just short of a half, which rounding in two steps would push over it.
     pairs += [(Decimal("100.00"), 20001), (Decimal("4999999999.99"), 10**12)]
-    result = frame(spark, "top decimal(19,2), bottom long", pairs).select(ratio(F.col("top"), F.col("bottom")).alias("r"))
+    rows = frame(spark, "top decimal(19,2), bottom long", pairs)
+    result = rows.select(ratio(F.col("top"), F.col("bottom")).alias("r"))
     assert values_of(result, "r") == [half_away(Fraction(top) / bottom) for top, bottom in pairs]
 
 
@@ -35,7 +36,7 @@ def test_quotient_truncates_toward_zero(spark):
 def test_whole_parts_are_those_of_the_shortest_decimal(spark):
     chance = random.Random(2)
     marks = [chance.randint(-(10**size), 10**size) / 20_000 for size in range(1, 13) for _ in range(60)]
-    values = [near for mark in marks for near in (math.nextafter(mark, -math.inf), mark, math.nextafter(mark, math.inf))]
+    values = [math.nextafter(mark, toward) for mark in marks for toward in (-math.inf, mark, math.inf)]
     rows = frame(spark, "value double", [(value,) for value in values])
     parts = values_of(rows.select(whole_parts(F.col("value"), 20_000).alias("parts")), "parts")
     assert parts == [math.floor(Fraction(repr(value)) * 20_000) for value in values]

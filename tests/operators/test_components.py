@@ -24,4 +24,5 @@ def test_chains_hubs_and_scraps(spark, links_per_task):
 
 def test_without_links_every_node_stands_alone(spark):
     rows = frame(spark, "name string", [("a",), ("b",)])
-    assert sorted(rows_of(with_components(rows, "name", frame(spark, "a string, b string", [])))) == [("a", "a"), ("b", "b")]
+    labelled = with_components(rows, "name", frame(spark, "a string, b string", []))
+    assert sorted(rows_of(labelled)) == [("a", "a"), ("b", "b")]

@@ -73,10 +73,11 @@ def test_the_ellipsoid_decides_where_a_sphere_would_not(spark):
 def test_clusters_equal_brute_force(spark):
     chance = random.Random(7)
     # Two slanting rows that stay just over a step apart, and two that come just within it at one place.
-    rows = [("row", "bar", 20 + n / 10**5 + shift, n / 10**5) for n in range(60) for shift in (0, 0.001277)]
-    touching = [("near", "bar", 21 + n / 10**5 + shift, n / 10**5) for n in range(60) for shift in (0, 0.001277)]
-    sites = awkward_sites() + scatter(chance, 200, 5, 5, 0.0004) + rows + touching + [("bridge", "bar", 21.000005, 0.0005)]
-    sites = list(dict.fromkeys(sites))
+    rows = [("row", "bar", 20 + n / 10**5 + shift, n / 10**5) for n in range(0, 120, 2) for shift in (0, 0.001277)]
+    touching = [("near", "bar", 21 + n / 10**5 + shift, n / 10**5) for n in range(0, 120, 2) for shift in (0, 0.001277)]
+    touching.append(("bridge", "bar", 21.001005, 0.001))
+    sites = awkward_sites() + scatter(chance, 200, 5, 5, 0.0004) + rows + touching
+    assert [len(brute_force.clusters(part, 100)) for part in (rows, touching)] == [2, 1]
     found = rows_of(with_proximity_clusters(frame(spark, SITES, sites), 100))
     assert brute_force.partition((row[:4], row[4]) for row in found) == brute_force.clusters(sites, 100)
 
@@ -118,4 +119,5 @@ def test_containment_equals_exact_arithmetic(spark):
         frame(spark, AREAS, [*areas.items(), *(("unsound", rings) for rings in unsound)]),
         "rings",
     )
-    assert bag(found) == bag([(x, y, name) for x, y in points for name, rings in areas.items() if contains(rings, x, y)])
+    expected = [(x, y, name) for x, y in points for name, rings in areas.items() if contains(rings, x, y)]
+    assert bag(found) == bag(expected)

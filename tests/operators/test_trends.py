@@ -5,7 +5,7 @@ from tillworks.operators.trends import fit_trends
 
 
 def test_long_histories_keep_their_slope_and_short_ones_borrow(spark):
-    points = [(name, float(t), level + slope * t) for name, level, slope in (("a", 5, 1), ("b", 0, 3)) for t in range(99)]
+    points = [("a", t, 5 + t) for t in range(99)] + [("b", t, 3 * t) for t in range(99)]
     points += [("newcomer", 10.0, 100.0), ("blank", 1.0, None)]
     fitted = fit_trends(frame(spark, "name string, t double, y double", points), ["name"], "t", "y", pooling=1.0)
     lines = {name: line for name, *line in rows_of(fitted, "name", "level", "slope")}

@@ -44,8 +44,8 @@ def test_a_restaurant_is_a_site_with_a_distinct_menu(spark):
         report("n" * 51),
         report(None),
     )
-    sites = [("A", 1.0, 1.0), ("A", None, None)]
-    assert bag(restaurants, "name", "longitude", "latitude", "sections") == bag([(*s, n) for s in sites for n in (1, 2)])
+    expected = [("A", degrees, degrees, sections) for degrees in (1.0, None) for sections in (1, 2)]
+    assert bag(restaurants, "name", "longitude", "latitude", "sections") == bag(expected)
     assert len(set(values_of(restaurants, "restaurant_uuid"))) == 4
     assert json.loads(min(values_of(restaurants, "menu"))) == {"a": {"x": 1}, "b": 2}
 
@@ -66,7 +66,12 @@ def test_only_json_numbers_in_range_are_prices(spark):
 
 
 def test_a_tenure_ends_with_the_managers_next_report_anywhere(spark):
-    days = {"1": [("A", 1), ("A", 2), ("B", 5), ("B", 6)], "2": [("A", 1), ("B", 5), ("B", 5)], "3": [("A", 3), ("B", 3)]}
+    days = {
+        "1": [("A", 1), ("A", 2), ("B", 5), ("B", 6)],
+        "2": [("A", 1), ("B", 5), ("B", 5)],
+        "3": [("A", 3), ("B", 3)],
+        "4": [("A", 1), ("A", 2), ("B", 2), ("A", 7)],
+    }
     raw, restaurants = reported(spark, *(report(*day, manager_phone=phone) for phone in days for day in days[phone]))
     tenures = staffing.manager_tenures(raw, model.build_managers(raw), restaurants)
     assert bag(tenures.selectExpr("phone", "name", "day(begin_date)", "day(end_date)", "is_valid")) == bag(
@@ -77,6 +82,8 @@ def test_a_tenure_ends_with_the_managers_next_report_anywhere(spark):
             ("2", "B", 5, None, True),
             ("3", "A", 3, 3, False),
             ("3", "B", 3, None, True),
+            ("4", "A", 1, 2, True),
+            ("4", "B", 2, 7, True),
         ]
     )
 
@@ -100,7 +107,8 @@ def test_the_previous_year_is_the_last_one_with_sales(spark):
 def test_empty_districts_and_borders_do_not_count(spark):
     longitudes = [0.2, 0.4, 0.6, 1.2, 1.4, 2.5, 3.0, 3.0]
     _, restaurants = reported(spark, *(report(str(n), longitude=x, latitude=0.5) for n, x in enumerate(longitudes)))
-    squares = [(name, [[(x, 0), (x + 1, 0), (x + 1, 1), (x, 1)]]) for x, name in enumerate(["three", "two", None, "none"])]
+    names = ["three", "two", None, "empty"]
+    squares = [(name, [[(x, 0), (x + 1, 0), (x + 1, 1), (x, 1)]]) for x, name in enumerate(names)]
     extremes = geography.district_extremes(restaurants, frame(spark, "districts", squares))
     assert rows_of(extremes) == [("three", 3), (None, 1)]
 

@@ -77,7 +77,9 @@ def test_shared_phones_and_two_consumptions_double_a_sale(spark, store):
     )
     tables = jobs.merge_export(store, sales)
     assert bag(tables["sales"], "car_price") == {(100,): 4, (200,): 4, (1000,): 1}
-    assert bag(tables["origin_conflicts"]) == bag([("Nova", "Ruritania", 2), ("Nova", "Atlantis", 1)])
+    assert bag(tables["origin_conflicts"]) == bag(
+        [("Nova", "Ruritania", 2, "Ruritania"), ("Nova", "Atlantis", 1, "Ruritania")]
+    )
 
     purchases = model.as_purchases(tables["staged"])
     for facts in (reports.stored_sales(tables), reports.implied_sales(purchases)):
@@ -107,7 +109,7 @@ def test_a_stopped_run_goes_on_and_later_exports_keep_the_keys(spark, store, tmp
         [(1, 1, 1, "Sam"), (2, 1, 1, "Sam"), (2, 2, 1, "Ann")]
     )
     assert_serial(tables["sales"].where("batch = 2"), "sale_id", after=1)
-    assert bag(tables.row_counts(["raw", "rejected", "countries"])) == bag([("raw", 3), ("rejected", 1), ("countries", 2)])
+    assert [tables[name].count() for name in ("raw", "rejected", "countries")] == [3, 1, 2]
     assert rows_of(tables["car_price_range_by_country"]) == [("Ruritania", 9000, 9000)]
     assert rows_of(tables["car_null_consumption"]) == [(2, Decimal("66.67"))]
 
@@ -120,7 +122,8 @@ def test_a_malformed_export_publishes_nothing(spark, store, tmp_path):
 
 
 def test_identities_follow_chains_but_not_blanks(spark):
-    records = [("A", "3"), ("A", "2"), ("B", "2"), ("B", "1"), ("B", "1"), ("C", "9"), ("", "9"), ("", "1"), ("A", None)]
+    records = [("A", "3"), ("A", "2"), ("B", "2"), ("B", "1"), ("B", "1"), ("C", "9")]
+    records += [("", "9"), ("", "1"), ("A", None)]
     assert bag(identity_groups(frame(spark, "person string, phone string", records))) == bag(
         [("A", "3", "1", 4), ("A", "2", "1", 4), ("B", "2", "1", 4), ("B", "1", "1", 4), ("C", "9", "9", 1)]
     )

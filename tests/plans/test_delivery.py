@@ -23,9 +23,9 @@ def small_business(spark, tmp_path):
         tmp_path / "input",
         app_users=[{"user_id": ANN.upper(), "birth_date": "1990-12-31 ", "city_id": 4}, {"user_id": "broken"}],
         food_orders=[
-            {"order_id": 1, "order_dt": datetime(2021, 5, 29), "user_id": ANN, "payment_requests": [(None, None), None]},
-            {"order_id": 2, "order_dt": YESTERDAY, "user_id": ANN},
-            {"order_id": 3, "order_dt": YESTERDAY.replace(microsecond=1), "user_id": ANN},
+            (1, datetime(2021, 5, 29), ANN, "Mobile", 4, None, None, [(None, None), None]),
+            (2, YESTERDAY, ANN),
+            (3, YESTERDAY.replace(microsecond=1), ANN),
         ],
         order_items=[(1, 10, 1), (1, 10, 1), (2, 11, 1), (3, 10, 5)],
         dishes=[(10, "curry", 1, 0, None), (11, "cod", 0, 1, 0)],
@@ -123,8 +123,9 @@ def test_a_refresh_replaces_the_report_unless_it_stops(spark, store, small_busin
     def shares(report):
         return rows_of(report, "spicy", "fish", "meat")
 
-    assert shares(jobs.refresh_preference_report(spark, small_business, store.root, date(2021, 5, 30))) == [(100, 0, None)]
-    # An input file that is corrupted on purpose.
+    report = jobs.refresh_preference_report(spark, small_business, store.root, date(2021, 5, 30))
+    assert shares(report) == [(100, 0, None)]
+    # Input files that are corrupted on purpose.
     damaged = write_tables(tmp_path / "damaged")
     for name in ("app_users", "food_orders", "order_items", "dishes"):
         (tmp_path / "damaged" / f"{name}.parquet").write_text("not Parquet at all")
@@ -175,7 +176,8 @@ def test_recommendations_beat_the_best_sellers_on_later_orders(spark, scale):
         (tried if is_early else later)[user].add(item)
     buyers = Counter(item for items in tried.values() for item in items)
     popular = sorted(buyers, key=lambda item: (-buyers[item], item))
-    plain_hits = sum(len(later[user] & set([item for item in popular if item not in tried[user]][:5])) for user in tried)
+    plain = {user: [item for item in popular if item not in tried[user]][:5] for user in tried}
+    plain_hits = sum(item in later[user] for user, items in plain.items() for item in items)
 
     found = rows_of(queries.dish_recommendations(spark, scale("sf0.1")))
     assert bag([row[:2] for row in found]) == bag([(user, place) for user in tried for place in range(1, 6)])

@@ -44,7 +44,8 @@ def test_changes_compound_in_filing_order_and_truncate(spark):
         (BEN, "Ben", -15, call((ANN, 10), (ANN.replace("a", "f"), 10)), datetime(2022, 1, 1)),
         (CAT, "Cat", None, "[]", None),
     )
-    assert bag(rates.closing_rates(ledger), "id", "rate", "changes") == bag([(ANN, 995, 2), (BEN, -16, 1), (CAT, None, 1)])
+    closing = rates.closing_rates(ledger)
+    assert bag(closing, "id", "rate", "changes") == bag([(ANN, 995, 2), (BEN, -16, 1), (CAT, None, 1)])
     assert bag(rates.rates_written(ledger, TODAY)) == bag(
         [(ANN, 1, 1105, date(2022, 1, 1)), (ANN, 2, 995, TODAY), (BEN, 1, -16, TODAY)]
     )
@@ -53,7 +54,8 @@ def test_changes_compound_in_filing_order_and_truncate(spark):
 def test_one_bad_element_rejects_its_call(spark):
     bad_percentages = [1.5, 5.0, 1e20, "ten", " 5", "", None, True, 2**31, [5]]
     texts = [call((ANN, 1), (ANN, percent)) for percent in bad_percentages]
-    texts += [call((ANN.replace("-", ""), 1)), call((ANN + "\n", 1)), call((ANN, 1))[:-1], call((ANN, 1))[1:-1], "[null]"]
+    texts += [call((ANN.replace("-", ""), 1)), call((ANN + "\n", 1))]
+    texts += [call((ANN, 1))[:-1], call((ANN, 1))[1:-1], "[null]"]
     screened = rates.screen_calls(frame(spark, "employees", [{"id": BEN, "rate_changes": text} for text in texts]))
     assert screened.accepted.count() == 0
     assert [reasons[0] for reasons in values_of(screened.rejected, "reasons")] == [
@@ -112,7 +114,8 @@ def test_entries_are_rejected_flagged_or_let_through(spark):
 @pytest.mark.parametrize(("per_worker", "bonus"), [(False, 11), (True, 16)])
 def test_saved_hours_become_a_bonus(spark, per_worker, bonus):
     asked = datetime(2023, 5, 2)
-    table = [("p", True, 100, asked), ("open-ended", None, None, asked), ("idle", True, 9, asked), ("shut", False, 9, asked)]
+    states = [("p", True, 100), ("open-ended", None, None), ("idle", True, 9), ("shut", False, 9)]
+    table = [(*state, asked) for state in states]
     logs = [entry(10, employee_id=who, project_id=name) for who in (ANN, ANN, BEN, BEN) for name in ("p", "open-ended")]
     requests = projects.screen_close_requests(frame(spark, "projects", table))
     workers = projects.project_workers(frame(spark, "work_logs", logs))

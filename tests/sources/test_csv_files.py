@@ -18,7 +18,8 @@ def test_every_value_survives_the_trip(spark, tmp_path):
 
 def test_windows_line_ends_are_understood(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b"id,note,price,day,tail\r\n1,null,2.5,2020-01-02,end\r\n")
-    assert bag(read_csv(spark, str(tmp_path), SCHEMA, line_breaks=False)) == bag([(1, None, 2.5, date(2020, 1, 2), "end")])
+    rows = read_csv(spark, str(tmp_path), SCHEMA, line_breaks=False)
+    assert bag(rows) == bag([(1, None, 2.5, date(2020, 1, 2), "end")])
 
 
 # Files that are corrupted on purpose.

@@ -67,7 +67,8 @@ def test_payments_are_booked_once_across_a_crash(spark, store, inbox, crash):
     orders.deliver({"order_id": 3, "payment_requests": [(EARLY, Decimal(-1))]})
     tables = job.catch_up(store.root)
     assert bag(tables["payments"]) == bag([(41, 1, 5), (42, 1, 5), (43, 2, None), (44, 3, -1)])
-    assert bag(tables["order_statuses"], "payment_id", "status_dt") == bag([(41, EARLY), (42, EARLY), (43, LATE), (44, EARLY)])
+    paid_at = bag(tables["order_statuses"], "payment_id", "status_dt")
+    assert paid_at == bag([(41, EARLY), (42, EARLY), (43, LATE), (44, EARLY)])
 
 
 def test_hours_are_counted_once_across_a_crash(spark, store, inbox, crash):

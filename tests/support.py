@@ -17,7 +17,8 @@ from tillworks.sources.tables import SCHEMAS, table_path
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows given as tuples, or as dicts whose missing columns are null. ``schema`` is DDL or an input table's name."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:

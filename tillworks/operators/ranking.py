@@ -23,6 +23,11 @@ def top_per_group(
     return ranked.where(F.col(place) <= count)
 
 
+def highest_by(value: str, score: str) -> Column:
+    """Aggregate: the ``value`` of the row with the highest ``score``. Unlike ``max_by``, a tie goes to the smallest."""
+    return F.min(F.struct(-F.col(score), value))[value].alias(value)
+
+
 def with_positions(
     rows: DataFrame,
     key: str,
@@ -48,13 +53,16 @@ def _large_groups(rows: DataFrame, key: str, large_group_rows: int) -> DataFrame
 
     There is at most one per shuffle partition. A group beyond those holds no more than a partition's fair share.
     """
-    spark = rows.sparkSession
     fraction = min(1.0, _ROWS_PER_ESTIMATE / large_group_rows)
     sizes = rows.select(F.col(key).alias("_large_key")).sample(fraction, seed=0).groupBy("_large_key").count()
     largest = sizes.where(F.col("count") > large_group_rows * fraction).orderBy(F.desc("count"))
-    keys = largest.limit(int(spark.conf.get("spark.sql.shuffle.partitions"))).select("_large_key")
+    keys = largest.limit(_shuffle_partitions(rows)).select("_large_key")
     found = keys.toArrow()
-    return F.broadcast(spark.createDataFrame(found, keys.schema)) if found.num_rows else None
+    return F.broadcast(rows.sparkSession.createDataFrame(found, keys.schema)) if found.num_rows else None
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -62,12 +70,15 @@ def _number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def _number_in_slices(rows: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    # Left to itself, Spark would merge the slices again wherever equal rows compress to next to nothing.
+    tasks = _shuffle_partitions(rows)
     # Ordering by source partition as well lets a cut fall inside a long run of equal rows.
-    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(key, *order, "_slice")
+    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(tasks, key, *order, "_slice")
     # Range bounds are sampled anew on every evaluation, so the slices are fixed before they are read twice.
     sliced = pin(ranged.withColumn("_slice", F.struct(key, F.spark_partition_id().alias("index"))))
     so_far = F.sum("count").over(Window.partitionBy(f"_slice.{key}").orderBy("_slice.index"))
     # At most two rows per shuffle partition: one for each large group, and one for each cut.
     offsets = sliced.groupBy("_slice").count().select("_slice", (so_far - F.col("count")).alias("_offset"))
-    numbered = _number_within(sliced, ["_slice"], order, name).join(F.broadcast(offsets), "_slice")
+    numbered = _number_within(sliced.repartition(tasks, "_slice"), ["_slice"], order, name)
+    numbered = numbered.join(F.broadcast(offsets), "_slice")
     return numbered.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))

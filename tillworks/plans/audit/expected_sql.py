@@ -17,7 +17,8 @@ SELECT 'payment_id', CAST(payment_id AS VARCHAR), NULL, count(*)
 FROM order_statuses GROUP BY payment_id HAVING count(payment_id) > 1
 UNION ALL
 SELECT 'manager_phone', manager_phone, NULL, count(*)
-FROM (SELECT DISTINCT manager, manager_phone FROM cafe_reports) GROUP BY manager_phone HAVING count(manager_phone) > 1"""
+FROM (SELECT DISTINCT manager, manager_phone FROM cafe_reports)
+GROUP BY manager_phone HAVING count(manager_phone) > 1"""
 
 FOREIGN_KEY_ORPHANS = with_steps(USERS) + " UNION ALL ".join(
     f"""SELECT '{table}.{column}' AS child_column, CAST({column} AS VARCHAR) AS missing_key, count(*) AS row_count

@@ -97,6 +97,11 @@ CAFE_MANAGERS = f"{_LOADED} SELECT * FROM managers"
 
 CAFE_LOAD = f"{_LOADED} SELECT name, type, longitude, latitude, report_date, avg_check FROM sales"
 
+SUPERSEDED_CAFE_REPORTS = f"""{with_steps(CHECKS)}
+SELECT DISTINCT name, c.report_date, r.received_at, r.avg_check, c.avg_check AS counted_check
+FROM cafe_reports r JOIN checks c ON name = cafe_name AND c.report_date = r.report_date
+WHERE r.avg_check IS NOT NULL AND (r.received_at <> c.received_at OR r.avg_check <> c.avg_check)"""
+
 CAFE_DELETE_CASCADE = f"""{_LOADED}
 SELECT name, type, longitude, latitude,
     (SELECT count(*) FROM checks c WHERE c.name = r.name) AS sales_rows,

@@ -10,7 +10,7 @@ from tillworks.operators.constraints import enforce_keys
 from tillworks.operators.joins import join_skewed
 from tillworks.plans.cafes import geography, menus, model, reports, staffing
 from tillworks.plans.maintenance import purge
-from tillworks.session import in_parallel
+from tillworks.session import in_parallel, pin
 from tillworks.sources.store import Draft, Snapshot, Store
 from tillworks.sources.tables import read_tables
 from tillworks.sources.views import register_view
@@ -48,12 +48,13 @@ def load_reports(draft: Draft, raw: DataFrame) -> None:
     """Write managers, restaurants, daily sales and tenures, and beside them all that was left out and why."""
     draft.replace("cafe_managers", model.build_managers(raw))
     load_restaurants(draft, raw)
-    draft.replace("superseded_reports", model.superseded_reports(raw))
+    checks = pin(model.daily_checks(raw))
+    draft.replace("superseded_reports", model.superseded_reports(raw, checks))
 
     managers, restaurants = draft["cafe_managers"], draft["cafe_restaurants"]
     tenures = staffing.manager_tenures(raw, managers, restaurants)
     draft.replace("tenures", staffing.key_tenures(tenures, managers, restaurants))
-    draft.replace("daily_sales", model.build_daily_sales(model.daily_checks(raw), restaurants))
+    draft.replace("daily_sales", model.build_daily_sales(checks, restaurants))
     draft.replace("shared_phones", managers.where(F.col("name_count") > 1))
     draft.replace("unloaded_cafes", model.unloaded_cafes(raw, restaurants))
     draft.check(enforce_keys, model.UNIQUE_KEYS + model.FOREIGN_KEYS)

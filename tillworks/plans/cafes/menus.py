@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.ranking import highest_by
+
 # The name of the pizza section on the menus.
 PIZZA_SECTION = "Пицца"
 
@@ -25,9 +27,7 @@ def priciest_menu_item(restaurants: DataFrame, section: str = PIZZA_SECTION) ->
     items = restaurants.select("name", F.explode(_section(section)).alias("item", "value"))
     priced = items.withColumn("price", _price(F.col("value"))).where(F.isnotnull("price"))
     dearest = priced.groupBy("name").agg(
-        F.lit(section).alias("section"),
-        F.min(F.struct(-F.col("price"), "item"))["item"].alias("item"),
-        F.max("price").alias("price"),
+        F.lit(section).alias("section"), highest_by("item", "price"), F.max("price").alias("price")
     )
     return dearest.orderBy(F.desc("price"), "name")
 

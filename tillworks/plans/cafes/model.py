@@ -15,6 +15,7 @@ from tillworks.operators.constraints import (
 )
 from tillworks.operators.joins import join_skewed
 from tillworks.operators.keys import assign_uuid_keys
+from tillworks.operators.ranking import highest_by
 
 RESTAURANT_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
 # The most characters that a cafe's or manager's name, and a phone, may have.
@@ -98,22 +99,25 @@ def build_managers(reports: DataFrame) -> DataFrame:
     """One manager per phone, under the name that most of its reports give and with its number of names."""
     named = check_rows(reports, manager_rules()).accepted
     votes = named.groupBy(F.col("manager_phone").alias("phone"), F.col("manager").alias("name")).count()
-    elected = F.min(F.struct(-F.col("count"), "name"))["name"]
-    managers = votes.groupBy("phone").agg(elected.alias("name"), F.count("*").alias("name_count"))
+    managers = votes.groupBy("phone").agg(highest_by("name", "count"), F.count("*").alias("name_count"))
     return assign_uuid_keys(managers.select("name", "phone", "name_count"), "manager_uuid", ["phone"])
 
 
 def daily_checks(reports: DataFrame) -> DataFrame:
-    """The report that counts for each ``name`` and day: the last one received, and of those the highest check."""
-    return _days(reports).select("name", "report_date", "latest.avg_check", "latest.received_at")
+    """The report that counts for each ``name`` and day: the last one received, and of those the highest check.
+
+    ``is_correction`` says whether it displaced a different one.
+    """
+    days = _versions(reports).groupBy("name", "report_date")
+    days = days.agg(F.max("version").alias("latest"), (F.min("version") != F.max("version")).alias("is_correction"))
+    return days.select("name", "report_date", "latest.avg_check", "latest.received_at", "is_correction")
 
 
-def superseded_reports(reports: DataFrame) -> DataFrame:
-    """The reports that a later or higher one displaced, with the check that counts instead."""
-    corrected = _days(reports).where(F.col("earliest") != F.col("latest"))
-    rivals = join_skewed(_versions(reports), corrected, ["name", "report_date"])
-    displaced = rivals.where(F.col("version") != F.col("latest"))
-    return displaced.select("name", "report_date", "version.*", F.col("latest.avg_check").alias("counted_check"))
+def superseded_reports(reports: DataFrame, checks: DataFrame) -> DataFrame:
+    """The distinct reports that their day's entry in ``checks`` displaced, with that entry's ``counted_check``."""
+    counted = checks.where("is_correction").select("name", "report_date", _version().alias("counted"))
+    displaced = join_skewed(_versions(reports), counted, ["name", "report_date"]).where("version != counted").distinct()
+    return displaced.select("name", "report_date", "version.*", F.col("counted.avg_check").alias("counted_check"))
 
 
 def build_daily_sales(checks: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -123,13 +127,12 @@ def build_daily_sales(checks: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 
 def _versions(reports: DataFrame) -> DataFrame:
-    version = F.struct("received_at", "avg_check").alias("version")
-    return check_rows(reports, sales_rules()).accepted.select(F.col("cafe_name").alias("name"), "report_date", version)
+    usable = check_rows(reports, sales_rules()).accepted
+    return usable.select(F.col("cafe_name").alias("name"), "report_date", _version().alias("version"))
 
 
-def _days(reports: DataFrame) -> DataFrame:
-    days = _versions(reports).groupBy("name", "report_date")
-    return days.agg(F.min("version").alias("earliest"), F.max("version").alias("latest"))
+def _version() -> Column:
+    return F.struct("received_at", "avg_check")
 
 
 def _is_on_map() -> Column:

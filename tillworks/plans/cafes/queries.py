@@ -40,6 +40,12 @@ def cafe_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.build_managers(_reports(spark, data_dir))
 
 
+def superseded_cafe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that a correction displaced, with the check that counts instead."""
+    raw = _reports(spark, data_dir)
+    return model.superseded_reports(raw, model.daily_checks(raw))
+
+
 def cafe_delete_cascade(spark: SparkSession, data_dir: str, closed_type: str = "bar") -> DataFrame:
     """Load the tables, then purge one type, the restaurants without a location and the phones with several names.
 

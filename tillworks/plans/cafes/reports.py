@@ -30,16 +30,16 @@ def top_restaurants_by_type(
     return top_per_group(names, ["type"], [F.desc("avg_profit"), "name"], count).drop("place")
 
 
-def yearly_check_change(sales: DataFrame, restaurants: DataFrame, today: date, on: str = "restaurant_uuid") -> DataFrame:
+def yearly_check_change(
+    sales: DataFrame, restaurants: DataFrame, today: date, on: str = "restaurant_uuid"
+) -> DataFrame:
     """Each restaurant's mean check per finished year, and its change in percent from its previous year with sales."""
     finished = sales.where(F.col("report_date") < date(today.year, 1, 1))
     years = _totals(finished, on, _year()).withColumn("avg_check", ratio(F.col("total"), F.col("days")))
     years = years.withColumn("prev_avg_check", F.lag("avg_check").over(Window.partitionBy(on).orderBy("year")))
     change = percentage(F.col("avg_check") - F.col("prev_avg_check"), F.col("prev_avg_check"), precision=18)
-    described = join_skewed(restaurants, years, on)
-    return described.select("year", "name", "type", "avg_check", "prev_avg_check", change.alias("diff")).orderBy(
-        "name", "year"
-    )
+    described = join_skewed(restaurants, years.withColumn("diff", change), on)
+    return described.select("year", "name", "type", "avg_check", "prev_avg_check", "diff").orderBy("name", "year")
 
 
 def district_yearly_checks(

@@ -18,18 +18,22 @@ def manager_tenures(reports: DataFrame, managers: DataFrame, restaurants: DataFr
     own last report, or is open if that is its only one. Reports of one day follow each other by restaurant name,
     which can end a span on the day it began; such a span is kept, with ``is_valid`` false.
     """
-    shifts = join_skewed(_shifts(reports).drop("received_at"), restaurants.select("name"), "name", "left_semi")
-    days = shifts.groupBy("phone", "report_date").agg(F.max("name").alias("last_name"))
-    days = days.withColumn("next_day", F.lead("report_date").over(Window.partitionBy("phone").orderBy("report_date")))
-    next_report = F.when(F.col("name") < F.col("last_name"), F.col("report_date")).otherwise(F.col("next_day"))
-    spans = (
-        join_skewed(shifts, days, ["phone", "report_date"])
-        .groupBy("name", "phone")
-        .agg(F.min("report_date").alias("begin_date"), F.max(next_report).alias("end_date"))
+    # The calendar bounds these sets, and they hold each day once however often it was reported.
+    spans = _shifts(reports).groupBy("name", "phone").agg(F.sort_array(F.collect_set("report_date")).alias("days"))
+    spans = join_skewed(spans, restaurants.select("name"), "name", "left_semi")
+
+    # Only the last report of a phone's day is followed by another day; any other is followed on its own.
+    days = spans.withColumn("day", F.explode_outer("days")).groupBy("phone", "day").agg(F.max("name").alias("name"))
+    days = days.withColumn("next_day", F.lead("day").over(Window.partitionBy("phone").orderBy("day")))
+    moves = days.groupBy("name", "phone").agg(
+        F.max("next_day").alias("moved_on"), F.bool_or(F.isnull("next_day")).alias("is_final")
+    )
+    last_followed = F.try_element_at("days", F.when(F.col("is_final"), -2).otherwise(-1))
+    tenures = spans.join(moves, ["name", "phone"], "left").select(
+        "name", "phone", F.col("days")[0].alias("begin_date"), F.greatest("moved_on", last_followed).alias("end_date")
     )
-    is_valid = ~F.col("end_date").eqNullSafe(F.col("begin_date"))
-    managed = join_skewed(spans, managers.select("phone"), "phone", "left_semi")
-    return managed.select("name", "phone", "begin_date", "end_date", is_valid.alias("is_valid"))
+    managed = join_skewed(tenures, managers.select("phone"), "phone", "left_semi").select(tenures.columns)
+    return managed.withColumn("is_valid", ~F.col("end_date").eqNullSafe(F.col("begin_date")))
 
 
 def key_tenures(tenures: DataFrame, managers: DataFrame, restaurants: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ split AS (
     FROM car_sales_raw
 ),
 priced AS (
-    SELECT *, TRY_CAST(CAST((2 * units + units_per_cent) // (2 * units_per_cent) AS BIGINT) * 0.01 AS DECIMAL(9,2)) AS price
+    SELECT *,
+        TRY_CAST(CAST((2 * units + units_per_cent) // (2 * units_per_cent) AS BIGINT) * 0.01 AS DECIMAL(9,2)) AS price
     FROM split
 ),
 judged AS (
@@ -100,6 +101,11 @@ CAR_CATALOG = f"""{_LOADED}
 SELECT car_id, brand_id, country_id, brand, model, gasoline_consumption, country
 FROM cars JOIN countries USING (country)"""
 
+BRAND_ORIGIN_CONFLICTS = f"""{_LOADED}
+SELECT brand, brand_origin AS country, count(*) AS purchases, brands.country AS chosen_country
+FROM staged JOIN brands ON brand = car_brand GROUP BY brand, brand_origin, brands.country
+QUALIFY count(*) OVER (PARTITION BY brand) > 1"""
+
 CAR_SHOP_LOAD = f"{_LOADED} SELECT * EXCLUDE (batch, country) FROM facts"
 
 CAR_SHOP_INCREMENTAL_LOAD = f"""{with_steps(STAGING, _tables("if(sale_date < DATE '2022-01-01', 1, 2)"))}

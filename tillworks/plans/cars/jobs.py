@@ -92,20 +92,19 @@ def load_catalog(draft: Draft, variants: DataFrame) -> None:
         partial(_new_members, draft, "brands", "brand_id", model.build_brands(variants), ["brand"]),
         partial(draft.next_keys, "cars", cars, "car_id", model.CAR),
     )
-    countries = _extend(draft, "countries", countries)
-    brands = _extend(draft, "brands", join_skewed(brands, countries, "country").select("brand_id", "brand", "country_id"))
-    draft.append("cars", join_skewed(cars, brands, "brand").select("car_id", "brand_id", "model", "gasoline_consumption"))
+    brands = join_skewed(brands, _extend(draft, "countries", countries), "country")
+    cars = join_skewed(cars, _extend(draft, "brands", brands.select("brand_id", "brand", "country_id")), "brand")
+    draft.append("cars", cars.select("car_id", "brand_id", "model", "gasoline_consumption"))
 
 
 def write_reports(draft: Draft) -> None:
     """Rewrite the six reports from the stored tables."""
     sales = reports.stored_sales(draft)
-    brands = draft["brands"].join(draft["countries"], "country_id")
     draft.replace("car_null_consumption", reports.null_consumption(draft["raw"]))
     draft.replace("car_avg_price_by_brand_year", reports.avg_price_by_brand_year(sales))
     draft.replace("car_monthly_avg_price", reports.monthly_avg_price(sales))
     draft.replace("cars_per_client", reports.cars_per_client(reports.stored_sales(draft, with_clients=True)))
-    draft.replace("car_price_range_by_country", reports.price_range_by_country(sales, brands))
+    draft.replace("car_price_range_by_country", reports.price_range_by_country(sales))
     draft.replace("car_clients_with_phone_prefix", reports.clients_with_phone_prefix(draft["clients"]))
 
 

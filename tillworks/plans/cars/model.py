@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import ForeignKey, UniqueKey
 from tillworks.operators.joins import join_skewed
+from tillworks.operators.ranking import highest_by
 from tillworks.plans.cars.staging import name_parts
 
 UNIQUE_KEYS = (
@@ -72,15 +73,14 @@ def build_cars(variants: DataFrame) -> DataFrame:
 
 def build_brands(variants: DataFrame) -> DataFrame:
     """Each brand with the country that most of its sales name, the smallest of a tie, and its number of ``origins``."""
-    votes = variants.groupBy("brand", "country").agg(F.sum("purchases").alias("purchases"))
-    elected = F.min(F.struct(-F.col("purchases"), "country"))["country"]
-    return votes.groupBy("brand").agg(elected.alias("country"), F.count("*").alias("origins"))
+    brands = _origin_votes(variants).groupBy("brand")
+    return brands.agg(highest_by("country", "purchases"), F.count("*").alias("origins"))
 
 
 def origin_conflicts(variants: DataFrame) -> DataFrame:
-    """The ``purchases`` behind each origin of the brands that have several, for someone to put right at the source."""
-    disputed = build_brands(variants).where(F.col("origins") > 1).select("brand")
-    return variants.join(disputed, "brand").groupBy("brand", "country").agg(F.sum("purchases").alias("purchases"))
+    """The ``purchases`` behind each origin of the brands that have several, and the ``chosen_country``."""
+    disputed = build_brands(variants).where(F.col("origins") > 1).selectExpr("brand", "country AS chosen_country")
+    return _origin_votes(variants).join(disputed, "brand")
 
 
 def build_sales_fact(purchases: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -124,6 +124,9 @@ def resolve_sale_skus(staged: DataFrame, tables: Mapping[str, DataFrame], stock:
     sales = join_skewed(tables["sales"], tables["clients"], "client_id").select("sale_id", "phone", "sale_date")
     matched = join_skewed(as_purchases(staged), items, ["brand", "model", "color", "car_price"])
     matched = join_skewed(matched, sales, ["phone", "sale_date"])
-    return matched.select("sku_id", "sale_id", F.col("id").alias("raw_id"), *SALE_MEASURES).orderBy(
-        "sale_date", "sale_id"
-    )
+    matched = matched.select("sku_id", "sale_id", F.col("id").alias("raw_id"), *SALE_MEASURES)
+    return matched.orderBy("sale_date", "sale_id")
+
+
+def _origin_votes(variants: DataFrame) -> DataFrame:
+    return variants.groupBy("brand", "country").agg(F.sum("purchases").alias("purchases"))

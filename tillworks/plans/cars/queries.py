@@ -52,6 +52,11 @@ def car_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.catalog(_load_catalog(Store.scratch(spark, "car-shop"), data_dir))
 
 
+def brand_origin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brands whose sales name several origins, with the number of purchases behind each."""
+    return model.origin_conflicts(model.count_variants(_purchases(spark, data_dir)))
+
+
 def car_shop_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all of the shop's tables and return the stored sales with their dimensions."""
     return model.sale_details(jobs.merge_export(Store.scratch(spark, "car-shop"), _raw(spark, data_dir)))
@@ -111,8 +116,7 @@ def cars_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_price_range_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest and lowest list price for each country of origin."""
-    purchases = _purchases(spark, data_dir)
-    return reports.price_range_by_country(purchases, model.build_brands(model.count_variants(purchases)))
+    return reports.price_range_by_country(_purchases(spark, data_dir))
 
 
 def car_clients_with_phone_prefix(spark: SparkSession, data_dir: str) -> DataFrame:

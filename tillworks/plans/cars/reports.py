@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import percentage, ratio
 from tillworks.operators.joins import join_skewed
+from tillworks.operators.ranking import highest_by
 from tillworks.plans.cars.model import build_cars, build_clients, catalog
 
 
@@ -72,11 +73,13 @@ def cars_per_client(sales: DataFrame) -> DataFrame:
     return counted.groupBy("person").agg(F.array_join(runs, ", ").alias("cars")).orderBy("person")
 
 
-def price_range_by_country(sales: DataFrame, brands: DataFrame) -> DataFrame:
-    """The highest and lowest list price by the country of the brand, whatever origin a sale itself named."""
-    by_brand = sales.groupBy("brand").agg(F.max("car_price").alias("high"), F.min("car_price").alias("low"))
-    countries = by_brand.join(brands, "brand").groupBy(F.col("country").alias("brand_origin"))
-    return countries.agg(F.max("high").alias("price_max"), F.min("low").alias("price_min"))
+def price_range_by_country(sales: DataFrame) -> DataFrame:
+    """The highest and lowest list price by country. A brand's sales all count for the one that most of them name."""
+    extremes = F.max("price_max").alias("price_max"), F.min("price_min").alias("price_min")
+    prices = sales.dropna(subset="country").withColumns({"price_max": sales.car_price, "price_min": sales.car_price})
+    origins = prices.groupBy("brand", "country").agg(F.count("*").alias("sales"), *extremes)
+    brands = origins.groupBy("brand").agg(highest_by("country", "sales"), *extremes)
+    return brands.groupBy(F.col("country").alias("brand_origin")).agg(*extremes)
 
 
 def clients_with_phone_prefix(clients: DataFrame, prefix: str = "+1") -> DataFrame:

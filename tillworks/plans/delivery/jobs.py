@@ -76,7 +76,8 @@ def write_preference_report(draft: Draft, migrated_users: DataFrame, input_folde
     """Write the preference report, and register the age groups and order lines behind it as views."""
     sales = read_tables(draft.spark, input_folder, "food_orders", "order_items", "dishes")
     bands = users.user_age_bands(migrated_users, today)
-    draft.replace("preference_report", preferences.preference_report(preferences.count_line_kinds(*sales, bands, today)))
+    kinds = preferences.count_line_kinds(*sales, bands, today)
+    draft.replace("preference_report", preferences.preference_report(kinds))
     register_view(bands, "user_age_bands")
     lines = register_view(preferences.order_lines_before(*sales, today), "order_lines")
     register_view(preferences.lines_by_age_band(lines, bands), "order_lines_by_age_band")

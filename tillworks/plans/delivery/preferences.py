@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import wall_time
 from tillworks.functions.numeric import percentage
 from tillworks.operators.joins import join_skewed
+from tillworks.session import pin
 
 FLAGS = ("spicy", "fish", "meat")
 
@@ -35,7 +36,9 @@ def lines_by_age_band(lines: DataFrame, bands: DataFrame) -> DataFrame:
     return join_skewed(lines, bands, "user_id").select("order_id", "user_id", "day", "age_group", *FLAGS, "quantity")
 
 
-def count_line_kinds(orders: DataFrame, items: DataFrame, dishes: DataFrame, bands: DataFrame, today: date) -> DataFrame:
+def count_line_kinds(
+    orders: DataFrame, items: DataFrame, dishes: DataFrame, bands: DataFrame, today: date
+) -> DataFrame:
     """How many ``lines`` :func:`lines_by_age_band` has of each day, age group, flags and quantity.
 
     Orders and lines are each counted before they meet, so repeats on both sides multiply as numbers, not as rows.
@@ -52,10 +55,9 @@ def preference_report(kinds: DataFrame) -> DataFrame:
 
     Equal lines count once and quantity is no weight; see :func:`weighted_preferences` for shares of portions.
     """
-    groups = kinds.groupBy("day", "age_group").agg(
-        F.count("*").alias("kinds"), *(F.sum(flag).alias(flag) for flag in FLAGS)
-    )
-    everything = kinds.agg(F.count("*")).scalar()
+    flagged = (F.sum(flag).alias(flag) for flag in FLAGS)
+    groups = pin(kinds.groupBy("day", "age_group").agg(F.count("*").alias("kinds"), *flagged))
+    everything = groups.agg(F.sum("kinds")).scalar()
     shares = (percentage(F.col(flag), F.col("all_kinds")).alias(flag) for flag in FLAGS)
     return groups.withColumn("all_kinds", everything).select("day", "age_group", *shares).orderBy("day", "age_group")
 

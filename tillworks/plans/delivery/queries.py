@@ -15,7 +15,7 @@ from tillworks.sources.tables import read_table, read_tables
 NOW = datetime(2021, 5, 31, 12)
 TODAY = NOW.date()
 LOG_RANGE = (datetime(2021, 5, 1), datetime(2021, 5, 2, 23, 59, 59))
-# Recommendations are learned from the orders before this day, which leaves the later ones to judge them by.
+# Recommendations are learned from the orders before this day, which leaves the later ones to test them on.
 LEARN_BEFORE = date(2021, 5, 17)
 
 

@@ -71,7 +71,7 @@ bonuses AS (
 
 
 def _quarter(number: int) -> str:
-    """The rates after the changes of one quarter, counted from the start of 2021, and after the indexation at its end."""
+    """The rates after one quarter's changes and after the indexation at its end. Quarter 0 opens 2021."""
     quarter = "coalesce(greatest(0, least(9, date_diff('quarter', TIMESTAMP '2021-01-01', filed_at))), 9)"
     return f"""
 before{number} AS MATERIALIZED (
@@ -102,10 +102,19 @@ SELECT id, rate, times_below_mean FROM before9"""
 
 LOG_WORK = f"{with_steps(_JUDGED)} SELECT * EXCLUDE (is_paid) FROM judged"
 
+REPEATED_TIME_ENTRIES = """
+SELECT employee_id, project_id, work_date, work_hours, min(log_id) AS first_log_id, count(*) AS submissions,
+    count(*) FILTER (is_paid) AS paid, count(*) FILTER (required_review = false AND is_paid = false) AS payable,
+    work_hours * (greatest(paid + payable, 1) - greatest(paid, 1)) AS excess_hours
+FROM work_logs
+WHERE employee_id IS NOT NULL AND project_id IS NOT NULL AND work_date IS NOT NULL AND work_hours IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(*) > 1"""
+
 CLOSE_PROJECTS = f"""{with_steps(_closing("work_logs"))}
 SELECT project_id, 'bonus' AS outcome, employee_id, work_date, work_hours FROM bonuses
 UNION ALL SELECT project_id, 'closed', NULL, NULL, NULL FROM closing WHERE bonus = 0
-UNION ALL SELECT id, 'rejected', NULL, NULL, NULL FROM projects WHERE close_requested_at IS NOT NULL AND NOT is_active"""
+UNION ALL SELECT id, 'rejected', NULL, NULL, NULL
+    FROM projects WHERE close_requested_at IS NOT NULL AND NOT is_active"""
 
 _TIMED = """
 timed AS (

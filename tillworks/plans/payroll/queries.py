@@ -65,6 +65,11 @@ def log_work(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.recorded_entries(_store(spark).publish("entries", jobs.record_work, judged))
 
 
+def repeated_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time entries that were submitted more than once, and the hours that would be paid twice."""
+    return timesheets.repeated_entries(read_table(spark, data_dir, "work_logs"))
+
+
 def close_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the close requests. Each gives its bonus logs, or one row that says it was closed or rejected."""
     inputs = read_tables(spark, data_dir, "projects", "work_logs")

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.constraints import filled
 from tillworks.operators.joins import join_skewed
+from tillworks.plans.payroll.salaries import PAYABLE
 
 # The hours that one entry may have, the most that need no review, and how many days late it may come without one.
 FEWEST_HOURS = 1
@@ -35,6 +37,22 @@ def log_work(entries: DataFrame, projects: DataFrame, honour_requests: bool = Fa
     return judged.select(*ENTRY, "outcome", review, "is_paid", "logged_at")
 
 
+def repeated_entries(logs: DataFrame) -> DataFrame:
+    """The entries that were submitted more than once under different ids, which validation lets through.
+
+    ``excess_hours`` is what the next salaries would pay for them beyond a single payment in all.
+    """
+    groups = logs.where(filled(*ENTRY)).groupBy("employee_id", "project_id", "work_date", "work_hours")
+    repeated = groups.agg(
+        F.min("log_id").alias("first_log_id"),
+        F.count("*").alias("submissions"),
+        F.count_if("is_paid").alias("paid"),
+        F.count_if(F.expr(PAYABLE)).alias("payable"),
+    ).where(F.col("submissions") > 1)
+    excess = F.when(F.col("paid") > 0, F.col("payable")).otherwise(F.greatest(F.col("payable") - 1, F.lit(0)))
+    return repeated.withColumn("excess_hours", excess * F.col("work_hours"))
+
+
 def is_accepted() -> Column:
     return F.col("outcome") == "accepted"
 

@@ -49,5 +49,5 @@ def _ingest_car_sales(draft: Draft, raw: DataFrame) -> None:
 
 def _upsert_checks(draft: Draft, reports: DataFrame) -> None:
     draft.append("rejected_reports", check_rows(reports, sales_rules()).rejected)
-    checks = daily_checks(reports).withColumnRenamed("name", "cafe_name")
+    checks = daily_checks(reports).drop("is_correction").withColumnRenamed("name", "cafe_name")
     draft.upsert("daily_checks", checks, ["cafe_name", "report_date"], newest_by=["received_at", "avg_check"])
