@@ -16,10 +16,12 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # Far from UTC, so that a result that leans on the session's zone shows.
+        # Unfriendly on purpose, so that a result that leans on the time zone or the machine's character set shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that a test can make the first one fail.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

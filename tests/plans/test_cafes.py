@@ -65,6 +65,13 @@ def test_only_json_numbers_in_range_are_prices(spark):
     assert rows_of(menus.largest_menu_section(restaurants.where("name != 'A'"))) == []
 
 
+def test_odd_item_names_and_long_numbers_survive(spark):
+    items = {":": 1, 'say ":"': 2, "0.5\\": 3, "-": 4, "": 5, "\\\"" * 5000: 6}
+    menu = json.dumps({"s": items, "list": [{"x": "y"}]})[:-1] + ', "t": {"long": 1.00499999999999999999, "far": 1e99}}'
+    _, restaurants = reported(spark, report(menu=menu))
+    assert dict(rows_of(menus.price_list(restaurants), "item", "price")) == {**items, "long": 1, "far": None}
+
+
 def test_a_tenure_ends_with_the_managers_next_report_anywhere(spark):
     days = {
         "1": [("A", 1), ("A", 2), ("B", 5), ("B", 6)],

@@ -103,8 +103,8 @@ def test_a_stopped_run_goes_on_and_later_exports_keep_the_keys(spark, store, tmp
     assert list(store.snapshot()) == ["raw"]
 
     jobs.run_car_shop(spark, first, store.root)
-    for _ in range(2):
-        tables = jobs.run_car_shop(spark, second, store.root, batch=2)
+    for export in (second, f"file://{second}/", first):
+        tables = jobs.run_car_shop(spark, export, store.root)
     assert bag(model.sale_details(tables, "batch"), "batch", "client_id", "car_id", "first_name") == bag(
         [(1, 1, 1, "Sam"), (2, 1, 1, "Sam"), (2, 2, 1, "Ann")]
     )

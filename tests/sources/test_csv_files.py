@@ -16,17 +16,20 @@ def test_every_value_survives_the_trip(spark, tmp_path):
     assert bag(read_csv(spark, str(tmp_path / "export"), SCHEMA, required=["id"])) == bag(rows)
 
 
-def test_windows_line_ends_are_understood(spark, tmp_path):
-    (tmp_path / "export.csv").write_bytes(b"id,note,price,day,tail\r\n1,null,2.5,2020-01-02,end\r\n")
+def test_windows_line_ends_and_bare_empty_text_are_understood(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b"id,note,price,day,tail\r\n1,null,2.5,2020-01-02,\r\n")
     rows = read_csv(spark, str(tmp_path), SCHEMA, line_breaks=False)
-    assert bag(rows) == bag([(1, None, 2.5, date(2020, 1, 2), "end")])
+    assert bag(rows) == bag([(1, None, 2.5, date(2020, 1, 2), "")])
 
 
 # Files that are corrupted on purpose.
 @pytest.mark.parametrize(
     ("text", "error"),
     [
-        ("id,note,price,day,tail\n1,a,cheap,null,b\n", "FAILED_READ_FILE"),
+        ("id,note,price,day,tail\n1,a,cheap,null,b\n", "bad price: cheap"),
+        ("id,note,price,day,tail\n1,a,,null,b\n", "bad price"),
+        ("id,note,price,day,tail\n1.5,a,2.5,null,b\n", "bad id"),
+        ("id,note,price,day,tail\n1,a,2.5,2020,b\n", "bad day"),
         ("id,note,price,day,tail\n1,a,2.5\n", "FAILED_READ_FILE"),
         ("id,note,price,day,tail\n1,a,2.5,null,b,c\n", "FAILED_READ_FILE"),
         ("id,tail,price,day,note\n1,a,2.5,null,b\n", "FAILED_READ_FILE"),

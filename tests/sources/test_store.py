@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_serial, bag, frame, plan_of, values_of
@@ -63,6 +64,25 @@ def test_serial_keys_go_on_from_version_to_version(spark, store):
     assert_serial(tables.last_written("t"), "key", after=18)
 
 
+def test_tasks_that_die_halfway_leave_no_gaps_or_doubles(spark, store):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    def flaky(rows):
+        return rows.mapInArrow(die_once, rows.schema)
+
+    def job(draft):
+        keyed = draft.append_keyed("t", flaky(spark.range(100).repartition(3)), "key")
+        draft.append("copy", flaky(keyed))
+
+    tables = store.publish("load", job)
+    assert_serial(tables["t"], "key")
+    assert sorted(values_of(tables["t"], "id")) == list(range(100))
+    assert bag(tables["copy"]) == bag(tables["t"])
+
+
 @pytest.mark.parametrize(
     ("newest_by", "expected"),
     [([], [("a", 1), ("b", 2), (None, 3)]), (["at"], [("a", 5), ("b", 2), (None, 3)])],

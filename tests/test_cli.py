@@ -39,6 +39,17 @@ def test_a_stream_takes_in_each_file_once(run, scale, tmp_path):
         assert printed["rate_history"] == run_sql(scale("sf0.001"), STREAM_RATE_HISTORY).num_rows
 
 
+def test_a_stream_needs_a_folder(run, scale, tmp_path):
+    with pytest.raises(NotADirectoryError):
+        run("stream", scale("sf0.001"), tmp_path, "--name", "order-status")
+
+
+def test_a_period_cannot_run_backwards(run, scale, tmp_path):
+    period = ("--first-day", "2023-05-31", "--last-day", "2023-05-01")
+    with pytest.raises(ValueError, match="before it begins"):
+        run("payroll-close", scale("sf0.001"), tmp_path, *period, "--percent", 10)
+
+
 def test_a_close_needs_its_period(capsys):
     with pytest.raises(SystemExit):
         main(["payroll-close", "in", "out", "--percent", "10"])

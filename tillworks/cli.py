@@ -42,8 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     def day(added: argparse.ArgumentParser, flag: str, default: date | None = None) -> None:
         added.add_argument(flag, type=date.fromisoformat, default=default, required=not default, metavar="YYYY-MM-DD")
 
-    car_shop = command("car-shop", run_car_shop, source="csv_folder")
-    car_shop.add_argument("--batch", type=int, default=1, help="the export's number; later exports get higher ones")
+    command("car-shop", run_car_shop, source="csv_folder")
 
     day(command("cafes", run_cafes), "--today", now.date())
 

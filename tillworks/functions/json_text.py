@@ -1,6 +1,7 @@
 """Strict handling of JSON held in text columns.
 
-Spark's own parsers ignore whatever follows the first value, and either keep repeated keys or refuse them.
+Spark's own parsers ignore whatever follows the first value, and either keep repeated keys or refuse them. Its
+variant type also decodes keys in the JVM's default character set, which garbles them where that is not UTF-8.
 """
 
 import json
@@ -18,6 +19,11 @@ _EXACT = Context(prec=MAX_PREC, Emax=MAX_EMAX, Emin=MIN_EMIN)
 # Numbers of up to this many digits are written without an exponent, so that Spark reads them as decimals.
 _PLAIN_DIGITS = 38
 
+# Each match starts where the last one ended, so that the inside of a string is never taken for JSON.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)([\d-][\d.eE+-]*+)'
+
 
 def parse_object_array(text: Column, fields: str) -> Column:
     """A JSON array of objects as ``array<struct<fields>>``; null unless the whole text is one such array.
@@ -31,6 +37,19 @@ def parse_object_array(text: Column, fields: str) -> Column:
     return F.when(F.get(F.get(parsed, 1), 0)["_digest"] == digest, F.get(parsed, 0))
 
 
+def numbers_as_strings(text: Column) -> Column:
+    """Valid JSON with its string values made null and its numbers quoted.
+
+    Read as text afterwards, a number has all its digits, and no string passes for a number or an object.
+    """
+    return F.regexp_replace(F.regexp_replace(text, _NEXT_STRING_VALUE, "$1null"), _NEXT_NUMBER, '$1"$2"')
+
+
+def object_members(text: Column) -> Column:
+    """A JSON object as a map from its keys to the text of its values; null for any other JSON value."""
+    return F.from_json(text, "map<string, string>")
+
+
 def canonical_object(text: Column) -> Column:
     """One spelling for all texts of the same JSON object; null for text that is not a JSON object.
 

@@ -56,7 +56,7 @@ def closest_neighbours(points: DataFrame, group: str, label: str, fan_out: int =
 
 def _search(located: DataFrame, group: str, label: str, fan_out: int) -> DataFrame:
     """For each ``group`` and ``spot``: its smallest label as ``own``, the nearest other one and the distance."""
-    ranked = assign_serial_keys(_spots(located, group, label), "node", ["group", _curve_position(), "spot"], after=-1)
+    ranked = assign_serial_keys(_on_curve(_spots(located, group, label)), "node", ["group", "curve", "spot"], after=-1)
     levels = [_as_boxes(ranked.rows)]
     while fan_out ** len(levels) <= ranked.last_key:
         levels.append(_enclose(levels[-1], fan_out))
@@ -71,7 +71,7 @@ def _search(located: DataFrame, group: str, label: str, fan_out: int) -> DataFra
         F.lead("witnesses").over(along_curve).alias("after"),
         F.lit(0).cast("long").alias("node"),
     )
-    searches = searches.withColumn("reach", F.least(_reach("before"), _reach("after"), F.lit(float("inf"))))
+    searches = searches.withColumn("best", F.least(_offer("before"), _offer("after"), F.lit(float("inf"))))
     for boxes in reversed(levels):
         searches = _descend(searches, boxes, fan_out)
 
@@ -106,15 +106,15 @@ def _spots(located: DataFrame, group: str, label: str) -> DataFrame:
     return smallest.groupBy("group", "spot").agg(F.min("label").alias("first"), F.max("label").alias("last"))
 
 
-def _curve_position() -> Column:
-    """Where a spot lies on a Z-order curve: the bits of its longitude and latitude, interleaved."""
-    spread = []
-    for degrees in (F.col("spot.longitude"), F.col("spot.latitude")):
-        bits = F.floor((degrees + 180) * (2**30 / 360))
-        for shift, mask in _BIT_SPREAD:
-            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(mask)
-        spread.append(bits)
-    return spread[0] * 2 + spread[1]
+def _on_curve(spots: DataFrame) -> DataFrame:
+    """Add each spot's ``point`` in space, and its place on a Z-order ``curve``: its degrees' bits, interleaved."""
+    longitude, latitude = F.col("spot.longitude"), F.col("spot.latitude")
+    degrees = {"east": longitude, "north": latitude}
+    spots = spots.withColumns({bits: F.floor((value + 180) * (2**30 / 360)) for bits, value in degrees.items()})
+    for shift, mask in _BIT_SPREAD:
+        spots = spots.withColumns({bits: F.expr(f"({bits} | shiftleft({bits}, {shift})) & {mask}") for bits in degrees})
+    placed = {"point": geodesy.earth_centred(longitude, latitude), "curve": F.col("east") * 2 + F.col("north")}
+    return spots.withColumns(placed).drop(*degrees)
 
 
 def _as_boxes(spots: DataFrame) -> DataFrame:
@@ -122,9 +122,8 @@ def _as_boxes(spots: DataFrame) -> DataFrame:
 
     Every box names two ``witnesses`` that lie in it, with different labels unless it holds only one.
     """
-    placed = spots.withColumn("point", geodesy.earth_centred(F.col("spot.longitude"), F.col("spot.latitude")))
     witnesses = [F.struct(F.col(end).alias("label"), "spot", "point").alias(end) for end in ("first", "last")]
-    return placed.select("group", "node", *geodesy.box_at("point", "box"), F.struct(*witnesses).alias("witnesses"))
+    return spots.select("group", "node", *geodesy.box_at("point", "box"), F.struct(*witnesses).alias("witnesses"))
 
 
 def _enclose(boxes: DataFrame, fan_out: int) -> DataFrame:
@@ -133,21 +132,22 @@ def _enclose(boxes: DataFrame, fan_out: int) -> DataFrame:
     return runs.agg(*geodesy.bounding_box("box"), witnesses.alias("witnesses"))
 
 
-def _reach(witnesses: str) -> Column:
-    """How far a search still has to look, given these witnesses; null if both carry its own label."""
+def _offer(witnesses: str) -> Column:
+    """The chord to the nearer of those witnesses that have another label than the search; null if neither has."""
     chords = [
-        F.when(F.col(f"{witness}.label") != F.col("own.label"), geodesy.chord("own.point", f"{witness}.point"))
+        F.when(F.expr(f"{witness}.label != own.label"), geodesy.chord("own.point", f"{witness}.point"))
         for witness in (f"{witnesses}.first", f"{witnesses}.last")
     ]
-    return geodesy.rival_chord(F.least(*chords))
+    return F.least(*chords)
 
 
 def _descend(searches: DataFrame, boxes: DataFrame, fan_out: int) -> DataFrame:
-    """Move each search from its boxes to those of their children that can hold its answer."""
+    """Move each search from its boxes to those of their children that can beat its ``best`` chord so far."""
     origin = geodesy.box_at("own.point", "origin")
-    parents = searches.select("group", "search", "own", "reach", *origin, F.col("node").alias("parent"))
+    parents = searches.select("group", "search", "own", "best", *origin, F.col("node").alias("parent"))
     children = join_skewed(parents, boxes.withColumn("parent", quotient(F.col("node"), fan_out)), ["group", "parent"])
-    within_reach = geodesy.boxes_within("origin", "box", F.col("reach"))
-    offered = _reach("witnesses")
-    tightened = F.least("reach", F.min(offered).over(Window.partitionBy("search")))
-    return children.where(within_reach & offered.isNotNull()).withColumn("reach", tightened).where(within_reach)
+    promising = geodesy.boxes_within("origin", "box", geodesy.rival_chord(F.col("best")))
+    has_other_label = F.expr("own.label != witnesses.first.label OR own.label != witnesses.last.label")
+    children = children.where(promising & has_other_label)
+    improved = F.least("best", F.min(_offer("witnesses")).over(Window.partitionBy("search")))
+    return children.withColumn("best", improved).where(promising)

@@ -1,46 +1,40 @@
 """Questions about the restaurants' JSON menus, which have the form ``{section: {item: price}}``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.json_text import numbers_as_strings, object_members
 from tillworks.operators.ranking import highest_by
 
 # The name of the pizza section on the menus.
 PIZZA_SECTION = "Пицца"
 
 
+def menu_items(restaurants: DataFrame) -> DataFrame:
+    """Every ``section`` and ``item`` of each restaurant, by ``name``. Values that are not sections are skipped.
+
+    ``price`` is null unless the item's value is a JSON number that fits a price once rounded.
+    """
+    sections = F.explode(object_members(numbers_as_strings(F.col("menu")))).alias("section", "items")
+    items = F.explode(object_members(F.col("items"))).alias("item", "price")
+    listed = restaurants.select("name", sections).select("name", "section", items)
+    return listed.withColumn("price", F.col("price").try_cast("decimal(6,2)"))
+
+
 def price_list(restaurants: DataFrame) -> DataFrame:
-    """Every distinct section, item and price under each restaurant name. Values that are not sections are skipped."""
-    sections = restaurants.select("name", F.explode(_members(F.try_parse_json("menu"))).alias("section", "items"))
-    items = sections.select("name", "section", F.explode(_members(F.col("items"))).alias("item", "value"))
-    return items.select("name", "section", "item", _price(F.col("value")).alias("price")).distinct()
+    """The distinct menu items and prices under each restaurant name."""
+    return menu_items(restaurants).distinct()
 
 
 def largest_menu_section(restaurants: DataFrame, section: str = PIZZA_SECTION) -> DataFrame:
     """All names that tie for the most ``items`` in a section, summed over the restaurants of each name."""
-    sizes = restaurants.groupBy("name").agg(F.sum(F.array_size(F.map_keys(_section(section)))).alias("items"))
-    return sizes.where((F.col("items") > 0) & (F.col("items") == sizes.agg(F.max("items")).scalar()))
+    items = menu_items(restaurants).where(F.col("section") == section)
+    sizes = items.groupBy("name").agg(F.count("*").alias("items"))
+    return sizes.where(F.col("items") == sizes.agg(F.max("items")).scalar())
 
 
 def priciest_menu_item(restaurants: DataFrame, section: str = PIZZA_SECTION) -> DataFrame:
     """The dearest ``item`` of a section under each name, the smallest of a tie, with the dearest names first."""
-    items = restaurants.select("name", F.explode(_section(section)).alias("item", "value"))
-    priced = items.withColumn("price", _price(F.col("value"))).where(F.isnotnull("price"))
-    dearest = priced.groupBy("name").agg(
-        F.lit(section).alias("section"), highest_by("item", "price"), F.max("price").alias("price")
-    )
+    priced = menu_items(restaurants).where((F.col("section") == section) & F.isnotnull("price"))
+    dearest = priced.groupBy("name", "section").agg(highest_by("item", "price"), F.max("price").alias("price"))
     return dearest.orderBy(F.desc("price"), "name")
-
-
-def _members(value: Column) -> Column:
-    """A JSON object as a map; null for any other JSON value."""
-    return value.try_cast("map<string, variant>")
-
-
-def _section(name: str) -> Column:
-    return _members(_members(F.try_parse_json("menu"))[name])
-
-
-def _price(value: Column) -> Column:
-    """A JSON number that fits a price. Going through its JSON text keeps quoted numbers and booleans out."""
-    return F.to_json(value).try_cast("decimal(6,2)")

@@ -14,6 +14,7 @@ from tillworks.plans.cars.staging import repair_origins, split_raw_sales
 from tillworks.plans.maintenance import purge
 from tillworks.session import in_parallel, pin
 from tillworks.sources.csv_files import read_csv
+from tillworks.sources.folders import Folder
 from tillworks.sources.store import Draft, Snapshot, Store
 from tillworks.sources.tables import SCHEMAS
 
@@ -28,20 +29,22 @@ REPORTS = (
 )
 
 
-def run_car_shop(spark: SparkSession, csv_folder: str, output_folder: str, batch: int = 1) -> Snapshot:
+def run_car_shop(spark: SparkSession, csv_folder: str, output_folder: str) -> Snapshot:
     """Import a CSV export, merge it into the shop's tables and rewrite the six reports.
 
-    Exports are numbered by ``batch`` in rising order. The import and the rest are published separately, so a
-    rerun goes on from where the last one stopped, and an export that is already in is not merged again.
+    An export is known by its folder, and one that is already in is not merged again. The import and the rest are
+    published separately, so a rerun goes on from where the last one stopped.
     """
+    store, run = Store(spark, output_folder), f"import {Folder(spark, csv_folder).uri()}"
+    batches = store.snapshot().manifest.runs
+    batch = batches.get(run, max(batches.values(), default=0) + 1)
 
     def load_and_report(draft: Draft) -> None:
         waiting = draft["raw"].where(F.col("batch").between(draft.last_batch("load") + 1, batch))
         load_sales(draft, waiting.drop("batch"), batch)
         write_reports(draft)
 
-    store = Store(spark, output_folder)
-    store.publish("import", import_export, csv_folder, batch, batch=batch)
+    store.publish(run, import_export, csv_folder, batch, batch=batch)
     return store.publish("load", load_and_report, batch=batch)
 
 

@@ -89,25 +89,34 @@ def build_sales_fact(purchases: DataFrame, tables: Mapping[str, DataFrame]) -> D
     Clients are matched by phone alone and cars by brand and model alone. So a phone with two clients, or a model
     with two consumptions, gives the sale twice.
     """
-    cars = tables["cars"].join(tables["brands"], "brand_id").select("brand", "model", "car_id")
-    facts = join_skewed(purchases, cars, ["brand", "model"])
+    facts = join_skewed(purchases, tables["brands"], "brand")
+    facts = join_skewed(facts, tables["cars"].drop("gasoline_consumption"), ["brand_id", "model"])
     facts = join_skewed(facts, tables["colors"], "color")
     facts = join_skewed(facts, tables["clients"].select("phone", "client_id"), "phone")
     return facts.select(*SALE_KEYS, *SALE_MEASURES)
 
 
+def with_dimensions(rows: DataFrame, tables: Mapping[str, DataFrame], *dimensions: str) -> DataFrame:
+    """Follow the rows' keys to the named dimensions, in that order. A key that has been cleared leads to nulls.
+
+    The stored tables are joined one by one rather than to each other first. Spark then knows the size of each from
+    its files, and broadcasts the small ones without shuffling the rows at all.
+    """
+    keys = {key.parent: key.parent_column for key in FOREIGN_KEYS}
+    for dimension in dimensions:
+        rows = join_skewed(rows, tables[dimension], keys[dimension], "left")
+    return rows
+
+
 def catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every car with its brand and that brand's country, which are null once deleted."""
-    brands = tables["brands"].join(tables["countries"], "country_id", "left")
-    cars = join_skewed(tables["cars"], brands, "brand_id", "left")
+    cars = with_dimensions(tables["cars"], tables, "brands", "countries")
     return cars.select("car_id", "brand_id", "country_id", *CAR, "country")
 
 
 def sale_details(tables: Mapping[str, DataFrame], *extra: str) -> DataFrame:
     """The fact table joined to its dimensions, after any ``extra`` columns of the facts."""
-    details = join_skewed(tables["sales"], tables["clients"], "client_id")
-    details = join_skewed(details, catalog(tables), "car_id")
-    details = join_skewed(details, tables["colors"], "color_id")
+    details = with_dimensions(tables["sales"], tables, "clients", "cars", "brands", "colors")
     described = ("first_name", "last_name", "phone", *CAR, "color")
     return details.select(*extra, "sale_id", *SALE_KEYS, *described, *SALE_MEASURES)
 
@@ -118,10 +127,9 @@ def resolve_sale_skus(staged: DataFrame, tables: Mapping[str, DataFrame], stock:
     ``stock`` has ``sku_id``, ``car_id``, ``color_id`` and ``price``. The sales need not be of the same car, so a
     client's k purchases on one day give k*k rows.
     """
-    items = join_skewed(stock, catalog(tables), "car_id")
-    items = join_skewed(items, tables["colors"], "color_id")
+    items = with_dimensions(stock, tables, "cars", "brands", "colors")
     items = items.select("sku_id", "brand", "model", "color", F.col("price").alias("car_price"))
-    sales = join_skewed(tables["sales"], tables["clients"], "client_id").select("sale_id", "phone", "sale_date")
+    sales = with_dimensions(tables["sales"], tables, "clients").select("sale_id", "phone", "sale_date")
     matched = join_skewed(as_purchases(staged), items, ["brand", "model", "color", "car_price"])
     matched = join_skewed(matched, sales, ["phone", "sale_date"])
     matched = matched.select("sku_id", "sale_id", F.col("id").alias("raw_id"), *SALE_MEASURES)

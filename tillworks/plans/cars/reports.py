@@ -13,26 +13,27 @@ from pyspark.sql import functions as F
 from tillworks.functions.numeric import percentage, ratio
 from tillworks.operators.joins import join_skewed
 from tillworks.operators.ranking import highest_by
-from tillworks.plans.cars.model import build_cars, build_clients, catalog
+from tillworks.plans.cars.model import build_cars, build_clients, with_dimensions
 
 
 def stored_sales(tables: Mapping[str, DataFrame], with_clients: bool = False) -> DataFrame:
     """The stored facts with their car's brand, model and country, and if asked with their client's name."""
-    sales = join_skewed(tables["sales"], tables["clients"], "client_id") if with_clients else tables["sales"]
-    return join_skewed(sales, catalog(tables), "car_id").withColumn("copies", F.lit(1))
+    sales = with_dimensions(tables["sales"], tables, "clients") if with_clients else tables["sales"]
+    return with_dimensions(sales, tables, "cars", "brands", "countries").withColumn("copies", F.lit(1))
 
 
 def implied_sales(purchases: DataFrame, with_clients: bool = False) -> DataFrame:
     """The facts that a load would make of the purchases, with its doubling counted instead of carried out."""
-    cars = build_cars(purchases).groupBy("brand", "model").agg(F.count("*").alias("copies"))
-    sales = join_skewed(purchases.drop("first_name", "last_name", "person"), cars, ["brand", "model"])
-    clients = build_clients(purchases)
+    sales, clients = purchases.drop("first_name", "last_name", "person"), build_clients(purchases)
     if with_clients:
-        return join_skewed(sales, clients, "phone")
-    # Only phones that several clients share change a count, and they are usually few enough to spare the shuffle.
-    shared = clients.groupBy("phone").agg(F.count("*").alias("clients")).where(F.col("clients") > 1)
-    sales = join_skewed(sales, shared, "phone", "left")
-    return sales.withColumn("copies", F.col("copies") * F.coalesce("clients", F.lit(1))).drop("clients")
+        sales = join_skewed(sales, clients, "phone").withColumn("clients", F.lit(1))
+    else:
+        shared = clients.groupBy("phone").agg(F.count("*").alias("clients")).where(F.col("clients") > 1)
+        sales = join_skewed(sales, shared, "phone", "left").fillna(1, "clients")
+    # The models come second: by then Spark has measured how few they are, and does not shuffle the sales again.
+    models = build_cars(purchases).groupBy("brand", "model").agg(F.count("*").alias("cars"))
+    sales = join_skewed(sales, models, ["brand", "model"])
+    return sales.withColumn("copies", F.col("clients") * F.col("cars")).drop("clients", "cars")
 
 
 def null_consumption(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tillworks.operators.constraints import Screened, filled
 from tillworks.operators.joins import join_skewed
 from tillworks.operators.keys import assign_serial_keys
 from tillworks.operators.mutations import append_rows
+from tillworks.session import pin
 
 # The names of the statuses, whose ids run from 1 in this order.
 STATUS_NAMES = ("created", "paid", "cooking", "on_the_way", "delivered", "cancelled")
@@ -26,11 +27,10 @@ def key_stored_orders(orders: DataFrame) -> Screened:
     """
     stored = orders.where(filled("order_id"))
     order = F.struct("order_dt", *_NEW_ORDER)
-    ids = stored.groupBy("order_id").agg(F.min(order).alias("least"), F.max(order).alias("greatest"))
-    agreed = F.col("least") == F.col("greatest")
-    conflicting = join_skewed(stored, ids.where(~agreed).select("order_id"), "order_id", "left_semi")
+    ids = pin(stored.groupBy("order_id").agg(F.min(order).alias("row"), (F.min(order) == F.max(order)).alias("agreed")))
+    conflicting = join_skewed(stored, ids.where("NOT agreed").select("order_id"), "order_id", "left_semi")
     rejected = conflicting.withColumn("reasons", F.lit(["conflicting_id"]))
-    return Screened(ids.where(agreed).select("order_id", "least.*"), rejected)
+    return Screened(ids.where("agreed").select("order_id", "row.*"), rejected)
 
 
 def append_orders(orders: DataFrame, new: DataFrame, now: datetime, after: int) -> DataFrame:

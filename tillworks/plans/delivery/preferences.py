@@ -73,7 +73,7 @@ def weighted_preferences(kinds: DataFrame) -> DataFrame:
 
 def above_average_dishes(items: DataFrame, dishes: DataFrame) -> DataFrame:
     """By dish name, the portions of the items that sold more than the mean of all ordered items, best first."""
-    totals = items.groupBy("item").agg(F.sum("count").cast("decimal(20,0)").alias("total"))
+    totals = pin(items.groupBy("item").agg(F.sum("count").cast("decimal(20,0)").alias("total")))
     overall = totals.agg(F.struct(F.sum("total").alias("portions"), F.count("*").alias("items"))).scalar()
     popular = totals.withColumn("overall", overall).where("total * overall.items > overall.portions")
     named = popular.join(dishes, F.col("item") == F.col("object_id")).groupBy("name")

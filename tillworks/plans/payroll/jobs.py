@@ -30,6 +30,8 @@ def run_month_close(
 
     All tables are published together. An output folder takes one close, and repeating that close changes nothing.
     """
+    if last_day < first_day:
+        raise ValueError(f"The period ends on {last_day}, before it begins on {first_day}")
     employees, all_projects, entries = read_tables(spark, input_folder, "employees", "projects", "work_logs")
 
     def settle_rates(draft: Draft) -> None:

@@ -131,7 +131,7 @@ def _ledger(employees: DataFrame, changes: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last("filed_at"), "filed_by", "element"]
     step = F.struct("position", "percent", F.col("filed_at").cast("date").alias("filed_on"))
     runs = (
-        with_positions(changes, "employee_id", order)
+        with_positions(pin(changes), "employee_id", order)
         .groupBy("employee_id", "period", quotient(F.col("position"), _CHANGES_PER_RUN).alias("run"))
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
     )

@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
+
+from tillworks.functions.dates import parse_date
 
 NULL_WORD = "null"
 
@@ -29,22 +32,31 @@ def read_csv(
     null: str = NULL_WORD,
     line_breaks: bool = True,
 ) -> DataFrame:
-    """Read CSV files strictly. A wrong header, a malformed line or a null in a required column fails the job.
+    """Read CSV files into a declared schema, strictly.
+
+    A wrong header, a line that does not fit the schema or a null in a required column fails the job. The null word,
+    quoted or not, is the only null. Spark's typed reader would make null of empty text too, so the fields are read
+    as text and given their declared types here.
 
-    The null word, quoted or not, and an empty field without quotes are both read as null. A file whose fields
-    may hold line breaks cannot be split, so a large export has to come as many files. If there are no such
-    fields, pass ``line_breaks=False`` to read each file in parallel as well.
+    A file whose fields may hold line breaks cannot be split, so a large export has to come as many files. If there
+    are no such fields, pass ``line_breaks=False`` to read each file in parallel as well.
     """
-    rows = spark.read.csv(
+    declared = StructType.fromDDL(schema)
+    lines = spark.read.csv(
         path,
-        schema,
+        StructType([StructField(name, StringType()) for name in declared.names]),
         header=True,
         enforceSchema=False,
         escape='"',
-        nullValue=null,
         multiLine=line_breaks,
         mode="FAILFAST",
     )
-    return rows.withColumns(
-        {name: F.coalesce(name, F.raise_error(f"A line of the CSV export has no {name}")) for name in required}
-    )
+    return lines.select([_typed(field, null, field.name in required) for field in declared])
+
+
+def _typed(field: StructField, null: str, is_required: bool) -> Column:
+    text = F.coalesce(field.name, F.lit(""))
+    value = parse_date(text) if field.dataType == DateType() else text.try_cast(field.dataType)
+    unfit = F.raise_error(F.concat(F.lit(f"A line of the CSV export has a bad {field.name}: "), text))
+    missing = F.raise_error(f"A line of the CSV export has no {field.name}") if is_required else None
+    return F.when(text == null, missing).otherwise(F.coalesce(value, unfit)).alias(field.name)

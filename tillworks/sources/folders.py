@@ -13,6 +13,14 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which is the same however its path was spelt."""
+        return self._files.makeQualified(self._root).toString()
+
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._files.isFile(self._root)
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 
@@ -32,4 +40,4 @@ class Folder:
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(unfinished, self._hadoop_path(self._root, name)):
-            raise FileExistsError(f"{self._root.toString()}/{name} was written by another run")
+            raise FileExistsError(f"{self.uri()}/{name} was written by another run")

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.session import scratch_folder
+from tillworks.sources.folders import Folder
 from tillworks.sources.tables import SCHEMAS, read_table, table_path
 
 # Spark ignores files that are a week older than the newest it has seen, but no delivery is too late here.
@@ -13,6 +14,8 @@ _OLDEST_FILE = "36500d"
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table."""
+    if Folder(spark, folder).is_file():
+        raise NotADirectoryError(f"A stream watches a folder for new files, but {folder} is a single file")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _OLDEST_FILE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
