@@ -91,6 +91,9 @@ def test_upserts_and_their_compaction(spark, store, newest_by, expected):
     for rows in ([("a", 5), ("b", 1), (None, 1)], [("a", 1), (None, 3)], [("b", 2)]):
         tables = store.publish(None, Draft.upsert, "t", frame(spark, "key string, at int", rows), ["key"], newest_by)
     assert bag(tables["t"]) == bag(expected)
+    found = tables.lookup("t", frame(spark, "key string", [("a",), ("a",), ("z",)]))
+    assert plan_of(found).index("Window") < plan_of(found).index("LeftSemi")
+    assert bag(found) == bag(expected[:1])
     compacted = store.publish(None, Draft.compact, "t")["t"]
     assert bag(compacted) == bag(expected)
     assert "Exchange" not in plan_of(compacted)

@@ -31,12 +31,17 @@ def test_the_key_audit(run, scale, tmp_path):
     assert printed["foreign_key_orphans"] == run_sql(scale("sf0.001"), FOREIGN_KEY_ORPHANS).num_rows
 
 
-def test_a_stream_takes_in_each_file_once(run, scale, tmp_path):
+def test_a_stream_takes_in_each_file_once_also_after_compaction(run, scale, store, tmp_path):
+    entries = run_sql(scale("sf0.001"), STREAM_RATE_HISTORY).num_rows
+    stream = ("stream", tmp_path, store.root, "--name", "rate-history")
     (tmp_path / "employees.parquet").mkdir()
-    shutil.copy(table_path(scale("sf0.001"), "employees"), tmp_path / "employees.parquet")
-    for _ in range(2):
-        printed = run("stream", tmp_path, tmp_path / "output", "--name", "rate-history")
-        assert printed["rate_history"] == run_sql(scale("sf0.001"), STREAM_RATE_HISTORY).num_rows
+    for files in (1, 2):
+        shutil.copy(table_path(scale("sf0.001"), "employees"), tmp_path / "employees.parquet" / f"{files}.parquet")
+        assert run(*stream)["rate_history"] == files * entries
+
+    run("compact", store.root, "--most-parts", 1)
+    assert run(*stream)["rate_history"] == 2 * entries
+    assert len(store.snapshot().manifest.tables["rate_history"].parts) == 1
 
 
 def test_a_stream_needs_a_folder(run, scale, tmp_path):

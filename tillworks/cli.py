@@ -10,6 +10,7 @@ from tillworks.plans.audit.jobs import run_key_audit
 from tillworks.plans.cafes.jobs import run_cafes
 from tillworks.plans.cars.jobs import run_car_shop
 from tillworks.plans.delivery.jobs import refresh_preference_report, run_migration
+from tillworks.plans.maintenance import compact_tables
 from tillworks.plans.payroll.jobs import run_month_close
 from tillworks.session import build_session
 from tillworks.sources.store import Store
@@ -31,10 +32,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     now = datetime.now(UTC).replace(tzinfo=None)
 
-    def command(name: str, job: Callable[..., object], source: str = "input_folder") -> argparse.ArgumentParser:
+    def command(name: str, job: Callable[..., object], source: str | None = "input_folder") -> argparse.ArgumentParser:
         summary = (job.__doc__ or "").partition("\n")[0]
         added = commands.add_parser(name, help=summary, description=summary)
-        added.add_argument(source)
+        if source:
+            added.add_argument(source)
         added.add_argument("output_folder")
         added.set_defaults(job=job)
         return added
@@ -60,6 +62,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("key-audit", run_key_audit)
 
+    compact = command("compact", compact_tables, source=None)
+    compact.add_argument("--most-parts", type=int, default=argparse.SUPPRESS, help="how many parts a table may keep")
+
     stream = command("stream", run_stream)
     stream.add_argument("--name", choices=STREAMS, required=True)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")

@@ -39,18 +39,17 @@ def append_orders(orders: DataFrame, new: DataFrame, now: datetime, after: int)
     return append_rows(orders, numbered, defaults={"order_dt": wall_time(now)})
 
 
-def count_created_and_paid(statuses: DataFrame) -> DataFrame:
-    """Each order's numbers of ``created`` and ``paid`` status rows."""
-    status = F.col("status_id")
-    counted = statuses.where(status.isin(CREATED, PAID)).groupBy("order_id")
-    return counted.agg(F.count_if(status == CREATED).alias("created"), F.count_if(status == PAID).alias("paid"))
-
-
 def unpaid_order_count(orders: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Each city's created statuses less its paid ones. It counts rows, so an order paid twice hides an unpaid one."""
-    counted = join_skewed(orders.where(filled("city_id")), count_created_and_paid(statuses), "order_id", "left")
-    unpaid = F.coalesce(F.sum(F.col("created") - F.col("paid")), F.lit(0))
-    return counted.groupBy("city_id").agg(unpaid.alias("unpaid"))
+    """Each city's created statuses less its paid ones. It counts rows, so an order paid twice hides an unpaid one.
+
+    Both sides are counted per order before they meet, which also shrinks the orders without an id to one per city.
+    """
+    status = F.col("status_id")
+    balances = statuses.where(status.isin(CREATED, PAID)).groupBy("order_id")
+    balances = balances.agg(F.sum(F.when(status == CREATED, 1).otherwise(-1)).alias("balance"))
+    placed = orders.where(filled("city_id")).groupBy("order_id", "city_id").agg(F.count("*").alias("copies"))
+    unpaid = F.coalesce(F.sum(F.col("copies") * F.col("balance")), F.lit(0))
+    return placed.join(balances, "order_id", "left").groupBy("city_id").agg(unpaid.alias("unpaid"))
 
 
 def current_order_status(statuses: DataFrame) -> DataFrame:

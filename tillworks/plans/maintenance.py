@@ -2,11 +2,11 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 
 from tillworks.operators.constraints import ForeignKey, enforce_keys
 from tillworks.operators.mutations import delete_where
-from tillworks.sources.store import Draft
+from tillworks.sources.store import Draft, Snapshot, Store
 
 
 def purge(draft: Draft, conditions: Mapping[str, Column], foreign_keys: Iterable[ForeignKey]) -> None:
@@ -16,3 +16,17 @@ def purge(draft: Draft, conditions: Mapping[str, Column], foreign_keys: Iterable
     for table, rows in changed.items():
         draft.replace(table, rows)
     draft.check(enforce_keys, [key for key in foreign_keys if key.parent in changed])
+
+
+def compact_tables(spark: SparkSession, output_folder: str, most_parts: int = 100) -> Snapshot:
+    """Rewrite the tables that many loads or stream batches have left in too many parts.
+
+    Stop any stream that writes to the folder first. It resumes where it left off.
+    """
+
+    def compact(draft: Draft) -> None:
+        for table, layout in draft.manifest.tables.items():
+            if len(layout.parts) > most_parts:
+                draft.compact(table)
+
+    return Store(spark, output_folder).publish(None, compact)

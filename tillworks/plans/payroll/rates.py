@@ -79,14 +79,16 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
 
 def closing_rates(ledger: DataFrame) -> DataFrame:
     """The employees after the changes, with the rate they had before as ``old_rate``."""
-    return ledger.where(F.isnull("steps")).drop("period", "run", "steps", "rates")
+    return ledger.where(F.isnull("run")).drop("period", "run", "percents", "days", "rates")
 
 
 def rates_written(ledger: DataFrame, today: date) -> DataFrame:
     """A history entry for every change to a rate that is not null, dated ``today`` if its call has no time."""
-    before_run = F.col("changes") - F.size("steps")
-    entries = ledger.select("id", before_run.alias("before"), F.posexplode(F.arrays_zip("steps", "rates")))
-    from_date = F.coalesce("col.steps.filed_on", F.lit(today))
+    # Once posted, runs no longer depend on each other, so a hot employee's are spread out before they are unpacked.
+    runs = ledger.where(filled("run")).repartition("id", "run")
+    before_run = F.col("changes") - F.size("rates")
+    entries = runs.select("id", before_run.alias("before"), F.posexplode(F.arrays_zip("days", "rates")))
+    from_date = F.coalesce("col.days", F.lit(today))
     return _entries(entries, F.col("before") + F.col("pos") + 1, F.col("col.rates"), from_date)
 
 
@@ -127,13 +129,17 @@ def replay_with_indexation(employees: DataFrame, changes: DataFrame, days: Seque
 
 
 def _ledger(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each employee's row once per run of ``steps`` and then once without, next to each other and in that order."""
+    """Each employee's row once per ``run`` and then once without, next to each other and in that order.
+
+    A run lies within one ``period`` and lists the ``percents`` of its changes and the ``days`` they were filed.
+    """
     order = [F.asc_nulls_last("filed_at"), "filed_by", "element"]
     step = F.struct("position", "percent", F.col("filed_at").cast("date").alias("filed_on"))
     runs = (
         with_positions(pin(changes), "employee_id", order)
         .groupBy("employee_id", "period", quotient(F.col("position"), _CHANGES_PER_RUN).alias("run"))
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .selectExpr("employee_id", "period", "run", "steps.percent AS percents", "steps.filed_on AS days")
     )
     opening = _with_counter(employees).withColumns({"old_rate": F.col("rate"), "rate": F.col("rate").cast("long")})
     named = join_skewed(runs, opening.withColumn("employee_id", F.lower("id")), "employee_id").drop("employee_id")
@@ -143,7 +149,7 @@ def _ledger(employees: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _post(ledger: DataFrame, period: int) -> DataFrame:
     """Apply one period's runs. Every row leaves with the ``rate`` and ``changes`` reached by its end."""
-    due = F.when(F.col("period") == period, F.col("steps.percent")).cast("array<bigint>")
+    due = F.when(F.col("period") == period, F.col("percents")).cast("array<bigint>")
     posting = ledger.withColumn("rates", due)
     return posting.mapInArrow(_compound, posting.schema)
 

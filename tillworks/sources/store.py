@@ -82,16 +82,22 @@ class Snapshot(Mapping[str, DataFrame]):
         """Only the rows of the latest write to the table."""
         return self._read(table, self.manifest.tables[table].parts[-1:])
 
+    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of an upserted table that have the given keys. The others are dropped before any are compared."""
+        return self._read(table, self.manifest.tables[table].parts, keys)
+
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """The ``row_count`` of each named ``output``, read back from its files."""
         counts = (self[table].select(F.lit(table).alias("output"), F.count("*").alias("row_count")) for table in tables)
         return reduce(DataFrame.unionByName, counts)
 
-    def _read(self, table: str, parts: Sequence[str]) -> DataFrame:
+    def _read(self, table: str, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         layout = self.manifest.tables[table]
         schema = StructType.fromJson(layout.schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
         rows = reader.parquet(*(self._part_path(table, part) for part in parts))
+        if keys is not None:
+            rows = rows.join(keys.select(layout.key).distinct(), layout.key, "left_semi")
         if layout.key and len(parts) > 1:
             newest_first = [F.desc(column) for column in (*layout.newest_by, "_part")]
             rows = top_per_group(rows, layout.key, newest_first, place="_place")
@@ -173,11 +179,11 @@ class Draft(Snapshot):
         for work in self._background:
             work.result()
 
-    def _read(self, table: str, parts: Sequence[str]) -> DataFrame:
+    def _read(self, table: str, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         for part in parts:
             if part in self._writes:
                 self._writes[part].result()
-        return super()._read(table, parts)
+        return super()._read(table, parts, keys)
 
     def _add_part(self, table: str, rows: DataFrame, **new_layout: list[str]) -> None:
         if table in self:
@@ -238,6 +244,7 @@ class Store:
         if run is not None:
             draft.manifest.runs[run] = batch
         self._versions.create(_manifest_name(draft.manifest.version), json.dumps(asdict(draft.manifest)))
+        logger.info("Published version %d of %s", draft.manifest.version, self.root)
         return Snapshot(self.spark, self.root, draft.manifest)
 
     def materialize(self, table: str, rows: DataFrame) -> DataFrame:

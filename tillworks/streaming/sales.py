@@ -35,7 +35,7 @@ def _ingest_car_sales(draft: Draft, raw: DataFrame) -> None:
         F.col("sale_date").alias("last_sale_date"),
     )
     if "client_totals" in draft:
-        rows = rows.unionByName(draft["client_totals"].join(rows.select(_CLIENT).distinct(), _CLIENT, "left_semi"))
+        rows = rows.unionByName(draft.lookup("client_totals", rows))
     totals = rows.groupBy(_CLIENT).agg(
         F.max("client_id").alias("client_id"),
         F.sum("purchases").alias("purchases"),
