@@ -3,7 +3,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tests.support import frame, values_of
-from tillworks.functions.dates import completed_years, parse_date, parse_utc_time, wall_time
+from tillworks.functions.dates import age_yesterday, date_sql, parse_date, parse_utc_time, wall_time
 
 
 def parsed(spark, parse, texts):
@@ -27,6 +27,6 @@ def test_wall_time_keeps_its_digits(spark):
 
 
 def test_a_leap_day_birthday_waits_for_march(spark):
-    born = F.lit(date(2000, 2, 29))
-    days = [date(2021, 2, 28), date(2021, 3, 1), date(2020, 2, 29), date(1999, 12, 31)]
-    assert tuple(spark.range(1).select(*(completed_years(born, day) for day in days)).first()) == (20, 21, 20, -1)
+    todays = [date(2021, 3, 1), date(2021, 3, 2), date(2020, 3, 1), date(2000, 1, 1)]
+    ages = spark.range(1).selectExpr(*(age_yesterday("DATE '2000-02-29'", date_sql(today)) for today in todays))
+    assert tuple(ages.first()) == (20, 21, 20, -1)

@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_serial, bag, frame, rows_of, run_sql, values_of, write_tables
 from tillworks.operators.constraints import ConstraintViolation, Screened
 from tillworks.plans.delivery import event_log, expected_sql, jobs, orders, preferences, queries, tastes, users
+from tillworks.plans.delivery.sql_functions import register_calendar_functions
 from tillworks.plans.delivery.statements import slowest_queries
 
 ANN, BEN = (f"0000000{letter}-0000-0000-0000-000000000000" for letter in "ab")
@@ -50,6 +51,16 @@ def test_ages_are_those_of_yesterday(spark):
     assert bag(users.user_age_bands(people, date(2023, 6, 15))) == bag([(0, "20-30"), (1, "0-20"), (3, "40-100")])
 
 
+def test_the_calendar_rules_are_callable_from_sql(spark):
+    register_calendar_functions(spark)
+    called = spark.sql("""
+        SELECT age_yesterday(DATE '2002-06-15', DATE '2023-06-15'), age_yesterday(current_date() - 400),
+            is_before_today(TIMESTAMP_NTZ '2021-05-30 23:59:59', DATE '2021-05-31'),
+            is_before_today(TIMESTAMP_NTZ '2021-05-30 23:59:59.5', DATE '2021-05-31')
+    """)
+    assert tuple(called.first()) == (20, 1, True, False)
+
+
 def test_day_and_month_are_not_confused(spark):
     accounts = [{"city_id": 4, "first_name": day, "birth_date": day} for day in ("1990-11-01", "1990-01-11")]
     people = users.migrate_users(frame(spark, "app_users", accounts)).accepted

@@ -24,7 +24,20 @@ def wall_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def completed_years(born: Column, on: date) -> Column:
-    """Age on a given day. Outside leap years, someone born on 29 February gets older on 1 March."""
-    birthday_to_come = F.month(born) * 100 + F.dayofmonth(born) > on.month * 100 + on.day
-    return on.year - F.year(born) - birthday_to_come.cast("int")
+def age_yesterday(born: str, today: str) -> str:
+    """SQL for the years completed on the day before ``today``, from SQL for the two dates.
+
+    Outside leap years, someone born on 29 February gets older on 1 March.
+    """
+    day = f"date_sub({today}, 1)"
+    return f"year({day}) - year({born}) - int(month({born}) * 100 + day({born}) > month({day}) * 100 + day({day}))"
+
+
+def is_before_today(moment: str, today: str) -> str:
+    """SQL for whether a time is at or before the last whole second of the day before ``today``."""
+    return f"{moment} <= CAST({today} AS TIMESTAMP_NTZ) - INTERVAL 1 SECOND"
+
+
+def date_sql(day: date) -> str:
+    """A date as a SQL literal."""
+    return f"DATE '{day.isoformat()}'"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.session import pin
+from tillworks.session import pin, shuffle_partitions
 
 LARGE_GROUP_ROWS = 100_000
 # How many rows of a group that is just large the size estimate looks at.
@@ -56,22 +56,18 @@ def _large_groups(rows: DataFrame, key: str, large_group_rows: int) -> DataFrame
     fraction = min(1.0, _ROWS_PER_ESTIMATE / large_group_rows)
     sizes = rows.select(F.col(key).alias("_large_key")).sample(fraction, seed=0).groupBy("_large_key").count()
     largest = sizes.where(F.col("count") > large_group_rows * fraction).orderBy(F.desc("count"))
-    keys = largest.limit(_shuffle_partitions(rows)).select("_large_key")
+    keys = largest.limit(shuffle_partitions(rows.sparkSession)).select("_large_key")
     found = keys.toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(found, keys.schema)) if found.num_rows else None
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
 
 
 def _number_in_slices(rows: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
     # Left to itself, Spark would merge the slices again wherever equal rows compress to next to nothing.
-    tasks = _shuffle_partitions(rows)
+    tasks = shuffle_partitions(rows.sparkSession)
     # Ordering by source partition as well lets a cut fall inside a long run of equal rows.
     ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(tasks, key, *order, "_slice")
     # Range bounds are sampled anew on every evaluation, so the slices are fixed before they are read twice.

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillworks.operators.constraints import ConstraintViolation, UniqueKey, enforce_keys, require_none
 from tillworks.operators.keys import greatest_key
 from tillworks.plans.delivery import event_log, orders, payments, preferences, users
+from tillworks.plans.delivery.sql_functions import register_preference_views
 from tillworks.session import in_parallel
 from tillworks.sources.buckets import write_hash_partitioned
 from tillworks.sources.store import Draft, Snapshot, Store
 from tillworks.sources.tables import read_table, read_tables
-from tillworks.sources.views import register_view
 
 OUTPUTS = (
     "orders",
@@ -78,9 +78,7 @@ def write_preference_report(draft: Draft, migrated_users: DataFrame, input_folde
     bands = users.user_age_bands(migrated_users, today)
     kinds = preferences.count_line_kinds(*sales, bands, today)
     draft.replace("preference_report", preferences.preference_report(kinds))
-    register_view(bands, "user_age_bands")
-    lines = register_view(preferences.order_lines_before(*sales, today), "order_lines")
-    register_view(preferences.lines_by_age_band(lines, bands), "order_lines_by_age_band")
+    register_preference_views(preferences.order_lines_before(*sales, today), bands)
 
 
 def migrate_users(draft: Draft, accounts: DataFrame, strict: bool = False) -> None:

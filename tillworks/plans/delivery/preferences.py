@@ -1,11 +1,11 @@
 """What is ordered, and by which age groups."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import wall_time
+from tillworks.functions.dates import date_sql, is_before_today
 from tillworks.functions.numeric import percentage
 from tillworks.operators.joins import join_skewed
 from tillworks.session import pin
@@ -15,8 +15,7 @@ FLAGS = ("spicy", "fish", "meat")
 
 def orders_before(orders: DataFrame, today: date) -> DataFrame:
     """The id, user and ``day`` of the orders placed up to the last whole second of yesterday."""
-    last_second = datetime.combine(today, time.min) - timedelta(seconds=1)
-    placed = orders.where(F.col("order_dt") <= wall_time(last_second))
+    placed = orders.where(is_before_today("order_dt", date_sql(today)))
     return placed.select("order_id", "user_id", F.col("order_dt").cast("date").alias("day"))
 
 

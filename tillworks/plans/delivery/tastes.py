@@ -12,10 +12,10 @@ from tillworks.functions.dates import wall_time
 from tillworks.operators.constraints import filled
 from tillworks.operators.joins import join_skewed
 from tillworks.plans.delivery.preferences import FLAGS, with_dish_flags
-from tillworks.session import pin
+from tillworks.session import pin, shuffle_partitions
 
 _SEED = 7
-_USERS_PER_TASK = 50_000
+_FEWEST_USERS_PER_TASK = 2000
 # Dishes are hashed into this many features, which fixes the size of the model whatever the catalogue's.
 _DISH_FEATURES = 2**13
 
@@ -75,11 +75,11 @@ def _with_cuisines(tried: DataFrame, cuisines: int) -> DataFrame:
 
 
 def _cluster(users: DataFrame, clustering: KMeans) -> DataFrame:
-    """Fit and apply k-means so that the same users always get the same clusters.
+    """Fit and apply k-means so that a rerun gives the same users the same clusters.
 
-    Its first centres depend on how the rows are laid out, so they are given a layout that follows from them alone.
+    Its first centres depend on how the rows are laid out, so they get a layout that earlier steps have no say in.
     """
-    tasks = math.ceil(users.count() / _USERS_PER_TASK)
+    tasks = min(math.ceil(users.count() / _FEWEST_USERS_PER_TASK), shuffle_partitions(users.sparkSession))
     if tasks == 0:
         return users.withColumn(clustering.getPredictionCol(), F.lit(0))
     model = clustering.setSeed(_SEED).fit(users.repartition(tasks, "user_id").sortWithinPartitions("user_id"))

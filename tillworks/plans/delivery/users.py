@@ -1,12 +1,12 @@
 """User accounts: from padded text to typed columns, and who has which age and birthday."""
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import completed_years, parse_date, parse_utc_time
+from tillworks.functions.dates import age_yesterday, date_sql, parse_date, parse_utc_time
 from tillworks.functions.uuids import parse_uuid
 from tillworks.operators.constraints import Screened, filled
 from tillworks.operators.mutations import bounded_text, migrate_columns
@@ -37,7 +37,7 @@ def birthday_users(users: DataFrame, city_id: int = 4, month: int = 12, day: int
 
 def user_age_bands(users: DataFrame, today: date) -> DataFrame:
     """Each user's ``age_group`` by their age yesterday. An id with several birth dates can be in several groups."""
-    aged = users.withColumn("age", completed_years(F.col("birth_date"), today - timedelta(days=1)))
+    aged = users.withColumn("age", F.expr(age_yesterday("birth_date", date_sql(today))))
     group = F.coalesce(*(F.when(F.col("age").between(*ages), label) for label, ages in AGE_GROUPS.items()))
     return aged.select("user_id", group.alias("age_group")).where(filled("user_id", "age_group")).distinct()
 

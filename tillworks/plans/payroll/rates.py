@@ -9,6 +9,7 @@ Employees carry the number of writes to their rate so far in ``changes``; a tabl
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -159,23 +160,28 @@ def _compound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     employee, rate, changes = None, None, 0
     for batch in batches:
         posted = {"rate": [], "changes": [], "rates": []}
-        for row_id, *opening, percents in zip(*(batch[name].to_pylist() for name in ("id", *posted))):
-            if row_id != employee:
-                employee, (rate, changes) = row_id, opening
-            rates = []
-            for percent in percents or ():
-                if rate is not None:
-                    hundredths = rate * percent
-                    rate += hundredths // 100 if hundredths >= 0 else -(-hundredths // 100)
-                    if not -(2**63) <= rate < 2**63:
-                        raise OverflowError(f"The rate of employee {employee} overflows 64 bits")
-                rates.append(rate)
-            changes += len(rates)
-            for values, value in zip(posted.values(), (rate, changes, rates)):
-                values.append(value)
+        for row in batch.select(["id", *posted]).to_pylist():
+            if row["id"] != employee:
+                employee, rate, changes = row["id"], row["rate"], row["changes"]
+            rates = list(accumulate([rate, *(row["rates"] or ())], _changed))
+            rate, changes = rates[-1], changes + len(rates) - 1
+            posted["rate"].append(rate)
+            posted["changes"].append(changes)
+            posted["rates"].append(rates[1:])
         yield pa.record_batch([posted.get(name, batch[name]) for name in batch.schema.names], schema=batch.schema)
 
 
+def _changed(rate: int | None, percent: int) -> int | None:
+    """A rate after one change, whose amount is truncated toward zero."""
+    if rate is None:
+        return None
+    hundredths = rate * percent
+    changed = rate + (hundredths // 100 if hundredths >= 0 else -(-hundredths // 100))
+    if not -(2**63) <= changed < 2**63:
+        raise OverflowError(f"Changing the rate {rate} by {percent}% overflows 64 bits")
+    return changed
+
+
 def _with_counter(employees: DataFrame) -> DataFrame:
     return employees if "changes" in employees.columns else employees.withColumn("changes", F.lit(0).cast("long"))
 

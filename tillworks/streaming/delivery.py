@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import filled
@@ -90,14 +90,10 @@ def _update_unpaid_counts(draft: Draft, arrivals: DataFrame) -> None:
 def _new_pairs(tallies: DataFrame) -> DataFrame:
     """The pairs of order and status rows that a batch adds: all that its orders have now, less those they had."""
 
-    def now_and_before(*names: str) -> list:
-        return [
-            total
-            for name in names
-            for total in (F.sum(name).alias(name), F.sum(F.col(name) * F.col("earlier")).alias(f"{name}_before"))
-        ]
+    def now_and_before(name: str) -> tuple[Column, Column]:
+        return F.sum(name).alias(name), F.sum(F.col(name) * F.col("earlier")).alias(f"{name}_before")
 
     placed = tallies.where(filled("day")).groupBy("order_id", "city_id", "day").agg(*now_and_before("orders"))
-    moved = tallies.where(F.isnull("day")).groupBy("order_id").agg(*now_and_before("created", "paid"))
+    moved = tallies.where(F.isnull("day")).groupBy("order_id").agg(*now_and_before("created"), *now_and_before("paid"))
     added = (f"orders * {name} - orders_before * {name}_before AS {name}" for name in ("created", "paid"))
     return placed.join(moved, "order_id").selectExpr("city_id", "day", *added)

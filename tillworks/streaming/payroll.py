@@ -34,7 +34,7 @@ def rate_changes(filers: DataFrame, employees: DataFrame) -> StreamJob:
     """Keep ``rates`` at what all calls so far make of the employees' opening rates.
 
     A call can arrive after others that were filed later. So accepted changes are kept in ``rate_changes``, and the
-    employees whom a batch names are worked out afresh from all of theirs.
+    employees whom a batch brings or names are worked out afresh from all of theirs.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -43,7 +43,8 @@ def rate_changes(filers: DataFrame, employees: DataFrame) -> StreamJob:
         draft.append("rejected_calls", calls.rejected)
         opening, changes = employees.select("id", "rate"), draft["rate_changes"]
         if "rates" in draft:
-            named = draft.last_written("rate_changes").select("employee_id").distinct()
+            named = draft.last_written("rate_changes").select("employee_id")
+            named = named.union(batch.select(F.lower("id"))).distinct()
             opening = opening.join(named, F.lower("id") == F.col("employee_id"), "left_semi")
             changes = join_skewed(changes, named, "employee_id", "left_semi")
         current = rates.closing_rates(rates.apply_rate_changes(opening, changes))
