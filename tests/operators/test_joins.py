@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of
-from tillworks.operators.joins import absent_from, join_skewed
+from tillworks.operators.joins import absent_from, join_salted, join_skewed
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -21,6 +21,24 @@ def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark, settings, how):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_copies_of_one_row_are_spread_by_salt(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(0, 4800, numPartitions=24).selectExpr(key, "'same' AS value")
+    lookup = spark.range(3000).selectExpr("id % 2000 AS key", "id AS payload")
+    joined = join_salted(rows, lookup, "key", how, hot_key_rows=100)
+    assert bag(joined) == bag(rows.join(lookup, "key", how))
+    hot_rows_per_task = bag(joined.select("key", F.spark_partition_id().alias("task")).where("nvl(key, 0) = 0"), "task")
+    assert max(hot_rows_per_task.values()) <= hot_rows_per_task.total() / 2
+
+
+@pytest.mark.parametrize(("key", "how"), [("int(id) AS id", "inner"), ("id", "full")])
+def test_joins_that_salt_would_spoil_are_refused(spark, key, how):
+    with pytest.raises(ValueError, match="salted join"):
+        join_salted(spark.range(3), spark.range(3).selectExpr(key), "id", how)
+
+
 def test_null_is_a_known_value(spark):
     rows = frame(spark, "a int, b int", [(1, None), (1, 2), (None, None)])
     assert bag(absent_from(rows, rows.where("a = 1 AND b IS NULL"), ["a", "b"])) == bag([(1, 2), (None, None)])

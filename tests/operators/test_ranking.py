@@ -14,19 +14,19 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert bag(top) == bag([(0, 0, 1), (2, 0, 2), (1, 1, 1), (3, 1, 2)])
 
 
-@pytest.mark.parametrize("large_group_rows", [50, 1_000_000])
-def test_positions_equal_a_plain_sort_on_either_route(spark, settings, large_group_rows):
+@pytest.mark.parametrize("hot_key_rows", [50, 1_000_000])
+def test_positions_equal_a_plain_sort_on_either_route(spark, settings, hot_key_rows):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(4)
     keys = ["hot"] * 900 + [None] * 300 + ["warm"] * 100 + [f"cold {number % 90}" for number in range(300)]
     rows = [(key, chance.choice([None, 7, chance.randrange(500)])) for key in keys]
     chance.shuffle(rows)
     table = frame(spark, "key string, at int", rows)
-    result = with_positions(table, "key", [F.desc_nulls_last("at")], large_group_rows=large_group_rows)
+    result = with_positions(table, "key", [F.desc_nulls_last("at")], hot_key_rows=hot_key_rows)
 
     seen, expected = Counter(), []
     for key, at in sorted(rows, key=lambda row: 1 if row[1] is None else -row[1]):
         seen[key] += 1
         expected.append((key, at, seen[key]))
     assert bag(result) == bag(expected)
-    assert ("_slice" in plan_of(result)) == (large_group_rows == 50)
+    assert ("_slice" in plan_of(result)) == (hot_key_rows == 50)

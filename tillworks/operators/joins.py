@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
 from tillworks.session import set_defaults
 
 SKEW_SETTINGS = {
@@ -12,8 +13,11 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of one key compress far better than the rest, so their partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
 }
+# The joins that never return a lookup row by itself, so that repeating lookup rows under other salts is harmless.
+_LED_BY_ROWS = ("inner", "left", "left_semi", "left_anti")
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +33,31 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.withColumns({key: F.coalesce(key, key) for key in keys}), keys, how)
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """A :func:`join_skewed` that first salts the keys that are hot in ``rows``.
+
+    Adaptive execution goes by compressed size, so it overlooks a key whose rows are much alike or outright copies.
+    This goes by a count of rows instead. It costs one more pass over the keys, so ``rows`` should be a plain scan.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if rows.select(keys).dtypes != lookup.select(keys).dtypes or how not in _LED_BY_ROWS:
+        raise ValueError(f"A salted join needs keys of the same types on both sides, and one of {_LED_BY_ROWS}")
+    key = F.xxhash64(*keys)
+    hot = find_hot_keys(rows, key, hot_key_rows)
+    if hot is None:
+        return join_skewed(rows, lookup, keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop(*hot.columns)
+
+    shares = F.coalesce("_shares", F.lit(1))
+    spread = salted(rows, F.spark_partition_id() % shares)
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return join_skewed(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def absent_from(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose ``on`` columns match no row of ``known``, where null matches null."""
     same = [F.col(f"rows.{column}").eqNullSafe(F.col(f"known.{column}")) for column in on]

@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
 from tillworks.session import pin, shuffle_partitions
 
-LARGE_GROUP_ROWS = 100_000
-# How many rows of a group that is just large the size estimate looks at.
-_ROWS_PER_ESTIMATE = 200
-
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, place: str = "place"
@@ -29,36 +26,18 @@ def highest_by(value: str, score: str) -> Column:
 
 
 def with_positions(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[Column | str],
-    name: str = "position",
-    large_group_rows: int = LARGE_GROUP_ROWS,
+    rows: DataFrame, key: str, order: Sequence[Column | str], name: str = "position", hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Number all rows of each group from 1 in the given order.
+    """Number all rows of each key from 1 in the given order.
 
-    Ordinary groups go through a window. Large ones are cut into consecutive slices that are numbered
-    side by side. The sizes are estimated, but they only choose the route: both give the same positions.
+    Ordinary keys go through a window. Hot ones are cut into consecutive slices that are numbered side by side.
     """
-    large = _large_groups(rows, key, large_group_rows)
-    if large is None:
+    hot = find_hot_keys(rows, F.col(key), hot_key_rows)
+    if hot is None:
         return _number_within(rows, [key], order, name)
-    in_large = F.col(key).eqNullSafe(F.col("_large_key"))
-    ordinary = _number_within(rows.join(large, in_large, "left_anti"), [key], order, name)
-    return ordinary.unionByName(_number_in_slices(rows.join(large, in_large, "left_semi"), key, order, name))
-
-
-def _large_groups(rows: DataFrame, key: str, large_group_rows: int) -> DataFrame | None:
-    """The keys of the largest groups, ready to broadcast, or None if no group is large.
-
-    There is at most one per shuffle partition. A group beyond those holds no more than a partition's fair share.
-    """
-    fraction = min(1.0, _ROWS_PER_ESTIMATE / large_group_rows)
-    sizes = rows.select(F.col(key).alias("_large_key")).sample(fraction, seed=0).groupBy("_large_key").count()
-    largest = sizes.where(F.col("count") > large_group_rows * fraction).orderBy(F.desc("count"))
-    keys = largest.limit(shuffle_partitions(rows.sparkSession)).select("_large_key")
-    found = keys.toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, keys.schema)) if found.num_rows else None
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    ordinary = _number_within(rows.join(hot, is_hot, "left_anti"), [key], order, name)
+    return ordinary.unionByName(_number_in_slices(rows.join(hot, is_hot, "left_semi"), key, order, name))
 
 
 def _number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -73,7 +52,7 @@ def _number_in_slices(rows: DataFrame, key: str, order: Sequence[Column | str],
     # Range bounds are sampled anew on every evaluation, so the slices are fixed before they are read twice.
     sliced = pin(ranged.withColumn("_slice", F.struct(key, F.spark_partition_id().alias("index"))))
     so_far = F.sum("count").over(Window.partitionBy(f"_slice.{key}").orderBy("_slice.index"))
-    # At most two rows per shuffle partition: one for each large group, and one for each cut.
+    # At most two rows per shuffle partition: one for each hot key, and one for each cut.
     offsets = sliced.groupBy("_slice").count().select("_slice", (so_far - F.col("count")).alias("_offset"))
     numbered = _number_within(sliced.repartition(tasks, "_slice"), ["_slice"], order, name)
     numbered = numbered.join(F.broadcast(offsets), "_slice")

@@ -13,7 +13,7 @@ from tillworks.operators.constraints import (
     filled,
     within_lengths,
 )
-from tillworks.operators.joins import join_skewed
+from tillworks.operators.joins import join_salted, join_skewed
 from tillworks.operators.keys import assign_uuid_keys
 from tillworks.operators.ranking import highest_by
 
@@ -116,7 +116,7 @@ def daily_checks(reports: DataFrame) -> DataFrame:
 def superseded_reports(reports: DataFrame, checks: DataFrame) -> DataFrame:
     """The distinct reports that their day's entry in ``checks`` displaced, with that entry's ``counted_check``."""
     counted = checks.where("is_correction").select("name", "report_date", _version().alias("counted"))
-    displaced = join_skewed(_versions(reports), counted, ["name", "report_date"]).where("version != counted").distinct()
+    displaced = join_salted(_versions(reports), counted, ["name", "report_date"]).where("version != counted").distinct()
     return displaced.select("name", "report_date", "version.*", F.col("counted.avg_check").alias("counted_check"))
 
 

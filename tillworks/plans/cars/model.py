@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import ForeignKey, UniqueKey
-from tillworks.operators.joins import join_skewed
+from tillworks.operators.joins import join_salted, join_skewed
 from tillworks.operators.ranking import highest_by
 from tillworks.plans.cars.staging import name_parts
 
@@ -89,13 +89,18 @@ def build_sales_fact(purchases: DataFrame, tables: Mapping[str, DataFrame]) -> D
     Clients are matched by phone alone and cars by brand and model alone. So a phone with two clients, or a model
     with two consumptions, gives the sale twice.
     """
-    facts = join_skewed(purchases, tables["brands"], "brand")
+    facts = join_salted(purchases, tables["clients"].select("phone", "client_id"), "phone")
+    facts = join_skewed(facts, tables["brands"], "brand")
     facts = join_skewed(facts, tables["cars"].drop("gasoline_consumption"), ["brand_id", "model"])
     facts = join_skewed(facts, tables["colors"], "color")
-    facts = join_skewed(facts, tables["clients"].select("phone", "client_id"), "phone")
     return facts.select(*SALE_KEYS, *SALE_MEASURES)
 
 
+def sales_with_clients(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The stored sales with their client, the one dimension that grows with them."""
+    return join_salted(tables["sales"], tables["clients"], "client_id")
+
+
 def with_dimensions(rows: DataFrame, tables: Mapping[str, DataFrame], *dimensions: str) -> DataFrame:
     """Follow the rows' keys to the named dimensions, in that order. A key that has been cleared leads to nulls.
 
@@ -116,7 +121,7 @@ def catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def sale_details(tables: Mapping[str, DataFrame], *extra: str) -> DataFrame:
     """The fact table joined to its dimensions, after any ``extra`` columns of the facts."""
-    details = with_dimensions(tables["sales"], tables, "clients", "cars", "brands", "colors")
+    details = with_dimensions(sales_with_clients(tables), tables, "cars", "brands", "colors")
     described = ("first_name", "last_name", "phone", *CAR, "color")
     return details.select(*extra, "sale_id", *SALE_KEYS, *described, *SALE_MEASURES)
 
@@ -129,7 +134,7 @@ def resolve_sale_skus(staged: DataFrame, tables: Mapping[str, DataFrame], stock:
     """
     items = with_dimensions(stock, tables, "cars", "brands", "colors")
     items = items.select("sku_id", "brand", "model", "color", F.col("price").alias("car_price"))
-    sales = with_dimensions(tables["sales"], tables, "clients").select("sale_id", "phone", "sale_date")
+    sales = sales_with_clients(tables).select("sale_id", "phone", "sale_date")
     matched = join_skewed(as_purchases(staged), items, ["brand", "model", "color", "car_price"])
     matched = join_skewed(matched, sales, ["phone", "sale_date"])
     matched = matched.select("sku_id", "sale_id", F.col("id").alias("raw_id"), *SALE_MEASURES)

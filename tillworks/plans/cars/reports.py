@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tillworks.functions.numeric import percentage, ratio
 from tillworks.operators.joins import join_skewed
 from tillworks.operators.ranking import highest_by
-from tillworks.plans.cars.model import build_cars, build_clients, with_dimensions
+from tillworks.plans.cars.model import build_cars, build_clients, sales_with_clients, with_dimensions
 
 
 def stored_sales(tables: Mapping[str, DataFrame], with_clients: bool = False) -> DataFrame:
     """The stored facts with their car's brand, model and country, and if asked with their client's name."""
-    sales = with_dimensions(tables["sales"], tables, "clients") if with_clients else tables["sales"]
+    sales = sales_with_clients(tables) if with_clients else tables["sales"]
     return with_dimensions(sales, tables, "cars", "brands", "countries").withColumn("copies", F.lit(1))
 
 

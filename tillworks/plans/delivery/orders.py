@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import wall_time
 from tillworks.operators.constraints import Screened, filled
-from tillworks.operators.joins import join_skewed
+from tillworks.operators.joins import join_salted
 from tillworks.operators.keys import assign_serial_keys
 from tillworks.operators.mutations import append_rows
 from tillworks.session import pin
@@ -28,7 +28,7 @@ def key_stored_orders(orders: DataFrame) -> Screened:
     stored = orders.where(filled("order_id"))
     order = F.struct("order_dt", *_NEW_ORDER)
     ids = pin(stored.groupBy("order_id").agg(F.min(order).alias("row"), (F.min(order) == F.max(order)).alias("agreed")))
-    conflicting = join_skewed(stored, ids.where("NOT agreed").select("order_id"), "order_id", "left_semi")
+    conflicting = join_salted(stored, ids.where("NOT agreed").select("order_id"), "order_id", "left_semi")
     rejected = conflicting.withColumn("reasons", F.lit(["conflicting_id"]))
     return Screened(ids.where("agreed").select("order_id", "row.*"), rejected)
 
@@ -65,7 +65,7 @@ def current_order_status(statuses: DataFrame) -> DataFrame:
 
 def latest_order_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """For each user, the order with the newest status of all and that status; ties go to the later order."""
-    tracked = join_skewed(orders.where(filled("user_id")), current_order_status(statuses), "order_id")
+    tracked = join_salted(orders.where(filled("user_id")), current_order_status(statuses), "order_id")
     recency = F.struct(F.isnull("status_dt"), "status_dt", "order_id", "status_id", "order_dt", "final_cost")
     latest = tracked.groupBy("user_id").agg(F.max(recency).alias("latest"))
     name = F.element_at(F.lit(list(STATUS_NAMES)), F.col("latest.status_id")).alias("status_name")

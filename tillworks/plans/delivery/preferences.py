@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import date_sql, is_before_today
 from tillworks.functions.numeric import percentage
-from tillworks.operators.joins import join_skewed
+from tillworks.operators.joins import join_salted, join_skewed
 from tillworks.session import pin
 
 FLAGS = ("spicy", "fish", "meat")
@@ -27,7 +27,8 @@ def with_dish_flags(items: DataFrame, dishes: DataFrame) -> DataFrame:
 
 def order_lines_before(orders: DataFrame, items: DataFrame, dishes: DataFrame, today: date) -> DataFrame:
     """All order lines up to yesterday with their order's user and day and their dish's flags."""
-    return join_skewed(orders_before(orders, today), with_dish_flags(items, dishes), "order_id")
+    lines = join_salted(with_dish_flags(items, dishes), orders_before(orders, today), "order_id")
+    return lines.select("order_id", "user_id", "day", *FLAGS, "quantity")
 
 
 def lines_by_age_band(lines: DataFrame, bands: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def count_line_kinds(
 
     Orders and lines are each counted before they meet, so repeats on both sides multiply as numbers, not as rows.
     """
-    banded = join_skewed(orders_before(orders, today), bands, "user_id")
+    banded = join_salted(orders_before(orders, today), bands, "user_id")
     heads = banded.groupBy("order_id", "day", "age_group").agg(F.count("*").alias("orders"))
     lines = with_dish_flags(items, dishes).groupBy("order_id", *FLAGS, "quantity").agg(F.count("*").alias("lines"))
     kinds = heads.join(lines, "order_id").groupBy("day", "age_group", *FLAGS, "quantity")

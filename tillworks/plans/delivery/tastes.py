@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import wall_time
 from tillworks.operators.constraints import filled
-from tillworks.operators.joins import join_skewed
+from tillworks.operators.joins import join_salted, join_skewed
 from tillworks.plans.delivery.preferences import FLAGS, with_dish_flags
 from tillworks.session import pin, shuffle_partitions
 
@@ -25,7 +25,7 @@ def taste_shares(orders: DataFrame, items: DataFrame, dishes: DataFrame) -> Data
     flagged = (F.sum(F.when(F.col(flag) == 1, F.col("quantity")).otherwise(0)).alias(flag) for flag in FLAGS)
     lines = with_dish_flags(items, dishes).where(F.col("quantity") > 0)
     baskets = lines.groupBy("order_id").agg(F.sum("quantity").alias("portions"), *flagged)
-    users = join_skewed(orders.where(filled("user_id")), baskets, "order_id").groupBy("user_id")
+    users = join_salted(orders.where(filled("user_id")), baskets, "order_id").groupBy("user_id")
     return users.agg(*((F.sum(flag) / F.sum("portions")).alias(flag) for flag in FLAGS))
 
 
