@@ -1,9 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 from tillworks.operators.constraints import ForeignKey
-from tillworks.operators.mutations import append_rows, bounded_text, delete_where, migrate_columns, update_where
+from tillworks.operators.mutations import (
+    append_rows,
+    bounded_text,
+    delete_where,
+    migrate_columns,
+    update_where,
+    with_costly_columns,
+)
 
 
 def test_defaults_fill_omitted_columns_but_not_nulls(spark):
@@ -22,6 +29,12 @@ def test_assignments_see_the_old_row(spark):
     assert bag(swapped) == bag([(2, 1), (5, 6), (None, 7)])
 
 
+def test_a_costly_column_is_not_copied_into_filters(spark):
+    rows = with_costly_columns(spark.range(9), {"root": F.sqrt("id")}).where("root BETWEEN 2 AND 2.1")
+    assert bag(rows) == bag([(4, 2.0)])
+    assert plan_of(rows).count("SQRT") == 1
+
+
 def test_migration_rejects_rows_as_they_were(spark):
     rows = frame(spark, "n string, tag string, spare int", [("1", "a", 0), (None, None, 0), ("x", "long", 0)])
     screened = migrate_columns(rows, {"n": lambda text: text.try_cast("int"), "tag": bounded_text(2)}, drop=["spare"])

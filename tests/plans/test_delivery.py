@@ -12,6 +12,7 @@ from tillworks.operators.constraints import ConstraintViolation, Screened
 from tillworks.plans.delivery import event_log, expected_sql, jobs, orders, preferences, queries, tastes, users
 from tillworks.plans.delivery.sql_functions import register_calendar_functions
 from tillworks.plans.delivery.statements import slowest_queries
+from tillworks.streaming.queries import stream_user_logs
 
 ANN, BEN = (f"0000000{letter}-0000-0000-0000-000000000000" for letter in "ab")
 NOW = datetime(2021, 5, 31, 12)
@@ -123,6 +124,13 @@ def test_the_migration_happens_once_and_all_at_once(spark, store, small_business
     assert rows_of(spark.sql("SELECT age_group, count(*) FROM order_lines_by_age_band GROUP BY 1")) == [("20-30", 3)]
 
 
+def test_users_are_spread_over_the_same_buckets_by_job_and_stream(spark, scale):
+    homes = set(rows_of(queries.partition_user_logs(spark, scale("sf0.01")), "user_id", "bucket"))
+    assert len(dict(homes)) == len(homes)
+    assert all(sum(bucket == home for _, home in homes) >= len(homes) / 4 for bucket in range(3))
+    assert set(rows_of(stream_user_logs(spark, scale("sf0.01")), "user_id", "bucket")) == homes
+
+
 def test_a_log_that_loses_rows_is_not_published(spark, store, monkeypatch):
     monkeypatch.setattr(event_log, "migrate_events", lambda events: Screened(events.limit(1), events.limit(0)))
     with pytest.raises(ConstraintViolation, match="by 1 rows"):

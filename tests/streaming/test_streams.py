@@ -29,7 +29,9 @@ class Inbox:
         self.feed = read_feed(spark, str(self.folder), table, files_per_batch=1)
 
     def deliver(self, *rows):
-        pq.write_table(arrow_table(self.table, list(rows)), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        name, hidden = f"{len(list(self.folder.iterdir()))}.parquet", self.folder / "_arriving"
+        pq.write_table(arrow_table(self.table, list(rows)), hidden)
+        hidden.rename(self.folder / name)
 
 
 @pytest.fixture
@@ -94,6 +96,20 @@ def test_a_late_call_takes_its_place_in_filing_order(spark, store, inbox):
     assert values_of(tables["rejected_calls"], "reasons") == [["bad_rate_change"]]
 
 
+def test_a_running_stream_picks_up_new_files(store, inbox):
+    statuses = inbox("order_statuses")
+    running = delivery.order_status(statuses.feed).start(store.root, processingTime="200 milliseconds")
+    try:
+        for row, current in (((1, 3, LATE), (1, 3, LATE, False)), ((1, 2, EARLY), (1, 3, LATE, True))):
+            statuses.deliver(row)
+            # The first wait can end with a look at the folder that began before the file was there.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert rows_of(store.snapshot()["current_statuses"]) == [current]
+    finally:
+        running.stop()
+
+
 def test_an_older_report_never_replaces_a_correction(store, inbox):
     def report(check, received_at):
         return {"cafe_name": "A", "report_date": date(2021, 1, 1), "avg_check": check, "received_at": received_at}

@@ -15,6 +15,15 @@ SORTED = {
     "preference_report",
     "above_average_dishes",
 }
+# Results whose order leaves ties open, with the columns that they are sorted by.
+PARTLY_SORTED = {"yearly_check_change": ("name", "year")}
+# Columns that the SQL leaves out and that no two rows may share.
+UNIQUE = {
+    "cafe_managers": ("manager_uuid",),
+    "cafe_restaurants": ("restaurant_uuid",),
+    "cafe_load": ("restaurant_uuid", "report_date"),
+    "migrate_and_append_orders": ("order_id",),
+}
 LAST_PAYMENT = "SELECT max(payment_id) AS last FROM order_statuses"
 # The serial key that the SQL leaves out, and what it has to follow.
 SERIAL_KEYS = {
@@ -34,6 +43,10 @@ def test_query_equals_its_sql(spark, messy_dir, name):
     assert result.num_rows > 0
     if name in SORTED:
         assert rows_of(result) == rows_of(run_sql(messy_dir, EXPECTED_SQL[name]))
+    if name in PARTLY_SORTED:
+        assert rows_of(result, *PARTLY_SORTED[name]) == sorted(rows_of(result, *PARTLY_SORTED[name]))
+    if name in UNIQUE:
+        assert len(set(rows_of(result, *UNIQUE[name]))) == result.num_rows
     if name in SERIAL_KEYS:
         key, last = SERIAL_KEYS[name]
         assert_serial(result, key, *values_of(run_sql(messy_dir, last), "last"))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.catalogue import EXPECTED_SQL, QUERIES
@@ -40,11 +41,22 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+def flaws(plan):
+    return [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)]
+
+
+def test_each_flaw_is_recognised(spark):
+    rows = spark.range(0, 9, numPartitions=2)
+    row_by_row = F.udf(lambda value: value, "long")
+    flawed = [rows.crossJoin(rows), rows.select(row_by_row("id")), rows.selectExpr("rank() OVER (ORDER BY -id)")]
+    assert [flaws(plan_of(result)) for result in flawed] == [[flaw] for flaw in UNSCALABLE]
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_plans_for_scale_and_takes_empty_tables(spark, empty_dir, plans, name):
     result = QUERIES[name](spark, empty_dir)
     for plan in [*plans, plan_of(result)]:
-        assert [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)] == []
+        assert flaws(plan) == []
     if name in EXPECTED_SQL:
         assert_matches_sql(result, empty_dir, EXPECTED_SQL[name])
     else:

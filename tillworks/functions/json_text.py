@@ -34,7 +34,8 @@ def parse_object_array(text: Column, fields: str) -> Column:
     digest = F.md5(text)
     sealed = F.concat(F.lit("["), text, F.lit(',[{"_digest":"'), digest, F.lit('"}]]'))
     parsed = F.from_json(sealed, f"array<array<struct<{fields}, _digest: string>>>", _STRICT_SYNTAX)
-    return F.when(F.get(F.get(parsed, 1), 0)["_digest"] == digest, F.get(parsed, 0))
+    intact = F.filter(F.array(parsed), lambda outer: F.get(F.get(outer, 1), 0)["_digest"] == digest)
+    return F.get(F.get(intact, 0), 0)
 
 
 def numbers_as_strings(text: Column) -> Column:

@@ -30,6 +30,16 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, o
     )
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are worked out once per row.
+
+    With ``withColumns``, Spark copies an expression into every later filter that mentions it. It cannot do that to
+    the output of a generator, here one that makes a single row of each row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def migrate_columns(
     rows: DataFrame, conversions: Mapping[str, Callable[[Column], Column]], drop: Sequence[str] = ()
 ) -> Screened:
@@ -37,9 +47,11 @@ def migrate_columns(
 
     Rows with a refused value are rejected as they were, with the columns at fault as their ``reasons``.
     """
-    converted = {name: convert(F.col(name)) for name, convert in conversions.items()}
-    screened = check_rows(rows, {name: F.isnull(name) | F.isnotnull(value) for name, value in converted.items()})
-    return Screened(screened.accepted.withColumns(converted).drop(*drop), screened.rejected)
+    both = with_costly_columns(rows, {f"_new_{name}": convert(F.col(name)) for name, convert in conversions.items()})
+    converted = {name: F.col(f"_new_{name}") for name in conversions}
+    screened = check_rows(both, {name: F.isnull(name) | F.isnotnull(value) for name, value in converted.items()})
+    accepted = screened.accepted.withColumns(converted).select(rows.columns).drop(*drop)
+    return Screened(accepted, screened.rejected.select(*rows.columns, "reasons"))
 
 
 def bounded_text(limit: int) -> Callable[[Column], Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import quotient, whole_parts
 from tillworks.operators.constraints import Screened, check_rows, filled, within_lengths
-from tillworks.operators.mutations import update_where
+from tillworks.operators.mutations import update_where, with_costly_columns
 
 # Cars that the export is known to give no or a wrong origin, by how their description starts.
 KNOWN_ORIGINS = {"Porsche 911": "Germany"}
@@ -51,7 +51,7 @@ def split_raw_sales(raw: DataFrame, trim: bool = False) -> Screened:
         "car_color": F.trim(color) if trim else color,
         **name_parts(),
     }
-    screened = check_rows(repair_origins(raw).withColumns(fields), _rules())
+    screened = check_rows(with_costly_columns(repair_origins(raw), fields), _rules())
     staged = screened.accepted.select(
         "id",
         "car_brand",

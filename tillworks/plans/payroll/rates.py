@@ -21,6 +21,7 @@ from tillworks.functions.numeric import mean_ceiling, quotient
 from tillworks.functions.uuids import CANONICAL_UUID
 from tillworks.operators.constraints import Screened, check_rows, filled
 from tillworks.operators.joins import join_skewed
+from tillworks.operators.mutations import with_costly_columns
 from tillworks.operators.ranking import with_positions
 from tillworks.session import pin
 
@@ -38,13 +39,9 @@ def screen_calls(filers: DataFrame) -> Screened:
     A call is a JSON array of ``{"employee_id": uuid, "rate_change": whole percentage}``.
     """
     parsed = parse_object_array(F.col("rate_changes"), "employee_id: string, rate_change: string")
-    calls = filers.where(filled("rate_changes")).select(
-        F.col("id").alias("filed_by"),
-        F.col("rate_changes_at").alias("filed_at"),
-        "rate_changes",
-        # Exploding the one value keeps Spark from parsing the text again for each rule.
-        F.explode(F.array(parsed)).alias("elements"),
-    )
+    calls = filers.where(filled("rate_changes"))
+    calls = calls.selectExpr("id AS filed_by", "rate_changes_at AS filed_at", "rate_changes")
+    calls = with_costly_columns(calls, {"elements": parsed})
 
     def names_an_employee(element: Column) -> Column:
         return F.lower(element.employee_id).rlike(CANONICAL_UUID).eqNullSafe(True)

@@ -237,10 +237,13 @@ class Store:
         if current.last_batch(run) >= batch:
             logger.warning("Skipping batch %d of '%s', which %s already has", batch, run, self.root)
             return current
-        with ThreadPoolExecutor(_BACKGROUND_JOBS) as pool:
+        pool = ThreadPoolExecutor(_BACKGROUND_JOBS)
+        try:
             draft = Draft(current, pool)
             job(draft, *arguments)
             draft.wait()
+        finally:
+            pool.shutdown(cancel_futures=True)
         if run is not None:
             draft.manifest.runs[run] = batch
         self._versions.create(_manifest_name(draft.manifest.version), json.dumps(asdict(draft.manifest)))
