@@ -1,14 +1,11 @@
 import random
 
-import pytest
-
 from tests import brute_force
 from tests.support import frame, rows_of
 from tillworks.operators.components import connected_components, with_components
 
 
-@pytest.mark.parametrize("links_per_task", [150, 100_000])
-def test_chains_hubs_and_scraps(spark, links_per_task):
+def test_chains_hubs_and_scraps(spark):
     chance = random.Random(5)
     chain = [(node, node + 1) for node in range(400)]
     hub = [(1000, node) for node in range(1001, 1300)]
@@ -16,7 +13,7 @@ def test_chains_hubs_and_scraps(spark, links_per_task):
     links = chain + hub + scraps + [(b, a) for a, b in hub[:9]]
     table = frame(spark, "one long, other long", links + [(5000, 5000), (None, 5001)])
 
-    found = rows_of(connected_components(table, links_per_task))
+    found = rows_of(connected_components(table))
     nodes = {node for link in links for node in link}
     assert len(found) == len(nodes)
     assert brute_force.partition(found) == brute_force.components(nodes, links)

@@ -1,35 +1,33 @@
 """Connected components of a graph that is given as a table of links."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import join_skewed
 from tillworks.session import pin
 
-LINKS_PER_TASK = 200_000
-
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` that is linked to another the ``component`` it belongs to, which is one of its nodes.
 
     ``links`` has two columns of one type. The graph shrinks by randomised contraction (Bögeholz, Brand and
-    Todor, ICDE 2020): every node merges into whichever of itself and its neighbours has the least hash. A pass
-    removes a constant share of the nodes, so even one long chain needs only logarithmically many, and a hub
-    costs no more than a partial aggregate. The last ``links_per_task`` links are settled by union-find.
+    Todor, ICDE 2020) until no link is left: every node merges into whichever of itself and its neighbours has the
+    least hash. A pass removes a constant share of the nodes, so even one long chain needs only logarithmically
+    many, and a hub costs no more than a partial aggregate.
+
+    Every third pass, starting with the first, goes by the nodes' own order instead of a hash. That ends at once
+    the commonest shape, a group whose members are all linked to their least.
     """
     links = _simplified(links)
     merges = []
-    while links.count() > links_per_task:
-        merged = pin(_merge_into_neighbours(links, seed=len(merges)))
+    while links.count():
+        merged = pin(_merge_into_neighbours(links, len(merges)))
         merges.append(merged)
         for end in ("a", "b"):
             links = join_skewed(links, merged.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         links = _simplified(links)
 
-    components = pin(links.coalesce(1).mapInArrow(_union_find, links.schema).toDF("node", "component"))
+    components = (merges.pop() if merges else links).toDF("node", "component")
     for merged in reversed(merges):
         resolved = join_skewed(merged, components.toDF("merged", "component"), "merged", "left")
         components = pin(resolved.select("node", F.coalesce("component", "merged").alias("component")))
@@ -48,27 +46,10 @@ def _simplified(links: DataFrame) -> DataFrame:
     return pin(ends.where(F.col("a") != F.col("b")).distinct())
 
 
-def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    drawn = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*drawn).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("merged"))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
+def _merge_into_neighbours(links: DataFrame, turn: int) -> DataFrame:
+    def drawn(end: str) -> Column:
+        draw = F.xxhash64(F.lit(turn), end) if turn % 3 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
 
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    schema = None
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            first, second = sorted((root(a), root(b)))
-            parents[second] = first
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("merged"))
