@@ -16,6 +16,7 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
 }
+BROADCAST_ROWS = 500_000
 # The joins that never return a lookup row by itself, so that repeating lookup rows under other salts is harmless.
 _LED_BY_ROWS = ("inner", "left", "left_semi", "left_anti")
 
@@ -58,6 +59,11 @@ def join_salted(
     return join_skewed(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(keys: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of short rows, and mark it for broadcast only if it is small. Else its joins shuffle."""
+    return F.broadcast(keys) if keys.count() <= most_rows else keys
+
+
 def absent_from(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose ``on`` columns match no row of ``known``, where null matches null."""
     same = [F.col(f"rows.{column}").eqNullSafe(F.col(f"known.{column}")) for column in on]

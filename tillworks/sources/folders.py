@@ -1,5 +1,6 @@
 """Small text files in any file system that the Spark session can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,10 @@ class Folder:
         """The folder's full address, which is the same however its path was spelt."""
         return self._files.makeQualified(self._root).toString()
 
+    def depth(self) -> int:
+        """How many names the folder's full path has."""
+        return self._files.makeQualified(self._root).depth()
+
     def is_file(self) -> bool:
         """Whether the path turns out to be a single file."""
         return self._files.isFile(self._root)
@@ -41,3 +46,10 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._files.rename(unfinished, self._hadoop_path(self._root, name)):
             raise FileExistsError(f"{self.uri()}/{name} was written by another run")
+
+    def rename_files(self, pattern: str, template: str) -> None:
+        """Give each file whose whole name matches ``pattern`` the name that ``template`` makes of its groups."""
+        for status in self._files.listStatus(self._root):
+            match = re.fullmatch(pattern, status.getPath().getName())
+            if match and not self._files.rename(status.getPath(), self._hadoop_path(self._root, match.expand(template))):
+                raise OSError(f"{self.uri()}/{match[0]} could not be renamed")
