@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import recipe
 from tillworks.llm.columns import text_or_empty, word_count
+from tillworks.llm.embedding_dedup import near_duplicate_vectors
+from tillworks.llm.extraction.classifier import train_node_classifier
+from tillworks.llm.extraction.extract import extract_main_text
+from tillworks.llm.extraction.layouts import labelled_layouts
+from tillworks.llm.jaccard.join import jaccard_groups
 from tillworks.llm.mixing import prose_quality
 from tillworks.llm.recipe import read_corpus_table
 from tillworks.llm.secrets.scan import PATTERN_RULES, RANDOM_KIND
 from tillworks.llm.sharding import assign_shards
-from tillworks.session import pin
+from tillworks.llm.toxicity import score_toxicity
+from tillworks.session import pin, scratch_folder
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +26,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source", "quality")
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return recipe.tokenize(docs).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts by kind and a digest of what the patterns found."""
 
@@ -39,6 +51,29 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, by a classifier that is first trained on generated layouts."""
+    classifier = train_node_classifier(labelled_layouts(spark), scratch_folder(spark, "node-classifier"))
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, classifier).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out of the training."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), recipe.toxicity_model(spark, data_dir))
+    return scored.select("doc_id", recipe.is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group and number of links within its label, at a cosine of 0.93."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum that a loader needs to verify it.
 

@@ -1,14 +1,21 @@
 """The production settings of the corpus operators, which the queries and the pipeline share."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworks.llm.bpe.coding import encode_documents
+from tillworks.llm.bpe.vocabulary import load_vocabulary
 from tillworks.llm.mixing import cycling_weights, mix_sources
 from tillworks.llm.secrets.markov import train_randomness_model
 from tillworks.llm.secrets.samples import labelled_samples
 from tillworks.llm.secrets.scan import scan_secrets
+from tillworks.llm.toxicity import ToxicityModel, train_toxicity_model
 from tillworks.sources.tables import table_path
 
 SHARDS = 16
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +31,21 @@ def mix(docs: DataFrame, size: Column, quality: Column) -> DataFrame:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Scan with a model that knows the words of these documents."""
     return scan_secrets(docs, train_randomness_model(labelled_samples(docs)))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the fifth whose labels no model sees. One without an id is not."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Train on the folder's labelled documents that are not held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_toxicity_model(docs, labels.where(~is_held_out(F.col("doc_id"))))
+
+
+def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode, decode again and keep a digest of the outcome. The folder defaults to ``$TOKENIZER_DIR``."""
+    vocabulary = load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return encode_documents(docs, vocabulary, and_decode=True).withColumns(summary).drop("decoded")
