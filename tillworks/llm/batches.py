@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillworks.llm.columns import text_or_empty
 
@@ -40,10 +40,11 @@ def replace_column(
     The other columns pass through, except those that have the name of a result.
     """
     added = StructType.fromDDL(results)
-    others = rows.drop(name, *added.names)
-    inputs = rows.withColumn(name, value).select(*(f"`{other.replace('`', '``')}`" for other in others.columns), name)
-    schema = StructType(others.schema.fields + added.fields)
-    names = schema.names
+    others = rows.drop(name, *added.names).schema
+    inputs = rows.select(*(f"`{other.replace('`', '``')}`" for other in others.names), value)
+    # Columns go by their places on the way, because mapInArrow takes a dot in a name for a field.
+    names = [f"_{place}" for place in range(len(others) + len(added))]
+    schema = StructType([StructField(plain, field.dataType) for plain, field in zip(names, [*others, *added])])
 
     def replace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +53,7 @@ def replace_column(
                 yield pa.record_batch([*batch.slice(done, len(values)).columns[:-1], *compute(values)], names)
                 done += len(values)
 
-    return inputs.mapInArrow(replace, schema)
+    return inputs.toDF(*names[: len(others) + 1]).mapInArrow(replace, schema).toDF(*others.names, *added.names)
 
 
 def utf8_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -7,6 +7,7 @@ The cuts are those of the byte-level pattern, after special tokens have been set
 
 import re
 from collections.abc import Collection
+from itertools import pairwise
 
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
@@ -30,7 +31,9 @@ class WordSplitter:
         """The byte offset of every word of the texts that lie in ``utf8``, followed by the end of the last."""
         chars = code_points(utf8)
         byte_offsets = np.flatnonzero(np.append(np.frombuffer(utf8, np.uint8) & 0xC0 != 0x80, True))
-        specials = np.searchsorted(byte_offsets, [match.span() for match in self._special.finditer(utf8)])
+        texts = pairwise(text_offsets.tolist())
+        specials = [match.span() for start, end in texts for match in self._special.finditer(utf8, start, end)]
+        specials = np.searchsorted(byte_offsets, np.array(specials, np.int64))
         is_edge = np.zeros(len(chars) + 1, bool)
         is_edge[np.searchsorted(byte_offsets, text_offsets)] = True
         is_edge[specials] = True
