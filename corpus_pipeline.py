@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder for every secret and count ``n_chars`` anew. Rows without one, null texts too, are untouched."""
+    """Put a placeholder for every secret and count ``n_chars`` anew. Other rows, null texts too, are untouched."""
     scanned = recipe.find_secrets(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     cleaned = scanned.withColumn("text", redacted(F.col("text"), F.col("spans")))
     row = F.col("row").withField("text", F.col("text"))

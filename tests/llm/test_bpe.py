@@ -15,8 +15,12 @@ from tillworks.llm.bpe.vocabulary import load_vocabulary
 from tillworks.llm.bpe.words import WordSplitter
 from tillworks.llm.recipe import TOKENIZER_FILE
 
-TRICKY = ["'", "s", "t", "re", "ve", "m", "l", "d", "S", " ", "  ", "\n", "\t", "\x85", "\xa0", "\x1c", "\0", "1", "²", "!"]
-TRICKY += ["é", "中", "\N{GRINNING FACE}", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "<|", "endoftext|>", "the", "aa"]
+TRICKY = [
+    "'", "s", "t", "re", "ve", "m", "l", "d", "S", " ", "  ", "\n", "\t", "\x85", "\xa0", "\x1c", "\0", "1", "²", "!"
+]
+TRICKY += [
+    "é", "中", "\N{GRINNING FACE}", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "<|", "endoftext|>", "the", "aa"
+]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
@@ -49,16 +53,22 @@ def test_any_texts_get_the_ids_of_the_tokenizers_library(vocabulary, library, te
 
 def test_nothing_reaches_from_one_text_into_the_next(vocabulary, library):
     texts = ["a <|end", "oftext|> it'", "s ", "word", "s", "", "\n", "\nx"]
-    assert encode_texts(pa.array(texts), vocabulary, WordSplitter(vocabulary.special_tokens)).to_pylist() == library_ids(library, texts)
+    assert encode_texts(
+        pa.array(texts), vocabulary, WordSplitter(vocabulary.special_tokens)
+    ).to_pylist() == library_ids(library, texts)
 
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     texts = [None, "", "same", "same", "a" * 512, "a" * 513, " " * 3000, "中" * 900, prose(8000, 1).replace(" ", "")]
     texts += [prose(1000, 2) * 900, "after the long one"]
-    encoded = encode_documents(documents(spark, [(None, text) for text in texts], clashing=True), vocabulary, and_decode=True)
+    encoded = encode_documents(
+        documents(spark, [(None, text) for text in texts], clashing=True), vocabulary, and_decode=True
+    )
     expected = library_ids(library, texts)
     assert rows_of(encoded, "token_ids", "ids_sha256", "decoded", "a.b") == [
-        (ids, hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), text or "", "own") for ids, text in zip(expected, texts)
+        (
+            ids, hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), text or "", "own"
+        ) for ids, text in zip(expected, texts)
     ]
     assert "Exchange" not in plan_of(encoded)
     assert rows_of(encode_documents(documents(spark, []), vocabulary)) == []

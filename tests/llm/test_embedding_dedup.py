@@ -21,7 +21,9 @@ def turned(vector: np.ndarray, cosine: float, chance) -> np.ndarray:
 def brute_force(rows: list[tuple]) -> list[tuple]:
     ids, vectors, labels = zip(*rows)
     vectors = [np.array(vector or [], np.float32).astype(float) for vector in vectors]
-    units = [vector / np.linalg.norm(vector) if np.isfinite(vector).all() and vector.any() else None for vector in vectors]
+    units = [
+        vector / np.linalg.norm(vector) if np.isfinite(vector).all() and vector.any() else None for vector in vectors
+    ]
     usable = [row for row, unit in enumerate(units) if unit is not None and labels[row] is not None]
     links = [
         (one, other)
@@ -41,7 +43,9 @@ def test_groups_and_link_counts_equal_brute_force(spark, block_rows):
     first = rows[1][1]
     unusable = [None, [], [0.0] * 32, [None, *first[1:]], [math.nan, *first[1:]], [-math.inf, *first[1:]]] * 2
     rows += [(1000 + number, vector, 1) for number, vector in enumerate(unusable)]
-    rows += [(2000, first, 2), (2001, first, None), (2002, first, None), (None, first, 1), rows[2], (None, [3e38, 3e38], 1)]
+    rows += [
+        (2000, first, 2), (2001, first, None), (2002, first, None), (None, first, 1), rows[2], (None, [3e38, 3e38], 1)
+    ]
     vectors = with_clashing_columns(frame(spark, VECTORS, rows))
     assert bag(near_duplicate_vectors(vectors, block_rows=block_rows)) == bag(brute_force(rows))
 
@@ -51,7 +55,11 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     for number, vector in enumerate(chance.standard_normal((1200, 64))):
         partner = turned(vector, 0.9301 if number < 600 else 0.9299, chance)
         rows += [(2 * number, vector.tolist(), number % 2), (2 * number + 1, partner.tolist(), number % 2)]
-    linked = [vec_id for vec_id, links in rows_of(near_duplicate_vectors(frame(spark, VECTORS, rows)), "vec_id", "n_links") if links]
+    linked = [
+        vec_id
+        for vec_id, links in rows_of(near_duplicate_vectors(frame(spark, VECTORS, rows)), "vec_id", "n_links")
+        if links
+    ]
     assert max(linked) < 1200 and len(linked) >= 0.97 * 1200
 
 

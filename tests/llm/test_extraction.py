@@ -14,7 +14,13 @@ from tillworks.llm.extraction.extract import consistent_choice, extract_main_tex
 from tillworks.llm.extraction.layouts import labelled_layouts
 
 PAGES = "page_id long, url string, html string, text string"
-LINES = ["River levels fall at last", f"{prose(50, 1)}.", f"{prose(20, 2)}, {prose(15, 3)}.", "So it goes.", f"{prose(70, 4)}."]
+LINES = [
+    "River levels fall at last",
+    f"{prose(50, 1)}.",
+    f"{prose(20, 2)}, {prose(15, 3)}.",
+    "So it goes.",
+    f"{prose(70, 4)}.",
+]
 PARTS = {
     "title": f"<h1>{LINES[0]}</h1>",
     "start": "".join(f"<p>{line}</p>" for line in LINES[1:3]),
@@ -35,8 +41,8 @@ LAYOUTS = {
     "table": """<table><tr><td>{links}<td>{title}{start}{rest}</table><div class="copyright">{blurb}</div>""",
     "inside_a_form": """<form id="all"><div class="nav">{links}</div><div class="layout with-sidebar"><div id="story">
         {title}{start}{rest}</div><div class="widget">{blurb}</div></div></form>""",
-    "article_with_extras": """<article><header>{title}</header><div>{start}<form><p>{blurb}</p><input></form>{rest}</div>
-        <div class="share-bar">{links}</div><footer>{blurb}</footer><div id="disqus_thread">{talk}</div></article>""",
+    "article_with_extras": """<article><header>{title}</header><div>{start}<form><p>{blurb}</p><input></form>{rest}
+        </div><div class="share-bar">{links}</div><footer>{blurb}</footer><div id="disqus_thread">{talk}</div></article>""",
     "bare": "{title}{start}{rest}",
 }
 
@@ -55,7 +61,10 @@ def blocks(html: str) -> list[str]:
     [
         ("<p>a <b>b</b>c<br>d\n\te<p>&lt;f&gt; &amp;amp; &#233;&#x20AC;", ["a bc d e", "<f> &amp; é€"]),
         ('<title>t</title><SCRIPT>x="</p>"</script ><style>p{}</style><!-- <p>c --><p title="a>b">1 < 2', ["1 < 2"]),
-        ("<div>one<ul><li>two<li>three</ul>four</div></div></p>five<hr>six", ["one", "two", "three", "four", "five", "six"]),
+        (
+            "<div>one<ul><li>two<li>three</ul>four</div></div></p>five<hr>six",
+            ["one", "two", "three", "four", "five", "six"],
+        ),
         ('<div hidden><div>a</div>b</div><p style="display: none">c</p><p class="not hidden">d<svg/>e', ["de"]),
         ("<div><select><option>a</div>b<template><p>c</p></template><p>cut <a href='", ["b", "cut"]),
         ("&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", ["A\N{REPLACEMENT CHARACTER}"]),
@@ -85,9 +94,13 @@ def test_the_article_is_all_that_is_left(classifier, layout):
 
 def test_held_out_layouts(spark, classifier):
     extracted = extract_main_text(labelled_layouts(spark, 300, seed=1), classifier)
-    pairs = [(set(found.split("\n")), set(wanted.split("\n"))) for found, wanted in rows_of(extracted, "text", "main_text")]
+    pairs = [
+        (set(found.split("\n")), set(wanted.split("\n"))) for found, wanted in rows_of(extracted, "text", "main_text")
+    ]
     right = sum(len(found & wanted) for found, wanted in pairs)
-    assert right >= 0.95 * sum(len(found) for found, _ in pairs) and right >= 0.95 * sum(len(wanted) for _, wanted in pairs)
+    assert right >= 0.95 * sum(len(found) for found, _ in pairs) and right >= 0.95 * sum(
+        len(wanted) for _, wanted in pairs
+    )
 
 
 def test_odd_rows(spark, classifier):

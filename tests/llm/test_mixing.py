@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, frame, plan_of, rows_of, values_of
 from tillworks.llm.columns import word_count
-from tillworks.llm.mixing import cycling_weights, mix_sources, named_weights, prose_quality, repeat_copies, source_targets
+from tillworks.llm.mixing import (
+    cycling_weights,
+    mix_sources,
+    named_weights,
+    prose_quality,
+    repeat_copies,
+    source_targets,
+)
 
 MEASURED = "doc_id long, source string, words long, worth double"
 
@@ -60,7 +67,9 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 def test_texts_of_any_length_and_clashing_columns(spark):
     texts = [None, "", " \t\n", "a\N{NO-BREAK SPACE}b c", "word " * 200_000, "12 ## 34 " * 50]
     docs = frame(spark, "doc_id long, source string, text string", [(n, "s", text) for n, text in enumerate(texts)])
-    result = mix_sources(with_clashing_columns(docs), cycling_weights(1), word_count("text"), prose_quality("text"), 2, 2)
+    result = mix_sources(
+        with_clashing_columns(docs), cycling_weights(1), word_count("text"), prose_quality("text"), 2, 2
+    )
     assert sorted(rows_of(result, "doc_id", "size", "copies", "key", "a.b")) == [
         (n, size, 2, "own", "own") for n, size in enumerate([0, 0, 0, 2, 200_000, 150])
     ]

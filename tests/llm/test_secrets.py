@@ -13,13 +13,17 @@ from tillworks.llm.secrets.markov import train_randomness_model
 from tillworks.llm.secrets.samples import labelled_samples
 from tillworks.llm.secrets.scan import redacted, scan_secrets
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+)
 
 
 def pattern_spans(text: str | None) -> list[tuple]:
     text = text or ""
     found = [(match.start(), 0, "assign", match.end()) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
-    found += [(match.start(), 1, "access", match.end()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
+    found += [
+        (match.start(), 1, "access", match.end()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20
+    ]
     found += [(match.start(), 2, "hex", match.end()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
@@ -35,7 +39,21 @@ def spans_of(spark, model, texts) -> list[list[tuple]]:
 
 
 def test_pattern_spans_equal_brute_force(spark, model):
-    pieces = ["token", "PassWd", "api_key", "apikey", "to\N{KELVIN SIGN}en", ": ", "=", " = '", '"', " ", "\n", "abcde", "AKIA"]
+    pieces = [
+        "token",
+        "PassWd",
+        "api_key",
+        "apikey",
+        "to\N{KELVIN SIGN}en",
+        ": ",
+        "=",
+        " = '",
+        '"',
+        " ",
+        "\n",
+        "abcde",
+        "AKIA",
+    ]
     pieces += ["0123456789ab", "ZZ99ZZ99", "\N{GRINNING FACE}", "é", "secret:", "token="]
     chance = random.Random(3)
     texts = ["".join(chance.choices(pieces, k=200)) for _ in range(300)]
@@ -53,7 +71,10 @@ def test_the_model_tells_unseen_keys_from_unseen_names(spark, model):
         internationalization Donaudampfschifffahrtsgesellschaft how-to-bake-sourdough-bread-2021 4111-1111-1111-1111
         com/questions/11227809/why-is-sorting-faster __attribute_warn_unused_result__ ------------------------
         XMLHttpRequestUpload xxxxxxxxxxxxxxxxxxxxxxxx usr/lib/python3/dist-packages convertUtf8ToUtf16String""".split()
-    flagged = [("random", 4, 4 + len(token)) in spans for token, spans in zip(keys, spans_of(spark, model, [f"see {k}." for k in keys]))]
+    flagged = [
+        ("random", 4, 4 + len(token)) in spans
+        for token, spans in zip(keys, spans_of(spark, model, [f"see {k}." for k in keys]))
+    ]
     assert sum(flagged) >= 0.97 * len(keys)
     assert [name for name, spans in zip(names, spans_of(spark, model, names)) if spans] == []
 
@@ -62,7 +83,9 @@ def test_the_chains_follow_the_labels(spark):
     samples = [("abababab", True), ("aabbaabb", False), (None, True), ("bbbb", None)] * 20
     learnt = train_randomness_model(frame(spark, "token string, is_random boolean", samples))
     tokens = frame(spark, "token string", [("ababab",), ("aaabbb",), ("",), (None,)])
-    alternating, doubled, empty, null = values_of(tokens.select(learnt.log_likelihood_ratio(F.col("token")).alias("nats")), "nats")
+    alternating, doubled, empty, null = values_of(
+        tokens.select(learnt.log_likelihood_ratio(F.col("token")).alias("nats")), "nats"
+    )
     assert alternating > 0 > doubled and empty == 0 and null is None
 
 
@@ -70,7 +93,7 @@ def test_redaction_hides_each_secret_once_and_nothing_else(spark, model):
     hexadecimal = key(40, 1, "0123456789abcdef")
     texts = {
         f'é token = "{hexadecimal}" and {key(32, 2)}.': 'é token = "[SECRET]" and [SECRET].',
-        f"password={hexadecimal}.more\N{GRINNING FACE} passwd:letmein": "password=[SECRET]\N{GRINNING FACE} passwd:[SECRET]",
+        f"password={hexadecimal}.more🦔 passwd:letmein": "password=[SECRET]🦔 passwd:[SECRET]",
         hexadecimal: "[SECRET]",
         key(300_000, 3): "[SECRET]",
         "nothing here": "nothing here",

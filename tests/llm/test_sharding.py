@@ -26,7 +26,9 @@ def test_a_place_among_a_trillion_is_computed_without_the_other_rows(spark):
 
 
 def test_seeds_give_unrelated_orders(spark):
-    orders = spark.range(5000).select("id", *(FeistelPermutation(5000, n).position_of(F.col("id")).alias(str(n)) for n in (0, 1)))
+    orders = spark.range(5000).select(
+        "id", *(FeistelPermutation(5000, n).position_of(F.col("id")).alias(str(n)) for n in (0, 1))
+    )
     correlations = np.corrcoef(np.array(rows_of(orders)).T)
     assert np.abs(correlations - np.eye(3)).max() < 0.05
 
@@ -42,8 +44,12 @@ def test_shards_are_even_gapless_and_the_same_for_any_partitioning(spark):
         slots[shard].append(slot)
     assert sorted(slots) == list(range(16)) and {len(taken) for taken in slots.values()} == {43, 44}
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
-    assert bag(sharded, "doc_id", "text") == bag(rows) and set(rows_of(sharded, "row", "order", "a.b")) == {("own",) * 3}
-    assert bag(assign_shards(docs.repartition(7), 16, ["doc_id", "text"]), "doc_id", "text", "shard", "slot") == bag(result)
+    assert bag(sharded, "doc_id", "text") == bag(rows) and set(
+        rows_of(sharded, "row", "order", "a.b")
+    ) == {("own",) * 3}
+    assert bag(
+        assign_shards(docs.repartition(7), 16, ["doc_id", "text"]), "doc_id", "text", "shard", "slot"
+    ) == bag(result)
     assert "Python" not in plan_of(sharded)
 
 

@@ -56,7 +56,9 @@ def test_a_passage_is_located_in_every_document_that_repeats_it(spark):
 
 def test_odd_rows(spark):
     long = prose(150_000, 7)
-    result = fingerprint_documents(documents(spark, [None, "", " \n", "two words", (None, "two  words"), "中文" * 20, long], True))
+    result = fingerprint_documents(
+        documents(spark, [None, "", " \n", "two words", (None, "two  words"), "中文" * 20, long], True)
+    )
     prints = values_of(result, "fingerprint")
     assert prints[:3] == [""] * 3 and prints[3] == prints[4] and prints[3].startswith("0:") and "," in prints[5]
     assert int(prints[6].rpartition(",")[2].partition(":")[0]) > 149_980

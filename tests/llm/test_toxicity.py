@@ -24,7 +24,9 @@ def labelled_text(seed: int) -> tuple[str, int]:
 def training(spark):
     texts, verdicts = zip(*map(labelled_text, range(700)))
     docs = documents(spark, [*texts, (0, texts[0]), (None, "zwurx"), (900, None), (901, "")], clashing=True)
-    return docs, frame(spark, LABELS, [*enumerate(verdicts), (1, verdicts[1]), (None, 1), (2, None), (900, 0), (5000, 1)])
+    return docs, frame(
+        spark, LABELS, [*enumerate(verdicts), (1, verdicts[1]), (None, 1), (2, None), (900, 0), (5000, 1)]
+    )
 
 
 @pytest.fixture(scope="module")

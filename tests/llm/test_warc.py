@@ -89,7 +89,9 @@ def test_each_kind_of_damage_is_located(spark, original, expected, tmp_path):
     def at(records, count):
         return sum(map(len, records[:count]))
 
-    found = rows_of(audit(expected, tree_of(spark, replica)), "finding", "records", "target_uri", "expected_offset", "found_offset")
+    found = rows_of(
+        audit(expected, tree_of(spark, replica)), "finding", "records", "target_uri", "expected_offset", "found_offset"
+    )
     assert set(found) == {
         ("altered", 1, "https://example.org/50", at(first, 50), at(first, 50)),
         ("altered", 1, "https://example.org/99", at(first, 99), at(first, 99)),

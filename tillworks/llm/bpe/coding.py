@@ -41,7 +41,9 @@ def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     ids = F.coalesce("token_ids", F.array())
-    return replace_column(rows, "token_ids", ids, lambda lists: [decode_ids(lists, shared.value)], "text string", 1 << 20)
+    return replace_column(
+        rows, "token_ids", ids, lambda lists: [decode_ids(lists, shared.value)], "text string", 1 << 20
+    )
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, splitter: WordSplitter) -> pa.ListArray:
@@ -75,4 +77,6 @@ def decode_ids(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.StringArray:
 
 def _digests(lists: pa.ListArray) -> pa.StringArray:
     ids, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])], pa.string())
+    return pa.array(
+        [hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])], pa.string()
+    )

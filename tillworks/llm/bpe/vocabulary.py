@@ -57,7 +57,10 @@ def _require_plain_byte_level(tokenizer: dict) -> None:
         model["type"] != "BPE",
         tokenizer.get("normalizer"),
         splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
-        *(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
+        *(
+            model.get(option)
+            for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        ),
         *(token[option] for token in tokenizer["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
     ]
     if any(departures):

@@ -36,7 +36,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(partial, lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own))
+        return F.transform(
+            partial, lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own)
+        )
 
     return bind(values, lambda start: F.aggregate(indices(F.ceil(F.log2(F.size(start))).cast("int")), start, widen))
 

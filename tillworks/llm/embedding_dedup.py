@@ -92,10 +92,14 @@ def near_duplicate_vectors(
     (largest_group,) = nodes.groupBy("group").count().agg(F.max("count")).first()
     hashes = StableHashes.tuned(threshold, recall, largest_group or 0, seed)
 
-    members = _tile_places(_bucket_keys(nodes, hashes), block_rows).join(nodes.select("node", "copies", "embedding"), "node")
+    members = _tile_places(_bucket_keys(nodes, hashes), block_rows).join(
+        nodes.select("node", "copies", "embedding"), "node"
+    )
     links = compare_tiles(members, lambda batch: _comparison(batch, hashes, threshold))
     return with_link_groups(rows.select("id", "node"), nodes, links).select(
-        F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+        F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(
+            F.col("component_id")
+        ).alias("kept")
     )
 
 
@@ -118,7 +122,9 @@ def _bucket_keys(nodes: DataFrame, hashes: StableHashes) -> DataFrame:
     keyed = nodes.select("node", "group", "embedding")
     keyed = replace_column(keyed, "embedding", F.col("embedding"), keys_of, "keys array<long>", _FLOATS_PER_SLICE)
     entries = keyed.select("node", "group", F.posexplode("keys").alias("table", "key"))
-    return entries.select("node", "group", (F.shiftleft(F.xxhash64("key"), _TABLE_BITS) + F.col("table")).alias("bucket"))
+    return entries.select(
+        "node", "group", (F.shiftleft(F.xxhash64("key"), _TABLE_BITS) + F.col("table")).alias("bucket")
+    )
 
 
 def _tile_places(entries: DataFrame, block_rows: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Gradient-boosted trees that tell whether a DOM node holds main text. MLlib fits them, and tasks apply them."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,16 +54,18 @@ class NodeClassifier:
 
 
 def train_node_classifier(labelled: DataFrame, path: str, trees: int = 16, depth: int = 6) -> NodeClassifier:
-    """Fit to pages with their ``html`` and its ``main_text``, one block per line, and save to the new folder ``path``."""
-    nodes = pin(labelled.select(valid_text("html"), valid_text("main_text")).toDF("html", "main_text").mapInArrow(
-        _labelled_nodes, "features array<float>, label double"
-    ))
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=10, seed=0, checkpointInterval=-1)
+    """Fit to pages with their ``html`` and ``main_text``, one block per line, and save to the new folder ``path``."""
+    pages = labelled.select(*(valid_text(column).alias(column) for column in ("html", "main_text")))
+    nodes = pin(pages.mapInArrow(_labelled_nodes, "features array<float>, label double"))
+    boosting = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=10, seed=0, checkpointInterval=-1
+    )
     boosting.fit(nodes.withColumn("features", array_to_vector(F.col("features")))).save(path)
     return NodeClassifier.load(labelled.sparkSession, path)
 
 
-def _labelled_nodes(batches):
+def _labelled_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The features of every node that has text, and whether any of that is main text."""
     for batch in batches:
         main_texts = iter(batch["main_text"].to_pylist())
         for pages in in_slices(batch["html"], SLICE_BYTES):

@@ -20,7 +20,9 @@ def extract_main_text(pages: DataFrame, classifier: NodeClassifier) -> DataFrame
     text. Rows stand alone and nothing is shuffled: repeats stay, and other columns pass through except a ``text``.
     """
     return replace_column(
-        pages, "html", valid_text("html"), lambda some: [main_texts(some.to_pylist(), classifier)], "text string", SLICE_BYTES
+        pages, "html", valid_text("html"), lambda some: [
+            main_texts(some.to_pylist(), classifier)
+        ], "text string", SLICE_BYTES
     )
 
 

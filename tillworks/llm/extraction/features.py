@@ -54,6 +54,9 @@ class _Shape:
     def in_children(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.parent, values * (self.node != self.root), len(self.node))
 
+    def holds(self, others: np.ndarray) -> np.ndarray:
+        return (self.node <= others) & (others < self.end)
+
     def best_of_page(self, scores: np.ndarray) -> np.ndarray:
         """For each node, the first node of its page with the highest score."""
         best = np.flatnonzero(scores == np.maximum.reduceat(scores, self.roots)[self.page])
@@ -77,14 +80,11 @@ def node_features(forest: Forest) -> np.ndarray:
     siblings = shape.in_children(chars > 0)[parent]
     kin = parent * (len(_TAG_GROUPS) + 1) + group
 
+    densest, title = _landmarks(shape, group, chars - link_chars, noise, content, header)
+    # Some sites wrap the article in a form, or in a class such as "has-sidebar". That says nothing against it.
+    holds_article = shape.holds(densest) & (shape.in_subtree((content & ~noise) | (group == _GROUP_OF_TAG["h1"])) > 0)
+    noise = noise & ~holds_article
     noise_above, content_above, header_above = map(shape.along_path, (noise, content, header))
-    trust = 0.02**np.minimum(noise_above, 9) * np.where(content_above > 0, 8, 1)
-    # The text of a paragraph counts for the element around the paragraph, and other text for its own.
-    prose = shape.in_children((chars - link_chars) * (group == _GROUP_OF_TAG[TEXT]))
-    is_paragraph, is_title = group == _GROUP_OF_TAG["p"], (group == _GROUP_OF_TAG["h1"]) & (chars > 0)
-    densest = shape.best_of_page((shape.in_children(prose * is_paragraph) + prose * ~is_paragraph) * trust)
-    is_heading = is_title + 0.05 * (group == _GROUP_OF_TAG["h2"])
-    title = shape.best_of_page(is_heading * trust * (1.01 - link_density) * np.where(header_above > content_above, 0.02, 1))
 
     features = [
         *(group == number for number in range(len(_TAG_GROUPS) + 1)),
@@ -102,9 +102,22 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.array(features, np.float32)
 
 
+def _landmarks(
+    shape: _Shape, group: np.ndarray, unlinked: np.ndarray, *hints: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the element of its page with the most prose, and the likeliest headline or else the root."""
+    noise_above, content_above, header_above = map(shape.along_path, hints)
+    trust = 0.002 ** np.minimum(noise_above, 9) * np.where(content_above > 0, 8, 1)
+    # The text of a paragraph counts for the element around the paragraph, and other text for its own.
+    prose, is_paragraph = shape.in_children(unlinked * (group == _GROUP_OF_TAG[TEXT])), group == _GROUP_OF_TAG["p"]
+    densest = shape.best_of_page((shape.in_children(prose * is_paragraph) + prose * ~is_paragraph) * trust)
+    prominence = ((group == _GROUP_OF_TAG["h1"]) + 0.05 * (group == _GROUP_OF_TAG["h2"])) * np.where(unlinked, 1, 0.01)
+    return densest, shape.best_of_page(prominence * trust * np.where(header_above > content_above, 0.02, 1))
+
+
 def _relation_to(landmark: np.ndarray, shape: _Shape, noise_above: np.ndarray) -> list[np.ndarray]:
     """The way from a page's landmark to each node: steps up, steps down, more hints of noise, and which side."""
-    shared_depth = shape.along_path((shape.node <= landmark) & (landmark < shape.end))
+    shared_depth = shape.along_path(shape.holds(landmark))
     up, down = shape.depth[landmark] - shared_depth, shape.depth - shared_depth
     return [up, down, noise_above - noise_above[landmark], np.sign(shape.node - landmark)]
 

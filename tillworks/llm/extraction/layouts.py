@@ -50,7 +50,9 @@ class _Layout(random.Random):
         self.stops = self.choice([0, 0.1, 0.1, 0.1, 0.3])
 
     def page(self) -> tuple[str, str]:
-        main = self.article() + self.some(self.related, self.advert, self.form) + self.maybe(0.4, self.comments)
+        is_marked = self.marking_odds[-1] == 0
+        main = self.maybe(0.93 if is_marked else 1, self.article)
+        main += self.some(self.related, self.advert, self.form) + self.maybe(0.4, self.comments)
         columns = [self.part("main", main) if self.random() < 0.5 else main, self.maybe(0.5, self.sidebar)]
         self.shuffle(columns)
         if self.random() < 0.1:
@@ -149,7 +151,9 @@ class _Layout(random.Random):
 
     def words(self, longest: int) -> str:
         def word() -> str:
-            return "".join(self.choices(string.ascii_lowercase, k=self.randint(2, 8))) + "." * (self.random() < self.stops)
+            return "".join(
+                self.choices(string.ascii_lowercase, k=self.randint(2, 8))
+            ) + "." * (self.random() < self.stops)
 
         return " ".join(word() for _ in range(self.randint(1, self.choice([longest, longest, 1 + longest // 10]))))
 

@@ -11,7 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import binaries_of, in_slices, lists_of, offsets_of, ranges, replace_column, run_bounds, utf8_of
+from tillworks.llm.batches import (
+    binaries_of,
+    in_slices,
+    lists_of,
+    offsets_of,
+    ranges,
+    replace_column,
+    run_bounds,
+    utf8_of,
+)
 from tillworks.llm.jaccard.shingles import ShingleSets, shingle_sets
 from tillworks.session import shuffle_partitions
 

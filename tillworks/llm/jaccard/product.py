@@ -25,7 +25,9 @@ def multiply(rows: DataFrame, threshold: Fraction, block_rows: int = BLOCK_ROWS)
     A linked pair overlaps in at least ``threshold`` of either set, so a row that shares fewer columns with all others
     together is dropped first. The result is that of :func:`compare_tiles`.
     """
-    least_overlap = _whole_quotient(F.col("size") * threshold.numerator + threshold.denominator - 1, threshold.denominator)
+    least_overlap = _whole_quotient(
+        F.col("size") * threshold.numerator + threshold.denominator - 1, threshold.denominator
+    )
     hopeful = rows.withColumn("needed", least_overlap.cast("int")).where(F.size("columns") >= F.col("needed"))
     blocked = _in_blocks(hopeful, block_rows)
     members = blocked.drop("needed").join(_possible_tiles(blocked, threshold), "block")
@@ -84,7 +86,9 @@ def _comparison(members: pa.RecordBatch, threshold: Fraction) -> Callable[[np.nd
     return links_between
 
 
-def overlap_counts(left: np.ndarray, left_lengths: np.ndarray, right: np.ndarray, right_lengths: np.ndarray) -> np.ndarray:
+def overlap_counts(
+    left: np.ndarray, left_lengths: np.ndarray, right: np.ndarray, right_lengths: np.ndarray
+) -> np.ndarray:
     """One tile of the product. A block is given as its rows' columns one after another, and the rows' lengths."""
     height, width = len(left_lengths), len(right_lengths)
     left_rows, right_rows = np.repeat(np.arange(height), left_lengths), np.repeat(np.arange(width), right_lengths)

@@ -71,7 +71,9 @@ def _as_key(number: Column) -> Column:
     base62 = F.translate(base64, "+/", "")
     short_hex = F.substring(hexadecimal, 1, 32)
     url_safe = F.translate(base64, "+/", "-_")
-    return _one_of(F.array(base64, url_safe, base62, F.lower(base62), F.upper(base62), short_hex, F.upper(short_hex)), number)
+    return _one_of(
+        F.array(base64, url_safe, base62, F.lower(base62), F.upper(base62), short_hex, F.upper(short_hex)), number
+    )
 
 
 def _one_of(choices: Column, draw: Column) -> Column:

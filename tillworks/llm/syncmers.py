@@ -76,11 +76,13 @@ def fingerprint_documents(
 def likeness(anchors: Column, others: Column) -> Column:
     """The share of two fingerprints' distinct anchors that both have, from 0 to 1. Two empty ones are alike."""
     own, theirs = anchors["hash"], others["hash"]
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(own, theirs)), F.size(F.array_union(own, theirs))), F.lit(1.0))
+    return F.coalesce(
+        F.try_divide(F.size(F.array_intersect(own, theirs)), F.size(F.array_union(own, theirs))), F.lit(1.0)
+    )
 
 
 def shared_passages(fingerprinted: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Match anchors by position: the units ``start`` to ``end`` of ``doc_id`` stand at ``origin_start`` in ``origin_id``.
+    """Match anchors by position: units ``start`` to ``end`` of ``doc_id`` are at ``origin_start`` in ``origin_id``.
 
     An anchor's origin is its first place in the document with the least id, so a passage in a million documents
     gives a million rows and not their square. Anchors that overlap and are equally far from their origins join into

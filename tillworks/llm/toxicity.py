@@ -12,7 +12,16 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import code_points, in_slices, lists_of, offsets_of, replace_column, run_bounds, utf8_of, valid_text
+from tillworks.llm.batches import (
+    code_points,
+    in_slices,
+    lists_of,
+    offsets_of,
+    replace_column,
+    run_bounds,
+    utf8_of,
+    valid_text,
+)
 from tillworks.llm.sampling import bounded_sample
 from tillworks.session import pin
 

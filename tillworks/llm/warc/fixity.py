@@ -126,7 +126,9 @@ def _findings(records: DataFrame) -> DataFrame:
         F.count("*").alias("records"),
     )
     single = by_bytes.where(~is_pair).select(
-        "file", F.nvl2("expected", F.lit("expected"), F.lit("found")).alias("side"), F.coalesce("expected", "found").alias("own")
+        "file", F.nvl2(
+            "expected", F.lit("expected"), F.lit("found")
+        ).alias("side"), F.coalesce("expected", "found").alias("own")
     )
     finding = F.when(is_pair, "altered").when(F.col("found").isNull(), "missing").otherwise("unexpected")
     changed = _paired(single.select("file", "side", "own.*"), "record_id")
@@ -148,4 +150,6 @@ def _paired(records: DataFrame, *alike: str) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy("file", *alike, "side").orderBy("position"))
     record = F.struct("position", "length", "digest", "record_id", "target_uri")
     sides = (F.max(F.when(F.col("side") == side, record)).alias(side) for side in ("expected", "found"))
-    return records.withColumn("turn", turn).groupBy("file", *alike, "turn").agg(*sides).select("file", "expected", "found")
+    return records.withColumn("turn", turn).groupBy("file", *alike, "turn").agg(*sides).select(
+        "file", "expected", "found"
+    )

@@ -77,7 +77,9 @@ def hash_records(spark: SparkSession, path: str) -> DataFrame:
     placed = pieces.withColumns({"next_start": next_start, "is_last": is_last})
     offset = F.greatest(F.col("next_start") - F.col("bytes") - len(_BOUNDARY), F.lit(0))
     end = F.when(F.col("is_last"), F.coalesce("file_size", F.col("next_start") - 1)).otherwise(F.col("next_start"))
-    return placed.select("file", offset.alias("offset"), (end - offset).alias("length"), "digest", "record_id", "target_uri")
+    return placed.select(
+        "file", offset.alias("offset"), (end - offset).alias("length"), "digest", "record_id", "target_uri"
+    )
 
 
 def _field(name: str) -> Column:
