@@ -42,7 +42,8 @@ LAYOUTS = {
     "inside_a_form": """<form id="all"><div class="nav">{links}</div><div class="layout with-sidebar"><div id="story">
         {title}{start}{rest}</div><div class="widget">{blurb}</div></div></form>""",
     "article_with_extras": """<article><header>{title}</header><div>{start}<form><p>{blurb}</p><input></form>{rest}
-        </div><div class="share-bar">{links}</div><footer>{blurb}</footer><div id="disqus_thread">{talk}</div></article>""",
+        </div><div class="share-bar">{links}</div><footer>{blurb}</footer>
+        <div id="disqus_thread">{talk}</div></article>""",
     "bare": "{title}{start}{rest}",
 }
 

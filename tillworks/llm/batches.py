@@ -56,11 +56,11 @@ def replace_column(
     return inputs.toDF(*names[: len(others) + 1]).mapInArrow(replace, schema).toDF(*others.names, *added.names)
 
 
-def utf8_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """The bytes of all texts in a row, and the offset of each text followed by the end of the last."""
-    texts = texts.cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
-    return texts.buffers()[2][offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
+def joined_bytes(strings: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all strings in a row, and the offset of each followed by the end of the last."""
+    strings = strings.cast(pa.large_binary())
+    offsets = np.frombuffer(strings.buffers()[1], np.int64, len(strings) + 1, 8 * strings.offset)
+    return strings.buffers()[2][offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
 def code_points(utf8: bytes) -> np.ndarray:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import binaries_of, lists_of, offsets_of, ranges, replace_column, utf8_of, valid_text
+from tillworks.llm.batches import binaries_of, joined_bytes, lists_of, offsets_of, ranges, replace_column, valid_text
 from tillworks.llm.bpe.merging import ABSORBED, merge_words
 from tillworks.llm.bpe.vocabulary import Vocabulary
 from tillworks.llm.bpe.words import WordSplitter
@@ -48,11 +48,11 @@ def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, splitter: WordSplitter) -> pa.ListArray:
     """The ids of each text. A word is merged once, however often the texts have it."""
-    utf8, text_offsets = utf8_of(texts)
+    utf8, text_offsets = joined_bytes(texts)
     word_offsets = splitter.word_offsets(utf8, text_offsets)
     words = binaries_of(word_offsets, utf8).dictionary_encode()
 
-    data, offsets = utf8_of(words.dictionary)
+    data, offsets = joined_bytes(words.dictionary)
     tokens = merge_words(data, offsets, vocabulary)
     for special, token in vocabulary.special_tokens.items():
         if (word := words.dictionary.index(special.encode()).as_py()) >= 0:
@@ -70,7 +70,7 @@ def decode_ids(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.StringArray:
     """The text of each list of ids."""
     ids = lists.flatten().fill_null(-1).to_numpy()
     known = pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.token_bytes)))
-    data, token_offsets = utf8_of(vocabulary.token_bytes.take(known))
+    data, token_offsets = joined_bytes(vocabulary.token_bytes.take(known))
     offsets = token_offsets[offsets_of(lists.value_lengths().to_numpy())]
     return pa.array([data[start:end].decode(errors="replace") for start, end in zip(offsets, offsets[1:])], pa.string())
 

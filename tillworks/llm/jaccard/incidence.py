@@ -19,7 +19,7 @@ from tillworks.llm.batches import (
     ranges,
     replace_column,
     run_bounds,
-    utf8_of,
+    joined_bytes,
 )
 from tillworks.llm.jaccard.shingles import ShingleSets, shingle_sets
 from tillworks.session import shuffle_partitions
@@ -101,7 +101,7 @@ def _dealt_to_panels(sets: ShingleSets, panels: int, is_hot: np.ndarray) -> pa.R
 def _shared_in_panel(panel: pa.Table, is_hot: np.ndarray) -> pa.Table:
     nodes = np.repeat(*(panel[name].combine_chunks().flatten().to_numpy() for name in ("nodes", "lengths")))
     hashes = np.zeros(len(nodes), "<i8")
-    low_bytes = np.frombuffer(utf8_of(panel["hashes"].combine_chunks())[0], np.uint8)
+    low_bytes = np.frombuffer(joined_bytes(panel["hashes"].combine_chunks())[0], np.uint8)
     hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES] = low_bytes.reshape(-1, _HASH_BYTES)
 
     def shared_among(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

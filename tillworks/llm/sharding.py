@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.numeric import quotient
 from tillworks.llm.columns import packed, unpacked
 from tillworks.operators.keys import assign_serial_keys
 
@@ -83,7 +84,7 @@ def assign_shards(rows: DataFrame, shards: int, order_by: Sequence[str] = ("doc_
         placed,
         row_number=F.col("number"),
         shard=(F.col("position") % shards).cast("int"),
-        slot=F.call_function("div", F.col("position"), F.lit(shards)),
+        slot=quotient(F.col("position"), shards),
     )
 
 

@@ -15,23 +15,25 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import (
     code_points,
     in_slices,
+    joined_bytes,
     lists_of,
     offsets_of,
     replace_column,
     run_bounds,
-    utf8_of,
     valid_text,
 )
 from tillworks.llm.sampling import bounded_sample
 from tillworks.session import pin
 
-_SHORTEST_GRAM, _LONGEST_GRAM = 3, 5
+_SHORTEST_GRAM, _LONGEST_GRAM = 3, 7
 _HASH_BITS = 22
 # The golden ratio in 32 bits, an odd multiplier that spreads its input over the high bits.
 _STEP = np.uint32(0x9E3779B1)
 # What parts words. Other signs stay, because they are how insults get disguised.
 _SEPARATORS = '\t\n\v\f\r ",.:;?()'
 _SLICE_BYTES = 1 << 19
+# The G statistic that chance gives about one n-gram in 100,000.
+_SIGNIFICANT = 20
 
 
 @dataclass(frozen=True)
@@ -73,17 +75,18 @@ def train_toxicity_model(
     labels: DataFrame,
     examples_per_class: int = 6000,
     max_grams: int = 4000,
-    penalty: float = 0.5,
-    l1_share: float = 0.5,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit to the ``text`` of those ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``examples_per_class`` ids of each class are used, chosen by hash. An n-gram's ratio is the logarithm
-    of how much more of the toxic examples have it than of the others. The ``max_grams`` most telling n-grams, each
-    present or absent and scaled by its ratio, go into a logistic regression with an elastic net ``penalty``.
+    of how much more of the toxic examples have it than of the others. Up to ``max_grams`` n-grams that are
+    significantly commoner in toxic ones, each present or absent and scaled by its ratio, go into a logistic
+    regression with a ridge ``penalty``. No others count, so a long text gathers no noise to hide an insult in.
 
-    Labels with a null id or another value are ignored. An id counts once: as toxic if any label says so, and with
-    the least of its texts. Without examples of both classes, every text gets the smoothed share of toxic ones.
+    Labels with a null id or another value are ignored. An id counts once, with the least of its texts, and so does
+    a text; either is toxic if any label says so. Without examples of both classes, every text gets the smoothed
+    share of toxic ones.
     """
     examples = _examples(docs, labels, examples_per_class)
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -91,9 +94,7 @@ def train_toxicity_model(
     if not len(grams):
         return ToxicityModel(np.zeros(0, int), np.zeros(0), math.log((toxic + 0.5) / (clean + 1)))
 
-    regression = LogisticRegression(
-        regParam=penalty / (toxic + clean), elasticNetParam=l1_share, standardization=False, maxIter=40
-    )
+    regression = LogisticRegression(regParam=penalty / (toxic + clean), standardization=False, maxIter=30)
     # The examples are bounded. In one partition and a fixed order, every run adds the same numbers alike.
     fitted = regression.fit(_feature_vectors(examples, grams, ratios).repartition(1).sortWithinPartitions("doc_id"))
     weights = fitted.coefficients.toArray() * ratios
@@ -109,7 +110,8 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         for verdict in (True, False)
     )
     chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    return pin(chosen.groupBy("doc_id", "toxic").agg(F.min(valid_text("text")).alias("text")))
+    texts = chosen.groupBy("doc_id", "toxic").agg(F.min(valid_text("text")).alias("text"))
+    return pin(texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
 
 
 def _log_count_ratios(examples: DataFrame, toxic: int, clean: int, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,13 +125,20 @@ def _log_count_ratios(examples: DataFrame, toxic: int, clean: int, max_grams: in
         yield pa.record_batch([seen, *holders[:, seen]], ["gram", "in_clean", "in_toxic"])
 
     counts = examples.select("toxic", "text").mapInArrow(count, "gram long, in_clean int, in_toxic int")
+    counts = counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("in_toxic", "in_clean")))
+    in_toxic, in_clean, total = F.col("in_toxic"), F.col("in_clean"), toxic + clean
+
+    def surprise(holders: Column, of: int) -> Column:
+        return holders * F.log(F.greatest(holders, F.lit(1)) / of / ((in_toxic + in_clean) / total))
+
     # One example more, split between the classes by their sizes, keeps the ratio of a rare n-gram modest.
-    unseen = 1 / (toxic + clean)
-    of_toxic, of_clean = F.sum("in_toxic") / toxic + unseen, F.sum("in_clean") / clean + unseen
-    ratio = F.log(of_toxic / of_clean)
-    rated = counts.groupBy("gram").agg(ratio.alias("ratio"), ((of_toxic - of_clean) * ratio).alias("divergence"))
-    best = rated.orderBy(F.desc("divergence"), "gram").limit(max_grams).toArrow()
-    return best["gram"].to_numpy(), best["ratio"].to_numpy()
+    ratio = F.log((in_toxic / toxic + 1 / total) / (in_clean / clean + 1 / total))
+    rated = counts.withColumns({"ratio": ratio, "g": 2 * (surprise(in_toxic, toxic) + surprise(in_clean, clean))})
+    best = rated.where(F.col("ratio") > 0).orderBy(F.desc("g"), "gram").limit(max_grams).toArrow()
+    # A handful of examples makes nothing significant. Then the n-grams that stand out among them have to do.
+    g = best["g"].to_numpy()
+    telling = g >= min(_SIGNIFICANT, g.max(initial=0) / 3)
+    return best["gram"].to_numpy()[telling], best["ratio"].to_numpy()[telling]
 
 
 def _feature_vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> DataFrame:
@@ -153,7 +162,9 @@ def _grams_in(texts: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.nd
     """Each distinct pair of a row and an n-gram's hash, in order. With ``numbers``, the places of known n-grams."""
     framed = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
     ends = offsets_of(pc.utf8_length(framed).to_numpy())
-    chars = code_points(utf8_of(framed)[0].translate(bytes.maketrans(_SEPARATORS.encode(), b" " * len(_SEPARATORS))))
+    chars = code_points(
+        joined_bytes(framed)[0].translate(bytes.maketrans(_SEPARATORS.encode(), b" " * len(_SEPARATORS)))
+    )
 
     pairs, rolled = [], np.zeros(len(chars) + 1, np.uint32)
     for length in range(1, _LONGEST_GRAM + 1):
