@@ -34,6 +34,11 @@ def test_windows_line_ends_and_bare_empty_text_are_understood(spark, tmp_path):
         ("id,note,price,day,tail\n1,a,2.5,null,b,c\n", "FAILED_READ_FILE"),
         ("id,tail,price,day,note\n1,a,2.5,null,b\n", "FAILED_READ_FILE"),
         ("id,note,price,day,tail\nnull,a,2.5,null,b\n", "has no id"),
+        ('id,note,price,day,tail\n1,a,2.5,null,"b\n' + "2,a,2.5,null,b\n" * 99, "unclosed quote"),
+        ('id,note,price,day,tail\n1,"a",2.5,null,"Ru', "unclosed quote"),
+        ('id,note,price,day,tail\n1,"Sam"Lee,2.5,null,b\n', "FAILED_READ_FILE"),
+        ("id,note,price,day,tail\n1,a,0x1p3,null,b\n", "bad price: 0x1p3"),
+        ("id,note,price,day,tail\n1,a,7.0f,null,b\n", "bad price: 7.0f"),
     ],
 )
 def test_a_bad_line_fails_the_read(spark, tmp_path, text, error):

@@ -4,12 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, FractionalType, IntegralType, StringType, StructField, StructType
 
 from tillworks.functions.dates import parse_date
 
 NULL_WORD = "null"
 
+# A cast alone would also take Java's spellings, such as 7.0f and 0x1p3.
+_WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
+_FRACTION = r"^ *(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Infinity)|NaN) *\z"
+
 
 def write_csv(rows: DataFrame, path: str, null: str = NULL_WORD) -> None:
     """Export rows to a new folder of CSV files, from which :func:`read_csv` gets every value back exactly."""
@@ -34,9 +38,9 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files into a declared schema, strictly.
 
-    A wrong header, a line that does not fit the schema or a null in a required column fails the job. The null word,
-    quoted or not, is the only null. Spark's typed reader would make null of empty text too, so the fields are read
-    as text and given their declared types here.
+    A wrong header, a line that does not fit the schema, a stray or unclosed quote or a null in a required column
+    fails the job. The null word, quoted or not, is the only null. Spark's typed reader would make null of empty text
+    too, so the fields are read as text and given their declared types here.
 
     A file whose fields may hold line breaks cannot be split, so a large export has to come as many files. If there
     are no such fields, pass ``line_breaks=False`` to read each file in parallel as well.
@@ -50,13 +54,25 @@ def read_csv(
         escape='"',
         multiLine=line_breaks,
         mode="FAILFAST",
-    )
+        unescapedQuoteHandling="RAISE_ERROR",
+    ).where(_all_quotes_close(spark, path))
     return lines.select([_typed(field, null, field.name in required) for field in declared])
 
 
+def _all_quotes_close(spark: SparkSession, path: str) -> Column:
+    """True, or an error. The parser would take all that follows an unclosed quote for the rest of that field."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    unclosed = F.min(F.when(F.col("quotes") % 2 == 1, F.col("file_path")))
+    fault = F.raise_error(F.concat(F.lit("The CSV export has an unclosed quote in "), unclosed))
+    return files.agg(F.when(unclosed.isNull(), True).otherwise(fault)).scalar()
+
+
 def _typed(field: StructField, null: str, is_required: bool) -> Column:
     text = F.coalesce(field.name, F.lit(""))
     value = parse_date(text) if field.dataType == DateType() else text.try_cast(field.dataType)
+    if isinstance(field.dataType, IntegralType | FractionalType):
+        value = F.when(text.rlike(_WHOLE_NUMBER if isinstance(field.dataType, IntegralType) else _FRACTION), value)
     unfit = F.raise_error(F.concat(F.lit(f"A line of the CSV export has a bad {field.name}: "), text))
     missing = F.raise_error(f"A line of the CSV export has no {field.name}") if is_required else None
     return F.when(text == null, missing).otherwise(F.coalesce(value, unfit)).alias(field.name)
