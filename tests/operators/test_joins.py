@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of
-from tillworks.operators.joins import absent_from, join_salted, join_skewed
+from tillworks.operators.joins import absent_from, broadcast_if_few, join_salted, join_skewed
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -39,6 +39,18 @@ def test_joins_that_salt_would_spoil_are_refused(spark, key, how):
         join_salted(spark.range(3), spark.range(3).selectExpr(key), "id", how)
 
 
+def test_a_join_leaves_the_session_alone(spark):
+    before = spark.conf.getAll
+    join_skewed(spark.range(3), spark.range(3), "id").count()
+    assert spark.conf.getAll == before
+
+
+def test_only_few_rows_are_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = [plan_of(spark.range(9).join(broadcast_if_few(spark.range(rows), most_rows=3), "id")) for rows in (3, 4)]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
 def test_null_is_a_known_value(spark):
     rows = frame(spark, "a int, b int", [(1, None), (1, 2), (None, None)])
     assert bag(absent_from(rows, rows.where("a = 1 AND b IS NULL"), ["a", "b"])) == bag([(1, 2), (None, None)])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_serial, bag, frame, plan_of, values_of
 from tillworks.operators.constraints import ConstraintViolation, UniqueKey, enforce_keys
 from tillworks.sources.buckets import read_hash_partition, write_hash_partitioned
+from tillworks.sources.slices import by_range
 from tillworks.sources.store import Draft, Store
 from tillworks.sources.views import register_view
 
@@ -99,6 +100,21 @@ def test_upserts_and_their_compaction(spark, store, newest_by, expected):
     assert "Exchange" not in plan_of(compacted)
 
 
+def test_a_merge_rewrites_only_its_slices_and_leaves_nothing_to_compare(spark, store):
+    def merge(*rows):
+        return store.publish(
+            None, Draft.merge, "t", frame(spark, "id int, at int", rows), ["id"], by_range("id", 10), ["at"]
+        )
+
+    assert merge()["t"].count() == 0
+    before = merge((1, 5), (11, 5), (12, 5), (21, 5), (None, 5))["t"]
+    after = merge((11, 4), (12, 6), (13, 1))["t"]
+    assert bag(after) == bag([(1, 5), (11, 5), (12, 6), (13, 1), (21, 5), (None, 5)])
+    assert {file.split("/")[-2] for file in {*before.inputFiles()} ^ {*after.inputFiles()}} == {"_slice=1"}
+    assert "Exchange" not in plan_of(after)
+    assert len(merge((1, 9), (11, 9), (21, 9)).manifest.tables["t"].parts) == 1
+
+
 @pytest.mark.parametrize("user", ["7", None])
 def test_a_key_is_read_from_its_bucket_alone(spark, store, user):
     rows = spark.range(0, 100, numPartitions=2).selectExpr("nullif(string(id % 50), '0') AS user", "id")

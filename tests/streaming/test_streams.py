@@ -1,6 +1,7 @@
 """All ids here are made up for the tests."""
 
 import json
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.support import arrow_table, assert_serial, bag, frame, rows_of, values_of
 from tillworks.sources.folders import Folder
@@ -82,7 +84,7 @@ def test_hours_are_counted_once_across_a_crash(spark, store, inbox, crash):
     assert rows_of(job.catch_up(store.root)["monthly_salaries"]) == [(ANN, date(2023, 5, 1), 170, 17250)]
 
 
-def test_a_late_call_takes_its_place_in_filing_order(spark, store, inbox):
+def test_a_late_call_takes_its_place_in_filing_order(spark, store, inbox, crash):
     def filing(percent, filed_at):
         return (BEN, "Ben", None, json.dumps([{"employee_id": ANN, "rate_change": percent}]), filed_at)
 
@@ -91,6 +93,7 @@ def test_a_late_call_takes_its_place_in_filing_order(spark, store, inbox):
     filers.deliver(filing(10, LATE))
     assert bag(job.catch_up(store.root)["rates"]) == bag([(ANN, 9, 1), (BEN, 5, 0)])
     filers.deliver(filing(100, EARLY), filing("ten", EARLY))
+    crash(job)
     tables = job.catch_up(store.root)
     assert bag(tables["rates"]) == bag([(ANN, 19, 2), (BEN, 5, 0)])
     assert values_of(tables["rejected_calls"], "reasons") == [["bad_rate_change"]]
@@ -110,7 +113,7 @@ def test_a_running_stream_picks_up_new_files(store, inbox):
         running.stop()
 
 
-def test_an_older_report_never_replaces_a_correction(store, inbox):
+def test_an_older_report_never_replaces_a_correction(store, inbox, crash):
     def report(check, received_at):
         return {"cafe_name": "A", "report_date": date(2021, 1, 1), "avg_check": check, "received_at": received_at}
 
@@ -118,13 +121,15 @@ def test_an_older_report_never_replaces_a_correction(store, inbox):
     job = replace(sales.cafe_checks(reports.feed), most_parts=2)
     for row in (report(Decimal(1), EARLY), report(Decimal(2), LATE), report(Decimal(3), EARLY), report(None, LATE)):
         reports.deliver(row)
+        if row["received_at"] == LATE:
+            crash(job)
         tables = job.catch_up(store.root)
     assert values_of(tables["daily_checks"], "avg_check") == [2]
     assert len(tables.manifest.tables["daily_checks"].parts) == 1
     assert values_of(tables["rejected_reports"], "reasons") == [["missing_check"]]
 
 
-def test_clients_keep_their_keys(store, inbox):
+def test_clients_keep_their_keys(store, inbox, crash):
     def sale(person, day):
         return (1, "Nova X, red", None, 10.0, date(2021, 1, day), person, "+1", 0, "Ruritania")
 
@@ -133,6 +138,7 @@ def test_clients_keep_their_keys(store, inbox):
     exports.deliver(sale("Zoe", 9))
     job.catch_up(store.root)
     exports.deliver(sale("Abe", 1), sale("Zoe", 2), sale(None, 3))
+    crash(job)
     tables = job.catch_up(store.root)
     assert bag(tables["client_totals"]) == bag(
         [(1, "Zoe", "+1", 2, 20, date(2021, 1, 9)), (2, "Abe", "+1", 1, 10, date(2021, 1, 1))]
@@ -140,7 +146,7 @@ def test_clients_keep_their_keys(store, inbox):
     assert bag(tables.row_counts(["staged", "rejected"])) == bag([("staged", 3), ("rejected", 1)])
 
 
-def test_a_status_may_come_before_its_order(store, inbox):
+def test_a_status_may_come_before_its_order(store, inbox, crash):
     orders, statuses = inbox("food_orders"), inbox("order_statuses")
     job = delivery.unpaid_orders(orders.feed, statuses.feed)
     statuses.deliver((1, 1), (1, 2), (1, 3))
@@ -149,9 +155,91 @@ def test_a_status_may_come_before_its_order(store, inbox):
     assert rows_of(job.catch_up(store.root)["unpaid_counts"]) == [(7, EARLY.date(), 1, 1, 0)]
     orders.deliver((1, EARLY, None, None, 7))
     statuses.deliver((1, 2))
+    crash(job)
     assert rows_of(job.catch_up(store.root)["unpaid_counts"]) == [(7, EARLY.date(), 2, 4, -2)]
 
 
+def test_entries_history_events_and_statuses_are_kept_once_across_a_crash(spark, store, inbox, crash):
+    entries, writes, events, statuses = map(inbox, ("work_logs", "employees", "user_logs", "order_statuses"))
+    streams = {
+        "logs": (entries, payroll.work_logs(entries.feed, frame(spark, "projects", [])), (1, ANN)),
+        "rate_history": (writes, payroll.rate_history(writes.feed), (ANN, "Ann", 5)),
+        "user_logs": (events, delivery.user_logs(events.feed), (1, ANN)),
+        "current_statuses": (statuses, delivery.order_status(statuses.feed), (1, 2)),
+    }
+    for table, (arrivals, job, row) in streams.items():
+        arrivals.deliver(row)
+        crash(job)
+        assert [stored[0] for stored in rows_of(job.catch_up(store.root)[table])] == [1]
+
+
+def filing_for(number):
+    return (f"{number:08}{ANN[8:]}", "Kim", 5, json.dumps([{"employee_id": f"{number:08}{ANN[8:]}", "rate_change": 1}]))
+
+
+# For each sliced table: its input, its stream over a feed and the staff, and the n-th row of a long history.
+SLICED = {
+    "user_logs": ("user_logs", lambda feed, _: delivery.user_logs(feed, 4), lambda n: (n, ANN)),
+    "current_statuses": ("order_statuses", lambda feed, _: delivery.order_status(feed, 4), lambda n: (n, 1)),
+    "order_tallies": (
+        "order_statuses",
+        lambda feed, _: delivery.unpaid_orders(feed.selectExpr("*", "1 AS city_id", "status_dt AS order_dt"), feed, 4),
+        lambda n: (n, 1, EARLY),
+    ),
+    "daily_checks": (
+        "cafe_reports",
+        lambda feed, _: sales.cafe_checks(feed),
+        lambda n: (date(2021, 1 + n % 12, 1), "A", None, Decimal(n)),
+    ),
+    "monthly_salaries": (
+        "work_logs",
+        payroll.monthly_salary,
+        lambda n: (n, filing_for(0)[0], "p", date(2021, 1 + n % 12, 1), 8, False, False),
+    ),
+    "client_totals": (
+        "car_sales_raw",
+        lambda feed, _: sales.car_sales(feed),
+        lambda n: (n, "Nova X, red", None, 10.0, date(2021, 1, 1), f"Buyer {n}", "+1", 0, "Ruritania"),
+    ),
+    "rate_changes": ("employees", payroll.rate_changes, filing_for),
+}
+
+
+@pytest.mark.parametrize("table", SLICED)
+def test_one_late_row_reads_and_writes_one_slice_of_a_long_history(spark, store, inbox, monkeypatch, table):
+    source, build, row = SLICED[table]
+    arrivals = inbox(source)
+    job = build(arrivals.feed, frame(spark, "employees", [filing_for(n) for n in range(24)]))
+    arrivals.deliver(*map(row, range(24)))
+    before = set(job.catch_up(store.root)[table].inputFiles())
+
+    read, parquet = [], DataFrameReader.parquet
+    arrivals.deliver(row(0))
+    with monkeypatch.context() as patched:
+        patched.setattr(
+            DataFrameReader, "parquet", lambda reader, *paths: read.extend(paths) or parquet(reader, *paths)
+        )
+        tables = job.catch_up(store.root)
+
+    def slices(paths):
+        return {re.search(r"_slice=\d+", path)[0] for path in paths if f"/{table}/" in path}
+
+    assert len(slices(before)) >= 6 and len(slices(read)) == 1
+    assert slices(before ^ set(tables[table].inputFiles())) <= slices(read)
+
+
+def test_parts_stay_few_and_a_long_history_is_rarely_rewritten(store, inbox):
+    events = inbox("user_logs")
+    for log_id in range(1, 7):
+        events.deliver((log_id, ANN), (log_id, "broken"))
+    tables = replace(delivery.user_logs(events.feed), most_parts=3).catch_up(store.root)
+    for table in ("user_logs", "rejected_user_logs"):
+        layout = tables.manifest.tables[table]
+        assert [layout.folded[part] for part in layout.parts] == [6]
+        assert_serial(tables[table], "log_id")
+    assert len(list(Path(store.root, "user_logs").iterdir())) == 6 + 3
+
+
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, store, inbox, tmp_path):
     events = inbox("user_logs")
     for log_ids in ([1, 2, 2], [], [3, 1], [2, 4]):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import join_skewed
+from tillworks.operators.joins import BROADCAST_ROWS, join_skewed
 from tillworks.session import pin
 
 
@@ -20,18 +20,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = _simplified(links)
     merges = []
-    while links.count():
+    while link_count := links.count():
         merged = pin(_merge_into_neighbours(links, len(merges)))
-        merges.append(merged)
+        merges.append((merged, link_count))
         for end in ("a", "b"):
-            links = join_skewed(links, merged.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+            links = _looked_up(links, end, merged, link_count).drop(end).withColumnRenamed("found", end)
         links = _simplified(links)
 
-    components = (merges.pop() if merges else links).toDF("node", "component")
-    for merged in reversed(merges):
-        resolved = join_skewed(merged, components.toDF("merged", "component"), "merged", "left")
-        components = pin(resolved.select("node", F.coalesce("component", "merged").alias("component")))
-    return components
+    components, later_count = merges.pop() if merges else (links, 0)
+    for merged, link_count in reversed(merges):
+        resolved = _looked_up(merged, "merged", components, later_count)
+        components, later_count = pin(resolved.select("node", F.coalesce("found", "merged"))), link_count
+    return components.toDF("node", "component")
 
 
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -40,6 +40,12 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def _looked_up(rows: DataFrame, column: str, by_node: DataFrame, link_count: int) -> DataFrame:
+    """Add what a table with a row per node has ``found`` for ``column``. A graph has at most two nodes per link."""
+    lookup = by_node.toDF(column, "found")
+    return join_skewed(rows, F.broadcast(lookup) if 2 * link_count <= BROADCAST_ROWS else lookup, column, "left")
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link once, without loops."""
     ends = links.select(F.least(*links.columns).alias("a"), F.greatest(*links.columns).alias("b"))

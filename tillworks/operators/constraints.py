@@ -9,6 +9,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 _EXAMPLES_IN_ERROR = 5
 
@@ -85,24 +86,31 @@ def audit_keys(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey | Forei
     """The values that violate any of the keys: ``key_name``, ``key_value`` as an array of text, and ``row_count``.
 
     Each table is scanned once, and all values of all keys are counted in a single aggregation. There is no join,
-    so a hot value collapses before the only shuffle.
+    so a hot value collapses before the only shuffle. A key that is one whole number is counted as a number.
     """
     mentions = defaultdict(list)
     for index, key in enumerate(keys):
-        mentions[key.table].append(_mention(index, key.columns, as_parent=False))
+        places = [(key.table, key.columns, False)]
         if isinstance(key, ForeignKey):
-            mentions[key.parent].append(_mention(index, [key.parent_column], as_parent=True))
+            places.append((key.parent, [key.parent_column], True))
+        types = [tables[table].schema[column].dataType for table, columns, _ in places for column in columns]
+        is_number = len(key.columns) == 1 and all(isinstance(kind, IntegralType) for kind in types)
+        for table, columns, as_parent in places:
+            mentions[table].append(_mention(index, columns, as_parent, is_number))
     scans = (tables[table].selectExpr(f"inline(array({', '.join(values)}))") for table, values in mentions.items())
-    counts = reduce(DataFrame.union, scans).groupBy("key", "key_value")
+    counts = reduce(DataFrame.union, scans).groupBy("key", "number", "texts")
     counts = counts.agg(F.expr("count(*) AS row_count"), F.expr("bool_or(as_parent) AS has_parent"))
+    counts = counts.withColumn("key_value", F.coalesce("texts", F.array(F.col("number").cast("string"))))
     offences = " ".join(f"WHEN {index} THEN {_offence(key)}" for index, key in enumerate(keys))
     name = F.lit([key.name for key in keys])[F.col("key")]
     return counts.where(f"CASE key {offences} END").select(name.alias("key_name"), "key_value", "row_count")
 
 
-def _mention(index: int, columns: Sequence[str], as_parent: bool) -> str:
-    texts = ", ".join(f"CAST(`{column}` AS STRING)" for column in columns)
-    return f"struct({index} AS key, array({texts}) AS key_value, {as_parent} AS as_parent)"
+def _mention(index: int, columns: Sequence[str], as_parent: bool, is_number: bool) -> str:
+    spelt = ", ".join(f"CAST(`{column}` AS STRING)" for column in columns)
+    number, texts = (f"`{columns[0]}`", "NULL") if is_number else ("NULL", f"array({spelt})")
+    value = f"CAST({number} AS BIGINT) AS number, CAST({texts} AS ARRAY<STRING>) AS texts"
+    return f"struct({index} AS key, {value}, {as_parent} AS as_parent)"
 
 
 def _offence(key: UniqueKey | ForeignKey) -> str:

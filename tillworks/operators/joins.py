@@ -6,16 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
-from tillworks.session import set_defaults
-
-SKEW_SETTINGS = {
-    # Split a hot partition even if a later step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows of one key compress far better than the rest, so their partition looks smaller than it is.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
-}
+
 BROADCAST_ROWS = 500_000
 # The joins that never return a lookup row by itself, so that repeating lookup rows under other salts is harmless.
 _LED_BY_ROWS = ("inner", "left", "left_semi", "left_anti")
@@ -30,7 +21,6 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     expressions gives it the shuffle that is needed.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    set_defaults(rows.sparkSession, SKEW_SETTINGS)
     return rows.join(lookup.withColumns({key: F.coalesce(key, key) for key in keys}), keys, how)
 
 
@@ -68,12 +58,3 @@ def absent_from(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFra
     """The rows whose ``on`` columns match no row of ``known``, where null matches null."""
     same = [F.col(f"rows.{column}").eqNullSafe(F.col(f"known.{column}")) for column in on]
     return rows.alias("rows").join(known.alias("known"), same, "left_anti")
-
-
-def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between its least and greatest value in ``rows``.
-
-    Put before a join on ids that mostly rise, this lets the Parquet scan skip nearly all of a long history.
-    """
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(lowest, highest))

@@ -45,7 +45,7 @@ def nearest_neighbours(points: DataFrame, group: str, label: str, fan_out: int =
 
 def closest_neighbours(points: DataFrame, group: str, label: str, fan_out: int = FAN_OUT) -> DataFrame:
     """The one closest pair with the same group and different labels: ``first``, ``second``, group, ``distance``."""
-    pairs = _search(points.withColumn("spot", _spot()), group, label, fan_out).select(
+    pairs = _search(points.withColumn("spot", _spot()), group, label, fan_out, closest_only=True).select(
         F.least("own", "neighbour").alias("first"),
         F.greatest("own", "neighbour").alias("second"),
         F.col("group").alias(group),
@@ -54,8 +54,11 @@ def closest_neighbours(points: DataFrame, group: str, label: str, fan_out: int =
     return pairs.orderBy(F.round("distance", _TIE_PLACES), "first", "second", group).limit(1)
 
 
-def _search(located: DataFrame, group: str, label: str, fan_out: int) -> DataFrame:
-    """For each ``group`` and ``spot``: its smallest label as ``own``, the nearest other one and the distance."""
+def _search(located: DataFrame, group: str, label: str, fan_out: int, closest_only: bool = False) -> DataFrame:
+    """For each ``group`` and ``spot``: its smallest label as ``own``, the nearest other one and the distance.
+
+    With ``closest_only``, all searches start from the shortest chord that any knows, so most end after a few boxes.
+    """
     ranked = assign_serial_keys(_on_curve(_spots(located, group, label)), "node", ["group", "curve", "spot"], after=-1)
     levels = [_as_boxes(ranked.rows)]
     while fan_out ** len(levels) <= ranked.last_key:
@@ -72,6 +75,8 @@ def _search(located: DataFrame, group: str, label: str, fan_out: int) -> DataFra
         F.lit(0).cast("long").alias("node"),
     )
     searches = searches.withColumn("best", F.least(_offer("before"), _offer("after"), F.lit(float("inf"))))
+    if closest_only:
+        searches = searches.withColumn("best", searches.agg(F.min("best")).scalar())
     for boxes in reversed(levels):
         searches = _descend(searches, boxes, fan_out)
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder seen through Hadoop's file system API, so local, HDFS and object store paths all work."""
+    """A folder seen through Hadoop's file system API, whatever store its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -29,6 +29,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob."""
+        return [status.getPath().getName() for status in self._files.globStatus(self._hadoop_path(self._root, pattern))]
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._root, name))
         try:
@@ -37,7 +41,11 @@ class Folder:
             stream.close()
 
     def create(self, name: str, text: str) -> None:
-        """Make a new file appear with all its text at once. An existing file is never replaced."""
+        """Make a new file appear with all its text at once. An existing file is never replaced.
+
+        Of two writers at the same moment, one is sure to fail only where a rename is atomic and refuses to
+        overwrite, as on HDFS. On object stores it is not, so there the caller must keep to one writer at a time.
+        """
         unfinished = self._hadoop_path(self._root, f"_unfinished-{uuid.uuid4().hex}")
         stream = self._files.create(unfinished, False)
         try:
@@ -51,5 +59,7 @@ class Folder:
         """Give each file whose whole name matches ``pattern`` the name that ``template`` makes of its groups."""
         for status in self._files.listStatus(self._root):
             match = re.fullmatch(pattern, status.getPath().getName())
-            if match and not self._files.rename(status.getPath(), self._hadoop_path(self._root, match.expand(template))):
+            if match and not self._files.rename(
+                status.getPath(), self._hadoop_path(self._root, match.expand(template))
+            ):
                 raise OSError(f"{self.uri()}/{match[0]} could not be renamed")

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.keys import assign_serial_keys
+from tillworks.operators.keys import assign_serial_keys, greatest_key
 from tillworks.operators.ranking import top_per_group
-from tillworks.session import scratch_folder
+from tillworks.session import pin, scratch_folder
 from tillworks.sources.folders import Folder
 
 _BACKGROUND_JOBS = 8
@@ -35,13 +35,28 @@ logger = logging.getLogger(__name__)
 
 @dataclass
 class Layout:
-    """Where a table's rows lie. With a ``key``, only the newest row of each key counts."""
+    """Where a table's rows lie. With a ``key``, only the newest row of each key counts.
+
+    With ``slice_by``, a part has a folder per slice, and ``slices`` lists those of each part that still count.
+    ``folded`` says how many writes a part holds, where that is more than one.
+    """
 
     schema: dict
     partition_by: list[str] = field(default_factory=list)
+    sort_by: list[str] = field(default_factory=list)
+    slice_by: str | None = None
     key: list[str] = field(default_factory=list)
     newest_by: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
+    slices: dict[str, list[int]] = field(default_factory=dict)
+    folded: dict[str, int] = field(default_factory=dict)
+
+    def forget(self, parts: Sequence[str]) -> None:
+        """Take parts out of the table. Their files stay for the readers of earlier versions."""
+        for part in parts:
+            self.parts.remove(part)
+            self.slices.pop(part, None)
+            self.folded.pop(part, None)
 
 
 @dataclass
@@ -82,20 +97,32 @@ class Snapshot(Mapping[str, DataFrame]):
         """Only the rows of the latest write to the table."""
         return self._read(table, self.manifest.tables[table].parts[-1:])
 
+    def near(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows in those slices of a table in which the rows ``keys`` would lie. No other slice is read."""
+        return self._read(table, self.manifest.tables[table].parts, self._slices_of(table, keys))
+
     def lookup(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows of an upserted table that have the given keys. The others are dropped before any are compared."""
-        return self._read(table, self.manifest.tables[table].parts, keys)
+        return self._read(table, self.manifest.tables[table].parts, self._slices_of(table, keys), keys)
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """The ``row_count`` of each named ``output``, read back from its files."""
         counts = (self[table].select(F.lit(table).alias("output"), F.count("*").alias("row_count")) for table in tables)
         return reduce(DataFrame.unionByName, counts)
 
-    def _read(self, table: str, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    def _slices_of(self, table: str, rows: DataFrame) -> set[int] | None:
+        slice_by = self.manifest.tables[table].slice_by
+        return {number for (number,) in rows.selectExpr(slice_by).distinct().collect()} if slice_by else None
+
+    def _read(
+        self, table: str, parts: Sequence[str], slices: set[int] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         layout = self.manifest.tables[table]
         schema = StructType.fromJson(layout.schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        rows = reader.parquet(*(self._part_path(table, part) for part in parts))
+        folders = [folder for part in parts for folder in self._folders(table, part, slices)]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*folders)
         if keys is not None:
             rows = rows.join(keys.select(layout.key).distinct(), layout.key, "left_semi")
         if layout.key and len(parts) > 1:
@@ -103,6 +130,12 @@ class Snapshot(Mapping[str, DataFrame]):
             rows = top_per_group(rows, layout.key, newest_first, place="_place")
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def _folders(self, table: str, part: str, slices: set[int] | None) -> list[str]:
+        folder, held = self._part_path(table, part), self.manifest.tables[table].slices.get(part)
+        if held is None:
+            return [folder]
+        return [f"{folder}/_slice={number}" for number in held if slices is None or number in slices]
+
     def _part_path(self, table: str, part: str) -> str:
         return f"{self.root}/{table}/_part={part}"
 
@@ -122,15 +155,20 @@ class Draft(Snapshot):
         self._background: list[Future] = []
         self._writes: dict[str, Future] = {}
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table."""
+    def drop(self, *tables: str) -> None:
+        """Leave tables out of this version, if it has them."""
         with self._lock:
-            self.manifest.tables.pop(table, None)
-        self.append(table, rows, partition_by)
+            for table in tables:
+                self.manifest.tables.pop(table, None)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to the table, creating it if need be."""
-        self._add_part(table, rows, partition_by=list(partition_by))
+    def replace(self, table: str, rows: DataFrame, **layout: object) -> None:
+        """Make ``rows`` the whole table."""
+        self.drop(table)
+        self.append(table, rows, **layout)
+
+    def append(self, table: str, rows: DataFrame, **layout: object) -> None:
+        """Add rows to the table. If it is new, ``layout`` gives the fields of its :class:`Layout`."""
+        self._add_part(table, rows, **layout)
 
     def next_keys(
         self, table: str, rows: DataFrame, key: str, order_by: Sequence[str] = (), after: int = 0
@@ -149,18 +187,48 @@ class Draft(Snapshot):
         self.append(table, keyed)
         return keyed
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()) -> None:
+    def last_key(self, table: str, key: str) -> int:
+        """The last serial key that the table was given or, if its rows came with their keys, the greatest of those."""
+        if table in self.manifest.last_keys or table not in self:
+            return self.manifest.last_keys.get(table, 0)
+        return greatest_key(self[table], key)
+
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str] = (), **layout: object
+    ) -> None:
         """Insert ``rows``, one per key, each in place of the stored row unless that is greater in ``newest_by``.
 
-        Only the given rows are written. Readers pass over the ones they displace until :meth:`compact` drops them.
+        Only the given rows are written, which suits keys that are scattered over the table. Readers pass over the
+        ones they displace until :meth:`compact` drops them.
         """
-        self._add_part(table, rows, key=list(key), newest_by=list(newest_by))
+        self._add_part(table, rows, **layout)
+        self.manifest.tables[table].key, self.manifest.tables[table].newest_by = list(key), list(newest_by)
+
+    def merge(
+        self, table: str, rows: DataFrame, key: Sequence[str], slice_by: str, newest_by: Sequence[str] = ()
+    ) -> None:
+        """Like :meth:`upsert`, but the slices that ``rows`` fall in are rewritten, so readers have nothing to compare.
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that has gathered many appends or upserts as one part."""
-        rows = self[table]
-        self.manifest.tables[table].parts.clear()
+        That suits keys that crowd in a few slices, such as recent days. ``slice_by`` may use only the key.
+        """
+        if table in self:
+            rows, layout = pin(rows), self.manifest.tables[table]
+            touched = self._slices_of(table, rows)
+            stored = self._read(table, layout.parts, touched).withColumn("_is_new", F.lit(False))
+            both = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
+            rows = top_per_group(both, key, [F.desc(column) for column in (*newest_by, "_is_new")], place="_place")
+            layout.slices = {part: sorted(set(held) - touched) for part, held in layout.slices.items()}
+            layout.forget([part for part in layout.parts if not layout.slices.get(part)])
+        self._add_part(table, rows, slice_by=slice_by)
+
+    def compact(self, table: str, newest: int | None = None) -> None:
+        """Rewrite a table that has gathered many appends or upserts as one part, or only so many ``newest`` parts."""
+        layout = self.manifest.tables[table]
+        parts = layout.parts[-(newest or 0) :]
+        rows, writes = self._read(table, parts), sum(layout.folded.get(part, 1) for part in parts)
+        layout.forget(parts)
         self._add_part(table, rows)
+        layout.folded[layout.parts[-1]] = writes
 
     def check(self, test: Callable[..., None], *arguments: object) -> None:
         """Call ``test(tables, *arguments)`` on the tables written so far. If it raises, nothing is published."""
@@ -179,25 +247,39 @@ class Draft(Snapshot):
         for work in self._background:
             work.result()
 
-    def _read(self, table: str, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    def _read(
+        self, table: str, parts: Sequence[str], slices: set[int] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         for part in parts:
             if part in self._writes:
                 self._writes[part].result()
-        return super()._read(table, parts, keys)
+        return super()._read(table, parts, slices, keys)
 
-    def _add_part(self, table: str, rows: DataFrame, **new_layout: list[str]) -> None:
+    def _add_part(self, table: str, rows: DataFrame, **new_layout: object) -> None:
         if table in self:
             layout = self.manifest.tables[table]
             rows = rows.to(StructType.fromJson(layout.schema))
         else:
             layout = Layout(rows.schema.toNullable().jsonValue(), **new_layout)
-        writer = rows.write.partitionBy(layout.partition_by)
         with self._lock:
             # Names sort in the order of writing; the random end keeps a rerun clear of a stopped run's files.
             part = f"{self.manifest.version:010d}-{len(self._writes):04d}-{uuid.uuid4().hex[:12]}"
             self.manifest.tables[table] = layout
             layout.parts.append(part)
-            self._writes[part] = self._start(lambda: writer.parquet(self._part_path(table, part)))
+            self._writes[part] = self._start(lambda: self._write(rows, self._part_path(table, part), part, layout))
+
+    def _write(self, rows: DataFrame, path: str, part: str, layout: Layout) -> None:
+        folders = layout.partition_by
+        if layout.slice_by:
+            folders = ["_slice", *folders]
+            rows = rows.withColumn("_slice", F.expr(layout.slice_by)).hint("rebalance", *folders)
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
+        rows.write.partitionBy(folders).parquet(path)
+        if layout.slice_by:
+            written = sorted(int(name.partition("=")[2]) for name in Folder(self.spark, path).names("_slice=*"))
+            with self._lock:
+                layout.slices[part] = written
 
     def _start(self, work: Callable[[], None]) -> Future:
         running = self._pool.submit(inheritable_thread_target(self.spark)(work))

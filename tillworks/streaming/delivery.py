@@ -1,20 +1,24 @@
 """Streams of orders, their statuses and app events."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import filled
-from tillworks.operators.joins import in_range_of
 from tillworks.operators.keys import greatest_key
 from tillworks.plans.delivery import event_log, jobs
 from tillworks.plans.delivery.orders import CREATED, PAID, current_order_status
 from tillworks.plans.delivery.payments import requested_payments
 from tillworks.sources.buckets import write_hash_partitioned
+from tillworks.sources.slices import by_range
 from tillworks.sources.store import Draft
 from tillworks.streaming.sink import StreamJob
 
+# Stored tables are sliced by ranges of this many ids. A late row costs its own slice, not all history since.
+IDS_PER_SLICE = 5_000_000
+
 
 def payments(orders: DataFrame, booked_statuses: DataFrame, now: datetime | None = None) -> StreamJob:
     """Book the requests on arriving orders into ``order_statuses`` and ``payments``, after the ids already booked.
@@ -29,21 +33,21 @@ def payments(orders: DataFrame, booked_statuses: DataFrame, now: datetime | None
     return StreamJob("payments", orders.select("order_id", "payment_requests"), book)
 
 
-def user_logs(events: DataFrame) -> StreamJob:
+def user_logs(events: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> StreamJob:
     """Append arriving events to the partitioned ``user_logs``, each once however often and late it is delivered."""
-    return StreamJob("user_logs", events, _append_new_events)
+    return StreamJob("user_logs", events, partial(_append_new_events, slice_by=by_range("log_id", ids_per_slice)))
 
 
-def order_status(statuses: DataFrame) -> StreamJob:
-    """Keep each order's newest status in ``current_statuses``. Only the orders that a batch touches are written."""
+def order_status(statuses: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> StreamJob:
+    """Keep each order's newest status in ``current_statuses``. Only the slices that a batch touches are written."""
 
     def upsert(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert("current_statuses", changed, ["order_id"])
+        draft.merge("current_statuses", changed, ["order_id"], by_range("order_id", ids_per_slice))
 
     return StreamJob("order_status", current_order_status(statuses), upsert)
 
 
-def unpaid_orders(orders: DataFrame, statuses: DataFrame) -> StreamJob:
+def unpaid_orders(orders: DataFrame, statuses: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> StreamJob:
     """Keep the created, paid and unpaid counts per city and day in ``unpaid_counts``.
 
     A status can come long before or after its order, so a join of the two streams could never let go of a row. They
@@ -52,32 +56,33 @@ def unpaid_orders(orders: DataFrame, statuses: DataFrame) -> StreamJob:
     placed = orders.where(filled("order_id", "city_id", "order_dt"))
     placed = placed.select("order_id", "city_id", F.col("order_dt").cast("date").alias("day"))
     moved = statuses.where(filled("order_id") & F.col("status_id").isin(CREATED, PAID)).select("order_id", "status_id")
-    return StreamJob("unpaid_orders", placed.unionByName(moved, allowMissingColumns=True), _update_unpaid_counts)
+    update = partial(_update_unpaid_counts, slice_by=by_range("order_id", ids_per_slice))
+    return StreamJob("unpaid_orders", placed.unionByName(moved, allowMissingColumns=True), update)
 
 
-def _append_new_events(draft: Draft, events: DataFrame) -> None:
+def _append_new_events(draft: Draft, events: DataFrame, slice_by: str) -> None:
     screened = event_log.migrate_events(events)
     draft.append("rejected_user_logs", screened.rejected)
     # Rows with one log_id are copies of each other.
     new = screened.accepted.dropDuplicates(["log_id"])
     if "user_logs" in draft:
         # The stored log itself is the memory of what has been seen, so there is no state that grows with it.
-        new = new.join(in_range_of(draft["user_logs"], events, "log_id"), "log_id", "left_anti")
-    write_hash_partitioned(draft, "user_logs", new, "user_id", event_log.LOG_BUCKETS)
+        new = new.join(draft.near("user_logs", events), "log_id", "left_anti")
+    write_hash_partitioned(draft, "user_logs", new, "user_id", event_log.LOG_BUCKETS, slice_by=slice_by)
 
 
-def _update_unpaid_counts(draft: Draft, arrivals: DataFrame) -> None:
+def _update_unpaid_counts(draft: Draft, arrivals: DataFrame, slice_by: str) -> None:
     status = F.col("status_id")
-    earlier = draft.get("order_tallies")
+    earlier = draft.near("order_tallies", arrivals) if "order_tallies" in draft else None
     tallies = arrivals.groupBy("order_id", "city_id", "day").agg(
         F.count("day").alias("orders"),
         F.count_if(status == CREATED).alias("created"),
         F.count_if(status == PAID).alias("paid"),
     )
-    draft.append("order_tallies", tallies)
+    draft.append("order_tallies", tallies, slice_by=slice_by)
     tallies = draft.last_written("order_tallies").withColumn("earlier", F.lit(0))
     if earlier is not None:
-        touched = in_range_of(earlier, tallies, "order_id").join(tallies, "order_id", "left_semi")
+        touched = earlier.join(tallies, "order_id", "left_semi")
         tallies = tallies.unionByName(touched.withColumn("earlier", F.lit(1)))
 
     counts = _new_pairs(tallies)

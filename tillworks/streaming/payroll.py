@@ -1,6 +1,6 @@
 """Streams of time entries and of changes to employees."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillworks.operators.constraints import check_rows, filled
 from tillworks.operators.joins import join_skewed
 from tillworks.plans.payroll import jobs, rates, salaries, timesheets
-from tillworks.session import pin
+from tillworks.session import pin, shuffle_partitions
+from tillworks.sources.slices import by_hash, by_month
 from tillworks.sources.store import Draft
 from tillworks.streaming.sink import StreamJob
 
@@ -24,7 +25,7 @@ def rate_history(writes: DataFrame, today: date | None = None) -> StreamJob:
     def record(draft: Draft, batch: DataFrame) -> None:
         screened = check_rows(batch, {"missing_rate": filled("rate")})
         draft.append("rejected_writes", screened.rejected)
-        from_date = F.lit(today or date.today()).alias("from_date")
+        from_date = F.lit(today or datetime.now(UTC).date()).alias("from_date")
         jobs.capture_rate_history(draft, screened.accepted.select(F.col("id").alias("employee_id"), "rate", from_date))
 
     return StreamJob("rate_history", writes.select("id", "name", "rate"), record)
@@ -39,14 +40,15 @@ def rate_changes(filers: DataFrame, employees: DataFrame) -> StreamJob:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         calls = rates.screen_calls(batch)
-        draft.append("rate_changes", calls.accepted)
+        slices = shuffle_partitions(draft.spark)
+        draft.append("rate_changes", calls.accepted, slice_by=by_hash(slices, "employee_id"))
         draft.append("rejected_calls", calls.rejected)
         opening, changes = employees.select("id", "rate"), draft["rate_changes"]
         if "rates" in draft:
             named = draft.last_written("rate_changes").select("employee_id")
-            named = named.union(batch.select(F.lower("id"))).distinct()
+            named = pin(named.union(batch.select(F.lower("id"))).distinct())
             opening = opening.join(named, F.lower("id") == F.col("employee_id"), "left_semi")
-            changes = join_skewed(changes, named, "employee_id", "left_semi")
+            changes = join_skewed(draft.near("rate_changes", named), named, "employee_id", "left_semi")
         current = rates.closing_rates(rates.apply_rate_changes(opening, changes))
         draft.upsert("rates", current.select("id", "rate", "changes"), ["id"])
 
@@ -58,6 +60,7 @@ def monthly_salary(logs: DataFrame, employees: DataFrame) -> StreamJob:
 
     def upsert(draft: Draft, changed: DataFrame) -> None:
         # Pinned, because the hours must be read in full for their state to be saved, which a join need not do.
-        draft.upsert("monthly_salaries", salaries.monthly_salary(pin(changed), employees), ["employee_id", "month"])
+        priced = salaries.monthly_salary(pin(changed), employees)
+        draft.merge("monthly_salaries", priced, ["employee_id", "month"], by_month("month"))
 
     return StreamJob("monthly_salary", salaries.monthly_hours(logs), upsert)

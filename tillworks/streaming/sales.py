@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillworks.operators.constraints import check_rows, filled
 from tillworks.plans.cafes.model import daily_checks, sales_rules
 from tillworks.plans.cars.staging import split_raw_sales
-from tillworks.session import pin
+from tillworks.session import pin, shuffle_partitions
+from tillworks.sources.slices import by_hash, by_month
 from tillworks.sources.store import Draft
 from tillworks.streaming.sink import StreamJob
 
@@ -44,10 +45,12 @@ def _ingest_car_sales(draft: Draft, raw: DataFrame) -> None:
     )
     totals, known = pin(totals), filled("client_id")
     newcomers = draft.next_keys("client_totals", totals.where(~known).drop("client_id"), "client_id")
-    draft.upsert("client_totals", newcomers.unionByName(totals.where(known)), _CLIENT)
+    slice_by = by_hash(shuffle_partitions(draft.spark), *_CLIENT)
+    draft.upsert("client_totals", newcomers.unionByName(totals.where(known)), _CLIENT, slice_by=slice_by)
 
 
 def _upsert_checks(draft: Draft, reports: DataFrame) -> None:
     draft.append("rejected_reports", check_rows(reports, sales_rules()).rejected)
     checks = daily_checks(reports).drop("is_correction").withColumnRenamed("name", "cafe_name")
-    draft.upsert("daily_checks", checks, ["cafe_name", "report_date"], newest_by=["received_at", "avg_check"])
+    key, newest_by = ["cafe_name", "report_date"], ["received_at", "avg_check"]
+    draft.merge("daily_checks", checks, key, by_month("report_date"), newest_by)

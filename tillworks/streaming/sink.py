@@ -1,5 +1,6 @@
 """Writing streams to a store, exactly once."""
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.session import set_defaults
-from tillworks.sources.store import Draft, Snapshot, Store
+from tillworks.sources.store import Draft, Layout, Snapshot, Store
 
 # No row is ever too late, so state is never dropped and has to live on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -30,7 +31,7 @@ class StreamJob:
     name: str
     rows: DataFrame
     write: Callable[[Draft, DataFrame], None]
-    # A table that upserts have left in this many parts is compacted, which bounds what its readers have to merge.
+    # Once a table, or a slice of one, lies in this many parts, the newest of them are folded into one.
     most_parts: int = 32
 
     def start(self, output_folder: str, **trigger: object) -> StreamingQuery:
@@ -56,6 +57,25 @@ class StreamJob:
 
     def _apply(self, draft: Draft, batch: DataFrame) -> None:
         self.write(draft, batch)
+        draft.wait()
         for table, layout in draft.manifest.tables.items():
-            if layout.key and len(layout.parts) >= self.most_parts:
-                draft.compact(table)
+            if _depth(layout) >= self.most_parts:
+                draft.compact(table, _parts_to_fold(layout))
+
+
+def _depth(layout: Layout) -> int:
+    """The most parts that any slice lies in, counting a part without slices for all of them."""
+    holders = Counter(number for held in layout.slices.values() for number in held)
+    return max(holders.values(), default=0) + sum(not layout.slices.get(part) for part in layout.parts)
+
+
+def _parts_to_fold(layout: Layout) -> int:
+    """The two newest parts, and each older one that holds no more writes than all after it together.
+
+    Such a part at least doubles whenever it is rewritten, so a long history is rewritten ever more rarely.
+    """
+    writes = [layout.folded.get(part, 1) for part in reversed(layout.parts)]
+    count = 2
+    while count < len(writes) and writes[count] <= sum(writes[:count]):
+        count += 1
+    return count
