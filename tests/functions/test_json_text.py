@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import frame, values_of
-from tillworks.functions.json_text import canonical_object, parse_object_array
+from tillworks.functions.json_text import parse_object_array
+from tillworks.plans.cafes.menus import parse_menu
 
 scalars = st.none() | st.booleans() | st.integers() | st.text() | st.integers(-(10**6), 10**6).map(lambda n: n / 8)
 values = st.recursive(scalars, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=8)
@@ -13,7 +14,7 @@ values = st.recursive(scalars, lambda inner: st.lists(inner) | st.dictionaries(s
 
 def canonical(spark, texts):
     rows = frame(spark, "text string", [(text,) for text in texts]).coalesce(1)
-    return values_of(rows.select(canonical_object(F.col("text")).alias("json")), "json")
+    return values_of(rows.select(parse_menu(F.col("text"))["menu"].alias("json")), "json")
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -36,7 +37,7 @@ def test_numbers_and_repeated_keys(spark):
 def test_only_whole_json_objects_count(spark):
     # Texts that are corrupted on purpose.
     broken = ['{"a":1', '{"a":1} x', '{"a":1}{}', "{'a':1}", '{"a":NaN}', '{"a":1,}', "[{}]", "3", "", None]
-    broken.append("[" * 100_000)
+    broken += ["[" * 100_000, '{"a":[1}}', '{"a":-[]}', "{{}:1}", '{"a":-Infinity}', "{}}", '{"a":"\n"}']
     assert canonical(spark, broken) == [None] * len(broken)
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests import brute_force
-from tests.support import assert_matches_sql, bag, frame, rows_of, run_sql, values_of
+from tests.support import assert_matches_sql, bag, frame, rows_of, run_sql, values_of, write_tables
 from tillworks.plans.cafes import expected_sql, geography, jobs, menus, model, queries, reports, staffing
 from tillworks.plans.cafes.forecast import forecast_checks
 from tillworks.streaming.expected_sql import STREAM_CAFE_SALES_UPSERT
@@ -31,7 +31,7 @@ def report(name="A", day=1, **changes):
 
 def reported(spark, *rows):
     raw = frame(spark, "cafe_reports", list(rows))
-    return raw, model.build_restaurants(model.build_sites(raw), model.screen_menus(raw).accepted)
+    return raw, model.build_restaurants(model.build_sites(raw), model.screen_menus(model.parse_menus(raw)).accepted)
 
 
 def test_a_restaurant_is_a_site_with_a_distinct_menu(spark):
@@ -72,6 +72,80 @@ def test_odd_item_names_and_long_numbers_survive(spark):
     assert dict(rows_of(menus.price_list(restaurants), "item", "price")) == {**items, "long": 1, "far": None}
 
 
+def test_no_key_or_number_is_too_long_and_no_menu_too_deep(spark):
+    long_name, deep = "x" * 60_000, "[" * 20_000 + '{"a":' * 1200 + "1" + "}" * 1200 + "]" * 20_000
+    _, restaurants = reported(
+        spark,
+        report("key", menu=f'{{"Пицца": {{"{long_name}": 7, "b": 1}}}}'),
+        report("number", menu=f'{{"Пицца": {{"a": {"9" * 5000}, "b": 2.{"9" * 1500}, "c": 1e-{"9" * 30}}}, "n": 1}}'),
+        report("deep", menu=f'{{"Пицца": {{"a": {deep}, "b": 5}}, "more": {deep}}}'),
+    )
+    assert bag(restaurants, "name", "sections") == bag([("key", 1), ("number", 2), ("deep", 2)])
+    assert rows_of(menus.largest_menu_section(restaurants)) == [("number", 3)]
+    assert rows_of(menus.priciest_menu_item(restaurants), "item", "price") == [(long_name, 7), ("b", 5), ("b", 3)]
+    assert bag(menus.price_list(restaurants).where("name = 'number'"), "price") == bag([(None,), (3,), (0,)])
+
+
+def test_types_rank_by_the_rounded_mean_and_then_by_name(spark):
+    checks = {"D": ["9.00", "9.00", "9.01"], "C": ["9.00"], "B": ["9.00", "9.01"], "A": ["9.00", None]}
+    raw, restaurants = reported(
+        spark,
+        *(
+            report(name, day, avg_check=check and Decimal(check))
+            for name in checks
+            for day, check in enumerate(checks[name], 1)
+        ),
+        report("E", type="pizzeria", avg_check=Decimal(0)),
+    )
+    top = reports.top_restaurants_by_type(model.daily_checks(raw), restaurants, on="name")
+    assert bag(top) == bag([("B", "bar", Decimal("9.01")), ("A", "bar", 9), ("C", "bar", 9), ("E", "pizzeria", 0)])
+
+
+def test_a_returning_manager_counts_once_and_ties_go_by_name(spark, tmp_path):
+    phones = {"D": "123", "C": "12", "B": "1212", "A": "1", "Z": "1"}
+    sent = [report(name, day, manager_phone=phone) for name in phones for day, phone in enumerate(phones[name], 1)]
+    sent += [report("A", None, manager_phone="2"), report("A", manager_phone="8", manager=None)]
+    sent += [report("no menu", manager_phone=phone, menu=None) for phone in "1234"]
+    folder = write_tables(tmp_path, cafe_reports=sent)
+    assert rows_of(queries.most_manager_changes(spark, folder)) == [("D", 3), ("B", 2), ("C", 2)]
+
+
+def test_district_means_weigh_days_and_skip_borders(spark):
+    raw, restaurants = reported(
+        spark,
+        *(report("A", day, avg_check=Decimal(10)) for day in (1, 2)),
+        report("B", avg_check=Decimal(11)),
+        report("B", report_date=date(2021, 12, 31)),
+        report("border", longitude=2.0),
+    )
+    square = [[(0, 0), (2, 0), (2, 2), (0, 2)]]
+    districts = frame(spark, "districts", [("mid", square), ("mid", square), (None, square)])
+    assert bag(reports.district_yearly_checks(model.daily_checks(raw), restaurants, districts, on="name")) == bag(
+        [("mid", "bar", 2022, 2, 3, Decimal("10.33")), ("mid", "bar", 2021, 1, 1, 100)]
+    )
+
+
+def test_later_reports_correct_checks_open_cafes_and_keep_the_keys(spark, store):
+    first, _ = reported(spark, report("A", 1), report("A", 2), report("B", 1, menu=None))
+    second, _ = reported(
+        spark,
+        report("A", 1, avg_check=Decimal(7), received_at=datetime(2023, 2, 1)),
+        report("A", 2, avg_check=Decimal(999), received_at=datetime(2022, 2, 1)),
+        report("B", 3),
+    )
+    keys = rows_of(
+        store.publish("reports", jobs.load_reports, first, batch=1)["cafe_restaurants"], "restaurant_uuid", "name"
+    )
+    for _ in range(2):
+        tables = store.publish("reports", jobs.load_reports, second, batch=2)
+    sales = tables["daily_sales"].join(tables["cafe_restaurants"], "restaurant_uuid")
+    assert bag(sales.selectExpr("name", "day(report_date)", "avg_check")) == bag(
+        [("A", 1, 7), ("A", 2, 100), ("B", 1, 100), ("B", 3, 100)]
+    )
+    assert len(keys) == 1 and keys[0] in rows_of(sales, "restaurant_uuid", "name")
+    assert bag(tables["superseded_reports"], "avg_check", "counted_check") == bag([(100, 7), (999, 100)])
+
+
 def test_a_tenure_ends_with_the_managers_next_report_anywhere(spark):
     days = {
         "1": [("A", 1), ("A", 2), ("B", 5), ("B", 6)],
@@ -80,7 +154,8 @@ def test_a_tenure_ends_with_the_managers_next_report_anywhere(spark):
         "4": [("A", 1), ("A", 2), ("B", 2), ("A", 7)],
     }
     raw, restaurants = reported(spark, *(report(*day, manager_phone=phone) for phone in days for day in days[phone]))
-    tenures = staffing.manager_tenures(raw, model.build_managers(raw), restaurants)
+    postings = model.count_postings(raw)
+    tenures = staffing.manager_tenures(postings, model.build_managers(postings), restaurants)
     assert bag(tenures.selectExpr("phone", "name", "day(begin_date)", "day(end_date)", "is_valid")) == bag(
         [
             ("1", "A", 1, 5, True),

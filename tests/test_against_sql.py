@@ -22,6 +22,7 @@ UNIQUE = {
     "cafe_managers": ("manager_uuid",),
     "cafe_restaurants": ("restaurant_uuid",),
     "cafe_load": ("restaurant_uuid", "report_date"),
+    "cafe_incremental_load": ("batch", "restaurant_uuid"),
     "migrate_and_append_orders": ("order_id",),
 }
 LAST_PAYMENT = "SELECT max(payment_id) AS last FROM order_statuses"

@@ -63,6 +63,13 @@ def test_query_plans_for_scale_and_takes_empty_tables(spark, empty_dir, plans, n
         assert result.collect() == []
 
 
+def test_a_cafe_load_scans_its_reports_four_times_and_parses_menus_once(spark, settings, empty_dir, plans):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    QUERIES["cafe_load"](spark, empty_dir)
+    assert "".join(plans).count("cafe_reports.parquet") == 4
+    assert "".join(plans).count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "scan"),
     [

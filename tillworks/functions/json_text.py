@@ -1,28 +1,26 @@
 """Strict handling of JSON held in text columns.
 
 Spark's own parsers ignore whatever follows the first value, and either keep repeated keys or refuse them. Its
-variant type also decodes keys in the JVM's default character set, which garbles them where that is not UTF-8.
+variant type also decodes keys in the JVM's default character set, which garbles them where that is not UTF-8. And
+they give up on long keys, long numbers and deep nesting.
 """
 
 import json
+import re
 from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal, DecimalException
 from functools import cache
 from json.encoder import encode_basestring
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EXACT = Context(prec=MAX_PREC, Emax=MAX_EMAX, Emin=MIN_EMIN)
-# Numbers of up to this many digits are written without an exponent, so that Spark reads them as decimals.
+# Numbers of up to this many digits are written without an exponent.
 _PLAIN_DIGITS = 38
-
-# Each match starts where the last one ended, so that the inside of a string is never taken for JSON.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)([\d-][\d.eE+-]*+)'
+# Whole strings and other text, and what ends them: a bracket, or the start of NaN, Infinity or an unclosed string.
+_UP_TO_BRACKET = re.compile(r'''((?:[^"\[\]{}NI]++|"(?:[^"\\]++|\\.)*+")*+)(.?)''', re.DOTALL)
 
 
 def parse_object_array(text: Column, fields: str) -> Column:
@@ -38,60 +36,76 @@ def parse_object_array(text: Column, fields: str) -> Column:
     return F.get(F.get(intact, 0), 0)
 
 
-def numbers_as_strings(text: Column) -> Column:
-    """Valid JSON with its string values made null and its numbers quoted.
+class Number(str):
+    """A JSON number in its canonical spelling."""
 
-    Read as text afterwards, a number has all its digits, and no string passes for a number or an object.
-    """
-    return F.regexp_replace(F.regexp_replace(text, _NEXT_STRING_VALUE, "$1null"), _NEXT_NUMBER, '$1"$2"')
 
+class Container(NamedTuple):
+    """An array or object in its canonical ``spelling``. An object near the top also has its ``members``."""
 
-def object_members(text: Column) -> Column:
-    """A JSON object as a map from its keys to the text of its values; null for any other JSON value."""
-    return F.from_json(text, "map<string, string>")
+    spelling: str
+    members: dict[str, object] | None
 
 
-def canonical_object(text: Column) -> Column:
-    """One spelling for all texts of the same JSON object; null for text that is not a JSON object.
+class ObjectReader:
+    """Reads JSON objects of any size and depth, and gives all texts of the same object one spelling.
 
     Keys are sorted, a repeated key keeps its last value, and spacing, escapes and numbers are normalised.
     """
-    # Spark would otherwise copy the call into any filter on its result and parse each text twice.
-    return F.arrow_udf(_canonical_objects, StringType()).asNondeterministic()(text)
 
+    def __init__(self, levels_with_members: int):
+        self._levels, self._nested = levels_with_members, iter(())
+        number = cache(_spell_number)
+        self._decoder = json.JSONDecoder(
+            parse_int=number, parse_float=number, parse_constant=lambda _: next(self._nested)
+        )
 
-def _canonical_objects(texts: pa.Array) -> pa.Array:
-    number = cache(_spell_number)
-    decoder = json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=_refuse_constant)
+    def read(self, text: str | None) -> Container | None:
+        """None unless the whole text is one object.
 
-    def canonical(text: str | None) -> bytes | None:
+        Python's decoder recurses, so it is given one container at a time, innermost first. In the text of the
+        container around it, NaN then stands for each.
+        """
+        unclosed = [([], [])]
         try:
-            value = decoder.decode(text or "")
-            return _spell(value).encode("utf-8", "backslashreplace") if isinstance(value, dict) else None
-        except (ValueError, RecursionError, DecimalException):
+            for match in _UP_TO_BRACKET.finditer(text or ""):
+                before, bracket = match.groups()
+                unclosed[-1][0].append(before)
+                if bracket in ("[", "{"):
+                    unclosed.append(([bracket], []))
+                elif bracket in ("]", "}") and len(unclosed) > 1:
+                    value = self._decode(*unclosed.pop(), bracket)
+                    members = value if bracket == "}" and len(unclosed) <= self._levels else None
+                    unclosed[-1][0].append("NaN")
+                    unclosed[-1][1].append(Container(_spell_container(value), members))
+                elif bracket or len(unclosed) > 1:
+                    return None
+            whole = self._decode(*unclosed.pop())
+        except json.JSONDecodeError:
             return None
+        return whole if isinstance(whole, Container) and whole.members is not None else None
 
-    return pa.array([canonical(text) for text in texts.to_pylist()], pa.string())
-
-
-class _Number(str):
-    """A JSON number in its canonical spelling."""
+    def _decode(self, pieces: list[str], nested: list[Container], bracket: str = "") -> object:
+        self._nested = iter(nested)
+        return self._decoder.decode("".join(pieces) + bracket)
 
 
-def _spell_number(text: str) -> _Number:
-    number = Decimal(text).normalize(_EXACT) or Decimal(0)
-    return _Number(format(number, "f" if abs(number.adjusted()) < _PLAIN_DIGITS else "e"))
+def _spell_number(text: str) -> Number:
+    try:
+        number = Decimal(text).normalize(_EXACT) or Decimal(0)
+    except DecimalException:
+        # Its exponent has more than 18 digits.
+        return Number(text.lower())
+    return Number(format(number, "f" if abs(number.adjusted()) < _PLAIN_DIGITS else "e"))
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _spell_container(value: dict | list) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join([encode_basestring(key) + ":" + _spell(value[key]) for key in sorted(value)]) + "}"
+    return "[" + ",".join(map(_spell, value)) + "]"
 
 
 def _spell(value: object) -> str:
-    if isinstance(value, _Number):
+    if isinstance(value, Number):
         return value
-    if isinstance(value, dict):
-        return "{" + ",".join([encode_basestring(key) + ":" + _spell(value[key]) for key in sorted(value)]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_spell, value)) + "]"
-    return json.dumps(value, ensure_ascii=False)
+    return value.spelling if isinstance(value, Container) else json.dumps(value, ensure_ascii=False)

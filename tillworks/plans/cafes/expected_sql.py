@@ -97,6 +97,21 @@ CAFE_MANAGERS = f"{_LOADED} SELECT * FROM managers"
 
 CAFE_LOAD = f"{_LOADED} SELECT name, type, longitude, latitude, report_date, avg_check FROM sales"
 
+_TOTALS = """name, type, longitude, latitude, sections,
+    (SELECT count(*) FROM checks c WHERE c.name = r.name) AS sales_rows,
+    (SELECT CAST(coalesce(sum(avg_check), 0) AS DECIMAL(19,2)) FROM checks c WHERE c.name = r.name) AS check_sum,
+    (SELECT count(*) FROM tenures t WHERE t.name = r.name) AS tenure_rows,
+    (SELECT CAST(coalesce(sum(end_date - begin_date), 0) AS BIGINT) FROM tenures t WHERE t.name = r.name) AS tenure_days
+FROM restaurants r"""
+
+_FIRST_BATCH = """(
+    SELECT * FROM cafe_reports WHERE received_at < DATE '2023-01-01' AND CAST(received_at AS DATE) <= report_date + 1
+)"""
+
+CAFE_INCREMENTAL_LOAD = f"""
+SELECT * FROM ({_LOADED.replace("cafe_reports", _FIRST_BATCH)} SELECT 1 AS batch, {_TOTALS})
+UNION ALL SELECT * FROM ({_LOADED} SELECT 2 AS batch, {_TOTALS})"""
+
 SUPERSEDED_CAFE_REPORTS = f"""{with_steps(CHECKS)}
 SELECT DISTINCT name, c.report_date, r.received_at, r.avg_check, c.avg_check AS counted_check
 FROM cafe_reports r JOIN checks c ON name = cafe_name AND c.report_date = r.report_date

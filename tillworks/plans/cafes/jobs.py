@@ -11,6 +11,7 @@ from tillworks.operators.joins import join_skewed
 from tillworks.plans.cafes import geography, menus, model, reports, staffing
 from tillworks.plans.maintenance import purge
 from tillworks.session import in_parallel, pin
+from tillworks.sources.folders import Folder
 from tillworks.sources.store import Draft, Snapshot, Store
 from tillworks.sources.tables import read_tables
 from tillworks.sources.views import register_view
@@ -25,6 +26,8 @@ ANALYSES = (
     "closest_restaurant_pair",
     "district_extremes",
 )
+# What a load keeps beside the four tables, and a later batch adds to.
+_RUNNING_TABLES = ("postings", "menus", "counted_checks", "superseded_reports", "rejected_menus", "rejected_reports")
 
 
 def run_cafes(spark: SparkSession, input_folder: str, output_folder: str, today: date) -> Snapshot:
@@ -35,6 +38,7 @@ def run_cafes(spark: SparkSession, input_folder: str, output_folder: str, today:
     raw, districts = read_tables(spark, input_folder, "cafe_reports", "districts")
 
     def load_and_analyse(draft: Draft) -> None:
+        draft.drop(*TABLES, *_RUNNING_TABLES)
         load_reports(draft, raw)
         write_analyses(draft, districts, today)
 
@@ -44,28 +48,59 @@ def run_cafes(spark: SparkSession, input_folder: str, output_folder: str, today:
     return tables
 
 
+def merge_reports(spark: SparkSession, input_folder: str, output_folder: str, today: date) -> Snapshot:
+    """Merge a folder of later reports into the stored tables, and rewrite the seven analyses.
+
+    A batch is known by its folder, and one that is already in is not merged again.
+    """
+
+    def load_and_analyse(draft: Draft) -> None:
+        raw, districts = read_tables(spark, input_folder, "cafe_reports", "districts")
+        load_reports(draft, raw)
+        write_analyses(draft, districts, today)
+
+    return Store(spark, output_folder).publish(f"merge {Folder(spark, input_folder).uri()}", load_and_analyse)
+
+
 def load_reports(draft: Draft, raw: DataFrame) -> None:
-    """Write managers, restaurants, daily sales and tenures, and beside them all that was left out and why."""
-    draft.replace("cafe_managers", model.build_managers(raw))
-    load_restaurants(draft, raw)
-    checks = pin(model.daily_checks(raw))
-    draft.replace("superseded_reports", model.superseded_reports(raw, checks))
+    """Merge reports into managers, restaurants, daily sales and tenures, and write all that was left out and why.
+
+    The tables need not exist yet, and come out as if all reports so far had been loaded at once. Earlier reports are
+    not needed for that, because their postings, menus and counted checks are kept, also for cafes that have no
+    restaurant yet. Keys depend on content alone, so they stay.
+    """
+    known = draft.get("cafe_restaurants")
+    postings, checks = in_parallel(draft.spark, lambda: load_restaurants(draft, raw), lambda: _merge_checks(draft, raw))
+    draft.replace("cafe_managers", model.build_managers(postings))
 
     managers, restaurants = draft["cafe_managers"], draft["cafe_restaurants"]
-    tenures = staffing.manager_tenures(raw, managers, restaurants)
+    if known is None:
+        sales = model.build_daily_sales(checks, restaurants)
+    else:
+        opened = restaurants.join(known, "restaurant_uuid", "left_anti")
+        sales = model.build_daily_sales(checks, known).union(model.build_daily_sales(draft["counted_checks"], opened))
+    draft.upsert("daily_sales", sales, ["restaurant_uuid", "report_date"])
+    tenures = staffing.manager_tenures(postings, managers, restaurants)
     draft.replace("tenures", staffing.key_tenures(tenures, managers, restaurants))
-    draft.replace("daily_sales", model.build_daily_sales(checks, restaurants))
     draft.replace("shared_phones", managers.where(F.col("name_count") > 1))
-    draft.replace("unloaded_cafes", model.unloaded_cafes(raw, restaurants))
+    draft.replace("unloaded_cafes", model.unloaded_cafes(postings, restaurants))
     draft.check(enforce_keys, model.UNIQUE_KEYS + model.FOREIGN_KEYS)
 
 
-def load_restaurants(draft: Draft, raw: DataFrame) -> None:
-    """Write the restaurants, and quarantine the menus and reports that have faults."""
-    sent = model.screen_menus(raw)
-    draft.replace("cafe_restaurants", model.build_restaurants(model.build_sites(raw), sent.accepted))
-    draft.replace("rejected_menus", sent.rejected)
-    draft.replace("rejected_reports", model.faulty_reports(raw))
+def load_restaurants(draft: Draft, raw: DataFrame) -> DataFrame:
+    """Write the restaurants, quarantine the menus and reports that have faults, and return all postings so far."""
+    draft.append("rejected_reports", model.faulty_reports(raw))
+    postings = pin(model.count_postings(raw))
+    sent, rejected = model.screen_menus(pin(model.parse_menus(postings)))
+    draft.append("rejected_menus", rejected)
+    postings = postings.drop("menu")
+    if "postings" in draft:
+        postings = pin(model.merge_postings(postings.unionByName(draft["postings"])))
+        sent = sent.unionByName(draft["menus"]).dropDuplicates(["name", "menu"])
+    draft.replace("postings", postings)
+    draft.replace("menus", sent)
+    draft.replace("cafe_restaurants", model.build_restaurants(model.build_sites(postings), sent))
+    return postings
 
 
 def write_analyses(draft: Draft, districts: DataFrame, today: date) -> None:
@@ -92,3 +127,14 @@ def write_analyses(draft: Draft, districts: DataFrame, today: date) -> None:
 def delete_members(draft: Draft, conditions: Mapping[str, Column]) -> None:
     """Delete restaurants and managers by condition, together with their daily sales and tenures."""
     purge(draft, conditions, model.FOREIGN_KEYS)
+
+
+def _merge_checks(draft: Draft, raw: DataFrame) -> DataFrame:
+    """Store and return the check that now counts for each day reported. A stored one competes as a report would."""
+    if "counted_checks" in draft:
+        stored = draft.lookup("counted_checks", raw.withColumnRenamed("cafe_name", "name"))
+        raw = raw.unionByName(stored.withColumnRenamed("name", "cafe_name"), allowMissingColumns=True)
+    checks = pin(model.daily_checks(raw))
+    draft.append("superseded_reports", model.superseded_reports(raw, checks))
+    draft.upsert("counted_checks", checks.drop("is_correction"), ["name", "report_date"])
+    return checks

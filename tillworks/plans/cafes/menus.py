@@ -1,24 +1,39 @@
 """Questions about the restaurants' JSON menus, which have the form ``{section: {item: price}}``."""
 
-from pyspark.sql import DataFrame
+from decimal import ROUND_HALF_UP, Decimal
+from functools import cache
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tillworks.functions.json_text import numbers_as_strings, object_members
+from tillworks.functions.json_text import Container, Number, ObjectReader
 from tillworks.operators.ranking import highest_by
 
 # The name of the pizza section on the menus.
 PIZZA_SECTION = "Пицца"
 
+_CENT = Decimal("0.01")
+_PRICE_LIMIT = 10_000
+_ITEM = pa.struct({"section": pa.string(), "item": pa.string(), "price": pa.decimal128(6, 2)})
+_MENU = pa.struct({"menu": pa.string(), "sections": pa.int32(), "items": pa.list_(_ITEM)})
 
-def menu_items(restaurants: DataFrame) -> DataFrame:
-    """Every ``section`` and ``item`` of each restaurant, by ``name``. Values that are not sections are skipped.
 
-    ``price`` is null unless the item's value is a JSON number that fits a price once rounded.
+def parse_menu(text: Column) -> Column:
+    """All that is ever asked of a menu, from one pass; three nulls for a text that is not a JSON object.
+
+    ``menu`` is its canonical spelling, ``sections`` the number of its keys, and ``items`` lists each ``section`` and
+    ``item``, skipping values that are not sections. An item's ``price`` is null unless its value is a JSON number
+    that fits a price once rounded.
     """
-    sections = F.explode(object_members(numbers_as_strings(F.col("menu")))).alias("section", "items")
-    items = F.explode(object_members(F.col("items"))).alias("item", "price")
-    listed = restaurants.select("name", sections).select("name", "section", items)
-    return listed.withColumn("price", F.col("price").try_cast("decimal(6,2)"))
+    # Spark would otherwise copy the call into any filter on its result and parse each text twice.
+    return F.arrow_udf(_parse_menus, from_arrow_type(_MENU)).asNondeterministic()(text)
+
+
+def menu_items(restaurants: DataFrame) -> DataFrame:
+    """Every ``section``, ``item`` and ``price`` of each restaurant, by ``name``."""
+    return restaurants.select("name", F.inline("items"))
 
 
 def price_list(restaurants: DataFrame) -> DataFrame:
@@ -38,3 +53,33 @@ def priciest_menu_item(restaurants: DataFrame, section: str = PIZZA_SECTION) ->
     priced = menu_items(restaurants).where((F.col("section") == section) & F.isnotnull("price"))
     dearest = priced.groupBy("name", "section").agg(highest_by("item", "price"), F.max("price").alias("price"))
     return dearest.orderBy(F.desc("price"), "name")
+
+
+def _parse_menus(texts: pa.Array) -> pa.Array:
+    reader, price = ObjectReader(levels_with_members=2), cache(_price)
+
+    def parsed(menu: Container | None) -> tuple:
+        if menu is None:
+            return None, None, None
+        items = [
+            (_utf8(section), _utf8(item), price(value) if isinstance(value, Number) else None)
+            for section, body in menu.members.items()
+            if isinstance(body, Container) and body.members
+            for item, value in body.members.items()
+        ]
+        return _utf8(menu.spelling), len(menu.members), items
+
+    return pa.array([parsed(reader.read(text)) for text in texts.to_pylist()], _MENU)
+
+
+def _price(number: Number) -> Decimal | None:
+    rough = abs(float(number))
+    if rough > _PRICE_LIMIT:
+        return None
+    rounded = Decimal(number if rough else 0).quantize(_CENT, ROUND_HALF_UP)
+    return rounded if abs(rounded) < _PRICE_LIMIT else None
+
+
+def _utf8(text: str) -> bytes:
+    """Half a surrogate pair, which JSON can spell and UTF-8 cannot, keeps its escape."""
+    return text.encode("utf-8", "backslashreplace")

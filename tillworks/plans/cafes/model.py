@@ -3,19 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.json_text import canonical_object
-from tillworks.operators.constraints import (
-    ForeignKey,
-    Screened,
-    UniqueKey,
-    check_foreign_key,
-    check_rows,
-    filled,
-    within_lengths,
-)
-from tillworks.operators.joins import join_salted, join_skewed
+from tillworks.operators.constraints import ForeignKey, Screened, UniqueKey, check_rows, filled, within_lengths
+from tillworks.operators.joins import join_skewed
 from tillworks.operators.keys import assign_uuid_keys
 from tillworks.operators.ranking import highest_by
+from tillworks.plans.cafes.menus import parse_menu
 
 RESTAURANT_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
 # The most characters that a cafe's or manager's name, and a phone, may have.
@@ -23,6 +15,7 @@ LONGEST_NAME = 50
 LONGEST_PHONE = 30
 
 SITE = ("name", "type", "longitude", "latitude")
+POSTING = ("cafe_name", "type", "longitude", "latitude", "manager", "manager_phone")
 
 UNIQUE_KEYS = (
     UniqueKey("cafe_managers", ("manager_uuid",), primary=True),
@@ -68,12 +61,35 @@ def faulty_reports(reports: DataFrame) -> DataFrame:
     return check_rows(reports, rules).rejected
 
 
-def screen_menus(reports: DataFrame) -> Screened:
-    """Each ``name`` with its distinct menus in canonical spelling, and the texts that are not JSON objects."""
+def count_postings(reports: DataFrame) -> DataFrame:
+    """Each distinct cafe, site, manager and ``menu`` as reported, with its number of ``reports`` and their ``days``.
+
+    This one small aggregate can stand in for the reports wherever their checks do not matter. The calendar bounds
+    its lists of days.
+    """
+    return reports.groupBy(*POSTING, "menu").agg(
+        F.count("*").alias("reports"), F.collect_set("report_date").alias("days")
+    )
+
+
+def merge_postings(postings: DataFrame) -> DataFrame:
+    """One row for the postings that agree in all but their menu, such as those of several batches."""
+    days = postings.select(*POSTING, "reports", F.posexplode_outer("days").alias("place", "day"))
+    reports = F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("reports")))
+    return days.groupBy(*POSTING).agg(reports.alias("reports"), F.collect_set("day").alias("days"))
+
+
+def parse_menus(reports: DataFrame) -> DataFrame:
+    """Each distinct ``text`` that a ``name`` has sent, with what :func:`parse_menu` makes of it."""
     sent = reports.where(filled("menu")).select(F.col("cafe_name").alias("name"), F.col("menu").alias("text"))
-    parsed = sent.distinct().withColumn("menu", canonical_object(F.col("text")))
+    return sent.distinct().withColumn("parsed", parse_menu(F.col("text"))).select("name", "text", "parsed.*")
+
+
+def screen_menus(parsed: DataFrame) -> Screened:
+    """Each ``name`` with its distinct menus, and the texts that are not JSON objects."""
     screened = check_rows(parsed, {"not_a_json_object": filled("menu")})
-    return Screened(screened.accepted.drop("text").distinct(), screened.rejected.drop("menu"))
+    menus = screened.accepted.drop("text").dropDuplicates(["name", "menu"])
+    return Screened(menus, screened.rejected.select("name", "text", "reasons"))
 
 
 def build_sites(reports: DataFrame) -> DataFrame:
@@ -86,19 +102,20 @@ def build_sites(reports: DataFrame) -> DataFrame:
 
 def build_restaurants(sites: DataFrame, menus: DataFrame) -> DataFrame:
     """One restaurant per site and menu of its name, so a name that never sent a menu has none."""
-    restaurants = join_skewed(sites, menus, "name").withColumn("sections", F.size(F.json_object_keys("menu")))
-    return assign_uuid_keys(restaurants, "restaurant_uuid", [*SITE, "menu"])
+    return assign_uuid_keys(join_skewed(sites, menus, "name"), "restaurant_uuid", [*SITE, "menu"])
 
 
-def unloaded_cafes(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
+def unloaded_cafes(postings: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The cafes that report but have no restaurant, for want of a sound name, type or menu, with their reports."""
-    return check_foreign_key(reports, "cafe_name", restaurants, "name")
+    cafes = postings.where(filled("cafe_name")).groupBy("cafe_name").agg(F.sum("reports").alias("row_count"))
+    return cafes.join(restaurants, F.col("cafe_name") == F.col("name"), "left_anti")
 
 
-def build_managers(reports: DataFrame) -> DataFrame:
+def build_managers(postings: DataFrame) -> DataFrame:
     """One manager per phone, under the name that most of its reports give and with its number of names."""
-    named = check_rows(reports, manager_rules()).accepted
-    votes = named.groupBy(F.col("manager_phone").alias("phone"), F.col("manager").alias("name")).count()
+    named = check_rows(postings, manager_rules()).accepted
+    votes = named.groupBy(F.col("manager_phone").alias("phone"), F.col("manager").alias("name"))
+    votes = votes.agg(F.sum("reports").alias("count"))
     managers = votes.groupBy("phone").agg(highest_by("name", "count"), F.count("*").alias("name_count"))
     return assign_uuid_keys(managers.select("name", "phone", "name_count"), "manager_uuid", ["phone"])
 
@@ -116,7 +133,7 @@ def daily_checks(reports: DataFrame) -> DataFrame:
 def superseded_reports(reports: DataFrame, checks: DataFrame) -> DataFrame:
     """The distinct reports that their day's entry in ``checks`` displaced, with that entry's ``counted_check``."""
     counted = checks.where("is_correction").select("name", "report_date", _version().alias("counted"))
-    displaced = join_salted(_versions(reports), counted, ["name", "report_date"]).where("version != counted").distinct()
+    displaced = join_skewed(_versions(reports), counted, ["name", "report_date"]).where("version != counted").distinct()
     return displaced.select("name", "report_date", "version.*", F.col("counted.avg_check").alias("counted_check"))
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import join_skewed
 from tillworks.plans.cafes import geography, jobs, menus, model, reports, staffing
 from tillworks.plans.cafes.forecast import forecast_checks
-from tillworks.session import scratch_folder
-from tillworks.sources.store import Store
+from tillworks.session import pin, scratch_folder
+from tillworks.sources.store import Snapshot, Store
 from tillworks.sources.tables import read_table
 from tillworks.sources.views import register_view
 
 TODAY = date(2023, 6, 15)
+# Reports that arrive from this day on, or late, are merged as a second batch.
+RECENT_FROM = date(2023, 1, 1)
 
 
 def cafe_run(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -29,15 +31,27 @@ def cafe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.select("restaurant_uuid", *model.SITE, "report_date", "avg_check")
 
 
+def cafe_incremental_load(spark: SparkSession, data_dir: str, recent_from: date = RECENT_FROM) -> DataFrame:
+    """Load the earlier, punctual reports and merge the rest; each restaurant's totals after each ``batch``."""
+    raw, store = _reports(spark, data_dir), Store.scratch(spark, "cafes")
+    received = F.col("received_at").cast("date")
+    is_first = ((received < recent_from) & (F.datediff(received, "report_date") <= 1)).eqNullSafe(True)
+    first, second = (
+        _restaurant_totals(store.publish("reports", jobs.load_reports, raw.where(chosen), batch=batch), batch)
+        for batch, chosen in enumerate((is_first, ~is_first), 1)
+    )
+    return first.union(second)
+
+
 def cafe_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the restaurant dimension alone, with its quarantines, and read it back."""
     tables = Store.scratch(spark, "cafes").publish(None, jobs.load_restaurants, _reports(spark, data_dir))
-    return tables["cafe_restaurants"]
+    return tables["cafe_restaurants"].drop("items")
 
 
 def cafe_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manager dimension: one manager per phone."""
-    return model.build_managers(_reports(spark, data_dir))
+    return model.build_managers(model.count_postings(_reports(spark, data_dir)))
 
 
 def superseded_cafe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +81,7 @@ def cafe_delete_cascade(spark: SparkSession, data_dir: str, closed_type: str = "
 
 def manager_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each manager began and ended work at each restaurant."""
-    raw = _reports(spark, data_dir)
-    return staffing.manager_tenures(raw, model.build_managers(raw), _restaurants(raw))
+    return staffing.manager_tenures(*_staff(spark, data_dir))
 
 
 def manager_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +91,7 @@ def manager_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_manager_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three restaurants that have had the most managers."""
-    return staffing.most_manager_changes(manager_tenures(spark, data_dir))
+    return staffing.most_manager_changes(staffing.appointments(*_staff(spark, data_dir)))
 
 
 def menu_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,4 +174,21 @@ def _districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _restaurants(raw: DataFrame) -> DataFrame:
-    return model.build_restaurants(model.build_sites(raw), model.screen_menus(raw).accepted)
+    return model.build_restaurants(model.build_sites(raw), model.screen_menus(model.parse_menus(raw)).accepted)
+
+
+def _staff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    postings = pin(model.count_postings(_reports(spark, data_dir)))
+    return postings, model.build_managers(postings), _restaurants(postings)
+
+
+def _restaurant_totals(tables: Snapshot, batch: int) -> DataFrame:
+    totals = {
+        "daily_sales": {"sales_rows": F.count("*"), "check_sum": F.sum("avg_check")},
+        "tenures": {"tenure_rows": F.count("*"), "tenure_days": F.sum(F.datediff("end_date", "begin_date"))},
+    }
+    restaurants = tables["cafe_restaurants"].select("restaurant_uuid", *model.SITE, "sections")
+    for table, measures in totals.items():
+        summed = tables[table].groupBy("restaurant_uuid").agg(*(total.alias(name) for name, total in measures.items()))
+        restaurants = restaurants.join(summed, "restaurant_uuid", "left").fillna(0, list(measures))
+    return restaurants.select(F.lit(batch).alias("batch"), "*")

@@ -10,7 +10,7 @@ from tillworks.operators.joins import join_skewed
 from tillworks.operators.ranking import top_per_group
 
 
-def manager_tenures(reports: DataFrame, managers: DataFrame, restaurants: DataFrame) -> DataFrame:
+def manager_tenures(postings: DataFrame, managers: DataFrame, restaurants: DataFrame) -> DataFrame:
     """One span for each restaurant ``name`` and manager's ``phone``.
 
     A span begins with the manager's first report there and ends with the report, at whatever restaurant, that
@@ -19,7 +19,8 @@ def manager_tenures(reports: DataFrame, managers: DataFrame, restaurants: DataFr
     which can end a span on the day it began; such a span is kept, with ``is_valid`` false.
     """
     # The calendar bounds these sets, and they hold each day once however often it was reported.
-    spans = _shifts(reports).groupBy("name", "phone").agg(F.sort_array(F.collect_set("report_date")).alias("days"))
+    spans = _shifts(postings.withColumn("report_date", F.explode("days"))).groupBy("name", "phone")
+    spans = spans.agg(F.sort_array(F.collect_set("report_date")).alias("days"))
     spans = join_skewed(spans, restaurants.select("name"), "name", "left_semi")
 
     # Only the last report of a phone's day is followed by another day; any other is followed on its own.
@@ -36,6 +37,13 @@ def manager_tenures(reports: DataFrame, managers: DataFrame, restaurants: DataFr
     return managed.withColumn("is_valid", ~F.col("end_date").eqNullSafe(F.col("begin_date")))
 
 
+def appointments(postings: DataFrame, managers: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The ``name`` and ``phone`` of each of :func:`manager_tenures`, without the work of finding its dates."""
+    pairs = _shifts(postings.withColumn("report_date", F.get("days", 0))).select("name", "phone").distinct()
+    pairs = join_skewed(pairs, restaurants.select("name"), "name", "left_semi")
+    return join_skewed(pairs, managers.select("phone"), "phone", "left_semi")
+
+
 def key_tenures(tenures: DataFrame, managers: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Each span under the keys of its manager and of every restaurant of its name."""
     keyed = join_skewed(tenures, restaurants.select("name", "restaurant_uuid"), "name")
@@ -67,4 +75,4 @@ def most_manager_changes(tenures: DataFrame, count: int = 3, manager: str = "pho
 
 def _shifts(reports: DataFrame) -> DataFrame:
     named = reports.withColumnsRenamed({"cafe_name": "name", "manager_phone": "phone"})
-    return named.select("name", "phone", "report_date", "received_at").dropna(subset=["name", "phone", "report_date"])
+    return named.dropna(subset=["name", "phone", "report_date"])
