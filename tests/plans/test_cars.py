@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_serial, bag, frame, rows_of, run_sql, values_of
+from tests.support import assert_serial, bag, frame, rows_of, run_sql, values_of, write_tables
 from tillworks.plans.cars import expected_sql, jobs, model, queries, reports
 from tillworks.plans.cars.identity import identity_groups
 from tillworks.plans.cars.pricing import predict_list_prices
@@ -92,6 +92,61 @@ def test_shared_phones_and_two_consumptions_double_a_sale(spark, store):
     assert bag(model.resolve_sale_skus(tables["staged"], tables, stock.distinct()), "car_price") == {(100,): 2 * 8}
 
 
+def test_a_fleet_buyers_day_is_matched_by_several_tasks(spark, store):
+    fleet = [sale(id=n) for n in range(40)]
+    tables = jobs.merge_export(
+        store, raw(spark, sale(id=40, date=date(2023, 1, 1)), *fleet, sale(id=41, date=date(2020, 1, 1)))
+    )
+    stock = tables["sales"].select(F.lit(1).alias("sku_id"), "car_id", "color_id", F.col("car_price").alias("price"))
+    matched = model.resolve_sale_skus(tables["staged"], tables, stock.distinct(), tile_side=8)
+    rows = rows_of(matched.select("sale_date", "raw_id", "sale_id", F.spark_partition_id()))
+    assert len(rows) == len({row[:3] for row in rows}) == 40 * 40 + 2
+    assert [row[0] for row in rows] == sorted(row[0] for row in rows)
+    assert max(bag([row[3:] for row in rows]).values()) < len(rows) / 4
+
+
+def test_origin_conflicts_count_all_exports_and_name_the_stored_country(spark, store):
+    def load(*origins):
+        sales = raw(spark, *(sale(auto=f"{brand} X, red", brand_origin=country) for brand, country in origins))
+        variants = model.count_variants(model.as_purchases(split_raw_sales(sales).accepted))
+        return store.publish(None, jobs.load_catalog, variants)["origin_conflicts"]
+
+    assert load(("Nova", "R"), ("Zed", "R"), ("Calm", "R")).count() == 0
+    assert bag(load(("Nova", "A"), ("Nova", "A"), ("Nova", "B"), ("Zed", "Q"), ("Calm", "R"))) == bag(
+        [
+            ("Nova", "R", 1, "R"),
+            ("Nova", "A", 2, "R"),
+            ("Nova", "B", 1, "R"),
+            ("Zed", "R", 1, "R"),
+            ("Zed", "Q", 1, "R"),
+        ]
+    )
+    tables = store.publish(None, jobs.delete_members, {"countries": F.col("country") == "R"})
+    assert values_of(tables["origin_conflicts"], "chosen_country") == [None] * 5
+
+
+def test_brand_years_end_with_the_range_and_round_half_up(spark, tmp_path):
+    days = {
+        date(2014, 12, 31): 9.0,
+        date(2015, 1, 1): 1.0,
+        date(2015, 6, 1): 1.01,
+        date(2022, 12, 31): 3.0,
+        date(2023, 1, 1): 9.0,
+    }
+    folder = write_tables(
+        tmp_path, car_sales_raw=[sale(date=day, price=price) for day, price in {**days, None: 9.0}.items()]
+    )
+    assert rows_of(queries.car_avg_price_by_brand_year(spark, folder)) == [
+        ("Nova", 2015, Decimal("1.01")), ("Nova", 2022, 3)
+    ]
+
+
+def test_a_phone_with_the_prefix_counts_once(spark, tmp_path):
+    phones = [("A", "+1 555"), ("B", "+1 555"), ("A", "+12"), ("A", " +1"), ("A", "+7 +1"), ("A", None), (None, "+1 9")]
+    folder = write_tables(tmp_path, car_sales_raw=[sale(person=person, phone=phone) for person, phone in phones])
+    assert rows_of(queries.car_clients_with_phone_prefix(spark, folder)) == [(2,)]
+
+
 def test_a_stopped_run_goes_on_and_later_exports_keep_the_keys(spark, store, tmp_path, monkeypatch):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     write_csv(raw(spark, sale(gasoline_consumption=None), sale(date=None)), first)

@@ -85,7 +85,9 @@ def load_sales(draft: Draft, raw: DataFrame, batch: int = 1) -> None:
 
 def load_catalog(draft: Draft, variants: DataFrame) -> None:
     """Merge new countries, brands and cars into their tables, and report the brands that have several origins."""
-    draft.append("origin_conflicts", model.origin_conflicts(variants))
+    voters = variants.unionByName(draft["origin_votes"], True) if "origin_votes" in draft else variants
+    votes = model.origin_votes(voters)
+    draft.replace("origin_votes", votes)
     cars = model.build_cars(variants)
     if "cars" in draft:
         cars = absent_from(cars, model.catalog(draft), model.CAR)
@@ -95,9 +97,14 @@ def load_catalog(draft: Draft, variants: DataFrame) -> None:
         partial(_new_members, draft, "brands", "brand_id", model.build_brands(variants), ["brand"]),
         partial(draft.next_keys, "cars", cars, "car_id", model.CAR),
     )
-    brands = join_skewed(brands, _extend(draft, "countries", countries), "country")
-    cars = join_skewed(cars, _extend(draft, "brands", brands.select("brand_id", "brand", "country_id")), "brand")
-    draft.append("cars", cars.select("car_id", "brand_id", "model", "gasoline_consumption"))
+    countries = _extend(draft, "countries", countries)
+    brands = _extend(
+        draft, "brands", join_skewed(brands, countries, "country").select("brand_id", "brand", "country_id")
+    )
+    draft.append(
+        "cars", join_skewed(cars, brands, "brand").select("car_id", "brand_id", "model", "gasoline_consumption")
+    )
+    _report_origins(draft, votes, brands, countries)
 
 
 def write_reports(draft: Draft) -> None:
@@ -117,6 +124,13 @@ def delete_members(draft: Draft, conditions: Mapping[str, Column]) -> None:
     Sales go with their client, car or colour. Brands outlive their country and cars their brand, with the link cleared.
     """
     purge(draft, conditions, model.FOREIGN_KEYS)
+    if conditions.keys() & {"brands", "countries"}:
+        _report_origins(draft, draft["origin_votes"], draft["brands"], draft["countries"])
+
+
+def _report_origins(draft: Draft, votes: DataFrame, brands: DataFrame, countries: DataFrame) -> None:
+    """The votes are those of all exports so far, while a brand keeps the country that its first export chose."""
+    draft.replace("origin_conflicts", model.origin_conflicts(votes, brands.join(countries, "country_id", "left")))
 
 
 def _new_members(draft: Draft, table: str, key: str, members: DataFrame, natural_key: Sequence[str]) -> DataFrame:

@@ -6,13 +6,15 @@ members are merged into a store.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.numeric import quotient
 from tillworks.operators.constraints import ForeignKey, UniqueKey
 from tillworks.operators.joins import join_salted, join_skewed
 from tillworks.operators.ranking import highest_by
 from tillworks.plans.cars.staging import name_parts
+from tillworks.session import pin, shuffle_partitions
 
 UNIQUE_KEYS = (
     UniqueKey("clients", ("client_id",), primary=True),
@@ -39,6 +41,8 @@ CAR = ("brand", "model", "gasoline_consumption")
 SALE_KEYS = ("client_id", "car_id", "color_id")
 SALE_MEASURES = ("sale_date", "car_price", "discount", "discounted_price")
 
+_BUYERS_DAY = ["sale_date", "phone"]
+
 
 def as_purchases(staged: DataFrame) -> DataFrame:
     """Staged sales under the column names of the shop's tables."""
@@ -73,14 +77,20 @@ def build_cars(variants: DataFrame) -> DataFrame:
 
 def build_brands(variants: DataFrame) -> DataFrame:
     """Each brand with the country that most of its sales name, the smallest of a tie, and its number of ``origins``."""
-    brands = _origin_votes(variants).groupBy("brand")
+    brands = origin_votes(variants).groupBy("brand")
     return brands.agg(highest_by("country", "purchases"), F.count("*").alias("origins"))
 
 
-def origin_conflicts(variants: DataFrame) -> DataFrame:
-    """The ``purchases`` behind each origin of the brands that have several, and the ``chosen_country``."""
-    disputed = build_brands(variants).where(F.col("origins") > 1).selectExpr("brand", "country AS chosen_country")
-    return _origin_votes(variants).join(disputed, "brand")
+def origin_votes(variants: DataFrame) -> DataFrame:
+    """The ``purchases`` that name each ``country`` for each ``brand``. Earlier votes may stand among the variants."""
+    return variants.groupBy("brand", "country").agg(F.sum("purchases").alias("purchases"))
+
+
+def origin_conflicts(votes: DataFrame, brands: DataFrame) -> DataFrame:
+    """The votes of those ``brands`` that have several origins, with the brand's country as ``chosen_country``."""
+    disputed = votes.groupBy("brand").count().where(F.col("count") > 1)
+    chosen = brands.selectExpr("brand", "country AS chosen_country").join(disputed, "brand", "left_semi")
+    return votes.join(chosen, "brand")
 
 
 def build_sales_fact(purchases: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -126,20 +136,31 @@ def sale_details(tables: Mapping[str, DataFrame], *extra: str) -> DataFrame:
     return details.select(*extra, "sale_id", *SALE_KEYS, *described, *SALE_MEASURES)
 
 
-def resolve_sale_skus(staged: DataFrame, tables: Mapping[str, DataFrame], stock: DataFrame) -> DataFrame:
+def resolve_sale_skus(
+    staged: DataFrame, tables: Mapping[str, DataFrame], stock: DataFrame, tile_side: int = 256
+) -> DataFrame:
     """Match each staged sale to its stock items and to the sales made on its phone that day, in date order.
 
     ``stock`` has ``sku_id``, ``car_id``, ``color_id`` and ``price``. The sales need not be of the same car, so a
-    client's k purchases on one day give k*k rows.
+    client's k purchases on one day give k*k rows. Both sides are therefore packed into lists of ``tile_side``, and
+    it is the pairs of lists that are sorted and spread over tasks. They are unpacked once, last and in place.
     """
     items = with_dimensions(stock, tables, "cars", "brands", "colors")
     items = items.select("sku_id", "brand", "model", "color", F.col("price").alias("car_price"))
     sales = sales_with_clients(tables).select("sale_id", "phone", "sale_date")
     matched = join_skewed(as_purchases(staged), items, ["brand", "model", "color", "car_price"])
-    matched = join_skewed(matched, sales, ["phone", "sale_date"])
-    matched = matched.select("sku_id", "sale_id", F.col("id").alias("raw_id"), *SALE_MEASURES)
-    return matched.orderBy("sale_date", "sale_id")
-
-
-def _origin_votes(variants: DataFrame) -> DataFrame:
-    return variants.groupBy("brand", "country").agg(F.sum("purchases").alias("purchases"))
+    matched = matched.withColumnRenamed("id", "raw_id").select("sku_id", "raw_id", "phone", *SALE_MEASURES)
+    tiles = pin(_in_lists(matched, "staged", tile_side).join(_in_lists(sales, "sales", tile_side), _BUYERS_DAY))
+    spread = tiles.repartitionByRange(
+        shuffle_partitions(staged.sparkSession), *_BUYERS_DAY, "staged_list", "sales_list"
+    )
+    pairs = spread.sortWithinPartitions("sale_date").select("sale_date", "sales", F.inline("staged"))
+    return pairs.select("*", F.inline("sales")).select("sku_id", "sale_id", "raw_id", *SALE_MEASURES)
+
+
+def _in_lists(rows: DataFrame, name: str, length: int) -> DataFrame:
+    """The other columns of each buyer's day as lists ``name``, which ``<name>_list`` numbers."""
+    others = rows.drop(*_BUYERS_DAY).columns
+    place = F.row_number().over(Window.partitionBy(_BUYERS_DAY).orderBy(others))
+    numbered = rows.withColumn(f"{name}_list", quotient(place - 1, length))
+    return numbered.groupBy(*_BUYERS_DAY, f"{name}_list").agg(F.collect_list(F.struct(others)).alias(name))

@@ -54,7 +54,8 @@ def car_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_origin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands whose sales name several origins, with the number of purchases behind each."""
-    return model.origin_conflicts(model.count_variants(_purchases(spark, data_dir)))
+    votes = pin(model.origin_votes(model.count_variants(_purchases(spark, data_dir))))
+    return model.origin_conflicts(votes, model.build_brands(votes))
 
 
 def car_shop_load(spark: SparkSession, data_dir: str) -> DataFrame:
