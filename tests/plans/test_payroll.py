@@ -78,6 +78,12 @@ def test_a_long_history_equals_a_plain_loop(spark, settings):
     assert rows_of(rates.closing_rates(ledger), "changes", "rate") == expected[-1:]
 
 
+def test_only_employees_with_changes_reach_the_fold(spark):
+    ledger = applied(spark, (ANN, "Ann", 100, call((BEN, 10)), None), (BEN, "Ben", 100), (CAT, "Cat", 100))
+    assert values_of(ledger.where("is_run"), "id") == [BEN]
+    assert "Arrow" not in plan_of(ledger.where("NOT is_run"))
+
+
 def test_an_overflow_fails_the_job(spark):
     with pytest.raises(Exception, match="overflows 64 bits"):
         applied(spark, (ANN, "Ann", 1000, call(*[(ANN, 2**31 - 1)] * 3, (ANN, -100)), None)).collect()
@@ -171,7 +177,7 @@ def test_a_month_closes_once_and_all_at_once(spark, store, tmp_path, monkeypatch
 
     close()
     tables = close()
-    assert rows_of(tables["salaries"]) == [(ANN, 220, 24, 16, 24 * 220)]
+    assert rows_of(tables["salaries"]) == [(ANN, 220, 24, 16, 24 * 220, date(2023, 6, 1))]
     assert rows_of(tables["projects"]) == [("p", False, 100, None)]
     assert values_of(tables["rejected_entries"], "outcome") == ["invalid_hours"]
     history = tables["rate_history"].orderBy("history_id")
@@ -181,3 +187,61 @@ def test_a_month_closes_once_and_all_at_once(spark, store, tmp_path, monkeypatch
     assert rows_of(history.where(f"employee_id = '{BEN}'"), "step", "rate") == [(0, 150), (1, 168)]
     with pytest.raises(ValueError, match="another run"):
         close(percent=5)
+
+    july = {"work_date": date(2023, 7, 1), "logged_at": datetime(2023, 7, 1)}
+    later = write_tables(
+        tmp_path / "july",
+        employees=[(ANN, "Ann", 1), (CAT, "Cat", 50, call((ANN, 50)), datetime(2023, 7, 2))],
+        work_logs=[entry(**july), entry(2, project_id=None, **july), entry(3, project_id=None)],
+    )
+    for _ in range(2):
+        tables = jobs.run_month_close(spark, later, store.root, date(2023, 7, 1), date(2023, 7, 31), None, TODAY)
+    assert bag(tables["salaries"], "rate", "worked_hours") == bag([(220, 24), (330, 2)])
+    assert sorted(values_of(tables["rejected_entries"], "outcome")) == ["invalid_hours", "project_closed"]
+    assert rows_of(tables["rate_history"].orderBy("history_id")) == [
+        *rows_of(history),
+        (7, CAT, 0, 50, date(2023, 7, 1)),
+        (8, ANN, 4, 330, date(2023, 7, 2)),
+    ]
+
+
+def test_namesakes_merge_and_unknown_hours_rank_first(spark):
+    names = {"1": "Kim", "2": "Kim", "3": "Abe", "4": None, "5": "Zoe"}
+    hours = {"1": 3, "2": 3, "3": 6, "4": 6, "5": None, "unknown": 99}
+    logs = frame(
+        spark,
+        "work_logs",
+        [entry(9, employee_id="3", project_id=None), *(entry(hours[who], employee_id=who) for who in hours)],
+    )
+    top = projects.top_project_workers(logs, frame(spark, "employees", list(names.items())))
+    assert rows_of(top) == [("p", 1, "Zoe", None), ("p", 2, "Abe", 6), ("p", 3, "Kim", 6)]
+
+
+def test_a_budget_is_overrun_on_the_first_day_above_the_estimate(spark):
+    logs = [entry(hours, work_date=date(2023, 5, day)) for day, hours in ((1, 10), (2, 5), (2, -5), (3, 1))]
+    logs += [entry(50, work_date=None, employee_id=BEN), entry(2, employee_id=None)]
+    burn = projects.budget_burn(
+        frame(spark, "projects", [("p", True, 10), ("idle", True, None)]),
+        frame(spark, "work_logs", logs),
+        frame(spark, "employees", [(ANN, "Ann", 100)]),
+    )
+    assert bag(burn) == bag([("p", 10, 63, 2, 1100, date(2023, 5, 3)), ("idle", None, 0, 0, 0, None)])
+
+
+def test_a_repeat_is_excess_only_if_it_would_be_paid(spark):
+    logs = [entry(1), entry(1), entry(1), entry(2, is_paid=True), entry(2), entry(3), entry(3, required_review=True)]
+    repeated = timesheets.repeated_entries(frame(spark, "work_logs", [*logs, entry(4), entry(None), entry(None)]))
+    assert bag(repeated, "work_hours", "submissions", "excess_hours") == bag([(1, 3, 2), (2, 2, 2), (3, 2, 0)])
+
+
+def test_an_entry_at_the_instant_of_a_close_request_is_too_late(spark, tmp_path):
+    asked = datetime(2023, 6, 15)
+    moments = [(10, asked - timedelta(microseconds=1)), (25, asked - timedelta(1)), (10, asked), (25, asked)]
+    folder = write_tables(
+        tmp_path,
+        projects=[("p", True, 20, asked), ("idle", True, 5)],
+        work_logs=[entry(hours, logged_at=moment) for hours, moment in moments],
+    )
+    assert bag(queries.replay_work_and_closures(spark, folder)) == bag(
+        [("p", 1, 2, 1, 10, 7, 1), ("idle", 0, 0, 0, 0, 0, 0)]
+    )

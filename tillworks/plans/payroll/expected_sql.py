@@ -191,3 +191,50 @@ FROM (
     JOIN ({_indexed("changed")}) ON id = employee_id
     WHERE {_PAYABLE_IN_MAY} GROUP BY id, rate
 )"""
+
+
+def _month_number(time: str) -> str:
+    return f"coalesce(greatest(3, least(6, date_diff('month', TIMESTAMP '2022-12-01', {time}))), 6)"
+
+
+def _month_end(number: int) -> str:
+    """The rates after one month's changes and, in April, the indexation that follows them."""
+    points = "if(rate * count(rate) OVER () < sum(rate) OVER (), 12, 10)" if number == 4 else "0"
+    return f"""
+after{number} AS MATERIALIZED (
+    SELECT {number} AS number, id, rate + rate * {points} // 100 AS rate, writes + {int(number == 4)} AS writes
+    FROM (
+        SELECT id, writes + coalesce(len(percents), 0) AS writes,
+            list_reduce(list_prepend(rate, coalesce(percents, [])), lambda r, p: r + r * p // 100) AS rate
+        FROM after{number - 1} LEFT JOIN (
+            SELECT id, list(percent ORDER BY step) AS percents
+            FROM changes WHERE {_month_number("filed_at")} = {number} GROUP BY id
+        ) USING (id)
+    )
+)"""
+
+
+_MONTHLY = f"""
+after2 AS (SELECT id, CAST(rate AS BIGINT) AS rate, 1 AS writes FROM employees),
+taken AS (
+    SELECT j.*, {_month_number("logged_at")} AS number
+    FROM judged j JOIN work_logs USING (log_id) LEFT JOIN projects ON id = j.project_id
+    WHERE outcome = 'accepted' AND {_month_number("logged_at")} <= {_month_number("close_requested_at")}
+)"""
+
+_MONTH_ENDS = [_month_end(number) for number in range(3, 7)]
+
+PAYROLL_CONSECUTIVE_MONTHS = f"""{with_steps(_CHANGES, _JUDGED, _MONTHLY, _closing("taken"), *_MONTH_ENDS)}
+SELECT make_date(2023, number, 1) AS month, id, rate, CAST(if(rate IS NULL, 0, writes) AS BIGINT) AS history_rows,
+    worked_hours, coalesce(bonus_hours, 0) AS bonus_hours, {SALARY} AS salary
+FROM (FROM after3 UNION ALL FROM after4 UNION ALL FROM after5 UNION ALL FROM after6)
+LEFT JOIN (
+    SELECT number, employee_id AS id,
+        CAST(sum(work_hours) AS BIGINT) AS worked_hours, CAST(sum(bonus) AS BIGINT) AS bonus_hours
+    FROM (
+        SELECT number, employee_id, work_date, work_hours, 0 AS bonus
+        FROM taken WHERE required_review = false AND is_paid = false
+        UNION ALL SELECT {_month_number("work_date")}, employee_id, work_date, work_hours, work_hours FROM bonuses
+    )
+    WHERE date_trunc('month', work_date) = make_date(2023, number, 1) GROUP BY 1, 2
+) USING (number, id)"""

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,42 +17,90 @@ from tillworks.sources.tables import read_tables
 HISTORY_KEYS = (ForeignKey("rate_history", "employee_id", "employees", "id"),)
 
 
+class Month(NamedTuple):
+    """A pay period, what came in during it, and the ``percent`` by which it indexes all rates, if it does.
+
+    ``calls`` have the filer's ``id``, ``rate_changes`` and ``rate_changes_at``, and ``close_requests`` have a
+    project's ``id`` and ``close_requested_at``.
+    """
+
+    first_day: date
+    last_day: date
+    entries: DataFrame
+    calls: DataFrame
+    close_requests: DataFrame
+    percent: int | None = None
+
+
 def run_month_close(
     spark: SparkSession,
     input_folder: str,
     output_folder: str,
     first_day: date,
     last_day: date,
-    percent: int,
+    percent: int | None,
     today: date,
 ) -> Snapshot:
     """Close a period: validate entries, change and index rates, close projects, and work out the salaries.
 
-    All tables are published together. An output folder takes one close, and repeating that close changes nothing.
+    The input folder holds the period's entries, calls and requests. Its employees and projects are added if they are
+    new; the others carry on as the last close left them. All tables are published together, repeating a close changes
+    nothing, and periods have to be closed in order.
     """
     if last_day < first_day:
         raise ValueError(f"The period ends on {last_day}, before it begins on {first_day}")
     employees, all_projects, entries = read_tables(spark, input_folder, "employees", "projects", "work_logs")
 
-    def settle_rates(draft: Draft) -> None:
-        open_history(draft, employees)
-        change_rates(draft, employees, today)
-        index_rates(draft, draft["employees"], percent, today)
+    def close(draft: Draft) -> None:
+        if first_day.toordinal() <= max(draft.manifest.runs.values(), default=0):
+            raise ValueError(f"{output_folder} already holds another run that closed {first_day} or a later day")
+        enrol(draft, employees, all_projects, first_day if "employees" in draft else rates.HISTORY_OPENS)
+        close_month(draft, Month(first_day, last_day, entries, employees, all_projects, percent), today)
+
+    run = f"close {first_day} to {last_day}" + ("" if percent is None else f" at {percent}%")
+    return Store(spark, output_folder).publish(run, close, batch=last_day.toordinal())
+
+
+def enrol(draft: Draft, employees: DataFrame, all_projects: DataFrame, from_date: date = rates.HISTORY_OPENS) -> None:
+    """Store the employees and projects that are new, without their calls and requests, and open those histories."""
+    staff = employees.select("id", "name", "rate", F.lit(0).cast("long").alias("changes"))
+    planned = all_projects.withColumn("close_requested_at", F.lit(None).cast("timestamp_ntz"))
+    for table, rows in (("employees", staff), ("projects", planned)):
+        draft.append(table, rows.join(draft[table], "id", "left_anti") if table in draft else rows)
+    capture_rate_history(draft, rates.seed_rate_history(draft.last_written("employees"), from_date))
+
+
+def close_month(draft: Draft, month: Month, today: date) -> None:
+    """Carry the stored employees and projects through a month, and append its history, logs and salaries.
+
+    A bonus counts all of its project's logs so far. Salaries are those of the logs stored by now, so an entry that
+    comes later changes none.
+    """
+
+    def settle_rates() -> None:
+        change_rates(draft, draft["employees"], today, month.calls)
+        if month.percent is not None:
+            index_rates(draft, draft["employees"], month.percent, today)
         draft.check(enforce_keys, HISTORY_KEYS)
 
-    def settle_hours(draft: Draft) -> None:
-        record_work(draft, timesheets.log_work(entries, all_projects))
-        close_projects(draft, all_projects, draft["logs"])
+    def settle_hours() -> None:
+        record_work(draft, timesheets.log_work(month.entries, draft["projects"]))
+        unknown = month.close_requests.join(draft["projects"], "id", "left_anti").withColumnRenamed("id", "project_id")
+        close_projects(draft, projects.with_close_requests(draft["projects"], month.close_requests), draft["logs"])
+        draft.append("rejected_requests", unknown.withColumn("reasons", F.lit(["unknown_project"])))
+
+    in_parallel(draft.spark, settle_rates, settle_hours)
+    bonus_hours = F.sum(F.when(F.col("is_bonus"), F.col("work_hours")).otherwise(0)).alias("bonus_hours")
+    pay = salaries.period_salary(draft["logs"], draft["employees"], month.first_day, month.last_day, bonus_hours)
+    draft.append("salaries", pay.withColumn("month", F.lit(month.first_day)))
 
-    def close(draft: Draft) -> None:
-        if draft:
-            raise ValueError(f"{output_folder} already holds the tables of another run")
-        in_parallel(spark, partial(settle_rates, draft), partial(settle_hours, draft))
-        bonus_hours = F.sum(F.when(F.col("is_bonus"), F.col("work_hours")).otherwise(0)).alias("bonus_hours")
-        pay = salaries.period_salary(draft["logs"], draft["employees"], first_day, last_day, bonus_hours)
-        draft.replace("salaries", pay)
 
-    return Store(spark, output_folder).publish(f"close {first_day} to {last_day} at {percent}%", close)
+def staff_summary(tables: Mapping[str, DataFrame], month: date) -> DataFrame:
+    """Every employee's present rate and number of ``history_rows``, with their pay for a closed ``month`` if any."""
+    history = tables["rate_history"].groupBy(F.col("employee_id").alias("id")).agg(F.count("*").alias("history_rows"))
+    pay = tables["salaries"].where(F.col("month") == month).drop("month", "rate")
+    staff = tables["employees"].select("id", "rate").join(history, "id", "left").join(pay, "id", "left")
+    return staff.fillna(0, ["history_rows", "bonus_hours"]).select(F.lit(month).alias("month"), "*")
 
 
 def open_history(draft: Draft, employees: DataFrame) -> None:
@@ -65,9 +113,9 @@ def capture_rate_history(draft: Draft, entries: DataFrame, several_each: bool =
     draft.append_keyed("rate_history", entries, "history_id", ["employee_id", "step"] if several_each else [])
 
 
-def change_rates(draft: Draft, employees: DataFrame, today: date) -> None:
-    """Apply and clear the calls that the employees have filed, record every rate written and quarantine bad calls."""
-    calls = rates.screen_calls(employees)
+def change_rates(draft: Draft, employees: DataFrame, today: date, filed: DataFrame | None = None) -> None:
+    """Apply the calls ``filed``, by default the employees' own; record every rate written and quarantine bad calls."""
+    calls = rates.screen_calls(employees if filed is None else filed)
     draft.append("rejected_calls", calls.rejected)
     ledger = pin(rates.apply_rate_changes(employees.drop("rate_changes", "rate_changes_at"), calls.accepted))
     draft.replace("employees", rates.closing_rates(ledger))

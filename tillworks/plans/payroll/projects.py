@@ -18,6 +18,13 @@ BONUS_PERCENT = 75
 MOST_BONUS_HOURS = 16
 
 
+def with_close_requests(projects: DataFrame, requests: DataFrame) -> DataFrame:
+    """Note requests, each a project's ``id`` and ``close_requested_at``, on the projects. The earliest one counts."""
+    asked = requests.groupBy("id").agg(F.min("close_requested_at").alias("asked_at"))
+    noted = projects.join(asked, "id", "left")
+    return noted.withColumn("close_requested_at", F.least("close_requested_at", "asked_at")).drop("asked_at")
+
+
 def screen_close_requests(projects: DataFrame) -> Screened:
     """The waiting requests that can be carried out, and those for projects that are closed already."""
     requests = projects.where(filled("close_requested_at")).withColumnRenamed("id", "project_id")

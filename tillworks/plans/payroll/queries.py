@@ -1,6 +1,9 @@
 """The payroll results from a folder of input tables. Jobs among them write to a new scratch store."""
 
+from calendar import monthrange
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +20,39 @@ INDEXATION_PERCENT = 10
 # The first day of each quarter from April 2021 to April 2023.
 QUARTER_DAYS = tuple(date(2021 + quarter // 4, quarter % 4 * 3 + 1, 1) for quarter in range(1, 10))
 QUARTERLY_PERCENT = 2
+# The first day of each month to close in turn, with the percentage by which it indexes rates.
+MONTHS = {date(2023, 3, 1): None, date(2023, 4, 1): INDEXATION_PERCENT, date(2023, 5, 1): None, date(2023, 6, 1): None}
 
 
 def payroll_month_close(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = PAY_PERIOD, percent: int = INDEXATION_PERCENT
 ) -> DataFrame:
     """Run the whole month close and return the stored salaries."""
-    return jobs.run_month_close(spark, data_dir, scratch_folder(spark, "payroll"), *period, percent, TODAY)["salaries"]
+    tables = jobs.run_month_close(spark, data_dir, scratch_folder(spark, "payroll"), *period, percent, TODAY)
+    return tables["salaries"].drop("month")
+
+
+def payroll_consecutive_months(
+    spark: SparkSession, data_dir: str, months: Mapping[date, int | None] = MONTHS
+) -> DataFrame:
+    """Close month after month on the stored tables, and return every employee's rate, history and pay after each."""
+    employees, all_projects, entries = read_tables(spark, data_dir, "employees", "projects", "work_logs")
+    arrivals = ((entries, "logged_at"), (employees, "rate_changes_at"), (all_projects, "close_requested_at"))
+
+    def month_of(time: str) -> Column:
+        """What came before the first month belongs to that, and what came after the last or has no time to the last."""
+        return F.greatest(F.least(F.trunc(F.col(time).cast("date"), "month"), F.lit(max(months))), F.lit(min(months)))
+
+    store, summaries = _store(spark), []
+    store.publish("enrolment", jobs.enrol, employees, all_projects)
+    for first_day, percent in sorted(months.items()):
+        last_day = first_day.replace(day=monthrange(first_day.year, first_day.month)[1])
+        month = jobs.Month(
+            first_day, last_day, *(rows.where(month_of(time) == first_day) for rows, time in arrivals), percent
+        )
+        tables = store.publish(f"close {first_day}", jobs.close_month, month, last_day)
+        summaries.append(jobs.staff_summary(tables, first_day))
+    return reduce(DataFrame.union, summaries)
 
 
 def apply_rate_changes(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

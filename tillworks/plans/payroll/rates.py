@@ -2,16 +2,19 @@
 
 Every step truncates, so an employee's changes cannot be combined: they have to be applied one by one, in order.
 Ordering them and packing them into short runs is spread over the cluster, also for a single employee. What is left
-to do in sequence is one streaming pass over those runs that remembers nothing but the current rate.
+to do in sequence is one streaming pass over those runs that remembers nothing but the current rate. Employees
+without changes take no part in it.
 
 Employees carry the number of writes to their rate so far in ``changes``; a table without that column starts at 0.
 """
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from tillworks.operators.constraints import Screened, check_rows, filled
 from tillworks.operators.joins import join_skewed
 from tillworks.operators.mutations import with_costly_columns
 from tillworks.operators.ranking import with_positions
-from tillworks.session import pin
+from tillworks.session import pin, scratch_folder
 
 # The day from which the opening rates count.
 HISTORY_OPENS = date(2020, 12, 26)
@@ -72,18 +75,20 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     Returns a ledger, which :func:`closing_rates` and :func:`rates_written` read; pin it if both do. A rate that
     overflows 64 bits fails the job.
     """
-    return _post(_ledger(employees, changes.withColumn("period", F.lit(0))), period=0)
+    opening = _opening(employees)
+    posted = _post(_runs(changes.withColumn("period", F.lit(0))), opening).withColumn("is_run", F.lit(True))
+    return opening.withColumn("is_run", F.lit(False)).unionByName(posted, allowMissingColumns=True)
 
 
 def closing_rates(ledger: DataFrame) -> DataFrame:
     """The employees after the changes, with the rate they had before as ``old_rate``."""
-    return ledger.where(F.isnull("run")).drop("period", "run", "percents", "days", "rates")
+    return _after(ledger.where("NOT is_run").drop("is_run", "run", "days", "rates"), ledger.where("is_run"))
 
 
 def rates_written(ledger: DataFrame, today: date) -> DataFrame:
     """A history entry for every change to a rate that is not null, dated ``today`` if its call has no time."""
     # Once posted, runs no longer depend on each other, so a hot employee's are spread out before they are unpacked.
-    runs = ledger.where(filled("run")).repartition("id", "run")
+    runs = ledger.where("is_run").repartition("id", "run")
     before_run = F.col("changes") - F.size("rates")
     entries = runs.select("id", before_run.alias("before"), F.posexplode(F.arrays_zip("days", "rates")))
     from_date = F.coalesce("col.days", F.lit(today))
@@ -110,68 +115,95 @@ def index_rates(employees: DataFrame, percent: int) -> DataFrame:
 def replay_with_indexation(employees: DataFrame, changes: DataFrame, days: Sequence[date], percent: int) -> DataFrame:
     """Apply the changes with an indexation at the start of each of ``days``, counting ``times_below_mean``.
 
-    Each indexation needs the mean that everything before it has left, so there is one pass per period. The ledger
-    is shuffled once; each pass only posts its period's runs in place and drops them.
+    Each indexation needs the mean that everything before it has left, so there is one pass per period. The runs
+    are written once, by period. A pass reads its own and checkpoints one short row per employee.
     """
     starts = F.array(*(wall_time(datetime.combine(day, time.min)) for day in days))
     begun = F.size(F.filter(starts, lambda start: F.isnull("filed_at") | (start <= F.col("filed_at"))))
-    ledger = _ledger(employees.withColumn("times_below_mean", F.lit(0)), changes.withColumn("period", begun))
+    runs, folder = _runs(changes.withColumn("period", begun)), scratch_folder(employees.sparkSession, "rate-runs")
+    runs.write.partitionBy("period").parquet(folder)
+    runs = employees.sparkSession.read.schema(runs.schema).parquet(folder)
+
+    def after_period(state: DataFrame, period: int) -> DataFrame:
+        return _after(state, _post(runs.where(F.col("period") == period).drop("days"), state))
+
+    state = _opening(employees).select("id", "rate", "changes", F.lit(0).alias("times_below_mean"))
     raised = {
         "rate": _indexed(percent),
         "times_below_mean": F.col("times_below_mean") + F.col("below_mean").eqNullSafe(True).cast("int"),
     }
     for period in range(len(days)):
-        ledger = pin(_post(ledger, period).where(~F.col("period").eqNullSafe(period)).drop("rates"))
-        ledger = ledger.withColumn("below_mean", _is_below_mean(closing_rates(ledger))).withColumns(raised)
-    return closing_rates(_post(ledger, len(days))).drop("below_mean")
+        state = pin(after_period(state, period))
+        state = state.withColumn("below_mean", _is_below_mean(state)).withColumns(raised).drop("below_mean")
+    return after_period(state, len(days))
 
 
-def _ledger(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each employee's row once per ``run`` and then once without, next to each other and in that order.
+def _opening(employees: DataFrame) -> DataFrame:
+    return _with_counter(employees).withColumns({"old_rate": F.col("rate"), "rate": F.col("rate").cast("long")})
 
-    A run lies within one ``period`` and lists the ``percents`` of its changes and the ``days`` they were filed.
-    """
+
+def _runs(changes: DataFrame) -> DataFrame:
+    """A ``run`` lies within one ``period`` and lists the ``percents`` of some changes and their filing ``days``."""
     order = [F.asc_nulls_last("filed_at"), "filed_by", "element"]
     step = F.struct("position", "percent", F.col("filed_at").cast("date").alias("filed_on"))
-    runs = (
+    return (
         with_positions(pin(changes), "employee_id", order)
         .groupBy("employee_id", "period", quotient(F.col("position"), _CHANGES_PER_RUN).alias("run"))
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
         .selectExpr("employee_id", "period", "run", "steps.percent AS percents", "steps.filed_on AS days")
     )
-    opening = _with_counter(employees).withColumns({"old_rate": F.col("rate"), "rate": F.col("rate").cast("long")})
-    named = join_skewed(runs, opening.withColumn("employee_id", F.lower("id")), "employee_id").drop("employee_id")
-    ledger = opening.unionByName(named, allowMissingColumns=True)
-    return ledger.repartition("id").sortWithinPartitions("id", F.asc_nulls_last("period"), "run")
 
 
-def _post(ledger: DataFrame, period: int) -> DataFrame:
-    """Apply one period's runs. Every row leaves with the ``rate`` and ``changes`` reached by its end."""
-    due = F.when(F.col("period") == period, F.col("percents")).cast("array<bigint>")
-    posting = ledger.withColumn("rates", due)
-    return posting.mapInArrow(_compound, posting.schema)
+def _post(runs: DataFrame, employees: DataFrame) -> DataFrame:
+    """The runs of known employees with the ``rates`` they lead to, and the ``rate`` and ``changes`` at their end."""
+    named = join_skewed(
+        runs, employees.select(F.lower("id").alias("employee_id"), "id", "rate", "changes"), "employee_id"
+    )
+    in_order = named.repartition("id").sortWithinPartitions("id", "period", "run")
+    posting = in_order.withColumn("rates", F.col("percents").cast("array<bigint>")).drop(
+        "employee_id", "period", "percents"
+    )
+    return posting.mapInArrow(_compound, posting.schema.toNullable())
+
+
+def _after(employees: DataFrame, posted: DataFrame) -> DataFrame:
+    last = posted.groupBy("id").agg(
+        F.max_by("rate", "changes").alias("new_rate"), F.max("changes").alias("new_changes")
+    )
+    updated = {name: F.coalesce(f"new_{name}", name) for name in ("rate", "changes")}
+    return employees.join(last, "id", "left").withColumns(updated).select(employees.columns)
 
 
 def _compound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the percentages in each row's ``rates`` into the rates they lead to, carrying on from the row before."""
-    employee, rate, changes = None, None, 0
+    """Turn the percentages in each row's ``rates`` into the rates they lead to, carrying on from the row before.
+
+    An employee's runs lie next to each other, so their percentages are one stretch of the batch's flat values.
+    """
+    employee, rate, changes = None, 0, 0
     for batch in batches:
-        posted = {"rate": [], "changes": [], "rates": []}
-        for row in batch.select(["id", *posted]).to_pylist():
-            if row["id"] != employee:
-                employee, rate, changes = row["id"], row["rate"], row["changes"]
-            rates = list(accumulate([rate, *(row["rates"] or ())], _changed))
-            rate, changes = rates[-1], changes + len(rates) - 1
-            posted["rate"].append(rate)
-            posted["changes"].append(changes)
-            posted["rates"].append(rates[1:])
-        yield pa.record_batch([posted.get(name, batch[name]) for name in batch.schema.names], schema=batch.schema)
-
-
-def _changed(rate: int | None, percent: int) -> int | None:
+        ids, opening_rates = batch["id"], batch["rate"].fill_null(0).to_numpy().tolist()
+        ends = np.cumsum(batch["rates"].value_lengths().to_numpy())
+        offsets = np.append(0, ends)
+        firsts = np.flatnonzero(np.append(True, pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)))
+        before = batch["changes"].to_numpy()[firsts] - offsets[firsts]
+        if ids[0] == employee:
+            opening_rates[0], before[0] = rate, changes
+
+        values = batch["rates"].flatten().to_numpy().tolist()
+        for first, (start, end) in zip(firsts.tolist(), pairwise([*offsets[firsts].tolist(), len(values)])):
+            values[start] = _changed(opening_rates[first], values[start])
+            values[start:end] = accumulate(values[start:end], _changed)
+
+        is_unrated = np.repeat(batch["rate"].is_null().to_numpy(zero_copy_only=False), np.diff(offsets))
+        rates = pa.array(np.array(values, np.int64), mask=is_unrated)
+        counts = ends + np.repeat(before, np.diff(firsts, append=len(ids)))
+        employee, rate, changes = ids[-1], values[-1], counts[-1]
+        posted = {"rate": rates.take(ends - 1), "changes": counts, "rates": pa.ListArray.from_arrays(offsets, rates)}
+        yield pa.record_batch({name: posted.get(name, batch[name]) for name in batch.schema.names})
+
+
+def _changed(rate: int, percent: int) -> int:
     """A rate after one change, whose amount is truncated toward zero."""
-    if rate is None:
-        return None
     hundredths = rate * percent
     changed = rate + (hundredths // 100 if hundredths >= 0 else -(-hundredths // 100))
     if not -(2**63) <= changed < 2**63:
