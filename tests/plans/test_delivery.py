@@ -1,7 +1,7 @@
 """All users and ids here are made up for the tests."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -9,9 +9,22 @@ import pytest
 
 from tests.support import assert_serial, bag, frame, rows_of, run_sql, values_of, write_tables
 from tillworks.operators.constraints import ConstraintViolation, Screened
-from tillworks.plans.delivery import event_log, expected_sql, jobs, orders, preferences, queries, tastes, users
-from tillworks.plans.delivery.sql_functions import register_calendar_functions
+from tillworks.plans.delivery import (
+    event_log,
+    expected_sql,
+    intake,
+    jobs,
+    lookups,
+    orders,
+    payments,
+    preferences,
+    queries,
+    tastes,
+    users,
+)
+from tillworks.plans.delivery.sql_functions import register_calendar_functions, register_preference_views
 from tillworks.plans.delivery.statements import slowest_queries
+from tillworks.sources.tables import read_tables
 from tillworks.streaming.queries import stream_user_logs
 
 ANN, BEN = (f"0000000{letter}-0000-0000-0000-000000000000" for letter in "ab")
@@ -99,7 +112,83 @@ def test_a_dish_at_the_mean_is_not_above_it(spark):
 
 def test_one_visitors_timeline(spark):
     events = [(1, ANN.upper(), None, "pay", NOW), (2, ANN, None, "open", YESTERDAY), (3, ANN), (4, BEN, None, "x", NOW)]
-    assert values_of(event_log.visitor_timeline(frame(spark, "user_logs", events), ANN), "event") == ["open", "pay"]
+    log = event_log.migrate_events(frame(spark, "user_logs", events)).accepted
+    assert values_of(event_log.visitor_timeline(log, f"{{{ANN.upper()}}}"), "event") == ["open", "pay"]
+
+
+def test_a_lookup_reads_and_compares_only_its_own_rows(spark, store, small_business, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    inputs = read_tables(spark, small_business, "food_orders", "order_statuses", "user_logs")
+    tables = store.publish("lookups", lookups.store_for_lookups, *inputs)
+    city, user = lookups.unpaid_in_city(tables, 4), lookups.newest_status_of_user(tables, ANN)
+    assert "EqualTo(city_id,4)" in plan_of(city) and plan_of(city).count("partial_sum") == 1
+    assert f"EqualTo(user_id,{ANN})" in plan_of(user) and plan_of(user).rindex(
+        "partial_max"
+    ) < plan_of(user).index("LeftSemi")
+    assert f"EqualTo(visitor_uuid,{BEN})" in plan_of(event_log.visitor_timeline(tables["logs_by_visitor"], BEN.upper()))
+    assert rows_of(lookups.unpaid_in_city(tables, 99)) == [(0,)] and rows_of(user) == [(2, YESTERDAY, None, "paid")]
+
+
+def test_a_later_batch_is_taken_once_under_ids_that_continue(spark, store, small_business, tmp_path):
+    jobs.run_migration(spark, small_business, store.root, NOW)
+    later = write_tables(
+        tmp_path / "later",
+        food_orders=[{"user_id": BEN, "payment_requests": [(None, Decimal(3))]}] * 2,
+        app_users=[{"first_name": "Cy"}, {"first_name": "Cy"}, {"birth_date": "soon"}],
+        user_logs=[(None, "broken"), (None, BEN, ANN, "pay")],
+    )
+    for _ in range(2):
+        tables = intake.run_intake(spark, later, store.root, NOW)
+    assert bag(tables["orders"].where("order_id > 3"), "order_id", "order_dt") == bag([(4, NOW), (5, NOW)])
+    assert_serial(tables["payments"], "payment_id", after=39)
+    assert sorted(values_of(tables["payments"], "order_id")) == [1, 2, 4, 5]
+    assert len(set(values_of(tables["users"], "user_id"))) == tables["users"].count() == 3
+    assert bag(tables["rejected_users"], "reasons") == bag([(["user_id"],), (["birth_date"],)])
+    assert bag(event_log.events_of_user(tables["user_logs"], ANN), "log_id", "event") == bag([(1, "open"), (2, "pay")])
+
+
+def test_registering_the_views_starts_no_job(spark, small_business):
+    sales = read_tables(spark, small_business, "food_orders", "order_items", "dishes")
+    spark.sparkContext.setJobGroup("views", "registering views")
+    register_preference_views(
+        preferences.order_lines_before(*sales, NOW.date()), queries.user_age_bands(spark, small_business)
+    )
+    spark.sparkContext.setJobGroup("others", "")
+    assert spark.table("order_lines_by_age_band").count() == 3
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("views") == []
+
+
+def test_payments_are_reconciled_and_listed_once_each(spark):
+    costs = [(1, 5), (1, 10), (2, 10), (3, 10), (4, None), (5, 0), (None, 1)]
+    placed = frame(spark, "food_orders", [{"order_id": n, "user_id": f"u{due}", "final_cost": due} for n, due in costs])
+    booked = [(1, 2, NOW, 1, 10), (1, 2, NOW, 1, 10), (2, 2, NOW, 2, None), (3, 2, NOW, 3, 6), (3, 2, None, 4, 6)]
+    statuses = frame(spark, "order_statuses", [*booked, (4, 2, NOW, 5, 1), (5, 2, NOW), (9, 2, NOW, 6, 1)])
+    assert bag(payments.reconcile_payments(placed, statuses), "order_id", "payments", "paid", "state") == bag(
+        [
+            (1, 1, 10, "settled"),
+            (2, 1, 0, "underpaid"),
+            (3, 2, 12, "overpaid"),
+            (4, 1, 1, "unknown"),
+            (5, 0, 0, "unpaid"),
+        ]
+    )
+    assert bag(payments.sales_ledger(placed, statuses)) == bag(
+        [(1, NOW, "u10", 10), (2, NOW, "u10", None), (3, NOW, "u10", 6), (4, None, "u10", 6), (5, NOW, "uNone", 1)]
+    )
+
+
+def test_shares_weigh_portions_and_ignore_returns(spark):
+    schema = "day date, age_group string, spicy int, fish int, meat int, quantity int, lines long"
+    kinds = [(1, 0, None, 1, 2), (0, 1, 1, 4, 1), (1, 1, 1, 0, 9), (1, 1, 1, -3, 1), (1, 1, 1, None, 1)]
+    shares = preferences.weighted_preferences(frame(spark, schema, [(NOW.date(), "0-20", *kind) for kind in kinds]))
+    assert rows_of(shares, "portions", "spicy", "fish", "meat") == [(6, Decimal("33.33"), *[Decimal("66.67")] * 2)]
+
+
+def test_a_log_range_includes_both_ends(spark):
+    tick = timedelta(microseconds=1)
+    moments = [YESTERDAY - tick, YESTERDAY, NOW, NOW, NOW + tick, None]
+    events = frame(spark, "user_logs", [{"log_id": n, "datetime": moment} for n, moment in enumerate(moments)])
+    assert values_of(event_log.logs_between(events, YESTERDAY, NOW), "log_id") == [1, 2, 3]
 
 
 def test_statements_rank_by_their_unrounded_mean(spark):

@@ -7,8 +7,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from tillworks.plans.audit.jobs import run_key_audit
-from tillworks.plans.cafes.jobs import run_cafes
+from tillworks.plans.cafes.jobs import merge_reports, run_cafes
 from tillworks.plans.cars.jobs import run_car_shop
+from tillworks.plans.delivery.intake import run_intake
 from tillworks.plans.delivery.jobs import refresh_preference_report, run_migration
 from tillworks.plans.maintenance import compact_tables
 from tillworks.plans.payroll.jobs import run_month_close
@@ -47,17 +48,21 @@ def _parser() -> argparse.ArgumentParser:
     command("car-shop", run_car_shop, source="csv_folder")
 
     day(command("cafes", run_cafes), "--today", now.date())
+    day(command("cafes-merge", merge_reports), "--today", now.date())
 
     payroll = command("payroll-close", run_month_close)
     day(payroll, "--first-day")
     day(payroll, "--last-day")
     day(payroll, "--today", now.date())
-    payroll.add_argument("--percent", type=int, required=True, help="by how much all rates are indexed")
+    payroll.add_argument("--percent", type=int, help="by how much all rates are indexed, if they are")
 
     migration = command("delivery-migration", run_migration)
     migration.add_argument("--now", type=datetime.fromisoformat, default=now, help="the current time, in UTC")
     migration.add_argument("--strict", action="store_true", help="fail on a bad user instead of quarantining it")
 
+    intake = command("delivery-intake", run_intake)
+    intake.add_argument("--now", type=datetime.fromisoformat, default=now, help="the current time, in UTC")
+
     day(command("preference-report", refresh_preference_report), "--today", now.date())
 
     command("key-audit", run_key_audit)

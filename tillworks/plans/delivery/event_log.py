@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import wall_time
-from tillworks.functions.uuids import parse_uuid
+from tillworks.functions.uuids import is_uuid, parse_uuid
 from tillworks.operators.constraints import Screened, filled
 from tillworks.operators.mutations import bounded_text, migrate_columns
 from tillworks.operators.ranking import with_positions
@@ -25,7 +25,7 @@ _SKETCHES = 512
 def migrate_events(events: DataFrame) -> Screened:
     """Type the visitor id, bound the event and drop the redundant date. A row with a bad value is rejected."""
     screened = migrate_columns(events, {"visitor_uuid": parse_uuid, "event": bounded_text(LONGEST_EVENT)})
-    typed = screened.accepted.select("visitor_uuid", "user_id", "event", "datetime", "log_id")
+    typed = screened.accepted.select(*events.drop("log_id", "log_date").columns, "log_id")
     return Screened(typed, screened.rejected)
 
 
@@ -39,16 +39,16 @@ def logs_between(events: DataFrame, start: datetime, end: datetime) -> DataFrame
     return events.where(F.col("datetime").between(wall_time(start), wall_time(end)))
 
 
-def visitor_timeline(events: DataFrame, visitor: str) -> DataFrame:
-    """One visitor's dated events in time order, however either side spells the id."""
-    own = _visits(events).where(F.col("visitor_uuid") == parse_uuid(F.lit(visitor)))
+def visitor_timeline(log: DataFrame, visitor: str) -> DataFrame:
+    """One visitor's dated events in the migrated log, in time order. The id may be spelt loosely."""
+    own = log.where(filled("datetime") & (F.col("visitor_uuid") == parse_uuid(F.lit(visitor))))
     return own.orderBy("datetime", "log_id").select("event", "datetime")
 
 
 def visitor_timelines(events: DataFrame) -> DataFrame:
     """Every dated event of a valid visitor id, with its ``position`` in that visitor's timeline."""
     numbered = with_positions(_visits(events), "visitor_uuid", ["datetime", "log_id"])
-    return numbered.where(filled("visitor_uuid")).select("visitor_uuid", "position", "event", "datetime")
+    return numbered.select("visitor_uuid", "position", "event", "datetime")
 
 
 def active_visitors(events: DataFrame) -> DataFrame:
@@ -93,4 +93,6 @@ def heavy_users(events: DataFrame, share: float = 0.005, tolerance: float = 0.00
 
 def _visits(events: DataFrame) -> DataFrame:
     visitor = parse_uuid(F.col("visitor_uuid")).alias("visitor_uuid")
-    return events.where(filled("datetime")).select(visitor, "event", "datetime", "log_id")
+    return events.where(filled("datetime") & is_uuid(F.col("visitor_uuid"))).select(
+        visitor, "event", "datetime", "log_id"
+    )

@@ -110,6 +110,9 @@ UNPAID_ORDER_COUNT = """
 SELECT city_id, count(*) FILTER (status_id = 1) - count(*) FILTER (status_id = 2) AS unpaid
 FROM food_orders LEFT JOIN order_statuses USING (order_id) WHERE city_id IS NOT NULL GROUP BY city_id"""
 
+CITY_UNPAID_ORDERS = f"""
+SELECT CAST(1 AS BIGINT) AS city_id, coalesce(max(unpaid), 0) AS unpaid FROM ({UNPAID_ORDER_COUNT}) WHERE city_id = 1"""
+
 LATEST_ORDER_STATUS = """
 SELECT user_id, order_id, order_dt, final_cost,
     ['created', 'paid', 'cooking', 'on_the_way', 'delivered', 'cancelled'][status_id] AS status_name
@@ -145,6 +148,39 @@ SELECT visitor AS visitor_uuid, row_number() OVER (PARTITION BY visitor ORDER BY
     event, datetime
 FROM (SELECT *, {_uuid("visitor_uuid")} AS visitor FROM user_logs) WHERE visitor IS NOT NULL AND datetime IS NOT NULL"""
 
+
+def _first_and_busiest(table: str, column: str) -> str:
+    return f"""
+    SELECT min({column}) FROM {table}
+    UNION (SELECT {column} FROM {table} WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
+
+
+DELIVERY_LOOKUPS = f"""
+WITH stored AS ({PARTITION_USER_LOGS})
+SELECT 'city' AS lookup, '1' AS subject, CAST(1 AS BIGINT) AS position, unpaid FROM ({CITY_UNPAID_ORDERS})
+UNION ALL BY NAME
+SELECT 'user' AS lookup, user_id AS subject, 1 AS position, * EXCLUDE (user_id)
+FROM ({LATEST_ORDER_STATUS}) WHERE user_id IN ({_first_and_busiest("food_orders", "user_id")})
+UNION ALL BY NAME
+SELECT 'visitor' AS lookup, visitor_uuid AS subject, event, datetime,
+    row_number() OVER (PARTITION BY visitor_uuid ORDER BY datetime, log_id) AS position
+FROM stored WHERE datetime IS NOT NULL AND visitor_uuid IN ({_first_and_busiest("stored", "visitor_uuid")})"""
+
+DROPPED_COLUMN_AUDIT = f"""{with_steps(USERS)},
+homes AS (SELECT user_id, min(city_id) AS home FROM users GROUP BY user_id HAVING count(DISTINCT city_id) = 1),
+compared AS (
+    SELECT 'food_orders.city_id' AS name, CAST(city_id AS VARCHAR) AS value, CAST(home AS VARCHAR) AS rebuilt
+    FROM food_orders LEFT JOIN homes USING (user_id)
+    UNION ALL SELECT 'food_orders.final_cost', final_cost, total_cost FROM food_orders
+    UNION ALL SELECT 'user_logs.log_date', log_date, CAST(datetime AS DATE) FROM user_logs
+)
+SELECT dropped_column, verdict, count(name) AS row_count
+FROM unnest(['food_orders.city_id', 'food_orders.final_cost', 'user_logs.log_date']) c(dropped_column)
+CROSS JOIN unnest(['empty', 'no_source', 'same', 'differs']) v(verdict)
+LEFT JOIN compared ON name = dropped_column AND verdict = CASE WHEN value IS NULL THEN 'empty'
+    WHEN rebuilt IS NULL THEN 'no_source' WHEN value = rebuilt THEN 'same' ELSE 'differs' END
+GROUP BY 1, 2"""
+
 EXACT_ACTIVE_VISITORS = f"""
 SELECT period, CAST(date_trunc(period, datetime) AS DATE) AS period_start,
     count(*) AS events, count(DISTINCT visitor) AS visitors, count(DISTINCT user_id) AS users

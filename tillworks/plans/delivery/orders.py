@@ -1,5 +1,6 @@
 """Orders and their statuses."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import wall_time
 from tillworks.operators.constraints import Screened, filled
-from tillworks.operators.joins import join_salted
+from tillworks.operators.joins import join_salted, join_skewed
 from tillworks.operators.keys import assign_serial_keys
 from tillworks.operators.mutations import append_rows
 from tillworks.session import pin
@@ -39,17 +40,22 @@ def append_orders(orders: DataFrame, new: DataFrame, now: datetime, after: int)
     return append_rows(orders, numbered, defaults={"order_dt": wall_time(now)})
 
 
-def unpaid_order_count(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+def unpaid_order_count(orders: DataFrame, statuses: DataFrame, city_id: int | None = None) -> DataFrame:
     """Each city's created statuses less its paid ones. It counts rows, so an order paid twice hides an unpaid one.
 
     Both sides are counted per order before they meet, which also shrinks the orders without an id to one per city.
+    With ``city_id`` there is one row, also if that city has no orders, and only its orders' statuses are counted.
     """
     status = F.col("status_id")
-    balances = statuses.where(status.isin(CREATED, PAID)).groupBy("order_id")
-    balances = balances.agg(F.sum(F.when(status == CREATED, 1).otherwise(-1)).alias("balance"))
+    moves = statuses.where(status.isin(CREATED, PAID))
+    moves = moves.select("order_id", F.when(status == CREATED, 1).otherwise(-1).alias("balance"))
     placed = orders.where(filled("city_id")).groupBy("order_id", "city_id").agg(F.count("*").alias("copies"))
-    unpaid = F.coalesce(F.sum(F.col("copies") * F.col("balance")), F.lit(0))
-    return placed.join(balances, "order_id", "left").groupBy("city_id").agg(unpaid.alias("unpaid"))
+    unpaid = F.coalesce(F.sum(F.col("copies") * F.col("balance")), F.lit(0)).alias("unpaid")
+    if city_id is not None:
+        own = join_skewed(moves, placed.where(F.col("city_id") == city_id), "order_id")
+        return own.agg(F.lit(city_id).cast("long").alias("city_id"), unpaid)
+    balances = moves.groupBy("order_id").agg(F.sum("balance").alias("balance"))
+    return placed.join(balances, "order_id", "left").groupBy("city_id").agg(unpaid)
 
 
 def current_order_status(statuses: DataFrame) -> DataFrame:
@@ -63,9 +69,17 @@ def current_order_status(statuses: DataFrame) -> DataFrame:
     return current.select("order_id", "newest.status_id", "newest.status_dt", "is_paid")
 
 
-def latest_order_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:
-    """For each user, the order with the newest status of all and that status; ties go to the later order."""
-    tracked = join_salted(orders.where(filled("user_id")), current_order_status(statuses), "order_id")
+def latest_order_status(orders: DataFrame, statuses: DataFrame, user_ids: Sequence[str] | None = None) -> DataFrame:
+    """For each user, the order with the newest status of all and that status; ties go to the later order.
+
+    With ``user_ids``, the statuses of all other users' orders are dropped before any are compared.
+    """
+    if user_ids is None:
+        tracked = join_salted(orders.where(filled("user_id")), current_order_status(statuses), "order_id")
+    else:
+        own = orders.where(F.col("user_id").isin(list(user_ids)))
+        own_statuses = join_skewed(statuses, own.select("order_id"), "order_id", "left_semi")
+        tracked = join_skewed(own, current_order_status(own_statuses), "order_id")
     recency = F.struct(F.isnull("status_dt"), "status_dt", "order_id", "status_id", "order_dt", "final_cost")
     latest = tracked.groupBy("user_id").agg(F.max(recency).alias("latest"))
     name = F.element_at(F.lit(list(STATUS_NAMES)), F.col("latest.status_id")).alias("status_name")

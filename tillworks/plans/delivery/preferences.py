@@ -20,14 +20,20 @@ def orders_before(orders: DataFrame, today: date) -> DataFrame:
 
 
 def with_dish_flags(items: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Order lines of known dishes as ``order_id``, the dish's flags and ``quantity``."""
+    """Order lines of known dishes, with the dish's flags in place of the dish and their count as ``quantity``."""
     lines = join_skewed(items, dishes.select(F.col("object_id").alias("item"), *FLAGS), "item")
-    return lines.select("order_id", *FLAGS, F.col("count").alias("quantity"))
+    return lines.withColumn("quantity", F.col("count")).drop("item", "count")
 
 
-def order_lines_before(orders: DataFrame, items: DataFrame, dishes: DataFrame, today: date) -> DataFrame:
-    """All order lines up to yesterday with their order's user and day and their dish's flags."""
-    lines = join_salted(with_dish_flags(items, dishes), orders_before(orders, today), "order_id")
+def order_lines_before(
+    orders: DataFrame, items: DataFrame, dishes: DataFrame, today: date, salt: bool = False
+) -> DataFrame:
+    """All order lines up to yesterday with their order's user and day and their dish's flags.
+
+    With ``salt``, the lines are sampled at once to find hot orders. Without it nothing runs until the result is read.
+    """
+    join = join_salted if salt else join_skewed
+    lines = with_dish_flags(join(items, orders_before(orders, today), "order_id"), dishes)
     return lines.select("order_id", "user_id", "day", *FLAGS, "quantity")
 
 

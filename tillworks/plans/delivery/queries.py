@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.keys import greatest_key
-from tillworks.plans.delivery import event_log, jobs, orders, payments, preferences, tastes, users
+from tillworks.operators.ranking import highest_by
+from tillworks.plans.delivery import event_log, jobs, lookups, orders, payments, preferences, redundancy, tastes, users
 from tillworks.session import scratch_folder
 from tillworks.sources.store import Store
 from tillworks.sources.tables import read_table, read_tables
@@ -48,6 +49,30 @@ def partition_user_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark).publish("log", jobs.partition_log, read_table(spark, data_dir, "user_logs"))["user_logs"]
 
 
+def dropped_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of the three columns that the migration drops could be rebuilt from what stays."""
+    all_orders, events = read_tables(spark, data_dir, "food_orders", "user_logs")
+    return redundancy.dropped_column_audit(all_orders, _users(spark, data_dir), events)
+
+
+def delivery_lookups(spark: SparkSession, data_dir: str, city_id: int = 1) -> DataFrame:
+    """Store the tables once, then ask about one city and about the first and the busiest user and visitor."""
+    inputs = read_tables(spark, data_dir, "food_orders", "order_statuses", "user_logs")
+    tables, only = _store(spark).publish(
+        "lookups", lookups.store_for_lookups, *inputs
+    ), F.lit(1).cast("long").alias("position")
+    answers = [("city", str(city_id), lookups.unpaid_in_city(tables, city_id).select(only, "*"))]
+    for user in _first_and_busiest(tables["orders_by_city"], "user_id"):
+        answers.append(("user", user, lookups.newest_status_of_user(tables, user).select(only, "*")))
+    for visitor in _first_and_busiest(tables["logs_by_visitor"], "visitor_uuid"):
+        answers.append(("visitor", visitor, lookups.events_of_visitor(tables, visitor)))
+    labelled = (
+        rows.select(F.lit(lookup).alias("lookup"), F.lit(subject).cast("string").alias("subject"), "*")
+        for lookup, subject, rows in answers
+    )
+    return reduce(lambda so_far, rows: so_far.unionByName(rows, allowMissingColumns=True), labelled)
+
+
 def birthday_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the users of city 4 who were born on 31 December, and read them back."""
     return _store(spark).materialize("birthday_users", users.birthday_users(_users(spark, data_dir)))
@@ -60,7 +85,7 @@ def user_age_bands(spark: SparkSession, data_dir: str, today: date = TODAY) -> D
 
 def order_lines_by_age_band(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """All order lines up to yesterday with their dish's flags and their buyer's age group."""
-    lines = preferences.order_lines_before(*_sales(spark, data_dir), today)
+    lines = preferences.order_lines_before(*_sales(spark, data_dir), today, salt=True)
     return preferences.lines_by_age_band(lines, user_age_bands(spark, data_dir, today))
 
 
@@ -107,6 +132,11 @@ def unpaid_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.unpaid_order_count(*read_tables(spark, data_dir, "food_orders", "order_statuses"))
 
 
+def city_unpaid_orders(spark: SparkSession, data_dir: str, city_id: int = 1) -> DataFrame:
+    """One city's number of unpaid orders, without the work for any other."""
+    return orders.unpaid_order_count(*read_tables(spark, data_dir, "food_orders", "order_statuses"), city_id)
+
+
 def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest status among each user's orders."""
     return orders.latest_order_status(*read_tables(spark, data_dir, "food_orders", "order_statuses"))
@@ -146,6 +176,12 @@ def _store(spark: SparkSession) -> Store:
     return Store.scratch(spark, "delivery")
 
 
+def _first_and_busiest(rows: DataFrame, column: str) -> set[str | None]:
+    """Just None, which matches no row, if the column has no value."""
+    counts = rows.where(F.isnotnull(column)).groupBy(column).count()
+    return set(counts.agg(F.min(column), highest_by(column, "count")).first())
+
+
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.migrate_users(read_table(spark, data_dir, "app_users")).accepted
 
