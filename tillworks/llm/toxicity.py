@@ -26,19 +26,21 @@ from tillworks.llm.sampling import bounded_sample
 from tillworks.session import pin
 
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 7
-_HASH_BITS = 22
+# An n-gram is known by a hash of 32 bits, whose high bits are its bucket. A long text hits many buckets by chance,
+# so buckets only narrow a search down, and nothing is weighed by them.
+_BUCKET_BITS = 22
 # The golden ratio in 32 bits, an odd multiplier that spreads its input over the high bits.
 _STEP = np.uint32(0x9E3779B1)
 # What parts words. Other signs stay, because they are how insults get disguised.
-_SEPARATORS = '\t\n\v\f\r ",.:;?()'
-_SLICE_BYTES = 1 << 19
+_SEPARATORS = b'\t\n\v\f\r ",.:;?()'
+_SLICE_BYTES = 1 << 18
 # The G statistic that chance gives about one n-gram in 100,000.
 _SIGNIFICANT = 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the n-grams that count, the weight that each adds once if a text has it, and the bias."""
+    """The hashes of the n-grams that count, in order; the weight that each adds once if a text has it; and the bias."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -49,12 +51,13 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            numbers = _numbering(self.grams)
+            is_sought = _bucket_table(_bucket(self.grams))
             for texts in batches:
                 margins = []
                 for some in in_slices(texts, _SLICE_BYTES):
-                    rows, found = _grams_in(some, numbers)
-                    margins.append(self.bias + np.bincount(rows, self.weights[found], len(some)))
+                    rows, grams = _grams_in(some, is_sought)
+                    is_known, places = _places_in(self.grams, grams)
+                    margins.append(self.bias + np.bincount(rows[is_known], self.weights[places], len(some)))
                 yield pa.array(np.exp(-np.logaddexp(0, -np.concatenate(margins))))
 
         return toxicity(valid_text(text))
@@ -64,18 +67,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add the ``score`` of each ``text`` and ``predicted``, which is 1 from ``threshold`` on and else 0.
 
     Nothing but the text enters a score and nothing is shuffled. Every row and column is kept, repeats included,
-    except that columns with the two new names are replaced.
+    except that columns with the two new names are replaced. An empty table gives no rows.
     """
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    examples_per_class: int = 6000,
-    max_grams: int = 4000,
-    penalty: float = 1.0,
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = 5000, max_grams: int = 4000, penalty: float = 1.0
 ) -> ToxicityModel:
     """Fit to the ``text`` of those ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
@@ -90,15 +89,26 @@ def train_toxicity_model(
     """
     examples = _examples(docs, labels, examples_per_class)
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    grams, ratios = _log_count_ratios(examples, toxic, clean, max_grams) if toxic and clean else ((), ())
+    grams = ratios = np.zeros(0, np.int64)
+    if toxic and clean:
+        buckets, _ = _most_telling(_count_buckets(examples), toxic, clean, max_grams)
+        examples = pin(_with_grams_in(examples, buckets))
+        holders = examples.select("toxic", F.explode("grams").alias("feature")).groupBy("feature")
+        counts = holders.agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+        grams, ratios = _most_telling(counts, toxic, clean, max_grams)
     if not len(grams):
-        return ToxicityModel(np.zeros(0, int), np.zeros(0), math.log((toxic + 0.5) / (clean + 1)))
+        return ToxicityModel(grams, ratios, math.log((toxic + 0.5) / (clean + 1)))
 
+    @F.udf(returnType=VectorUDT(), useArrow=False)
+    def scaled(present: list[int]) -> SparseVector:
+        _, places = _places_in(grams, np.array(present, np.int64))
+        return SparseVector(len(grams), places, ratios[places])
+
+    rows = examples.select("doc_id", F.col("toxic").cast("double").alias("label"), scaled("grams").alias("features"))
     regression = LogisticRegression(regParam=penalty / (toxic + clean), standardization=False, maxIter=30)
     # The examples are bounded. In one partition and a fixed order, every run adds the same numbers alike.
-    fitted = regression.fit(_feature_vectors(examples, grams, ratios).repartition(1).sortWithinPartitions("doc_id"))
-    weights = fitted.coefficients.toArray() * ratios
-    return ToxicityModel(grams[weights != 0], weights[weights != 0], fitted.intercept)
+    fitted = regression.fit(rows.repartition(1).sortWithinPartitions("doc_id"))
+    return ToxicityModel(grams, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -114,67 +124,77 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     return pin(texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
 
 
-def _log_count_ratios(examples: DataFrame, toxic: int, clean: int, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_buckets(examples: DataFrame) -> DataFrame:
+    """How many examples of each class hit each bucket. A task counts in a table of fixed size."""
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros((2, 1 << _HASH_BITS), np.int32)
+        holders = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
         for batch in batches:
             for verdict in (False, True):
                 for texts in in_slices(batch["text"].filter(pc.equal(batch["toxic"], verdict)), _SLICE_BYTES):
-                    np.add.at(holders[int(verdict)], _grams_in(texts)[1], np.int32(1))
+                    np.add.at(holders[int(verdict)], _bucket(_grams_in(texts)[1]), np.int32(1))
         seen = np.flatnonzero(holders[0] | holders[1])
-        yield pa.record_batch([seen, *holders[:, seen]], ["gram", "in_clean", "in_toxic"])
+        yield pa.record_batch([seen, *holders[:, seen]], ["feature", "in_clean", "in_toxic"])
+
+    counts = examples.select("toxic", "text").mapInArrow(count, "feature long, in_clean int, in_toxic int")
+    return counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("in_toxic", "in_clean")))
 
-    counts = examples.select("toxic", "text").mapInArrow(count, "gram long, in_clean int, in_toxic int")
-    counts = counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("in_toxic", "in_clean")))
+
+def _most_telling(counts: DataFrame, toxic: int, clean: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """In order, the features that toxic examples have significantly more often, and their log-count ratios."""
     in_toxic, in_clean, total = F.col("in_toxic"), F.col("in_clean"), toxic + clean
 
     def surprise(holders: Column, of: int) -> Column:
         return holders * F.log(F.greatest(holders, F.lit(1)) / of / ((in_toxic + in_clean) / total))
 
-    # One example more, split between the classes by their sizes, keeps the ratio of a rare n-gram modest.
+    # One example more, split between the classes by their sizes, keeps the ratio of a rare feature modest.
     ratio = F.log((in_toxic / toxic + 1 / total) / (in_clean / clean + 1 / total))
     rated = counts.withColumns({"ratio": ratio, "g": 2 * (surprise(in_toxic, toxic) + surprise(in_clean, clean))})
-    best = rated.where(F.col("ratio") > 0).orderBy(F.desc("g"), "gram").limit(max_grams).toArrow()
-    # A handful of examples makes nothing significant. Then the n-grams that stand out among them have to do.
+    best = rated.where(F.col("ratio") > 0).orderBy(F.desc("g"), "feature").limit(most).toArrow().sort_by("feature")
+    # A handful of examples makes nothing significant. Then the features that stand out among them have to do.
     g = best["g"].to_numpy()
-    telling = g >= min(_SIGNIFICANT, g.max(initial=0) / 3)
-    return best["gram"].to_numpy()[telling], best["ratio"].to_numpy()[telling]
+    is_telling = g >= min(_SIGNIFICANT, g.max(initial=0) / 3)
+    return best["feature"].to_numpy()[is_telling], best["ratio"].to_numpy()[is_telling]
 
 
-def _feature_vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> DataFrame:
+def _with_grams_in(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
     def present(texts: pa.Array) -> list[pa.Array]:
-        rows, found = _grams_in(texts, _numbering(grams))
-        return [lists_of(offsets_of(np.bincount(rows, minlength=len(texts))), found)]
+        rows, grams = _grams_in(texts, _bucket_table(buckets))
+        return [lists_of(offsets_of(np.bincount(rows, minlength=len(texts))), grams)]
+
+    return replace_column(examples, "text", F.col("text"), present, "grams array<long>", _SLICE_BYTES)
 
-    scaled = F.udf(lambda found: SparseVector(len(ratios), found, ratios[found]), VectorUDT())
-    rows = replace_column(examples, "text", F.col("text"), present, "found array<long>", _SLICE_BYTES)
-    return rows.select("doc_id", F.col("toxic").cast("double").alias("label"), scaled("found").alias("features"))
 
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return grams >> (32 - _BUCKET_BITS)
 
-def _numbering(grams: np.ndarray) -> np.ndarray:
-    """For every hash, its place among ``grams`` counted from 1, or 0."""
-    numbers = np.zeros(1 << _HASH_BITS, np.min_scalar_type(len(grams)))
-    numbers[grams] = np.arange(1, len(grams) + 1)
-    return numbers
 
+def _bucket_table(buckets: np.ndarray) -> np.ndarray:
+    is_sought = np.zeros(1 << _BUCKET_BITS, bool)
+    is_sought[buckets] = True
+    return is_sought
 
-def _grams_in(texts: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a row and an n-gram's hash, in order. With ``numbers``, the places of known n-grams."""
+
+def _places_in(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``grams`` are among the sorted ``known`` ones, and where those are."""
+    places = np.searchsorted(known, grams)
+    is_known = np.append(known, -1)[places] == grams
+    return is_known, places[is_known]
+
+
+def _grams_in(texts: pa.Array, is_sought: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of a row and one of its n-grams, in order; with ``is_sought``, only in those buckets."""
     framed = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
-    ends = offsets_of(pc.utf8_length(framed).to_numpy())
-    chars = code_points(
-        joined_bytes(framed)[0].translate(bytes.maketrans(_SEPARATORS.encode(), b" " * len(_SEPARATORS)))
-    )
+    offsets = offsets_of(pc.utf8_length(framed).to_numpy())
+    chars = code_points(joined_bytes(framed)[0].translate(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))))
 
     pairs, rolled = [], np.zeros(len(chars) + 1, np.uint32)
     for length in range(1, _LONGEST_GRAM + 1):
         rolled = (rolled[:-1] + chars[length - 1 :]) * _STEP
         if length >= _SHORTEST_GRAM:
-            hashes = rolled >> (32 - _HASH_BITS)
-            starts = np.arange(len(hashes)) if numbers is None else np.flatnonzero(numbers[hashes] != 0)
-            grams = hashes if numbers is None else numbers[hashes[starts]] - 1
-            rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, ends)))
-            pairs.append((rows << _HASH_BITS | grams)[starts + length <= ends[rows + 1]])
+            starts = np.arange(len(rolled)) if is_sought is None else np.flatnonzero(is_sought.take(_bucket(rolled)))
+            rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
+            pairs.append((rows << 32 | rolled[starts])[starts + length <= offsets[rows + 1]])
     pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[run_bounds(pairs)[:-1]]
-    return pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1)
+    return pairs >> 32, pairs & 0xFFFFFFFF
