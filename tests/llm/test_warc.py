@@ -73,7 +73,8 @@ def test_a_compressed_replica_has_the_same_root_until_it_breaks_off(spark, expec
     file = broken / "00000-001.warc.gz"
     assert len(parsed(gzip.decompress(file.read_bytes()))) == 100
     file.write_bytes(file.read_bytes()[:-9000])
-    assert set(rows_of(audit(expected, tree_of(spark, broken)), "file", "finding")) == {("00000-001.warc", "missing")}
+    found = rows_of(audit(expected, tree_of(spark, broken)).orderBy("expected_offset"), "file", "finding")
+    assert found[0] == ("00000-001.warc", "altered") and set(found[1:]) == {("00000-001.warc", "missing")}
 
 
 def test_each_kind_of_damage_is_located(spark, original, expected, tmp_path):

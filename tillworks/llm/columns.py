@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +45,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def long_array(values: Iterable[int]) -> Column:
-    """A constant array that reaches the JVM in one call and the plan as one literal, however long it is."""
-    listed = ",".join(map(str, values))
-    return (F.split(F.lit(listed), ",") if listed else F.array()).cast("array<bigint>")
+    """A constant array as one literal. Made from a list, it would be an expression with a child per element."""
+    return F.lit(np.fromiter(values, np.int64))
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:

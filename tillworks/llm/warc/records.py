@@ -13,6 +13,14 @@ _VERSION = "WARC/1."
 _TRAILER = "\r\n\r\n"
 # Files are cut where a line begins with the version. That takes the last byte of one record and 7 of the next.
 _BOUNDARY = "\n" + _VERSION
+_READ_OPTIONS = {
+    "pathGlobFilter": "*.{warc,warc.gz}",
+    "recursiveFileLookup": True,
+    "ignoreCorruptFiles": True,
+    # Beside a local file Hadoop keeps checksums, by which it would refuse the very bytes that are to be examined.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def as_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
@@ -53,9 +61,10 @@ def hash_records(spark: SparkSession, path: str) -> DataFrame:
 
     No length field is trusted, as it may be what is corrupt. A record runs to the next line that begins with the
     version, so the rows cover every byte of a file, and a block that holds such a line is hashed in two parts. A gzip
-    stream that breaks off gives the records before the break. Only digests are shuffled, each file's to one task.
+    stream that breaks off gives the records before the break, the last of them without its final byte. Only digests are
+    shuffled, each file's to one task.
     """
-    reader = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True, ignoreCorruptFiles=True)
+    reader = spark.read.options(**_READ_OPTIONS)
     piece, address = F.col("value"), F.col("_metadata.file_path")
     lacks_version = ~piece.startswith(_VERSION)
     record = F.when(lacks_version, F.concat(F.lit(_VERSION), piece)).otherwise(piece)
