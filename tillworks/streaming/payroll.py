@@ -43,10 +43,9 @@ def rate_changes(filers: DataFrame, employees: DataFrame) -> StreamJob:
         slices = shuffle_partitions(draft.spark)
         draft.append("rate_changes", calls.accepted, slice_by=by_hash(slices, "employee_id"))
         draft.append("rejected_calls", calls.rejected)
-        opening, changes = employees.select("id", "rate"), draft["rate_changes"]
+        opening, changes = employees.select("id", "rate"), draft.last_written("rate_changes")
         if "rates" in draft:
-            named = draft.last_written("rate_changes").select("employee_id")
-            named = pin(named.union(batch.select(F.lower("id"))).distinct())
+            named = pin(changes.select("employee_id").union(batch.select(F.lower("id"))).distinct())
             opening = opening.join(named, F.lower("id") == F.col("employee_id"), "left_semi")
             changes = join_skewed(draft.near("rate_changes", named), named, "employee_id", "left_semi")
         current = rates.closing_rates(rates.apply_rate_changes(opening, changes))
