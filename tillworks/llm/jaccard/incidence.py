@@ -1,34 +1,40 @@
 """Reducing the incidence matrix to the columns that two different rows share, and ranking those by frequency.
 
 A column with a single entry adds nothing to any overlap, and most columns are of that kind. Finding them takes the
-join's one large shuffle, so its entries travel in packed runs: 6 bytes each, and 12 for each row that a run is of.
+join's one large shuffle, so the matrix travels in packed blocks, each a slice of rows by a panel of columns. An entry
+is 8 bytes however large the corpus is: 6 of its shingle's hash, and 2 for its row's place in the slice.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import (
     binaries_of,
     in_slices,
+    joined_bytes,
     lists_of,
     offsets_of,
     ranges,
     replace_column,
     run_bounds,
-    joined_bytes,
 )
 from tillworks.llm.jaccard.shingles import ShingleSets, shingle_sets
 from tillworks.session import shuffle_partitions
 
 # A column's number is the low bits of its shingle's hash, below its frequency. Numbers thus sort rarest first.
 HASH_BITS = 48
-_HASH_BYTES = HASH_BITS // 8
+_HASH_MASK = (1 << HASH_BITS) - 1
 _TOP_FREQUENCY = (1 << (63 - HASH_BITS)) - 1
 
+_SLICE_ROWS = 1 << (63 - HASH_BITS)
+# Just one block of a slice lists the keys and sizes of its rows.
+_BLOCK = "slice long, nodes array<long>, sizes array<long>"
 _ENTRIES_PER_PANEL = 1 << 20
 _HOT_SAMPLE_ROWS = 8
 _HOT_SLOTS = 1 << 22
@@ -41,7 +47,7 @@ def hot_slots(sample: DataFrame, width: int) -> np.ndarray:
         sets = shingle_sets(texts, width)
         return [lists_of(offsets_of(sets.sizes), _slot(sets.hashes).astype(np.int32))]
 
-    slots = replace_column(sample.select("text").distinct(), "text", F.col("text"), slots_of, "slots array<int>")
+    slots = replace_column(sample.select("text"), "text", F.col("text"), slots_of, "slots array<int>")
     counts = slots.select(F.explode("slots").alias("slot")).groupBy("slot").count()
     is_hot = np.zeros(_HOT_SLOTS, bool)
     is_hot[counts.where(F.col("count") >= _HOT_SAMPLE_ROWS).toArrow()["slot"].to_numpy()] = True
@@ -49,10 +55,12 @@ def hot_slots(sample: DataFrame, width: int) -> np.ndarray:
 
 
 def shared_columns(texts: DataFrame, width: int, entries: int, is_hot: np.ndarray) -> DataFrame:
-    """For each set of shingles, as ``node``, those of its ``columns`` that another set may have, rarest first.
+    """For each set of shingles its ``node``, its ``size`` and those ``columns`` that are shared, rarest first.
 
-    The matrix, of ``entries`` entries, is cut into panels of columns, and each panel is counted by one task. A hot
-    column would overfill its panel. Its entries are dealt out by row instead and kept uncounted, as the most
+    The matrix, of ``entries`` entries, is cut into panels of columns. Each panel is counted by one task, which sends
+    the shared entries back to their slices. Copies that lie in several slices come out once for each, all alike.
+
+    A hot column would overfill its panel. Its entries are dealt out by row instead and kept uncounted, as the most
     frequent. Any order that all rows agree on gives the same links, so ``is_hot`` changes only how work is spread.
     """
     spark = texts.sparkSession
@@ -61,60 +69,74 @@ def shared_columns(texts: DataFrame, width: int, entries: int, is_hot: np.ndarra
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in in_slices(batch["text"]):
-                yield _dealt_to_panels(shingle_sets(some, width), panels, hot.value)
+            for start in range(0, len(batch), _SLICE_ROWS):
+                for some in in_slices(batch["text"][start : start + _SLICE_ROWS]):
+                    yield _dealt_to_panels(shingle_sets(some, width), panels, hot.value)
 
     def count(panel: pa.Table) -> pa.Table:
         return _shared_in_panel(panel, hot.value)
 
-    runs = texts.select("text").mapInArrow(deal, "panel long, nodes array<long>, lengths array<int>, hashes binary")
-    shared = runs.groupBy("panel").applyInArrow(count, "node long, columns array<long>")
-    return shared.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("columns"))).alias("columns"))
+    # The sort makes a task that is run again cut the same slices, in whatever order its rows arrive.
+    in_order = texts.select("text").sortWithinPartitions(F.xxhash64("text"))
+    blocks = in_order.mapInArrow(deal, f"{_BLOCK}, panel int, entries binary").repartitionById(panels, "panel")
+    shared = blocks.groupBy("panel").applyInArrow(count, f"{_BLOCK}, rows array<short>, columns array<long>")
+    return shared.groupBy("slice").applyInArrow(_rows_of_slice, "node long, size long, columns array<long>")
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (_HOT_SLOTS - 1)
 
 
+def _flat(blocks: pa.Table, name: str) -> np.ndarray:
+    return blocks[name].combine_chunks().flatten().to_numpy()
+
+
 def _dealt_to_panels(sets: ShingleSets, panels: int, is_hot: np.ndarray) -> pa.RecordBatch:
-    keys, rows = np.unique(sets.keys, return_index=True)
-    hashes = sets.hashes[ranges(offsets_of(sets.sizes)[rows], sets.sizes[rows])]
-    nodes = np.repeat(keys, sets.sizes[rows])
-    dealt_by = np.where(is_hot[_slot(hashes)], nodes.view(np.uint64), hashes)
+    nodes, firsts = np.unique(sets.keys, return_index=True)
+    sizes = sets.sizes[firsts]
+    hashes, rows = sets.hashes[ranges(offsets_of(sets.sizes)[firsts], sizes)], np.repeat(np.arange(len(nodes)), sizes)
+    dealt_by = np.where(is_hot[_slot(hashes)], nodes.view(np.uint64)[rows], hashes)
     panel = ((dealt_by >> np.uint64(32)) * np.uint64(panels) >> np.uint64(32)).astype(np.min_scalar_type(panels))
 
     order = np.argsort(panel, kind="stable")
-    panel, nodes = panel[order], nodes[order]
-    low_bytes = hashes[order].astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
-    by_panel, by_node = run_bounds(panel), run_bounds(panel, nodes)
-    runs = np.searchsorted(by_node, by_panel)
+    entries, bounds = (rows << HASH_BITS | hashes.view(np.int64) & _HASH_MASK)[order], run_bounds(panel[order])
+    in_first_block = np.minimum(np.arange(len(bounds)), 1) * len(nodes)
     return pa.record_batch(
         {
-            "panel": panel[by_panel[:-1]].astype(np.int64),
-            "nodes": lists_of(runs, nodes[by_node[:-1]]),
-            "lengths": lists_of(runs, np.diff(by_node).astype(np.int32)),
-            "hashes": binaries_of(by_panel * _HASH_BYTES, low_bytes),
+            "slice": np.full(len(bounds) - 1, xxhash.xxh3_64_intdigest(nodes) >> 1),
+            "nodes": lists_of(in_first_block, nodes),
+            "sizes": lists_of(in_first_block, sizes),
+            "panel": panel[order[bounds[:-1]]].astype(np.int32),
+            "entries": binaries_of(bounds * entries.itemsize, entries),
         }
     )
 
 
-def _shared_in_panel(panel: pa.Table, is_hot: np.ndarray) -> pa.Table:
-    nodes = np.repeat(*(panel[name].combine_chunks().flatten().to_numpy() for name in ("nodes", "lengths")))
-    hashes = np.zeros(len(nodes), "<i8")
-    low_bytes = np.frombuffer(joined_bytes(panel["hashes"].combine_chunks())[0], np.uint8)
-    hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES] = low_bytes.reshape(-1, _HASH_BYTES)
-
-    def shared_among(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.diff(run_bounds(in_order := hashes[entries]))
-        frequency = np.where(is_hot[_slot(in_order)], _TOP_FREQUENCY, np.repeat(lengths, lengths))
-        return entries[frequency > 1], np.minimum(frequency[frequency > 1], _TOP_FREQUENCY)
-
-    repeated, _ = shared_among(np.argsort(hashes))
-    # Copies that lay in different slices have each sent their entries.
-    repeated = repeated[np.lexsort((nodes[repeated], hashes[repeated]))]
-    shared, frequency = shared_among(repeated[run_bounds(hashes[repeated], nodes[repeated])[:-1]])
-
-    order = np.argsort(nodes[shared])
-    nodes, columns = nodes[shared][order], (frequency << HASH_BITS | hashes[shared])[order]
-    by_node = run_bounds(nodes)
-    return pa.table({"node": nodes[by_node[:-1]], "columns": lists_of(by_node, columns)})
+def _shared_in_panel(blocks: pa.Table, is_hot: np.ndarray) -> pa.Table:
+    # Slices that hold the same sets have the same key and count as one.
+    blocks = blocks.take(np.unique(blocks["slice"].to_numpy(), return_index=True)[1])
+    data, offsets = joined_bytes(blocks["entries"].combine_chunks())
+    entries = np.frombuffer(data, np.int64)
+    hashes = entries & _HASH_MASK
+
+    order = np.argsort(hashes)
+    counts, frequency = np.diff(run_bounds(hashes[order])), np.empty(len(hashes), np.int64)
+    frequency[order] = np.repeat(np.minimum(counts, _TOP_FREQUENCY), counts)
+    frequency[is_hot[_slot(hashes)]] = _TOP_FREQUENCY
+
+    shared = np.flatnonzero(frequency > 1)
+    bounds = np.searchsorted(shared, offsets // entries.itemsize)
+    rows, columns = (entries[shared] >> HASH_BITS).astype(np.int16), frequency[shared] << HASH_BITS | hashes[shared]
+    kept = blocks.select(["slice", "nodes", "sizes"])
+    return kept.append_column("rows", lists_of(bounds, rows)).append_column("columns", lists_of(bounds, columns))
+
+
+def _rows_of_slice(blocks: pa.Table) -> pa.Table:
+    rows = _flat(blocks, "rows")
+    order = np.argsort(rows, kind="stable")
+    columns, bounds = _flat(blocks, "columns")[order], run_bounds(rows[order])
+    for start, end in pairwise(bounds.tolist()):
+        columns[start:end].sort()
+    present = rows[order[bounds[:-1]]]
+    nodes, sizes = (_flat(blocks, name)[present] for name in ("nodes", "sizes"))
+    return pa.table({"node": nodes, "size": sizes, "columns": lists_of(bounds, columns)})

@@ -46,8 +46,8 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, bloc
     count, entries = rows.agg(F.count("*"), F.sum("size")).first()
     sample = bounded_sample(texts, F.struct("id", "text"), _HOT_SAMPLE_DOCUMENTS, count)
     shared = shared_columns(texts, width, entries or 0, hot_slots(sample, width))
-    matrix = shared.join(nodes.drop("first_id"), "node")
-    links = multiply(matrix, Fraction(threshold).limit_denominator(1_000_000), block_rows)
+    exactly = Fraction(threshold).limit_denominator(1_000_000)
+    links = multiply(shared, nodes.select("node", "copies"), exactly, block_rows)
     return with_link_groups(rows, nodes, links).select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )

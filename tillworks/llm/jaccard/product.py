@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.numeric import quotient
 from tillworks.llm.batches import offsets_of, ranges
 from tillworks.llm.jaccard.incidence import HASH_BITS
 from tillworks.llm.tiles import compare_tiles
+from tillworks.operators.ranking import top_per_group
 from tillworks.session import pin
 
 BLOCK_ROWS = 512
@@ -19,17 +21,17 @@ _BLOCK_ENTRIES = 1 << 18
 _SPARSE_CELLS = 64
 
 
-def multiply(rows: DataFrame, threshold: Fraction, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The links among ``rows``, which have a ``node``, its ``copies``, its set's ``size`` and its shared ``columns``.
+def multiply(rows: DataFrame, copies: DataFrame, threshold: Fraction, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The links among the ``rows`` of :func:`shared_columns`, given the ``copies`` of each ``node``.
 
     A linked pair overlaps in at least ``threshold`` of either set, so a row that shares fewer columns with all others
     together is dropped first. The result is that of :func:`compare_tiles`.
     """
-    least_overlap = _whole_quotient(
+    least_overlap = quotient(
         F.col("size") * threshold.numerator + threshold.denominator - 1, threshold.denominator
     )
     hopeful = rows.withColumn("needed", least_overlap.cast("int")).where(F.size("columns") >= F.col("needed"))
-    blocked = _in_blocks(hopeful, block_rows)
+    blocked = _in_blocks(top_per_group(hopeful, ["node"], ["size"]).drop("place").join(copies, "node"), block_rows)
     members = blocked.drop("needed").join(_possible_tiles(blocked, threshold), "block")
     return compare_tiles(members, lambda batch: _comparison(batch, threshold))
 
@@ -43,8 +45,8 @@ def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     least_hashes = F.slice(F.sort_array(F.transform(common, lambda column: column % (1 << HASH_BITS))), 1, 3)
     in_order = rows.withColumn("least_hashes", least_hashes).orderBy("least_hashes", "node")
     width = F.pow(4, F.ceil(F.log(4.0, F.size("columns")))).cast("long")
-    height = F.greatest(F.least(_whole_quotient(F.lit(_BLOCK_ENTRIES), width), F.lit(block_rows)), F.lit(1))
-    block = F.xxhash64(F.col("least_hashes")[0], height, _whole_quotient(F.monotonically_increasing_id(), height))
+    height = F.greatest(F.least(quotient(F.lit(_BLOCK_ENTRIES), width), F.lit(block_rows)), F.lit(1))
+    block = F.xxhash64(F.col("least_hashes")[0], height, quotient(F.monotonically_increasing_id(), height))
     return pin(in_order.withColumn("block", block).drop("least_hashes"))
 
 
@@ -59,7 +61,7 @@ def _possible_tiles(blocked: DataFrame, threshold: Fraction) -> DataFrame:
     entries = blocked.select("block", "size", F.size("columns").alias("shared"), rarest.alias("rarest"))
     entries = entries.select("block", "size", "shared", F.posexplode("rarest").alias("place", "column"))
     left = F.col("shared").cast("long") - F.col("place")
-    reach = _whole_quotient(left * (threshold.numerator + threshold.denominator), threshold.numerator) - F.col("size")
+    reach = quotient(left * (threshold.numerator + threshold.denominator), threshold.numerator) - F.col("size")
     probes = entries.groupBy("column", "block").agg(
         F.min("size").alias("smallest"), F.max(reach).alias("reach"), F.count("*").alias("rows")
     )
@@ -112,7 +114,3 @@ def overlap_counts(
     if is_dense.any():
         overlap += (dense_part(left_rows, left, height) @ dense_part(right_rows, right, width).T).astype(np.int64)
     return overlap
-
-
-def _whole_quotient(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
