@@ -7,7 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.support import assert_serial, bag, frame, rows_of, run_sql, values_of, write_tables
+from tests.support import assert_serial, bag, frame, plan_of, rows_of, run_sql, values_of, write_tables
 from tillworks.operators.constraints import ConstraintViolation, Screened
 from tillworks.plans.delivery import (
     event_log,

@@ -170,7 +170,8 @@ def test_entries_history_events_and_statuses_are_kept_once_across_a_crash(spark,
     for table, (arrivals, job, row) in streams.items():
         arrivals.deliver(row)
         crash(job)
-        assert [stored[0] for stored in rows_of(job.catch_up(store.root)[table])] == [1]
+        [stored] = rows_of(job.catch_up(store.root)[table])
+        assert {row[0], row[-1]} <= set(stored)
 
 
 def filing_for(number):

@@ -6,7 +6,6 @@ A request's filter reaches the Parquet scan, which skips the files and pages of
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillworks.operators.keys import assign_serial_keys
 from tillworks.plans.delivery import event_log, orders
