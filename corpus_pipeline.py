@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 result is written as Parquet to the cluster's shared folder and read again, so a lost executor costs at most one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillworks.llm.jaccard.join import keep_one_per_group
 from tillworks.llm.mixing import prose_quality, repeat_copies
 from tillworks.llm.secrets.scan import redacted
 from tillworks.llm.toxicity import score_toxicity
-from tillworks.session import scratch_folder
+from tillworks.session import build_session, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("input_folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_folder", help="a new folder for the tokenized mix")
+    folders = parser.parse_args()
+    run(build_session(), folders.input_folder).write.parquet(folders.output_folder)
+
+
+if __name__ == "__main__":
+    main()

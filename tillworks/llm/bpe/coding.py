@@ -16,6 +16,7 @@ from tillworks.llm.bpe.merging import ABSORBED, merge_words
 from tillworks.llm.bpe.vocabulary import Vocabulary
 from tillworks.llm.bpe.words import WordSplitter
 
+_IDS_PER_SLICE = 1 << 20
 _ENCODED = "token_ids array<int>, ids_sha256 string"
 
 
@@ -25,11 +26,11 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool =
     No special token is added, but one that a text spells out gets its id. A null text is empty and has no ids. With
     ``and_decode``, the same pass also turns the ids back into the text ``decoded``, as a check.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, WordSplitter(vocabulary.special_tokens)))
+    splitter = WordSplitter(vocabulary.special_tokens)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids = encode_texts(texts, *shared.value)
-        return [ids, _digests(ids), *([decode_ids(ids, shared.value[0])] if and_decode else [])]
+        ids = encode_texts(texts, vocabulary, splitter)
+        return [ids, _digests(ids), *([decode_ids(ids, vocabulary)] if and_decode else [])]
 
     return replace_column(docs, "text", valid_text("text"), encode, _ENCODED + ", decoded string" * and_decode)
 
@@ -39,11 +40,11 @@ def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and unknown ids are skipped, a null list gives the empty text, and a character cut in two becomes U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    ids = F.coalesce("token_ids", F.array())
-    return replace_column(
-        rows, "token_ids", ids, lambda lists: [decode_ids(lists, shared.value)], "text string", 1 << 20
-    )
+
+    def decode(lists: pa.ListArray) -> list[pa.Array]:
+        return [decode_ids(lists, vocabulary)]
+
+    return replace_column(rows, "token_ids", F.coalesce("token_ids", F.array()), decode, "text string", _IDS_PER_SLICE)
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, splitter: WordSplitter) -> pa.ListArray:
