@@ -174,6 +174,24 @@ def test_entries_history_events_and_statuses_are_kept_once_across_a_crash(spark,
         assert {row[0], row[-1]} <= set(stored)
 
 
+def test_late_entries_are_flagged_and_bad_ones_quarantined(spark, store, inbox):
+    entries = inbox("work_logs")
+    cases = [("p", date(2021, 4, 25), 16), ("p", date(2021, 4, 24), 1), ("p", None, 25), ("shut", None, 0), (None,) * 3]
+    entries.deliver(*((number, ANN, *case, None, False, LATE) for number, case in enumerate(cases)))
+    tables = payroll.work_logs(entries.feed, frame(spark, "projects", [("shut", False)])).catch_up(store.root)
+    assert bag(tables["logs"], "log_id", "required_review") == bag([(0, False), (1, True), (4, False)])
+    assert bag(tables["rejected_entries"], "log_id", "outcome") == bag([(2, "invalid_hours"), (3, "project_closed")])
+
+
+def test_every_written_rate_is_recorded_even_if_unchanged(store, inbox):
+    writes = inbox("employees")
+    writes.deliver((ANN, "Ann", 5), (BEN, "Ben", None))
+    writes.deliver((ANN, "Anne", 5))
+    tables = payroll.rate_history(writes.feed, LATE.date()).catch_up(store.root)
+    assert bag(tables["rate_history"]) == bag([(1, ANN, 5, LATE.date()), (2, ANN, 5, LATE.date())])
+    assert rows_of(tables["rejected_writes"], "id", "reasons") == [(BEN, ["missing_rate"])]
+
+
 def filing_for(number):
     return (f"{number:08}{ANN[8:]}", "Kim", 5, json.dumps([{"employee_id": f"{number:08}{ANN[8:]}", "rate_change": 1}]))
 

@@ -1,5 +1,7 @@
 """Spark sessions, and the shared folder that holds checkpoints and scratch tables."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -52,7 +54,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that goes with the process.
     """
     context = spark.sparkContext
     with _shared_folder_lock:
@@ -60,10 +62,16 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.conf.get("spark.checkpoint.dir", None)
             if folder is None and context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillworks-"))
+            context.setCheckpointDir(folder or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="tillworks-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -9,8 +9,9 @@ from tillworks.sources.store import Draft
 def write_hash_partitioned(draft: Draft, table: str, rows: DataFrame, key: str, buckets: int, **layout: object) -> None:
     """Append rows to a table that has a folder for each ``bucket`` of ``key``.
 
-    Nothing is shuffled: each task writes its own file in each bucket, so neither a hot key nor a small number
-    of buckets narrows the job. Files are sorted by the key, which lets a lookup skip most of their pages.
+    Unless ``layout`` slices the table, nothing is shuffled: each task writes its own file in each bucket, so neither
+    a hot key nor a small number of buckets narrows the job. Files are sorted by the key, which lets a lookup skip
+    most of their pages.
     """
     bucketed = rows.withColumn("bucket", _bucket(F.col(key), buckets))
     draft.append(table, bucketed, partition_by=["bucket"], sort_by=[key], **layout)
