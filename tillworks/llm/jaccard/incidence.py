@@ -25,6 +25,7 @@ from tillworks.llm.batches import (
     run_bounds,
 )
 from tillworks.llm.jaccard.shingles import ShingleSets, shingle_sets
+from tillworks.operators.mutations import with_costly_columns
 from tillworks.session import shuffle_partitions
 
 # A column's number is the low bits of its shingle's hash, below its frequency. Numbers thus sort rarest first.
@@ -83,6 +84,14 @@ def shared_columns(texts: DataFrame, width: int, entries: int, is_hot: np.ndarra
     return shared.groupBy("slice").applyInArrow(_rows_of_slice, "node long, size long, columns array<long>")
 
 
+def once_per_node(rows: DataFrame) -> DataFrame:
+    """One row for the copies in :func:`shared_columns`, without the columns that they share only with each other."""
+    alike = (F.first(name).alias(name) for name in rows.drop("node").columns)
+    nodes = rows.groupBy("node").agg(F.least(F.count("*"), F.lit(_TOP_FREQUENCY - 1)).alias("own"), *alike)
+    others = F.filter("columns", lambda column: F.shiftright(column, HASH_BITS) > F.col("own"))
+    return with_costly_columns(nodes, {"others": others}).withColumn("columns", F.col("others")).select(rows.columns)
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (_HOT_SLOTS - 1)
 

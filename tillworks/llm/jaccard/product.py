@@ -5,14 +5,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import quotient
 from tillworks.llm.batches import offsets_of, ranges
-from tillworks.llm.jaccard.incidence import HASH_BITS
+from tillworks.llm.jaccard.incidence import HASH_BITS, once_per_node
 from tillworks.llm.tiles import compare_tiles
-from tillworks.operators.ranking import top_per_group
 from tillworks.session import pin
 
 BLOCK_ROWS = 512
@@ -27,11 +26,10 @@ def multiply(rows: DataFrame, copies: DataFrame, threshold: Fraction, block_rows
     A linked pair overlaps in at least ``threshold`` of either set, so a row that shares fewer columns with all others
     together is dropped first. The result is that of :func:`compare_tiles`.
     """
-    least_overlap = quotient(
-        F.col("size") * threshold.numerator + threshold.denominator - 1, threshold.denominator
-    )
-    hopeful = rows.withColumn("needed", least_overlap.cast("int")).where(F.size("columns") >= F.col("needed"))
-    blocked = _in_blocks(top_per_group(hopeful, ["node"], ["size"]).drop("place").join(copies, "node"), block_rows)
+    least_overlap = quotient(F.col("size") * threshold.numerator + threshold.denominator - 1, threshold.denominator)
+    shares_enough = F.size("columns") >= F.col("needed")
+    hopeful = once_per_node(rows.withColumn("needed", least_overlap.cast("int")).where(shares_enough))
+    blocked = _in_blocks(hopeful.where(shares_enough).join(copies, "node"), block_rows)
     members = blocked.drop("needed").join(_possible_tiles(blocked, threshold), "block")
     return compare_tiles(members, lambda batch: _comparison(batch, threshold))
 
