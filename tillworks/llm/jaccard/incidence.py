@@ -2,7 +2,7 @@
 
 A column with a single entry adds nothing to any overlap, and most columns are of that kind. Finding them takes the
 join's one large shuffle, so the matrix travels in packed blocks, each a slice of rows by a panel of columns. An entry
-is 8 bytes however large the corpus is: 6 of its shingle's hash, and 2 for its row's place in the slice.
+is 8 bytes: 6 of its shingle's hash, and 2 for its row's place in the slice.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,6 +37,7 @@ _SLICE_ROWS = 1 << (63 - HASH_BITS)
 # Just one block of a slice lists the keys and sizes of its rows.
 _BLOCK = "slice long, nodes array<long>, sizes array<long>"
 _ENTRIES_PER_PANEL = 1 << 20
+_TASKS_PER_PARTITION = 4
 _HOT_SAMPLE_ROWS = 8
 _HOT_SLOTS = 1 << 22
 
@@ -61,11 +62,12 @@ def shared_columns(texts: DataFrame, width: int, entries: int, is_hot: np.ndarra
     The matrix, of ``entries`` entries, is cut into panels of columns. Each panel is counted by one task, which sends
     the shared entries back to their slices. Copies that lie in several slices come out once for each, all alike.
 
-    A hot column would overfill its panel. Its entries are dealt out by row instead and kept uncounted, as the most
+    A hot column would overfill its panel. Its entries are salted by slice instead and kept uncounted, as the most
     frequent. Any order that all rows agree on gives the same links, so ``is_hot`` changes only how work is spread.
     """
     spark = texts.sparkSession
     panels = max(shuffle_partitions(spark), entries // _ENTRIES_PER_PANEL)
+    tasks = min(panels, _TASKS_PER_PARTITION * shuffle_partitions(spark))
     hot = spark.sparkContext.broadcast(is_hot)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +81,7 @@ def shared_columns(texts: DataFrame, width: int, entries: int, is_hot: np.ndarra
 
     # The sort makes a task that is run again cut the same slices, in whatever order its rows arrive.
     in_order = texts.select("text").sortWithinPartitions(F.xxhash64("text"))
-    blocks = in_order.mapInArrow(deal, f"{_BLOCK}, panel int, entries binary").repartitionById(panels, "panel")
+    blocks = in_order.mapInArrow(deal, f"{_BLOCK}, panel int, entries binary").repartitionById(tasks, "panel")
     shared = blocks.groupBy("panel").applyInArrow(count, f"{_BLOCK}, rows array<short>, columns array<long>")
     return shared.groupBy("slice").applyInArrow(_rows_of_slice, "node long, size long, columns array<long>")
 
@@ -104,7 +106,8 @@ def _dealt_to_panels(sets: ShingleSets, panels: int, is_hot: np.ndarray) -> pa.R
     nodes, firsts = np.unique(sets.keys, return_index=True)
     sizes = sets.sizes[firsts]
     hashes, rows = sets.hashes[ranges(offsets_of(sets.sizes)[firsts], sizes)], np.repeat(np.arange(len(nodes)), sizes)
-    dealt_by = np.where(is_hot[_slot(hashes)], nodes.view(np.uint64)[rows], hashes)
+    key = np.uint64(xxhash.xxh3_64_intdigest(nodes))
+    dealt_by = np.where(is_hot[_slot(hashes)], hashes ^ key, hashes)
     panel = ((dealt_by >> np.uint64(32)) * np.uint64(panels) >> np.uint64(32)).astype(np.min_scalar_type(panels))
 
     order = np.argsort(panel, kind="stable")
@@ -112,7 +115,7 @@ def _dealt_to_panels(sets: ShingleSets, panels: int, is_hot: np.ndarray) -> pa.R
     in_first_block = np.minimum(np.arange(len(bounds)), 1) * len(nodes)
     return pa.record_batch(
         {
-            "slice": np.full(len(bounds) - 1, xxhash.xxh3_64_intdigest(nodes) >> 1),
+            "slice": np.full(len(bounds) - 1, key.view(np.int64)),
             "nodes": lists_of(in_first_block, nodes),
             "sizes": lists_of(in_first_block, sizes),
             "panel": panel[order[bounds[:-1]]].astype(np.int32),
