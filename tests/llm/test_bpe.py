@@ -53,9 +53,8 @@ def test_any_texts_get_the_ids_of_the_tokenizers_library(vocabulary, library, te
 
 def test_nothing_reaches_from_one_text_into_the_next(vocabulary, library):
     texts = ["a <|end", "oftext|> it'", "s ", "word", "s", "", "\n", "\nx"]
-    assert encode_texts(
-        pa.array(texts), vocabulary, WordSplitter(vocabulary.special_tokens)
-    ).to_pylist() == library_ids(library, texts)
+    ids = encode_texts(pa.array(texts), vocabulary, WordSplitter(vocabulary.special_tokens))
+    assert ids.to_pylist() == library_ids(library, texts)
 
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
@@ -66,9 +65,8 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     )
     expected = library_ids(library, texts)
     assert rows_of(encoded, "token_ids", "ids_sha256", "decoded", "a.b") == [
-        (
-            ids, hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), text or "", "own"
-        ) for ids, text in zip(expected, texts)
+        (ids, hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), text or "", "own")
+        for ids, text in zip(expected, texts)
     ]
     assert "Exchange" not in plan_of(encoded)
     assert rows_of(encode_documents(documents(spark, []), vocabulary)) == []

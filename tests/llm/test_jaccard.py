@@ -38,10 +38,8 @@ def varied_corpus() -> list[tuple]:
     drifting = words(400, 50)
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 300, 10)]
     texts += [f"{prose(60, 60)} {prose(chance.randint(0, 40), 100 + seed)}" for seed in range(80)]
-    texts += [
-        "a b c d e f g h", "A\tB c  d e f g h i", "É b", "é b", "é B", "é", "la " * 9, "la " * 5, "la " * 4
-    ] + ["copy"] * 90
-    texts += [None, None, "", " \n"]
+    texts += ["a b c d e f g h", "A\tB c  d e f g h i", "É b", "é b", "é B", "é", "la " * 9, "la " * 5, "la " * 4]
+    texts += ["copy"] * 90 + [None, None, "", " \n"]
     chance.shuffle(texts)
     rows = list(enumerate(texts))
     return rows + rows[:20] + [(None, "copy"), (None, "alone"), (3, prose(30, 70)), (None, None)]

@@ -44,12 +44,10 @@ def test_shards_are_even_gapless_and_the_same_for_any_partitioning(spark):
         slots[shard].append(slot)
     assert sorted(slots) == list(range(16)) and {len(taken) for taken in slots.values()} == {43, 44}
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
-    assert bag(sharded, "doc_id", "text") == bag(rows) and set(
-        rows_of(sharded, "row", "order", "a.b")
-    ) == {("own",) * 3}
-    assert bag(
-        assign_shards(docs.repartition(7), 16, ["doc_id", "text"]), "doc_id", "text", "shard", "slot"
-    ) == bag(result)
+    assert bag(sharded, "doc_id", "text") == bag(rows)
+    assert set(rows_of(sharded, "row", "order", "a.b")) == {("own",) * 3}
+    again = assign_shards(docs.repartition(7), 16, ["doc_id", "text"])
+    assert bag(again, "doc_id", "text", "shard", "slot") == bag(result)
     assert "Python" not in plan_of(sharded)
 
 

@@ -96,11 +96,9 @@ def near_duplicate_vectors(
         nodes.select("node", "copies", "embedding"), "node"
     )
     links = compare_tiles(members, lambda batch: _comparison(batch, hashes, threshold))
-    return with_link_groups(rows.select("id", "node"), nodes, links).select(
-        F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(
-            F.col("component_id")
-        ).alias("kept")
-    )
+    grouped = with_link_groups(rows.select("id", "node"), nodes, links)
+    is_least = F.col("id").eqNullSafe(F.col("component_id"))
+    return grouped.select(F.col("id").alias("vec_id"), "n_links", "component_id", is_least.alias("kept"))
 
 
 def _has_direction(embedding: Column) -> Column:

@@ -30,10 +30,9 @@ class NodeClassifier:
         weights = spark.read.parquet(f"{path}/treesMetadata").toDF("treeID", "metadata", "weight")
         nodes = spark.read.parquet(f"{path}/data").join(weights, "treeID").select("treeID", "weight", "nodeData.*")
         threshold, log_odds = F.get("split.leftCategoriesOrThreshold", 0), 2 * F.col("weight") * F.col("prediction")
+        nodes = nodes.select("treeID", "id", "split.featureIndex", threshold, "leftChild", "rightChild", log_odds)
         trees = {}
-        for tree, number, *node in nodes.select(
-            "treeID", "id", "split.featureIndex", threshold, "leftChild", "rightChild", log_odds
-        ).collect():
+        for tree, number, *node in nodes.collect():
             trees.setdefault(tree, {})[number] = tuple(node)
         return cls(tuple(trees[tree] for tree in sorted(trees)))
 

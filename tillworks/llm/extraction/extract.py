@@ -19,11 +19,11 @@ def extract_main_text(pages: DataFrame, classifier: NodeClassifier) -> DataFrame
     cut-off markup is read as far as it goes. A null or empty page, or one that is all boilerplate, gives the empty
     text. Rows stand alone and nothing is shuffled: repeats stay, and other columns pass through except a ``text``.
     """
-    return replace_column(
-        pages, "html", valid_text("html"), lambda some: [
-            main_texts(some.to_pylist(), classifier)
-        ], "text string", SLICE_BYTES
-    )
+
+    def extract(some: pa.Array) -> list[pa.Array]:
+        return [main_texts(some.to_pylist(), classifier)]
+
+    return replace_column(pages, "html", valid_text("html"), extract, "text string", SLICE_BYTES)
 
 
 def main_texts(pages: Sequence[str], classifier: NodeClassifier) -> pa.StringArray:

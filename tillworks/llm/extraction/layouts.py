@@ -151,9 +151,8 @@ class _Layout(random.Random):
 
     def words(self, longest: int) -> str:
         def word() -> str:
-            return "".join(
-                self.choices(string.ascii_lowercase, k=self.randint(2, 8))
-            ) + "." * (self.random() < self.stops)
+            letters = self.choices(string.ascii_lowercase, k=self.randint(2, 8))
+            return "".join(letters) + "." * (self.random() < self.stops)
 
         return " ".join(word() for _ in range(self.randint(1, self.choice([longest, longest, 1 + longest // 10]))))
 

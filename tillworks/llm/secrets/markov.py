@@ -65,9 +65,8 @@ def _step_probabilities(counts: Counter) -> list[float]:
 
     def probability(before: int, after: int) -> float:
         left, entered = _CLASS_OF_STATE[before], _CLASS_OF_STATE[after]
-        by_class = (between_classes[left, entered] + 1) / (
-            from_class[left] + len(_CHARACTER_CLASSES) + 1
-        ) / len(entered)
+        of_class = (between_classes[left, entered] + 1) / (from_class[left] + len(_CHARACTER_CLASSES) + 1)
+        by_class = of_class / len(entered)
         by_character = (counts[before, after] + by_class) / (from_state[before] + 1)
         return _BACK_OFF * by_class + (1 - _BACK_OFF) * by_character
 

@@ -125,11 +125,8 @@ def _findings(records: DataFrame) -> DataFrame:
         F.lit("moved").alias("finding"),
         F.count("*").alias("records"),
     )
-    single = by_bytes.where(~is_pair).select(
-        "file", F.nvl2(
-            "expected", F.lit("expected"), F.lit("found")
-        ).alias("side"), F.coalesce("expected", "found").alias("own")
-    )
+    side = F.nvl2("expected", F.lit("expected"), F.lit("found"))
+    single = by_bytes.where(~is_pair).select("file", side.alias("side"), F.coalesce("expected", "found").alias("own"))
     finding = F.when(is_pair, "altered").when(F.col("found").isNull(), "missing").otherwise("unexpected")
     changed = _paired(single.select("file", "side", "own.*"), "record_id")
     changed = changed.withColumns({"finding": finding, "records": F.lit(1)})
