@@ -122,9 +122,8 @@ def test_a_lookup_reads_and_compares_only_its_own_rows(spark, store, small_busin
     tables = store.publish("lookups", lookups.store_for_lookups, *inputs)
     city, user = lookups.unpaid_in_city(tables, 4), lookups.newest_status_of_user(tables, ANN)
     assert "EqualTo(city_id,4)" in plan_of(city) and plan_of(city).count("partial_sum") == 1
-    assert f"EqualTo(user_id,{ANN})" in plan_of(user) and plan_of(user).rindex(
-        "partial_max"
-    ) < plan_of(user).index("LeftSemi")
+    assert f"EqualTo(user_id,{ANN})" in plan_of(user)
+    assert plan_of(user).rindex("partial_max") < plan_of(user).index("LeftSemi")
     assert f"EqualTo(visitor_uuid,{BEN})" in plan_of(event_log.visitor_timeline(tables["logs_by_visitor"], BEN.upper()))
     assert rows_of(lookups.unpaid_in_city(tables, 99)) == [(0,)] and rows_of(user) == [(2, YESTERDAY, None, "paid")]
 

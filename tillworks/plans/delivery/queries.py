@@ -58,9 +58,8 @@ def dropped_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lookups(spark: SparkSession, data_dir: str, city_id: int = 1) -> DataFrame:
     """Store the tables once, then ask about one city and about the first and the busiest user and visitor."""
     inputs = read_tables(spark, data_dir, "food_orders", "order_statuses", "user_logs")
-    tables, only = _store(spark).publish(
-        "lookups", lookups.store_for_lookups, *inputs
-    ), F.lit(1).cast("long").alias("position")
+    tables = _store(spark).publish("lookups", lookups.store_for_lookups, *inputs)
+    only = F.lit(1).cast("long").alias("position")
     answers = [("city", str(city_id), lookups.unpaid_in_city(tables, city_id).select(only, "*"))]
     for user in _first_and_busiest(tables["orders_by_city"], "user_id"):
         answers.append(("user", user, lookups.newest_status_of_user(tables, user).select(only, "*")))

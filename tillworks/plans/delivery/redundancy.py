@@ -26,9 +26,8 @@ def dropped_column_audit(orders: DataFrame, users: DataFrame, events: DataFrame)
 
 def _verdict(column: str, rebuilt: Column) -> Column:
     value = F.col(column)
-    return F.when(value.isNull(), "empty").when(
-        rebuilt.isNull(), "no_source"
-    ).when(value == rebuilt, "same").otherwise("differs")
+    undecided = F.when(value.isNull(), "empty").when(rebuilt.isNull(), "no_source")
+    return undecided.when(value == rebuilt, "same").otherwise("differs")
 
 
 def _tally(rows: DataFrame, verdicts: dict[str, Column], weight: Column) -> DataFrame:
