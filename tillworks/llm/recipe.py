@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.llm.batches import SLICE_BYTES
 from tillworks.llm.bpe.coding import encode_documents
 from tillworks.llm.bpe.vocabulary import load_vocabulary
 from tillworks.llm.mixing import cycling_weights, mix_sources
@@ -12,14 +13,21 @@ from tillworks.llm.secrets.markov import train_randomness_model
 from tillworks.llm.secrets.samples import labelled_samples
 from tillworks.llm.secrets.scan import scan_secrets
 from tillworks.llm.toxicity import ToxicityModel, train_toxicity_model
+from tillworks.session import set_defaults
 from tillworks.sources.tables import table_path
 
 SHARDS = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Spark's default of 64 MB is held several times over, by the JVM off its heap and by each Python worker.
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``embeddings`` with whatever further columns it has."""
+    """Read ``documents``, ``labels``, ``pages`` or ``embeddings`` with whatever further columns it has.
+
+    Their rows are long, so this also applies :data:`ARROW_SETTINGS` unless the session's owner has chosen otherwise.
+    """
+    set_defaults(spark, ARROW_SETTINGS)
     return spark.read.parquet(table_path(data_dir, name))
 
 
