@@ -24,7 +24,9 @@ def in_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     starts = offsets_of(lengths.fill_null(0).to_numpy())[:-1]
     bounds = run_bounds(starts // limit)
-    return (values[start:end] for start, end in zip(bounds, bounds[1:]))
+    yield from (values[start:end] for start, end in zip(bounds, bounds[1:]))
+    # Arrow would keep what the work on the slices has freed, also while its Python worker waits for another task.
+    pa.default_memory_pool().release_unused()
 
 
 def replace_column(
