@@ -33,6 +33,17 @@ def test_copies_of_one_row_are_spread_by_salt(spark, settings, how):
     assert max(hot_rows_per_task.values()) <= hot_rows_per_task.total() / 2
 
 
+def test_hot_keys_can_be_counted_in_another_table_without_computing_the_rows(spark):
+    source = spark.range(0, 900, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    lookup = spark.range(500).toDF("key")
+    join_salted(source.where("raise_error(string(key)) IS NULL"), lookup, "key", hot_key_rows=100, hot_in=source)
+
+    rows = source.union(source)
+    joined = join_salted(rows, lookup, "key", hot_key_rows=100, hot_in=source)
+    assert bag(joined) == bag(rows.join(lookup, "key"))
+    assert "_salt" in plan_of(joined)
+
+
 @pytest.mark.parametrize(("key", "how"), [("int(id) AS id", "inner"), ("id", "full")])
 def test_joins_that_salt_would_spoil_are_refused(spark, key, how):
     with pytest.raises(ValueError, match="salted join"):

@@ -25,18 +25,24 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot_key_rows: int = HOT_KEY_ROWS,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """A :func:`join_skewed` that first salts the keys that are hot in ``rows``.
 
     Adaptive execution goes by compressed size, so it overlooks a key whose rows are much alike or outright copies.
     This goes by a count of rows instead. It costs one more pass over the keys, so ``rows`` should be a plain scan.
+    Where it is not, ``hot_in`` names the table that its keys came from, which is then counted in its place.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if rows.select(keys).dtypes != lookup.select(keys).dtypes or how not in _LED_BY_ROWS:
         raise ValueError(f"A salted join needs keys of the same types on both sides, and one of {_LED_BY_ROWS}")
     key = F.xxhash64(*keys)
-    hot = find_hot_keys(rows, key, hot_key_rows)
+    hot = find_hot_keys(rows if hot_in is None else hot_in, key, hot_key_rows)
     if hot is None:
         return join_skewed(rows, lookup, keys, how)
 

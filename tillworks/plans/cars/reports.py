@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import percentage, ratio
-from tillworks.operators.joins import join_skewed
+from tillworks.operators.joins import join_salted, join_skewed
 from tillworks.operators.ranking import highest_by
 from tillworks.plans.cars.model import build_cars, build_clients, sales_with_clients, with_dimensions
 
@@ -26,10 +26,10 @@ def implied_sales(purchases: DataFrame, with_clients: bool = False) -> DataFrame
     """The facts that a load would make of the purchases, with its doubling counted instead of carried out."""
     sales, clients = purchases.drop("first_name", "last_name", "person"), build_clients(purchases)
     if with_clients:
-        sales = join_skewed(sales, clients, "phone").withColumn("clients", F.lit(1))
+        sales = join_salted(sales, clients, "phone").withColumn("clients", F.lit(1))
     else:
         shared = clients.groupBy("phone").agg(F.count("*").alias("clients")).where(F.col("clients") > 1)
-        sales = join_skewed(sales, shared, "phone", "left").fillna(1, "clients")
+        sales = join_salted(sales, shared, "phone", "left").fillna(1, "clients")
     # The models come second: by then Spark has measured how few they are, and does not shuffle the sales again.
     models = build_cars(purchases).groupBy("brand", "model").agg(F.count("*").alias("cars"))
     sales = join_skewed(sales, models, ["brand", "model"])

@@ -37,9 +37,16 @@ def order_lines_before(
     return lines.select("order_id", "user_id", "day", *FLAGS, "quantity")
 
 
-def lines_by_age_band(lines: DataFrame, bands: DataFrame) -> DataFrame:
-    """Each order line once for every age group of its buyer."""
-    return join_skewed(lines, bands, "user_id").select("order_id", "user_id", "day", "age_group", *FLAGS, "quantity")
+def lines_by_age_band(lines: DataFrame, bands: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Each order line once for every age group of its buyer.
+
+    The lines' ``orders``, if given, are sampled at once to salt hot buyers. Else nothing runs until the result is read.
+    """
+    if orders is None:
+        banded = join_skewed(lines, bands, "user_id")
+    else:
+        banded = join_salted(lines, bands, "user_id", hot_in=orders)
+    return banded.select("order_id", "user_id", "day", "age_group", *FLAGS, "quantity")
 
 
 def count_line_kinds(

@@ -84,8 +84,9 @@ def user_age_bands(spark: SparkSession, data_dir: str, today: date = TODAY) -> D
 
 def order_lines_by_age_band(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """All order lines up to yesterday with their dish's flags and their buyer's age group."""
-    lines = preferences.order_lines_before(*_sales(spark, data_dir), today, salt=True)
-    return preferences.lines_by_age_band(lines, user_age_bands(spark, data_dir, today))
+    placed, items, dishes = _sales(spark, data_dir)
+    lines = preferences.order_lines_before(placed, items, dishes, today, salt=True)
+    return preferences.lines_by_age_band(lines, user_age_bands(spark, data_dir, today), placed)
 
 
 def preference_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

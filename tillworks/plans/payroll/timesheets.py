@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import filled
-from tillworks.operators.joins import join_skewed
+from tillworks.operators.joins import join_salted, join_skewed
 from tillworks.plans.payroll.salaries import PAYABLE
 
 # The hours that one entry may have, the most that need no review, and how many days late it may come without one.
@@ -26,7 +26,9 @@ def log_work(entries: DataFrame, projects: DataFrame, honour_requests: bool = Fa
     closed = F.col("is_active").eqNullSafe(False)
     shut_from = F.col("close_requested_at") if honour_requests else F.lit(None).cast("timestamp_ntz")
     shut = projects.select(F.col("id").alias("project_id"), closed.alias("closed"), shut_from.alias("shut_from"))
-    judged = join_skewed(entries, shut.where(F.col("closed") | F.isnotnull("shut_from")), "project_id", "left")
+    # A stream cannot be sampled for hot projects.
+    join = join_skewed if entries.isStreaming else join_salted
+    judged = join(entries, shut.where(F.col("closed") | F.isnotnull("shut_from")), "project_id", "left")
     outcome = (
         F.when(F.col("closed") | (F.col("logged_at") >= F.col("shut_from")), "project_closed")
         .when(~F.col("work_hours").between(FEWEST_HOURS, MOST_HOURS), "invalid_hours")
