@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import lists_of, offsets_of, replace_column
 from tillworks.llm.tiles import collapse_copies, compare_tiles, with_link_groups
-from tillworks.operators.joins import join_skewed
+from tillworks.operators.joins import broadcast_if_few, join_skewed
+from tillworks.session import pin
 
 BLOCK_ROWS = 512
 # A quantum is this many times the distance of two unit vectors at the threshold.
@@ -80,7 +81,7 @@ def near_duplicate_vectors(
     that is not finite. Every row counts, so repeated rows link with each other. A null id takes part but is never the
     least; it is kept if its group has no other id. Other columns are ignored, and an empty table gives no rows.
 
-    Only keys are shuffled for every table, and a vector follows to those buckets in which it is not alone. A bucket
+    Only keys are shuffled for every table, and a vector follows to those buckets that may hold a new pair. A bucket
     is compared in blocks of about ``block_rows``, and a pair counts in the first table in which it meets.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
@@ -92,9 +93,8 @@ def near_duplicate_vectors(
     (largest_group,) = nodes.groupBy("group").count().agg(F.max("count")).first()
     hashes = StableHashes.tuned(threshold, recall, largest_group or 0, seed)
 
-    members = _tile_places(_bucket_keys(nodes, hashes), block_rows).join(
-        nodes.select("node", "copies", "embedding"), "node"
-    )
+    places = _tile_places(_worth_comparing(_bucket_keys(nodes, hashes)), block_rows)
+    members = places.join(nodes.select("node", "copies", "embedding"), "node")
     links = compare_tiles(members, lambda batch: _comparison(batch, hashes, threshold))
     grouped = with_link_groups(rows.select("id", "node"), nodes, links)
     is_least = F.col("id").eqNullSafe(F.col("component_id"))
@@ -125,14 +125,30 @@ def _bucket_keys(nodes: DataFrame, hashes: StableHashes) -> DataFrame:
     )
 
 
+def _table() -> Column:
+    return F.pmod("bucket", F.lit(1 << _TABLE_BITS))
+
+
+def _worth_comparing(entries: DataFrame) -> DataFrame:
+    """The entries of the buckets with several members, and their ``count``.
+
+    Near copies meet in almost every table. Of the buckets with the same members, only the first table's is kept.
+    """
+    bucket = ["group", "bucket"]
+    crowded = pin(entries.groupBy(bucket).count().where(F.col("count") > 1))
+    shared = pin(join_skewed(entries, broadcast_if_few(crowded), bucket))
+    contents = shared.groupBy(*bucket, "count").agg(F.bit_xor("node").alias("members"))
+    firsts = contents.groupBy("group", "count", "members").agg(F.min_by("bucket", _table()).alias("bucket"))
+    return join_skewed(shared, firsts.select(bucket), bucket, "left_semi")
+
+
 def _tile_places(entries: DataFrame, block_rows: int) -> DataFrame:
-    """Each node's place in every tile of every bucket that it shares."""
-    sizes = entries.groupBy("group", "bucket").count().where(F.col("count") > 1)
+    """Each node's place in every tile of each of its buckets."""
     blocks = F.ceil(F.col("count") / block_rows)
-    places = join_skewed(entries, sizes, ["group", "bucket"]).withColumn("own", F.pmod("node", blocks))
+    places = entries.withColumn("own", F.pmod("node", blocks))
     return places.withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "node",
-        F.pmod("bucket", F.lit(1 << _TABLE_BITS)).alias("table"),
+        _table().alias("table"),
         F.xxhash64("group", "bucket", "own").alias("block"),
         F.xxhash64("group", "bucket", "facing").alias("other"),
     )
