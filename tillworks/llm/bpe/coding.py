@@ -16,6 +16,8 @@ from tillworks.llm.bpe.merging import ABSORBED, merge_words
 from tillworks.llm.bpe.vocabulary import Vocabulary
 from tillworks.llm.bpe.words import WordSplitter
 
+# Encoding holds some 35 bytes of arrays for each byte of a slice.
+_BYTES_PER_SLICE = 1 << 20
 _IDS_PER_SLICE = 1 << 20
 _ENCODED = "token_ids array<int>, ids_sha256 string"
 
@@ -32,7 +34,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool =
         ids = encode_texts(texts, vocabulary, splitter)
         return [ids, _digests(ids), *([decode_ids(ids, vocabulary)] if and_decode else [])]
 
-    return replace_column(docs, "text", valid_text("text"), encode, _ENCODED + ", decoded string" * and_decode)
+    results = _ENCODED + ", decoded string" * and_decode
+    return replace_column(docs, "text", valid_text("text"), encode, results, _BYTES_PER_SLICE)
 
 
 def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
