@@ -20,7 +20,7 @@ ASSIGNMENT = re.compile(
 
 def pattern_spans(text: str | None) -> list[tuple]:
     text = text or ""
-    found = [(match.start(), 0, "assign", match.end()) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
+    found = [(match.start(2), 0, "assign", match.end()) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
     found += [
         (match.start(), 1, "access", match.end()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20
     ]
@@ -63,6 +63,11 @@ def test_pattern_spans_equal_brute_force(spark, model):
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
 
 
+def test_a_span_is_the_secret_without_its_name_and_ties_go_by_rule(spark, model):
+    (spans,) = spans_of(spark, model, [f"é token = '{key(32, 1, '0123456789abcdef')}'"])
+    assert spans == [("assign", 11, 43), ("hex", 11, 43), ("random", 11, 43)]
+
+
 def test_the_model_tells_unseen_keys_from_unseen_names(spark, model):
     alphabets = [string.ascii_letters + string.digits + more for more in ("", "+/", "-_")]
     alphabets += [string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"]
@@ -96,6 +101,8 @@ def test_redaction_hides_each_secret_once_and_nothing_else(spark, model):
         f"password={hexadecimal}.more🦔 passwd:letmein": "password=[SECRET]🦔 passwd:[SECRET]",
         hexadecimal: "[SECRET]",
         key(300_000, 3): "[SECRET]",
+        "é token=abcdef " * 50_000: "é token=[SECRET] " * 50_000,
+        "\ufefftoken=abcdef\ufeff\0\ufffe": "\ufefftoken=[SECRET]\ufeff\0\ufffe",
         "nothing here": "nothing here",
         "": "",
         None: None,

@@ -1,5 +1,6 @@
 """Spans of secrets in texts, and their redaction. Both are column expressions, so nothing is shuffled."""
 
+import codecs
 import operator
 from collections.abc import Callable
 from typing import NamedTuple
@@ -30,14 +31,16 @@ PATTERN_RULES = (
 )
 RANDOM_KIND = "random"
 
+_UTF32_BYTES = 4
+
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16, min_nats: float = 10.0) -> DataFrame:
     """Add the ``spans`` of secrets in each whole ``text``, ordered by start and then by rule.
 
     Besides :data:`PATTERN_RULES`, every run of ``min_length`` or more key characters is a span of the kind ``random``
     if ``model`` finds it at least ``min_nats`` likelier to be random than an identifier. Each rule takes its leftmost
-    matches that do not overlap; spans of different kinds may. A span has its ``kind``, the ``start`` and exclusive
-    ``end`` of its match in code points, and the ``secret_start`` after any name such as ``token=``.
+    matches that do not overlap; spans of different kinds may. A span has its ``kind``, and the ``start`` and exclusive
+    ``end`` of the secret in code points. A name before it, such as ``token=``, is no part of it.
 
     A null or empty text has no spans. Rows stand alone, so repeats and other columns are kept as they are, except
     that a column ``spans`` is replaced.
@@ -51,7 +54,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
     kinds = F.lit([rule.kind for rule in rules])
 
     def named(match: Column) -> Column:
-        places = (match[place].alias(place) for place in ("start", "end", "secret_start"))
+        places = (match[place].alias(place) for place in ("start", "end"))
         return F.struct(kinds[match["rule"]].alias("kind"), *places)
 
     matches = F.concat(*(_matches(text_or_empty("text"), rule, number) for number, rule in enumerate(rules)))
@@ -59,21 +62,30 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
 
 
 def redacted(text: Column, spans: Column, placeholder: str = "[SECRET]") -> Column:
-    """The text with ``placeholder`` for each secret; one stands for several that overlap. Null stays null."""
+    """The text with ``placeholder`` for each of its ``spans``, in the order that :func:`scan_secrets` gives them.
+
+    One placeholder stands for several spans that overlap, and null stays null. The text is cut as UTF-32, where a
+    place is found at once. In UTF-8, every cut would count the characters from the start again.
+    """
+
+    def rewritten(utf32: Column, covered: Column) -> Column:
+        def before(span: Column, at: Column) -> Column:
+            resume = F.coalesce(F.get(covered, at - 1), F.lit(0))
+            gap = F.substr(utf32, resume * _UTF32_BYTES + 1, (span["start"] - resume) * _UTF32_BYTES)
+            return F.when(span["start"] >= resume, F.concat(_decoded(gap), F.lit(placeholder)))
+
+        rest = F.substr(utf32, F.array_max(covered) * _UTF32_BYTES + 1)
+        return F.concat(F.array_join(F.transform(spans, before), ""), _decoded(rest))
 
-    def rewritten(cuts: Column) -> Column:
-        def pieces(covered: Column) -> Column:
-            def before(cut: Column, at: Column) -> Column:
-                resume = F.coalesce(F.get(covered, at - 1), F.lit(0))
-                gap = F.substr(text, resume + 1, cut["start"] - resume)
-                return F.when(cut["start"] >= resume, F.concat(gap, F.lit(placeholder)))
+    def with_ends(utf32: Column) -> Column:
+        return bind(running(spans["end"], F.greatest), lambda covered: rewritten(utf32, covered))
 
-            return F.concat(F.array_join(F.transform(cuts, before), ""), F.substr(text, F.array_max(covered) + 1))
+    return F.when(F.size(spans) > 0, bind(F.encode(text, "UTF-32"), with_ends)).otherwise(text)
 
-        return F.when(F.size(cuts) > 0, bind(running(cuts["end"], F.greatest), pieces)).otherwise(text)
 
-    secrets = F.transform(spans, lambda span: F.struct(span["secret_start"].alias("start"), span["end"].alias("end")))
-    return bind(F.sort_array(secrets), rewritten)
+def _decoded(utf32: Column) -> Column:
+    """The decoder swallows a leading byte order mark, so it gets one that is not the text's own."""
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), utf32), "UTF-32")
 
 
 def _matches(text: Column, rule: Rule, number: int) -> Column:
@@ -82,16 +94,14 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
     def located(secrets: Column) -> Column:
         stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){rule.pattern}"), 0)
         ends = running(F.transform(stretches, lambda stretch: F.length(stretch)), operator.add)
-        whole = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
-        found = F.arrays_zip(secrets, whole, ends).cast("array<struct<secret: string, whole: string, end: int>>")
+        found = F.arrays_zip(secrets, ends).cast("array<struct<secret: string, end: int>>")
         return F.transform(F.filter(found, lambda match: match["secret"].isNotNull()), placed)
 
     def placed(match: Column) -> Column:
         return F.struct(
-            (match["end"] - F.length(match["whole"])).alias("start"),
+            (match["end"] - F.length(match["secret"])).alias("start"),
             F.lit(number).alias("rule"),
             match["end"].alias("end"),
-            (match["end"] - F.length(match["secret"])).alias("secret_start"),
         )
 
     def located_if_any(secrets: Column) -> Column:
