@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents, groups_of, prose, words
 from tests.support import bag, rows_of
+from tillworks.llm.jaccard.incidence import hot_sample_share, hot_slots
 from tillworks.llm.jaccard.join import jaccard_groups, keep_one_per_group
 from tillworks.llm.jaccard.product import overlap_counts
 
@@ -52,6 +53,16 @@ def test_groups_and_link_counts_equal_brute_force(spark, percent, width, block_r
     assert bag(found) == bag(brute_force(rows, percent, width))
 
 
+@pytest.mark.parametrize("count", [0, 10**6, 10**9, 10**12])
+def test_a_shingle_in_a_million_texts_is_sampled_often_at_any_size(count):
+    assert 20 <= 10**6 * hot_sample_share(count) <= 10**6
+
+
+def test_only_the_shingles_that_many_texts_have_are_hot(spark):
+    texts = [f"{prose(24, 0)} word{seed} {prose(50, seed)}" for seed in range(1, 40)]
+    assert hot_slots(documents(spark, [*texts, *[prose(30, 99)] * 3, None]), 5).sum() == 20
+
+
 def test_a_tile_equals_the_dense_product():
     chance = np.random.default_rng(0)
     left, right = (chance.random((rows, 300)) < np.linspace(0, 1, 300) ** 3 for rows in (40, 25))

@@ -38,21 +38,32 @@ _SLICE_ROWS = 1 << (63 - HASH_BITS)
 _BLOCK = "slice long, nodes array<long>, sizes array<long>"
 _ENTRIES_PER_PANEL = 1 << 20
 _TASKS_PER_PARTITION = 4
+_LEAST_SAMPLE_ROWS = 2000
 _HOT_SAMPLE_ROWS = 8
 _HOT_SLOTS = 1 << 22
 
 
+def hot_sample_share(count: int) -> float:
+    """The share of ``count`` texts to sample, so that at any size a shingle that would fill a panel stands out."""
+    return min(1.0, max(_LEAST_SAMPLE_ROWS / max(count, 1), 3 * _HOT_SAMPLE_ROWS / _ENTRIES_PER_PANEL))
+
+
 def hot_slots(sample: DataFrame, width: int) -> np.ndarray:
-    """A table of 4 MB that tells by the low bits of a shingle whether many of the sampled ``text`` have it."""
+    """A table of 4 MB that tells by the low bits of a shingle whether many of the sampled ``text`` have it.
+
+    Whole shingles are counted, because the rare ones of a large sample would add up to fill every slot.
+    """
 
-    def slots_of(texts: pa.Array) -> list[pa.Array]:
+    def shingles_of(texts: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(texts, width)
-        return [lists_of(offsets_of(sets.sizes), _slot(sets.hashes).astype(np.int32))]
+        return [lists_of(offsets_of(sets.sizes), sets.hashes.view(np.int64))]
 
-    slots = replace_column(sample.select("text"), "text", F.col("text"), slots_of, "slots array<int>")
-    counts = slots.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+    shingles = replace_column(sample.select("text"), "text", F.col("text"), shingles_of, "shingles array<long>")
+    counts = shingles.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    slot = F.col("shingle").bitwiseAND(_HOT_SLOTS - 1).alias("slot")
+    slots = counts.where(F.col("count") >= _HOT_SAMPLE_ROWS).select(slot).distinct()
     is_hot = np.zeros(_HOT_SLOTS, bool)
-    is_hot[counts.where(F.col("count") >= _HOT_SAMPLE_ROWS).toArrow()["slot"].to_numpy()] = True
+    is_hot[slots.toArrow()["slot"].to_numpy()] = True
     return is_hot
 
 
@@ -140,7 +151,9 @@ def _shared_in_panel(blocks: pa.Table, is_hot: np.ndarray) -> pa.Table:
     bounds = np.searchsorted(shared, offsets // entries.itemsize)
     rows, columns = (entries[shared] >> HASH_BITS).astype(np.int16), frequency[shared] << HASH_BITS | hashes[shared]
     kept = blocks.select(["slice", "nodes", "sizes"])
-    return kept.append_column("rows", lists_of(bounds, rows)).append_column("columns", lists_of(bounds, columns))
+    kept = kept.append_column("rows", lists_of(bounds, rows)).append_column("columns", lists_of(bounds, columns))
+    lists_nodes = blocks["nodes"].combine_chunks().value_lengths().to_numpy() > 0
+    return kept.filter((np.diff(bounds) > 0) | lists_nodes)
 
 
 def _rows_of_slice(blocks: pa.Table) -> pa.Table:

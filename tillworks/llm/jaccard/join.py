@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import replace_column, valid_text
 from tillworks.llm.columns import packed, unpacked
-from tillworks.llm.jaccard.incidence import hot_slots, shared_columns
+from tillworks.llm.jaccard.incidence import hot_sample_share, hot_slots, shared_columns
 from tillworks.llm.jaccard.product import BLOCK_ROWS, multiply
 from tillworks.llm.jaccard.shingles import shingle_sets
-from tillworks.llm.sampling import bounded_sample
 from tillworks.llm.tiles import collapse_copies, with_link_groups
 from tillworks.operators.joins import broadcast_if_few
 from tillworks.operators.ranking import top_per_group
 from tillworks.session import pin
 
-_HOT_SAMPLE_DOCUMENTS = 2000
-
 
 def jaccard_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -44,8 +41,8 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, bloc
     rows = pin(replace_column(texts, "text", F.col("text"), measure, "node long, size long"))
     nodes = collapse_copies(rows, F.max("size").alias("size"))
     count, entries = rows.agg(F.count("*"), F.sum("size")).first()
-    sample = bounded_sample(texts, F.struct("id", "text"), _HOT_SAMPLE_DOCUMENTS, count)
-    shared = shared_columns(texts, width, entries or 0, hot_slots(sample, width))
+    is_hot = hot_slots(texts.sample(hot_sample_share(count), seed=0), width)
+    shared = shared_columns(texts, width, entries or 0, is_hot)
     exactly = Fraction(threshold).limit_denominator(1_000_000)
     links = multiply(shared, nodes.select("node", "copies"), exactly, block_rows)
     return with_link_groups(rows, nodes, links).select(
