@@ -1,4 +1,4 @@
-"""The corpus queries on the delivered tables, against SQL, other libraries and held-out labels."""
+"""The corpus queries on the test tables, against SQL, other libraries and held-out labels."""
 
 import hashlib
 import html

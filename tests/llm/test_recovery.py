@@ -1,4 +1,6 @@
-"""The operators that number, cut or group rows give the same result when tasks die and are run again."""
+"""The operators give the same results, models and archives when tasks die and are run again."""
+
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -12,7 +14,12 @@ from tillworks.llm.columns import word_count
 from tillworks.llm.embedding_dedup import near_duplicate_vectors
 from tillworks.llm.jaccard.join import jaccard_groups
 from tillworks.llm.mixing import prose_quality
+from tillworks.llm.secrets.markov import train_randomness_model
+from tillworks.llm.secrets.samples import labelled_samples
 from tillworks.llm.sharding import assign_shards
+from tillworks.llm.syncmers import fingerprint_documents, shared_passages
+from tillworks.llm.toxicity import train_toxicity_model
+from tillworks.llm.warc.records import as_records, hash_records, write_archive
 from tillworks.session import pin
 
 
@@ -42,12 +49,34 @@ def docs(spark):
         pytest.param(lambda docs: recipe.mix(docs, word_count("text"), prose_quality("text")), id="mixing"),
         pytest.param(lambda docs: assign_shards(docs, 4), id="sharding"),
         pytest.param(jaccard_groups, id="jaccard"),
+        pytest.param(recipe.tokenize, id="tokenizing"),
+        pytest.param(lambda docs: shared_passages(fingerprint_documents(docs)), id="fingerprints"),
     ],
 )
 def test_retried_tasks_change_no_documents_result(docs, operator):
     assert bag(operator(flaky(docs))) == bag(operator(docs))
 
 
+def test_retried_tasks_train_the_same_secret_model(docs):
+    retried, plain = (train_randomness_model(labelled_samples(rows, 20, 100)) for rows in (flaky(docs), docs))
+    assert retried == plain
+
+
+def test_retried_tasks_train_the_same_toxicity_model(docs):
+    labels = docs.select("doc_id", F.col("text").endswith(" more").cast("int").alias("toxic"))
+    retried, plain = train_toxicity_model(flaky(docs), flaky(labels)), train_toxicity_model(docs, labels)
+    assert len(plain.grams) and (retried.bias, retried.weights.tolist()) == (plain.bias, plain.weights.tolist())
+
+
+def test_retried_tasks_archive_each_record_once(spark, docs, tmp_path):
+    pages = docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html")
+    digests = []
+    for name, rows in (("retried", flaky(pages)), ("plain", pages)):
+        write_archive(as_records(rows, datetime(2024, 1, 1)), str(tmp_path / name))
+        digests.append(bag(hash_records(spark, str(tmp_path / name)), "digest"))
+    assert digests[0] == digests[1] and digests[0].total() == pages.count()
+
+
 def test_retried_tasks_lose_and_double_no_link_between_vectors(spark):
     chance = np.random.default_rng(3)
     triples = np.repeat(chance.standard_normal((30, 32)), 3, axis=0) + 0.02 * chance.standard_normal((90, 32))
