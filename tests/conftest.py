@@ -28,7 +28,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def scale():
-    """The folder of the delivered tables at a scale such as ``"sf0.01"``."""
+    """The folder of the test tables at a scale such as ``"sf0.01"``."""
     return lambda name: str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
