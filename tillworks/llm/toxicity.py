@@ -150,11 +150,18 @@ def _most_telling(counts: DataFrame, toxic: int, clean: int, most: int) -> tuple
     # One example more, split between the classes by their sizes, keeps the ratio of a rare feature modest.
     ratio = F.log((in_toxic / toxic + 1 / total) / (in_clean / clean + 1 / total))
     rated = counts.withColumns({"ratio": ratio, "g": 2 * (surprise(in_toxic, toxic) + surprise(in_clean, clean))})
-    best = rated.where(F.col("ratio") > 0).orderBy(F.desc("g"), "feature").limit(most).toArrow().sort_by("feature")
-    # A handful of examples makes nothing significant. Then the features that stand out among them have to do.
-    g = best["g"].to_numpy()
-    is_telling = g >= min(_SIGNIFICANT, g.max(initial=0) / 3)
-    return best["feature"].to_numpy()[is_telling], best["ratio"].to_numpy()[is_telling]
+    rated = rated.where(F.col("ratio") > 0)
+
+    # Without the floor, the task that picks the best would receive the chance winners of every partition.
+    def best_from(floor: float) -> pa.Table:
+        return rated.where(F.col("g") >= floor).orderBy(F.desc("g"), "feature").limit(most).toArrow().sort_by("feature")
+
+    best = best_from(_SIGNIFICANT)
+    if best["g"].to_numpy().max(initial=0) < 3 * _SIGNIFICANT:
+        # A handful of examples makes nothing significant. Then the features that stand out among them have to do.
+        (greatest,) = rated.agg(F.max("g")).first()
+        best = best_from((greatest or 0) / 3)
+    return best["feature"].to_numpy(), best["ratio"].to_numpy()
 
 
 def _with_grams_in(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
