@@ -7,10 +7,11 @@ import re
 import struct
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.support import assert_matches_sql, bag, rows_of, run_sql
+from tests.support import arrow_table, assert_matches_sql, bag, rows_of, run_sql
 from tillworks.llm import expected_sql, queries
 from tillworks.llm.recipe import TOKENIZER_FILE
 
@@ -39,6 +40,27 @@ def test_secret_counts_equal_their_sql_and_the_model_leaves_prose_alone(spark, d
     }
 
 
+def test_secrets_are_listed_and_digested_by_their_whole_matches(spark, tmp_path):
+    # These credentials are made up for the test.
+    hexadecimal, access, random_key = "f" * 24, "AKIA" + "A" * 16, "q7ZxK2vR9mWp4LdT8bYc1NhG"
+    cases = [
+        ("token=abcdef", (1, 0, 0), "assign:0:12", ""),
+        ("🦔 token=abcde é 'API_Key' : 'abcdef'", (1, 0, 0), "assign:17:35", ""),
+        (f"passwd: {hexadecimal} secret={access}", (2, 1, 1), "assign:0:32,hex:8:32,assign:33:60,access:40:60", ""),
+        (f"my_password = {random_key}", (1, 0, 0), "assign:3:38", ",random:14:38"),
+        ("", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = arrow_table("doc_id long, text string", [(doc_id, text) for doc_id, (text, *_) in enumerate(cases)])
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(by_pattern.encode()).hexdigest(), by_pattern + by_model)
+        for doc_id, (_, counts, by_pattern, by_model) in enumerate(cases)
+    ]
+    found = queries.secret_spans(spark, str(tmp_path))
+    assert sorted(rows_of(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans")) == expected
+
+
 def test_near_duplicates_equal_their_sql(spark, data_dir):
     found = queries.near_duplicate_documents(spark, data_dir)
     assert_matches_sql(found, data_dir, expected_sql.NEAR_DUPLICATE_DOCUMENTS)

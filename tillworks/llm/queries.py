@@ -33,14 +33,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts by kind and a digest of what the patterns found."""
+    """Each document's secrets as ``kind:start:end``, with counts by kind and a digest of what the patterns found.
+
+    The places are those of the whole match, so an assignment starts with its name. They are still in order of their
+    starts, because a name is too short for another span to start in it.
+    """
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
         return F.array_join(
-            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["match_start"], span["end"])), ","
         )
 
     by_pattern = F.filter("spans", lambda span: span["kind"] != RANDOM_KIND)

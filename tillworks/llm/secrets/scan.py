@@ -40,7 +40,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
     Besides :data:`PATTERN_RULES`, every run of ``min_length`` or more key characters is a span of the kind ``random``
     if ``model`` finds it at least ``min_nats`` likelier to be random than an identifier. Each rule takes its leftmost
     matches that do not overlap; spans of different kinds may. A span has its ``kind``, and the ``start`` and exclusive
-    ``end`` of the secret in code points. A name before it, such as ``token=``, is no part of it.
+    ``end`` of the secret in code points. A name before it, such as ``token=``, is no part of it, but is part of the
+    whole match, which runs from ``match_start`` to the same ``end``.
 
     A null or empty text has no spans. Rows stand alone, so repeats and other columns are kept as they are, except
     that a column ``spans`` is replaced.
@@ -54,7 +55,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
     kinds = F.lit([rule.kind for rule in rules])
 
     def named(match: Column) -> Column:
-        places = (match[place].alias(place) for place in ("start", "end"))
+        places = (match[place].alias(place) for place in ("start", "end", "match_start"))
         return F.struct(kinds[match["rule"]].alias("kind"), *places)
 
     matches = F.concat(*(_matches(text_or_empty("text"), rule, number) for number, rule in enumerate(rules)))
@@ -94,7 +95,8 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
     def located(secrets: Column) -> Column:
         stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){rule.pattern}"), 0)
         ends = running(F.transform(stretches, lambda stretch: F.length(stretch)), operator.add)
-        found = F.arrays_zip(secrets, ends).cast("array<struct<secret: string, end: int>>")
+        whole = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
+        found = F.arrays_zip(secrets, whole, ends).cast("array<struct<secret: string, whole: string, end: int>>")
         return F.transform(F.filter(found, lambda match: match["secret"].isNotNull()), placed)
 
     def placed(match: Column) -> Column:
@@ -102,6 +104,7 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
             (match["end"] - F.length(match["secret"])).alias("start"),
             F.lit(number).alias("rule"),
             match["end"].alias("end"),
+            (match["end"] - F.length(match["whole"])).alias("match_start"),
         )
 
     def located_if_any(secrets: Column) -> Column:
